@@ -79,6 +79,8 @@ def collection_guids(
     lines = guids.withColumn("guid", on_one_line("guid")).hint("rebalance", "collection_id")
     version = publish(spark, output_dir, guids=as_lines(lines, "collection_id"))
     written = spark.read.schema("value string, collection_id string").text(version.path("guids"))
+    if not written.inputFiles():
+        return guids.limit(0)
     return written.fillna("").select("collection_id", from_one_line("value").alias("guid"))
 
 
