@@ -7,52 +7,43 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkeep.functions.columns import ColumnLike, let, sql_name, sql_text
+from cohortkeep.functions.columns import ColumnLike, let, sql_text
 
 ENTRY_LIST = "array<struct<name: string, value: string>>"
 
 
-def last_entries(entries: ColumnLike) -> Column:
-    """The entries that count: of a repeated ``name`` the last, and none without a name.
+def last_values(names: ColumnLike, values: ColumnLike) -> Column:
+    """A map of two lists, in which a repeated name has its last value. Nameless values are lost.
 
-    A null list gives an empty one. Only a list that has something to drop is searched entry by
-    entry.
+    Null lists give an empty map. Only lists that have something to drop are searched name by name.
     """
+    values = F.coalesce(values, F.array())
 
-    def counted(listed: Column) -> Column:
-        names, length = listed["name"], F.size(listed)
-        distinct_names = F.array_except(names, F.expr("array('', NULL)"))
+    def as_map(listed: Column) -> Column:
+        distinct = F.array_except(listed, F.expr("array('', NULL)"))
 
-        def is_last(entry: Column, index: Column) -> Column:
-            name = entry["name"]
-            return (name != "") & (F.array_position(F.slice(names, index + 2, length), name) == 0)
+        def last_value(name: Column) -> Column:
+            return F.element_at(values, -F.array_position(F.reverse(listed), name).cast("int"))
 
-        return F.when(F.size(distinct_names) == length, listed).otherwise(F.filter(listed, is_last))
-
-    return let(F.coalesce(entries, F.array()), counted)
+        is_plain = F.size(distinct) == F.size(listed)
+        return F.when(is_plain, F.map_from_arrays(listed, values)).otherwise(
+            F.map_from_arrays(distinct, F.transform(distinct, last_value))
+        )
 
+    return let(F.coalesce(names, F.array()), as_map)
 
-def entry_list(columns: Mapping[str, str]) -> Column:
-    """A list with an entry for each name, whose value is that name's column, nulls included."""
-    entries = ", ".join(
-        f"struct({sql_text(name)} AS name, string({sql_name(column)}) AS value)"
-        for name, column in columns.items()
-    )
-    return F.expr(f"cast(array({entries}) AS {ENTRY_LIST})")
 
-
-def merge_entries(entries: ColumnLike, updates: ColumnLike) -> Column:
-    """Set the updated names and keep all others. A null value clears its name.
+def merge_entries(entries: ColumnLike, updates: Mapping[str, str]) -> Column:
+    """Set some names to values given as SQL, and keep all others. A null value clears its name.
 
     The updates come last, in their own order, so merging them again changes nothing.
     """
-
-    def merged(changes: Column) -> Column:
-        names = changes["name"]
-        kept = F.filter(
-            F.coalesce(entries, F.array()),
-            lambda entry: ~F.array_contains(names, entry["name"]).eqNullSafe(True),
-        )
-        return F.concat(kept, F.filter(changes, lambda entry: F.isnotnull(entry["value"])))
-
-    return let(F.coalesce(updates, F.array()), merged)
+    kept = F.filter(
+        F.coalesce(entries, F.array()),
+        lambda entry: ~entry["name"].isin(list(updates)).eqNullSafe(True),
+    )
+    listed = ", ".join(
+        f"struct({sql_text(name)} AS name, string({sql}) AS value)" for name, sql in updates.items()
+    )
+    given = f"filter(cast(array({listed}) AS {ENTRY_LIST}), entry -> entry.value IS NOT NULL)"
+    return F.concat(kept, F.expr(given))

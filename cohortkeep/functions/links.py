@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import ColumnLike
-from cohortkeep.functions.paths import s3_bucket, s3_key
-from cohortkeep.functions.text import as_integer
+from cohortkeep.functions.text import as_integer, first_match
 from cohortkeep.settings import Settings
 
 # The relations of links that carry lineage.
@@ -26,20 +26,18 @@ def link_targets(links: ColumnLike, relation: str) -> Column:
 
 def query_id(href: Column) -> Column:
     """The integer between a URL's first ``=`` and its next one or its end."""
-    return as_integer(F.split_part(href, F.lit("="), F.lit(2)))
+    return as_integer(first_match(href, r"\A[^=]*+=([^=]*+)", 1))
 
 
-def is_archived(href: Column, settings: Settings) -> Column:
-    """Whether a link points into one of the archive's own buckets. Never null."""
-    return s3_bucket(href).isin(*settings.standard_buckets).eqNullSafe(True)
+def archive_folder(href: Column, settings: Settings) -> Column:
+    """The top folder of a file in one of the archive's own buckets, null for any other link."""
+    buckets = "|".join(map(re.escape, settings.standard_buckets))
+    return first_match(href, rf"(?s)\As3://(?!/)(?:{buckets})/(?=.)([^/]*+)", 1)
 
 
 def submission_id(href: Column, settings: Settings) -> Column:
-    """The submission that names the top folder of a file in one of the archive's buckets."""
-    top_folder = F.substring_index(s3_key(href), "/", 1)
-    return F.when(
-        is_archived(href, settings), as_integer(F.replace(top_folder, F.lit("submission_")))
-    )
+    """The submission after which such a folder is named."""
+    return as_integer(F.replace(archive_folder(href, settings), F.lit("submission_")))
 
 
 def linked_ids(links: ColumnLike, relation: str, read_id: Callable[[Column], Column]) -> Column:

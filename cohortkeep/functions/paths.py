@@ -6,25 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import ColumnLike, as_column
-from cohortkeep.functions.text import term_for
+from cohortkeep.functions.text import first_match, term_for
 from cohortkeep.settings import Settings
 
 # Content types by last suffix, and the type of everything else.
 CONTENT_TYPES = {".gz": "application/x-gzip", ".zip": "application/zip"}
 DEFAULT_CONTENT_TYPE = "application/octet-stream"
 
-_S3_URI = r"(?s)\As3://([^/]++)/(.++)"
+_S3_BUCKET = r"(?s)\As3://([^/]++)/."
+_S3_KEY = r"(?s)\As3://[^/]++/(.++)"
 _LAST_SUFFIX = r"(?s)\A\.*+.+(\.[^.]*+)\z"
 
 
 def s3_bucket(uri: ColumnLike) -> Column:
     """The bucket of ``s3://bucket/key``, null for any other text."""
-    return F.nullif(F.regexp_extract(uri, _S3_URI, 1), F.lit(""))
+    return first_match(uri, _S3_BUCKET, 1)
 
 
 def s3_key(uri: ColumnLike) -> Column:
     """The whole key of ``s3://bucket/key``, null for any other text."""
-    return F.nullif(F.regexp_extract(uri, _S3_URI, 2), F.lit(""))
+    return first_match(uri, _S3_KEY, 1)
 
 
 def basename(path: ColumnLike) -> Column:

@@ -11,24 +11,32 @@ from cohortkeep.functions.columns import ColumnLike, as_column
 
 # What spreadsheets leave in a cell that has no value.
 MISSING_MARKERS = ("", "nan")
-# The archive sends file URIs inside an XML character data section that starts like this.
+# The archive sends file URIs inside an XML character data section, which starts and ends like this.
 WRAPPER_START = "<![CDATA["
+WRAPPER_END = "]]>"
 
 _INTEGER = r"\A[0-9]{1,18}\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}\z"
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
-_WRAPPED = r"(?s)\A<!\[CDATA\[(?:(.*)\]\]>|(.*))\z"
 _SECONDS_PER_DAY = 86_400
 
 
+def first_match(text: ColumnLike, pattern: str, group: int = 0) -> Column:
+    """A group of the pattern's first match, null without one.
+
+    ``regexp_substr`` would run the pattern, and compute its input, twice inside a lambda.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def as_integer(text: ColumnLike) -> Column:
     """Text of 1 to 18 ASCII digits as a bigint. Anything else, signs and spaces too, is null."""
-    return F.regexp_substr(text, F.lit(_INTEGER)).cast("bigint")
+    return first_match(text, _INTEGER).cast("bigint")
 
 
 def as_instant(text: ColumnLike) -> Column:
     """Text like ``2024-03-05T14:14:24.006-0500`` as a timestamp, null if it is no real instant."""
-    return F.try_to_timestamp(F.regexp_substr(text, F.lit(_INSTANT)), F.lit(_INSTANT_FORMAT))
+    return F.try_to_timestamp(first_match(text, _INSTANT), F.lit(_INSTANT_FORMAT))
 
 
 def utc_day(instant: ColumnLike) -> Column:
@@ -55,14 +63,12 @@ def recode(text: ColumnLike, vocabulary: Mapping[str, str]) -> Column:
     return F.coalesce(term_for(text, vocabulary), text)
 
 
-def is_wrapped(text: ColumnLike) -> Column:
-    """Whether a value starts with the wrapper that marks a stored file."""
-    return F.startswith(text, F.lit(WRAPPER_START))
-
-
 def unwrap(text: ColumnLike) -> Column:
     """A wrapped value less exactly its start and one final ``]]>``. Other values stay."""
-    return F.regexp_replace(text, _WRAPPED, "$1$2")
+    start, end = len(WRAPPER_START), len(WRAPPER_END)
+    wrapping = F.when(F.endswith(text, F.lit(WRAPPER_END)), start + end).otherwise(start)
+    inner = F.substr(text, F.lit(start + 1), F.length(text) - wrapping)
+    return F.when(F.startswith(text, F.lit(WRAPPER_START)), inner).otherwise(as_column(text))
 
 
 def utf8_text(content: ColumnLike) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs
-from cohortkeep.functions.entries import entry_list, merge_entries
+from cohortkeep.functions.entries import merge_entries
 from cohortkeep.operators.catalog import annotation_name, file_view, with_lower_md5
 from cohortkeep.operators.relational import drop_keys, join_nulls_equal, keep_keys, lookup
 from cohortkeep.settings import Settings
@@ -73,7 +73,7 @@ def prepare_updates(
     grouped = join_nulls_equal(ungrouped.drop("lab_group"), lab_groups(labs), ["grant_id"])
     updates = join_nulls_equal(grouped, dataset_submissions(dataset_map), ["datasetid"])
     changes = {annotation_name(name): name for name in UPDATE_COLUMNS if name != "datasetid"}
-    return updates.withColumn("new_annotations", merge_entries("annotations", entry_list(changes)))
+    return updates.withColumn("new_annotations", merge_entries("annotations", changes))
 
 
 def stale_annotations(entities: DataFrame, sample_files: DataFrame) -> DataFrame:

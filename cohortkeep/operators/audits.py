@@ -26,7 +26,7 @@ MAX_TYPO_DISTANCE = 2
 def datasets_with_odd_links(records: DataFrame, settings: Settings) -> DataFrame:
     """Per dataset, the records with several IDs of one kind or with a file outside the archive."""
     files = links.link_targets("links", links.FILE_LINK)
-    is_foreign = F.exists(files, lambda href: ~links.is_archived(href, settings))
+    is_foreign = F.exists(files, lambda href: F.isnull(links.archive_folder(href, settings)))
     return (
         records.groupBy("datasetid")
         .agg(
@@ -47,14 +47,10 @@ def datasets_with_empty_slots(samples: DataFrame) -> DataFrame:
 
     Records are first counted by the slots they have, which shrinks a hot donor to a few rows.
     """
+    slots = F.expr(f"map_filter(elements, (name, value) -> {is_slot('name')})")
+    layout = exprs("map_keys(slots) AS names", "size(array_compact(map_values(slots))) AS n_filled")
     layouts = materialize(
-        samples.selectExpr("guid", "datasetid", f"filter(entries, e -> {is_slot('e.name')}) slots")
-        .groupBy(
-            "guid",
-            "datasetid",
-            *exprs("slots.name AS names", "size(array_compact(slots.value)) AS n_filled"),
-        )
-        .count()
+        samples.withColumn("slots", slots).groupBy("guid", "datasetid", *layout).count()
     )
     donors = (
         layouts.selectExpr("guid", "explode(names) AS name")
@@ -74,7 +70,7 @@ def datasets_with_empty_slots(samples: DataFrame) -> DataFrame:
 def profile_elements(records: DataFrame) -> DataFrame:
     """For each element of each record type: how often it is there and filled, and with what."""
     values = (
-        records.selectExpr("short_name", "inline_outer(entries)")
+        records.selectExpr("short_name", "explode_outer(elements) AS (name, value)")
         .where("name IS NOT NULL")
         .groupBy("short_name", "name", null_if_missing("value").alias("value"))
         .count()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import sql_text
-from cohortkeep.functions.text import as_integer, is_wrapped, recode, unwrap
+from cohortkeep.functions.text import as_integer, recode, unwrap
 from cohortkeep.operators.records import is_slot
 from cohortkeep.operators.relational import distinct_rows, drop_keys
 from cohortkeep.operators.wide import value_columns
@@ -59,6 +59,13 @@ def _split_elements(named: Sequence[str], keep_other: str = "true") -> list[str]
     return [*value_columns("elements", named), f"{others} AS other_elements"]
 
 
+def elements_besides(table: DataFrame, columns: Sequence[str]) -> str:
+    """SQL for a map of all elements in one of these tables that are not among some columns."""
+    named = {*SAMPLE_ELEMENTS, *SUBJECT_ELEMENTS, *TISSUE_ELEMENTS}.difference(columns)
+    pairs = ", ".join(f"'{name}', {name}" for name in table.columns if name in named)
+    return f"map_concat(other_elements, map({pairs}))"
+
+
 def sample_files(records: DataFrame, settings: Settings) -> DataFrame:
     """One row per filled file slot of each sample record, with the sample's attributes.
 
@@ -71,25 +78,23 @@ def sample_files(records: DataFrame, settings: Settings) -> DataFrame:
         "datasetid",
         *_split_elements(SAMPLE_ELEMENTS, "NOT startswith(name, 'data_file')"),
         "elements",
-        "entries",
+        "stored_files",
     )
-    stored = is_wrapped("slot.value")
+    declared = F.expr("elements[slot || '_type']")
     return (
         samples.withColumn("species", recode("organism", settings.species))
-        .selectExpr("*", "explode_outer(entries) AS slot")
-        .where(is_slot("slot.name"))
+        .selectExpr("*", "explode_outer(elements) AS (slot, data_file)")
+        .where(is_slot("slot"))
         .withColumns(
             {
-                "data_file": unwrap("slot.value"),
-                "file_format": recode(
-                    F.expr("elements[slot.name || '_type']"), settings.file_formats
-                ),
-                "md5": F.when(stored, F.col("slot.md5sum")),
-                "size": F.when(stored, as_integer("slot.size")),
+                "data_file": unwrap("data_file"),
+                "file_format": recode(declared, settings.file_formats),
+                "md5": F.expr("stored_files[slot].md5sum"),
+                "size": as_integer(F.expr("stored_files[slot].size")),
             }
         )
         .where("data_file != 'nan'")
-        .drop("elements", "entries", "slot")
+        .drop("elements", "stored_files", "slot")
     )
 
 

@@ -1,4 +1,4 @@
-"""Stand-ins for window functions that would send all rows of a hot key to one task."""
+"""Counting, ordering and numbering rows without sending all rows of a hot key to one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkeep.functions.identifiers import row_digest
+from cohortkeep.functions.columns import sql_name
 
 SALTS = 4096
 _SLICE_SECONDS = 60
@@ -17,25 +17,42 @@ def _salt(columns: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
 
 
-def with_group_size(
-    rows: DataFrame, key: str, identity: Sequence[str], name: str, *, repeats: bool = False
-) -> DataFrame:
-    """Add to each row, as ``name``, how many rows share its non-null ``key``.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks, for work that is far larger than the rows that stand for it.
+
+    Adaptive execution would size the tasks by their input and leave all of that work to one.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
-    Rows are counted and joined by key and salt. Only the partial counts of a key meet in one task.
+
+def group_sizes(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
+    """The size of each ``key`` that several rows share, once for every salt that those rows have.
+
+    Rows are counted by key and salt, so only the partial counts of a hot key meet in one task.
 
     Args:
         identity: The columns that tell rows apart, from which the salt is drawn.
-        repeats: Whether several rows may have one identity. They then count once.
     """
-    salted = rows.withColumn("_salt", _salt(identity))
-    partial = F.count_distinct(row_digest(*identity)) if repeats else F.count("*")
-    sizes = (
-        salted.groupBy(key, "_salt")
-        .agg(partial.alias(name))
-        .withColumn(name, F.sum(name).over(Window.partitionBy(key)))
+    return (
+        rows.groupBy(key, _salt(identity).alias("_salt"))
+        .count()
+        .select(key, "_salt", F.sum("count").over(Window.partitionBy(key)).alias("_size"))
+        .where("_size > 1")
     )
-    return salted.join(sizes, [key, "_salt"], "left").select(*rows.columns, name)
+
+
+def with_group_size(
+    rows: DataFrame, key: str, identity: Sequence[str], name: str, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Add to each row, as ``name``, how many rows share its non-null ``key``, by a salted join.
+
+    Args:
+        sizes: The ``group_sizes`` of these rows, if the caller has them already.
+    """
+    if sizes is None:
+        sizes = group_sizes(rows, key, identity)
+    counted = rows.withColumn("_salt", _salt(identity)).join(sizes, [key, "_salt"], "left")
+    return counted.selectExpr(*map(sql_name, rows.columns), f"coalesce(_size, 1) AS {name}")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

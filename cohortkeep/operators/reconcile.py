@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs
 from cohortkeep.functions.text import null_if_missing
+from cohortkeep.operators.hot_keys import spread
 from cohortkeep.operators.relational import join_nulls_equal
 from cohortkeep.sources.scratch import materialize
 
@@ -100,7 +101,7 @@ def match_tracking(tracking: DataFrame, dataset_map: DataFrame) -> DataFrame:
     )
     others = [name for name in tracking.columns if name not in DATASET_KEY]
     return (
-        join_nulls_equal(tracking, confirmations, DATASET_KEY)
+        spread(join_nulls_equal(tracking, confirmations, DATASET_KEY))
         .selectExpr("*", "explode_outer(array_repeat(true, int(count))) AS mapped")
         .selectExpr(*DATASET_KEY, *others, "mapped IS NOT NULL AS mapped")
     )

@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions import links
 from cohortkeep.functions.columns import exprs, sql_name, sql_text
-from cohortkeep.functions.entries import last_entries
+from cohortkeep.functions.entries import last_values
 from cohortkeep.functions.identifiers import row_digest
 from cohortkeep.functions.paths import mirror_location, s3_bucket, s3_key
 from cohortkeep.functions.text import WRAPPER_START, as_integer, unwrap
 from cohortkeep.operators.relational import as_texts, distinct_rows, filled_entries, lookup
-from cohortkeep.operators.responses import GUID_FEED
 from cohortkeep.operators.wide import find_names, select_unique
 from cohortkeep.settings import Settings
 
 POSITION = ("response_id", "age_pos", "row_pos")
 SLOT_NAME = "data_file[0-9]+"
 
-_IS_STORED_FILE = f"startswith(e.name, 'data_file') AND startswith(e.value, '{WRAPPER_START}')"
+_STORED_FILES = f"""map_from_entries(transform(
+    filter(coalesce(entries, array()), (e, index) ->
+        startswith(e.value, '{WRAPPER_START}') AND startswith(names[index], 'data_file')
+        AND array_position(slice(names, index + 2, size(names)), names[index]) = 0),
+    e -> struct(lower(e.name), struct(e.value, e.md5sum, e.size))))"""
 _WITHOUT_ID = "map_filter(elements, (name, value) -> name != short_name || '_id')"
 # Copies of a record agree in these columns, in their other elements and in their stored files.
 _COPY_COLUMNS = ("guid", "short_name", "collection_id", "submission_id", "datasetid")
@@ -36,19 +39,23 @@ def is_slot(name: str) -> str:
     return rf"(startswith({name}, 'data_file') AND {name} RLIKE r'\A{SLOT_NAME}\z')"
 
 
-def explode_documents(documents: DataFrame) -> DataFrame:
+def explode_documents(documents: DataFrame, *, outer: bool = False) -> DataFrame:
     """One row per record in any age block.
 
-    Beside its position and IDs a record has ``elements``, a map from lower-cased name to raw value;
-    ``entries``, the same elements with checksum and size; ``stored_files``, the entries that point
-    to a stored object; and ``links``. Spark computes only those that a job reads.
+    Beside its position and IDs a record has its ``links`` and two maps by lower-cased element name:
+    ``elements`` with every raw value, and ``stored_files`` with the checksum and size of those
+    values that point to a stored object. Spark computes only what a job reads.
+
+    Args:
+        outer: Give a document or block without records one row, whose ``row_pos`` is null.
     """
-    request = ("response_id", *GUID_FEED.request, "fetched_at")
-    block = (*request, "age_pos", "age_value")
+    response = [name for name in documents.columns if name not in ("body", "document")]
+    block = (*response, "age_pos", "age_value")
+    explode = "posexplode_outer" if outer else "posexplode"
     return (
-        documents.selectExpr(*request, "posexplode(document.age) AS (age_pos, age)")
-        .selectExpr(*request, "age_pos", "age.value AS age_value", "age.dataStructureRow AS listed")
-        .selectExpr(*block, "posexplode(listed) AS (row_pos, record)")
+        documents.selectExpr(*response, f"{explode}(document.age) AS (age_pos, age)")
+        .selectExpr(*response, "age_pos", "age.value AS age_value", "age.dataStructureRow listed")
+        .selectExpr(*block, f"{explode}(listed) AS (row_pos, record)")
         .selectExpr(
             *block,
             "row_pos",
@@ -57,24 +64,16 @@ def explode_documents(documents: DataFrame) -> DataFrame:
             "record.links.link AS links",
             "bigint(coalesce(array_size(record.dataElement), 0)) AS n_elements",
             "bigint(coalesce(array_size(record.links.link), 0)) AS n_links",
-            """transform(record.dataElement,
-                e -> struct(lower(e.name) AS name, e.value, e.md5sum, e.size)) AS entries""",
+            "record.dataElement AS entries",
+            "transform(record.dataElement, e -> lower(e.name)) AS names",
         )
-        .withColumn("entries", last_entries("entries"))
-        .transform(with_elements)
-        .selectExpr(
-            "*",
-            "elements[short_name || '_id'] AS record_id",
-            f"filter(entries, e -> {_IS_STORED_FILE}) AS stored_files",
+        .withColumns(
+            {"elements": last_values("names", "entries.value"), "stored_files": F.expr(_STORED_FILES)}
         )
+        .selectExpr("* EXCEPT (entries, names)", "elements[short_name || '_id'] AS record_id")
     )
 
 
-def with_elements(records: DataFrame) -> DataFrame:
-    """Add the map ``elements`` to records that have their ``entries``."""
-    return records.selectExpr("*", "map_from_arrays(entries.name, entries.value) AS elements")
-
-
 def with_lineage(records: DataFrame, settings: Settings) -> DataFrame:
     """Add the collections and submissions that a record links to.
 
@@ -108,9 +107,9 @@ def with_unreadable_links(records: DataFrame, settings: Settings) -> DataFrame:
     def with_reason(link: Column) -> Column:
         relation, href = F.lower(link["rel"]), link["href"]
         of_query = F.when(F.isnull(links.query_id(href)), "no_id")
+        is_archived = F.isnotnull(links.archive_folder(href, settings))
         of_file = F.when(F.isnull(s3_bucket(href)), "not_s3_uri").when(
-            links.is_archived(href, settings) & F.isnull(links.submission_id(href, settings)),
-            "no_id",
+            is_archived & F.isnull(links.submission_id(href, settings)), "no_id"
         )
         reason = F.when(relation == links.FILE_LINK, of_file).when(
             relation.isin(links.COLLECTION_LINK, links.EXPERIMENT_LINK), of_query
@@ -146,7 +145,7 @@ def without_record_id(records: DataFrame) -> DataFrame:
 
 
 def _comparable(records: DataFrame) -> DataFrame:
-    stored_slots = f"sort_array(filter(stored_files, e -> {is_slot('e.name')}))"
+    stored_slots = f"map_filter(stored_files, (name, file) -> {is_slot('name')})"
     return without_record_id(records).withColumn("stored_files", F.expr(stored_slots))
 
 
@@ -159,10 +158,10 @@ def collapse_copies(records: DataFrame, *within: str) -> DataFrame:
 
 def count_copies(records: DataFrame) -> DataFrame:
     """The first of each record's copies, and their number. Only digests are shuffled."""
-    content = row_digest(*_COPY_COLUMNS, F.expr(filled_entries("elements")), "stored_files")
+    maps = exprs(filled_entries("elements"), filled_entries("stored_files"))
     return (
         _comparable(records)
-        .withColumn("content", content)
+        .withColumn("content", row_digest(*_COPY_COLUMNS, *maps))
         .groupBy("guid", "short_name", "datasetid", "content")
         .agg(
             *exprs(
@@ -177,20 +176,20 @@ def count_copies(records: DataFrame) -> DataFrame:
 
 def referenced_files(records: DataFrame) -> DataFrame:
     """One row per stored object that a record refers to."""
-    files = records.selectExpr(*POSITION, "guid", "datasetid", "inline_outer(stored_files)")
     return (
-        files.where("name IS NOT NULL")
-        .withColumn("uri", unwrap("value"))
+        records.selectExpr("*", "explode_outer(stored_files) AS (element_name, file)")
+        .where("element_name IS NOT NULL")
+        .withColumn("uri", unwrap("file.value"))
         .select(
             *POSITION,
-            F.col("name").alias("element_name"),
+            "element_name",
             "guid",
             "datasetid",
             "uri",
             s3_bucket("uri").alias("bucket"),
             s3_key("uri").alias("object_key"),
-            F.col("md5sum").alias("md5"),
-            as_integer("size").alias("size"),
+            F.col("file.md5sum").alias("md5"),
+            as_integer("file.size").alias("size"),
         )
     )
 
@@ -198,7 +197,7 @@ def referenced_files(records: DataFrame) -> DataFrame:
 def with_file_details(records: DataFrame, settings: Settings) -> DataFrame:
     """Add ``files``, which maps a stored file's element to its URI, location, checksum and size."""
 
-    def details(file: Column) -> Column:
+    def details(_name: Column, file: Column) -> Column:
         uri = unwrap(file["value"])
         return F.struct(
             uri.alias("uri"),
@@ -207,8 +206,7 @@ def with_file_details(records: DataFrame, settings: Settings) -> DataFrame:
             as_integer(file["size"]).alias("size"),
         )
 
-    files = F.map_from_arrays("stored_files.name", F.transform("stored_files", details))
-    return records.withColumn("files", files)
+    return records.withColumn("files", F.transform_values("stored_files", details))
 
 
 def pivot_elements(records: DataFrame, kept: Sequence[str], names: Iterable[str]) -> DataFrame:

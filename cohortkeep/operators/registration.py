@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkeep.functions.columns import exprs
-from cohortkeep.functions.entries import entry_list, merge_entries
+from cohortkeep.functions.columns import exprs, sql_name
+from cohortkeep.functions.entries import merge_entries
 from cohortkeep.functions.paths import basename, content_type, mirror_location, s3_bucket, s3_key
 from cohortkeep.functions.text import as_integer
 from cohortkeep.operators import catalog
@@ -53,9 +53,11 @@ def annotation_columns(lines: DataFrame) -> list[str]:
 
 
 def with_annotations(lines: DataFrame) -> DataFrame:
-    """Gather each line's describing columns in the list ``annotations``."""
-    columns = {catalog.annotation_name(column): column for column in annotation_columns(lines)}
-    return lines.withColumn("annotations", entry_list(columns))
+    """Gather each line's describing columns in the struct ``annotations``.
+
+    They become named entries only when they are stored, so no shuffle carries their names.
+    """
+    return lines.withColumn("annotations", F.struct(*map(sql_name, annotation_columns(lines))))
 
 
 def known_content(entities: DataFrame, handles: DataFrame) -> DataFrame:
@@ -166,9 +168,11 @@ def match_entities(groups: DataFrame, entities: DataFrame, handles: DataFrame) -
 
 def entity_changes(matched: DataFrame) -> DataFrame:
     """The entity versions to store. Annotations that the lines do not mention are kept."""
+    columns = matched.schema["annotations"].dataType.names
+    updates = {catalog.annotation_name(name): f"annotations.{sql_name(name)}" for name in columns}
     return (
         matched.where("outcome != 'rejected'")
-        .withColumn("annotations", merge_entries("old.annotations", "annotations"))
+        .withColumn("annotations", merge_entries("old.annotations", updates))
         .where(
             """NOT (md5 <=> old.md5 AND handle_id <=> old.handle_id
                     AND sort_array(annotations) <=> sort_array(old.annotations))"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,28 +11,42 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import evaluated_once, exprs
 from cohortkeep.functions.formats import parse_json_list, parse_whole_json
 from cohortkeep.functions.text import as_integer
-from cohortkeep.operators.relational import first_per_key, lookup
+from cohortkeep.operators.relational import first_per_key, keep_keys, lookup
 from cohortkeep.sources import schemas
 from cohortkeep.terms import RECORD_TYPES
 
 SUCCESSFUL = "http_status < 400"
 FAILED = "(http_status IS NULL OR http_status >= 400)"
-HAS_RECORDS = "array_size(document.age) > 0"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of response: the columns that make up its request, and how its body is read."""
+    """A kind of response.
+
+    Attributes:
+        request: The columns that make up its request.
+        shape: The type of its document, or of each item in it.
+        parse: How a body is read with that type.
+        has_content: SQL that holds for a ``document`` unless it is empty.
+    """
 
     request: tuple[str, ...]
     shape: str
     parse: Callable[[str, str], Column] = parse_whole_json
+    has_content: str = "true"
 
 
-GUID_FEED = Feed(("guid", "short_name", "page"), schemas.GUID_DOCUMENT)
+GUID_FEED = Feed(
+    ("guid", "short_name", "page"),
+    schemas.GUID_DOCUMENT,
+    has_content="array_size(document.age) > 0",
+)
 SUMMARY_FEED = Feed(GUID_FEED.request, schemas.SUMMARY_DOCUMENT)
 SUBMISSION_FEED = Feed(
-    ("endpoint", "request_key", "page"), schemas.SUBMISSION_OBJECT, parse_json_list
+    ("endpoint", "request_key", "page"),
+    schemas.SUBMISSION_OBJECT,
+    parse=parse_json_list,
+    has_content="exists(document, object -> object IS NOT NULL)",
 )
 EXPERIMENT_FEED = Feed(("experiment_id",), schemas.EXPERIMENT_DOCUMENT)
 
@@ -44,37 +58,33 @@ def current_responses(responses: DataFrame, feed: Feed) -> DataFrame:
 
 
 def parse_bodies(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Add each body's parsed ``document``, which is null if the body is malformed."""
-    return responses.withColumn("document", evaluated_once(feed.parse("body", feed.shape)))
+    """Add each body's parsed ``document`` and its ``defect``: malformed, empty or null.
 
-
-def current_documents(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The current responses with ``document`` in place of the body. No other body is parsed."""
-    return parse_bodies(current_responses(responses, feed), feed).drop("body")
+    The document of a malformed body is null, however much of its start could be read.
+    """
+    parsed = responses.withColumn("document", evaluated_once(feed.parse("body", feed.shape)))
+    return parsed.selectExpr(
+        "*",
+        f"""CASE WHEN document IS NULL THEN 'malformed'
+                 WHEN ({feed.has_content}) IS NOT true THEN 'empty' END AS defect""",
+    )
 
 
-def checked_bodies(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The current responses with their bodies. ``document`` is just true, or null if malformed."""
-    parsed = parse_bodies(current_responses(responses, feed), feed)
-    return parsed.withColumn("document", F.expr("if(document IS NULL, NULL, true)"))
+def current_documents(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The current responses, parsed. No other body is read."""
+    return parse_bodies(current_responses(responses, feed), feed)
 
 
 def rejected_responses(
-    responses: DataFrame, documents: DataFrame, feed: Feed, has_content: str = "true"
+    responses: DataFrame, parsed: DataFrame, feed: Feed, defects: Sequence[str] = ("malformed",)
 ) -> DataFrame:
-    """The responses that failed and the documents that are of no use, each with its ``reason``.
+    """The responses that failed and the parsed ones with some defects, each with its ``reason``.
 
     Bodies stay in the landing table, where ``response_id`` finds them.
-
-    Args:
-        has_content: SQL that holds for a well-formed document unless it is to count as empty.
     """
     columns = ("response_id", *feed.request, "fetched_at", "http_status")
     failed = responses.where(FAILED).selectExpr(*columns, "'failed' AS reason")
-    unusable = documents.where(f"document IS NULL OR ({has_content}) IS NOT true").selectExpr(
-        *columns, "if(document IS NULL, 'malformed', 'empty')"
-    )
-    return failed.union(unusable).distinct()
+    return failed.union(keep_keys(parsed, "defect", defects).select(*columns, "defect")).distinct()
 
 
 def newer_responses(responses: DataFrame, applied: DataFrame, feed: Feed) -> DataFrame:
@@ -90,12 +100,8 @@ def newer_responses(responses: DataFrame, applied: DataFrame, feed: Feed) -> Dat
 def validate_responses(responses: DataFrame) -> DataFrame:
     """Each distinct GUID response with how often it landed and its ``verdict``."""
     distinct = responses.groupBy(*responses.columns).agg(F.count("*").alias("n_landed"))
-    verdict = f"""CASE
-        WHEN {FAILED} THEN 'failed'
-        WHEN document IS NULL THEN 'malformed'
-        WHEN {HAS_RECORDS} THEN 'usable'
-        ELSE 'empty' END"""
-    return parse_bodies(distinct, GUID_FEED).withColumn("verdict", F.expr(verdict)).drop("document")
+    verdict = F.expr(f"if({FAILED}, 'failed', coalesce(defect, 'usable')) AS verdict")
+    return parse_bodies(distinct, GUID_FEED).select(*distinct.columns, verdict)
 
 
 def with_is_current(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs
+from cohortkeep.operators.hot_keys import spread
 from cohortkeep.operators.relational import lookup
 from cohortkeep.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def intersections(memberships: DataFrame) -> DataFrame:
     sizes = placed.groupBy("set_a").agg(F.sum("count").alias("n_a"))
     shared = (
         placed.selectExpr("set_a", "count", "slice(sets, place + 2, size(sets)) AS later")
-        .repartition("set_a", "later")
+        .transform(spread)
         .selectExpr("set_a", "count", "explode(later) AS set_b")
         .groupBy("set_a", "set_b")
         .agg(F.sum("count").alias("n_shared"))
@@ -145,19 +146,12 @@ def _similar_families(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _expand_families(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Turn pairs of families into pairs of their sets, a block of each family at a time.
-
-    The number of tasks is fixed, as adaptive execution would size them by their small input.
-    """
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Turn pairs of families into pairs of their sets, a block of each family at a time."""
     blocks = sets.selectExpr("family", "pmod(xxhash64(set_id), n_blocks)", "set_id")
     for side in "ab":
         keys = [f"family_{side}", f"block_{side}"]
-        pairs = (
-            pairs.withColumn(keys[1], F.expr(f"explode(sequence(0, n_blocks_{side} - 1))"))
-            .repartition(tasks, *keys)
-            .join(blocks.toDF(*keys, f"set_{side}"), keys, "left")
-        )
+        pairs = pairs.withColumn(keys[1], F.expr(f"explode(sequence(0, n_blocks_{side} - 1))"))
+        pairs = spread(pairs, *keys).join(spread(blocks.toDF(*keys, f"set_{side}"), *keys), keys)
     return pairs.where("family_a != family_b OR set_a < set_b").selectExpr(
         "least(set_a, set_b) AS set_a", "greatest(set_a, set_b) AS set_b", "n_shared", "jaccard"
     )

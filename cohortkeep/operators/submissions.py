@@ -52,32 +52,28 @@ def unretrieved_submissions(
     responses: DataFrame, documents: DataFrame, wanted: DataFrame | None = None
 ) -> DataFrame:
     """The requested or ``wanted`` submissions that no current document holds, and why."""
-    reasons = "array('never_requested', 'failed', 'malformed', 'empty')"
-    answered = "CASE WHEN document IS NULL THEN 2 WHEN array_size(array_compact(document)) = 0 THEN 3"
-    progress = responses.selectExpr("request_key AS submission_id", "1 AS stage").union(
-        documents.selectExpr("request_key", f"{answered} ELSE 4 END")
-    )
+    steps = responses.selectExpr("request_key AS submission_id", "1 AS step", "'failed' AS reason")
+    steps = steps.union(documents.selectExpr("request_key", "2", "coalesce(defect, 'retrieved')"))
     if wanted is not None:
-        progress = progress.union(wanted.selectExpr("submission_id", "0"))
-    furthest = F.expr(f"get({reasons}, max(stage)) AS reason")
-    return progress.groupBy("submission_id").agg(furthest).where("reason IS NOT NULL")
+        steps = steps.union(wanted.selectExpr("submission_id", "0", "'never_requested'"))
+    furthest = F.expr("max(struct(step, reason)).reason AS reason")
+    return steps.groupBy("submission_id").agg(furthest).where("reason != 'retrieved'")
 
 
 def completed_submissions(objects: DataFrame) -> DataFrame:
     """Each collection's completed submissions, and whether each was ``retrieved`` by its own ID."""
-    listed = (
-        keep_keys(objects, "submission_status", SUBMISSION_COMPLETED)
-        .where("endpoint = 'collection'")
-        .select("collection_id", "submission_id")
-        .dropna()
-        .distinct()
-    )
-    retrieved = (
-        objects.where("endpoint = 'submission'")
-        .selectExpr("submission_id", "true AS retrieved")
+    is_completed = f"endpoint = 'collection' AND submission_status = '{SUBMISSION_COMPLETED}'"
+    return (
+        objects.where("submission_id IS NOT NULL")
+        .selectExpr(
+            f"if({is_completed}, collection_id, NULL) AS collection_id",
+            "submission_id",
+            "endpoint = 'submission' AS retrieved",
+        )
         .distinct()
+        .withColumn("retrieved", F.expr("any(retrieved) OVER (PARTITION BY submission_id)"))
+        .where("collection_id IS NOT NULL")
     )
-    return listed.join(retrieved, "submission_id", "left").fillna({"retrieved": False})
 
 
 def loaded_submissions(completed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import exprs
 from cohortkeep.functions.formats import csv_cells, csv_records
 from cohortkeep.functions.text import term_for, utf8_text
+from cohortkeep.operators.hot_keys import spread
 from cohortkeep.operators.relational import first_per_key, lookup
 from cohortkeep.terms import SAMPLE_TEMPLATE, SUBJECT_TEMPLATE, TEMPLATES, TISSUE_TEMPLATE
 
@@ -48,7 +49,7 @@ def unreadable_files(files: DataFrame, objects: DataFrame) -> DataFrame:
 def parse_templates(files: DataFrame, objects: DataFrame, how: str = "inner") -> DataFrame:
     """Add each file's template name and version, its ``header`` and its unparsed ``data_rows``."""
     return (
-        lookup(files, _texts(objects), ["file_remote_path"], how)
+        lookup(spread(files), _texts(objects), ["file_remote_path"], how)
         .withColumn("records", csv_records("text"))
         .withColumns(
             {"title": csv_cells(F.get("records", 0)), "header": csv_cells(F.get("records", 1))}

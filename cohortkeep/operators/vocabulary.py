@@ -98,11 +98,11 @@ def _qualified(forms: DataFrame) -> DataFrame:
 
 
 def _abbreviations(counted: DataFrame, forms: DataFrame) -> DataFrame:
-    """Short forms that share contexts with a form that has their letters in order."""
+    """Short forms that share contexts with one that has their letters, from a word's start."""
     in_context = lookup(counted.where("context IS NOT NULL"), forms, ["form"])
     leading = in_context.groupBy("context").agg(F.expr("max_by(form, struct(n, form)) AS parent"))
     short = in_context.where(F.col("form").rlike(ABBREVIATION))
-    letters_in_order = r"r'\A' || regexp_replace(form, r'(?s)(\p{L})|.', '$1.*?')"
+    letters_in_order = r"r'(?:\A| )' || regexp_replace(form, r'(?s)(\p{L})|.', '$1.*?')"
     return (
         lookup(short, leading, ["context"], "inner")
         .groupBy("form", "n", "parent")

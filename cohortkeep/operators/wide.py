@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import sql_name, sql_text
 
 MAX_COLUMNS = 10_000
+# Spark fuses a projection into one method, which from about this many lookups on is too long for
+# the JVM to compile and runs ten times slower. It does not fuse a projection that holds a lambda.
+_MAX_FUSED_COLUMNS = 25
 
 
 def value_columns(map_column: str, names: Iterable[str]) -> list[str]:
@@ -22,34 +25,43 @@ def value_columns(map_column: str, names: Iterable[str]) -> list[str]:
 
 
 def find_names(names: DataFrame) -> list[Row]:
-    """The sorted, distinct rows of a table of column names. Too many for one table is an error."""
+    """The distinct pairs of a group and a column name in it. Too many for a table is an error.
+
+    They are in alphabetical order, with a lower-case name before its other spellings.
+    """
     found = names.distinct().limit(MAX_COLUMNS + 1).collect()
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The data has over {MAX_COLUMNS} names, too many to become columns.")
-    return sorted(found)
+    return sorted(found, key=lambda pair: (pair[0], pair[1].lower(), pair[1].swapcase()))
 
 
 def select_unique(rows: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
     """Select pairs of name and SQL. A name already taken, in any case, gets ``_2``, ``_3``..."""
-    taken, selected = set(), []
+    names: dict[str, str] = {}
+    selected = []
     for name, sql in columns:
         free, attempt = name, 1
-        while free.lower() in taken:
+        while free.lower() in names:
             attempt += 1
             free = f"{name}_{attempt}"
-        taken.add(free.lower())
-        selected.append(f"{sql} AS {sql_name(free)}")
-    return rows.selectExpr(*selected)
+        names[free.lower()] = free
+        selected.append(sql)
+    if len(selected) > _MAX_FUSED_COLUMNS:
+        selected[-1] = f"transform(array({selected[-1]}), same -> same)[0]"
+    return rows.selectExpr(*selected).toDF(*names.values())
 
 
-def widen(rows: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
+def widen(
+    rows: DataFrame, prefixes: Mapping[str, str], names_from: DataFrame | None = None
+) -> DataFrame:
     """Replace map columns by a column for each name that occurs in them.
 
     Args:
         prefixes: The map columns, each with the prefix that its names get.
+        names_from: Rows with the same maps that are cheaper to read.
     """
     keys = F.array(*(F.map_keys(column) for column in prefixes))
-    names = rows.select(F.posexplode(keys)).select("pos", F.explode("col"))
+    names = (names_from or rows).select(F.posexplode(keys)).select("pos", F.explode("col"))
     maps = list(prefixes)
     kept = [(column, sql_name(column)) for column in rows.columns if column not in prefixes]
     found = [

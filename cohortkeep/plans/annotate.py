@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkeep.functions.entries import last_entries
+from cohortkeep.functions.entries import last_values
 from cohortkeep.operators import annotate
 from cohortkeep.operators.catalog import ENTITY_KEY, file_view
 from cohortkeep.operators.wide import widen
@@ -49,7 +49,7 @@ def annotation_update(
     Writes the CSV ``updates`` with all annotations of those files.
     """
     updates = _updates(Catalog.open(spark, data_dir, catalog_dir), settings)
-    values = F.map_from_entries(last_entries("new_annotations")).alias("annotations")
+    values = last_values("new_annotations.name", "new_annotations.value").alias("annotations")
     rows = updates.select(*ENTITY_KEY, "parent_id", "name", values)
     publish(spark, output_dir, updates=as_csv(widen(rows, {"annotations": ""})))
     return updates.select("entity_id", *annotate.UPDATE_COLUMNS)

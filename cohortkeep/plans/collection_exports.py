@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.formats import from_one_line, on_one_line
-from cohortkeep.operators import records, responses, submissions, templates
+from cohortkeep.operators import records, submissions, templates
 from cohortkeep.operators.relational import Keys, distinct_rows, keep_keys, require_columns
-from cohortkeep.operators.responses import GUID_FEED
 from cohortkeep.operators.wide import value_columns, widen
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.plans.records import COMMON_ELEMENTS
@@ -169,17 +168,15 @@ def collection_current_records(
     archive = Archive(spark, data_dir, settings)
     types = [record_type] if record_type else RECORD_TYPES
     listed = materialize(archive.collection_guids(collection_ids))
-    landed = archive.guid_responses(*types, guids=listed if collection_ids is not None else None)
-    documents = materialize(responses.current_documents(landed, GUID_FEED))
-    traced = records.with_lineage(records.explode_documents(documents), settings)
+    harvest = archive.harvest(*types, guids=None if collection_ids is None else listed)
     originals = records.collapse_copies(
-        records.for_collections(traced, listed), "requested_collection_id"
+        records.for_collections(harvest.records(), listed), "requested_collection_id"
     )
     detailed = materialize(records.with_file_details(originals, settings).drop("stored_files"))
 
     kept = [name for name in detailed.columns if name not in ("elements", "files")]
     tables = records.tables_by_type(detailed, kept, types)
-    unusable = responses.rejected_responses(landed, documents, GUID_FEED, responses.HAS_RECORDS)
+    unusable = harvest.rejected(("malformed", "empty"))
     publish(
         spark,
         output_dir,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.formats import json_on_one_line
 from cohortkeep.operators import responses
 from cohortkeep.operators.history import record_changes
-from cohortkeep.operators.relational import Keys, keep_keys
+from cohortkeep.operators.relational import Keys, drop_keys, keep_keys
 from cohortkeep.operators.responses import GUID_FEED, SUMMARY_FEED
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.sources.scratch import materialize
@@ -50,9 +50,9 @@ def export_guid_documents(
     The result is read back from those files.
     """
     landed = Archive(spark, data_dir).guid_responses(SAMPLE, SUBJECT, guids=guids)
-    current = materialize(responses.checked_bodies(landed, GUID_FEED))
+    current = materialize(responses.current_documents(landed, GUID_FEED).drop("document"))
     request = F.regexp_replace(F.to_json(F.struct(*GUID_FEED.request)), r"\}\z", _DOCUMENT_KEY)
-    lines = current.where("document IS NOT NULL").select(
+    lines = drop_keys(current, "defect", "malformed").select(
         F.concat(request, json_on_one_line("body"), F.lit("}")).alias("line")
     )
     version = publish(

@@ -45,8 +45,8 @@ def flatten_nested(
 
     Writes ``experiments`` with one flat JSON object per line, in which lists stay whole.
     """
-    current = responses.checked_bodies(_landed(spark, data_dir, experiment_ids), EXPERIMENT_FEED)
-    well_formed = materialize(current.where("document IS NOT NULL"))
+    current = responses.current_documents(_landed(spark, data_dir, experiment_ids), EXPERIMENT_FEED)
+    well_formed = materialize(current.where("document IS NOT NULL").select("experiment_id", "body"))
     leaves = experiments.section_leaves(well_formed)
     publish(spark, output_dir, experiments=as_lines(experiments.flat_objects(leaves, well_formed)))
     return leaves.drop("leaf_json")

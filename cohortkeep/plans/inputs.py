@@ -19,6 +19,9 @@ from cohortkeep.operators.responses import (
     SUBMISSION_FEED,
     Feed,
     current_documents,
+    current_responses,
+    newer_responses,
+    parse_bodies,
     rejected_responses,
 )
 from cohortkeep.settings import DEFAULTS, Settings
@@ -31,13 +34,37 @@ from cohortkeep.terms import DATA_FILE, RECORD_TYPES
 
 def screen(responses: DataFrame, feed: Feed) -> tuple[DataFrame, Writer]:
     """Parse the current responses once: their documents, and a writer of those set aside."""
-    documents = materialize(current_documents(responses, feed))
+    documents = materialize(current_documents(responses, feed).drop("body"))
     return documents, as_table(rejected_responses(responses, documents, feed))
 
 
+class Harvest:
+    """GUID responses that are parsed once, for a job that needs both records and rejects."""
+
+    def __init__(self, landed: DataFrame, settings: Settings, applied: DataFrame | None = None):
+        """Parse the current responses, except those no newer than the ones already ``applied``."""
+        current = current_responses(landed, GUID_FEED)
+        if applied is not None:
+            current = newer_responses(current, applied, GUID_FEED)
+        rows = explode_documents(parse_bodies(current, GUID_FEED), outer=True)
+        self._landed = landed
+        self._rows = materialize(with_lineage(rows, settings).drop("links"))
+
+    def records(self) -> DataFrame:
+        return self._rows.where("row_pos IS NOT NULL")
+
+    def responses(self) -> DataFrame:
+        """The responses that were parsed, with or without records."""
+        first_rows = self._rows.where("coalesce(age_pos, 0) = 0 AND coalesce(row_pos, 0) = 0")
+        return first_rows.select(*GUID_FEED.request, "fetched_at", "response_id")
+
+    def rejected(self, defects: Sequence[str] = ("malformed",)) -> DataFrame:
+        return rejected_responses(self._landed, self._rows, GUID_FEED, defects)
+
+
 @dataclass(frozen=True)
 class Archive:
-    """Lazy views of what has landed from the archive."""
+    """What has landed from the archive. All views but ``harvest`` are lazy."""
 
     spark: SparkSession
     data_dir: str
@@ -64,10 +91,8 @@ class Archive:
         """The records with their collections and submissions."""
         return with_lineage(self.records(*record_types), self.settings)
 
-    def screened_records(self, *record_types: str, guids: Keys = None) -> tuple[DataFrame, Writer]:
-        """Traced records from documents parsed once, and a writer of the responses set aside."""
-        documents, quarantine = screen(self.guid_responses(*record_types, guids=guids), GUID_FEED)
-        return with_lineage(explode_documents(documents), self.settings), quarantine
+    def harvest(self, *record_types: str, guids: Keys = None) -> Harvest:
+        return Harvest(self.guid_responses(*record_types, guids=guids), self.settings)
 
     def sample_files(self) -> DataFrame:
         return sample_files(self.traced_records(), self.settings)

@@ -15,7 +15,7 @@ from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.files import read_json_objects, read_sheet
 from cohortkeep.sources.scratch import materialize
-from cohortkeep.sources.sinks import as_quoted_csv
+from cohortkeep.sources.sinks import as_quoted_csv, as_table
 from cohortkeep.sources.versions import publish
 from cohortkeep.terms import SAMPLE, SUBJECT, TISSUE
 
@@ -34,10 +34,10 @@ def normalize_samples(
 
     Writes ``samples`` as CSV, with every element that does not describe a file.
     """
-    records, quarantine = Archive(spark, data_dir, settings).screened_records(SAMPLE, guids=guids)
-    files = harmonize.sample_files(records, settings)
+    harvest = Archive(spark, data_dir, settings).harvest(SAMPLE, guids=guids)
+    files = harmonize.sample_files(harvest.records(), settings)
     samples = as_quoted_csv(widen(files, _OTHER_ELEMENTS))
-    publish(spark, output_dir, samples=samples, rejected_responses=quarantine)
+    publish(spark, output_dir, samples=samples, rejected_responses=as_table(harvest.rejected()))
     return files.drop(*_OTHER_ELEMENTS)
 
 
@@ -53,10 +53,10 @@ def export_subjects(
 
     Writes ``subjects`` as CSV, with every element.
     """
-    records, quarantine = Archive(spark, data_dir, settings).screened_records(SUBJECT, guids=guids)
-    table = materialize(harmonize.all_subjects(records.where("age_pos = 0"), settings))
+    harvest = Archive(spark, data_dir, settings).harvest(SUBJECT, guids=guids)
+    table = materialize(harmonize.all_subjects(harvest.records().where("age_pos = 0"), settings))
     subjects = as_quoted_csv(widen(table, _OTHER_ELEMENTS))
-    publish(spark, output_dir, subjects=subjects, rejected_responses=quarantine)
+    publish(spark, output_dir, subjects=subjects, rejected_responses=as_table(harvest.rejected()))
     return table.drop(*_OTHER_ELEMENTS)
 
 

@@ -62,9 +62,7 @@ def submission_details(
         as_json: Write the whole objects as JSON lines instead of the result as CSV.
     """
     landed = keep_keys(_landed(spark, data_dir, "submission"), "request_key", submission_ids)
-    parsed = responses.parse_bodies(
-        responses.current_responses(landed, SUBMISSION_FEED), SUBMISSION_FEED
-    )
+    parsed = responses.current_documents(landed, SUBMISSION_FEED)
     documents = materialize(parsed if as_json else parsed.drop("body"))
     details = submissions.submission_objects(documents).select(
         "submission_id",

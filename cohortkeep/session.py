@@ -11,12 +11,17 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot partitions of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Landed JSON shrinks about twentyfold in Parquet, so small input splits are still much work.
+    # Landed JSON shrinks about twentyfold in Parquet, so small partitions are still much work.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile each piece of generated code once: keep more of it, and under one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

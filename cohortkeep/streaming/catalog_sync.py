@@ -88,8 +88,8 @@ def _renamed_entities(lines: DataFrame, entities: DataFrame) -> DataFrame:
     A file's name changes when a namesake arrives or goes. Without this it would be registered twice.
     """
     files = file_view(entities)
-    moves = lookup(lines.where("own_entity_id IS NOT NULL"), files, NAME_KEY, "left_anti")
-    new_names = moves.selectExpr("own_entity_id AS entity_id", "name")
+    wanted = lines.selectExpr("own_entity_id AS entity_id", "parent_id", "file_name AS name")
+    new_names = lookup(wanted.dropna(), files, NAME_KEY, "left_anti").drop("parent_id")
     return files.drop("name").join(new_names, "entity_id").select(entities.columns)
 
 

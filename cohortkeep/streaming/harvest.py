@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import exprs
 from cohortkeep.functions.formats import is_valid_json
 from cohortkeep.operators import history
-from cohortkeep.operators.records import with_elements
 from cohortkeep.operators.relational import keep_keys
 from cohortkeep.operators.responses import FAILED, GUID_FEED
 from cohortkeep.operators.wide import value_columns
@@ -39,7 +38,7 @@ def stream_current_records(
 
     responses = stream_table(spark, data_dir, "guid_responses", files_per_batch)
     records = run_stream(responses, step, output_dir, interval).read(upkeep.RECORDS)
-    return with_elements(records).selectExpr(
+    return records.selectExpr(
         *GUID_FEED.request,
         "age_pos",
         "row_pos",

@@ -13,8 +13,13 @@ from cohortkeep.sources.store import TableStore, Upsert
 
 BatchStep = Callable[[TableStore, DataFrame], Mapping[str, Upsert]]
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that no watermark trims outgrows the heap, and is too large to upload after every batch.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def run_stream(
@@ -41,7 +46,7 @@ def run_stream(
         .foreachBatch(apply)
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -53,16 +58,16 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that no watermark trims outgrows the heap, so default to RocksDB while starting."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend a starting stream the state settings that the session does not have itself."""
+    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def accumulate(

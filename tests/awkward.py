@@ -139,7 +139,7 @@ def submission_responses() -> list[dict]:
 
 
 SAMPLE_SHEET = (
-    "﻿genomics_sample,03,,\r\n\r\n"
+    "\N{BYTE ORDER MARK}genomics_sample,03,,\r\n\r\n"
     "site,subjectkey,,experiment_id,src_subject_id,sample_id_original,site,Site,comments_misc\r\n"
     'old,G1,x,600,007,S1,second,upper,"a,""b""\r\nc\\"\r\n'
     "nan,G2\r\n"

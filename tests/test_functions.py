@@ -70,7 +70,7 @@ def test_recoding_matches_whole_values(check):
 
 
 def test_text_is_utf8_without_its_mark(check):
-    expected = {"﻿é".encode(): "é", b"": "", b"\xe9": None, b"\xed\xa0\x80": None, None: None}
+    expected = {"\N{BYTE ORDER MARK}é".encode(): "é", b"": "", b"\xe9": None, b"\xed\xa0\x80": None, None: None}
     check(text.utf8_text, expected, "binary")
 
 
@@ -161,7 +161,7 @@ def test_csv_parsing_reads_back_what_the_standard_library_wrote(apply, line_end)
 
 
 def test_any_text_fits_on_one_line_and_comes_back(apply):
-    texts = ["GUID_1", "a b+c", "100%", "a\r\nb", "﻿a"]
+    texts = ["GUID_1", "a b+c", "100%", "a\r\nb", "\N{BYTE ORDER MARK}a"]
     lines = apply(formats.on_one_line, texts)
     assert lines[:2] == texts[:2]
     assert all(len(line.splitlines()) == 1 for line in lines)
@@ -170,12 +170,13 @@ def test_any_text_fits_on_one_line_and_comes_back(apply):
 
 def test_last_entry_of_a_name_counts_and_merging_is_idempotent(apply):
     listed = [("a", "1"), ("b", "2"), (None, "3"), ("", "4"), None, ("a", None)]
-    counted = apply(entries.last_entries, [listed, None], entries.ENTRY_LIST)
-    assert counted == [[{"name": "b", "value": "2"}, {"name": "a", "value": None}], []]
+    maps = apply(
+        lambda e: entries.last_values(e["name"], e["value"]), [listed, None], entries.ENTRY_LIST
+    )
+    assert list(map(dict, maps)) == [{"a": None, "b": "2"}, {}]
 
     def merge(value):
-        updates = F.expr("array(('a' AS name, NULL AS value), ('c' AS name, '5' AS value))")
-        return entries.merge_entries(value, updates)
+        return entries.merge_entries(value, {"a": "NULL", "c": "5"})
 
     before = [[("a", "1"), ("b", "2"), ("c", "3")]]
     after = [[{"name": "b", "value": "2"}, {"name": "c", "value": "5"}]]
