@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkeep.functions import links
 from cohortkeep.functions.columns import exprs
 from cohortkeep.functions.text import null_if_missing
-from cohortkeep.operators.manifest import SUBJECT_KEY, TISSUE_KEY, attach_subjects
+from cohortkeep.operators.manifest import SUBJECT_KEY, TISSUE_KEY, under_sample_names
 from cohortkeep.operators.near_match import near_matches
 from cohortkeep.operators.records import POSITION, is_slot
 from cohortkeep.operators.relational import join_nulls_equal, lookup
@@ -89,26 +89,29 @@ def profile_elements(records: DataFrame) -> DataFrame:
 def explain_linkage(samples: DataFrame, tissues: DataFrame, subjects: DataFrame) -> DataFrame:
     """For each sample record, how many tissue and subject records would annotate its files.
 
-    The two are counted apart, so resubmitted tissues and resubmitted subjects never multiply.
+    A tissue ID reaches its subjects through the few pairs of race and sex that its records give.
+    Subjects are counted once per donor and set of such pairs, so a donor's many tissues are never
+    paired with its many subject records.
     """
-    tissues = materialize(
-        tissues.select(*SUBJECT_KEY, "sample_id_original", "nichd_btb02_id").distinct()
-    )
-    of_subjects = attach_subjects(
-        tissues.drop("nichd_btb02_id").distinct(),
-        subjects.select(*SUBJECT_KEY, "genomics_subject02_id").distinct(),
-    )
-    partners = (
-        tissues.withColumnRenamed("sample_id_original", "sample_id_biorepository")
-        .unionByName(of_subjects, allowMissingColumns=True)
+    by_id = materialize(
+        under_sample_names(tissues)
         .groupBy(*TISSUE_KEY)
         .agg(
             *exprs(
                 "count(DISTINCT nichd_btb02_id) AS n_tissues",
-                "count(DISTINCT genomics_subject02_id) AS n_subjects",
+                "sort_array(collect_set(struct(race, sex))) AS traits",
             )
         )
     )
+    group = ("src_subject_id", "subjectkey", "traits")
+    reached = join_nulls_equal(
+        subjects.select(*SUBJECT_KEY, "genomics_subject02_id"),
+        by_id.select(*group).distinct().selectExpr("*", "inline(traits)"),
+        SUBJECT_KEY,
+        "inner",
+    )
+    counts = reached.groupBy(*group).agg(F.expr("count(DISTINCT genomics_subject02_id) n_subjects"))
+    partners = join_nulls_equal(by_id, counts, group)
     identity = (*POSITION, "guid", "datasetid", "record_id")
     keyed = samples.selectExpr(*identity, *value_columns("elements", TISSUE_KEY))
     return (

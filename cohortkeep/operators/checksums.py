@@ -100,3 +100,11 @@ def verify_copies(files: DataFrame, entries: DataFrame, settings: Settings) -> D
             WHEN least_md5 = lower(md5sum) THEN 'verified'
             ELSE 'unverifiable' END AS verdict""",
     )
+
+
+def unclaimed_copies(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """The places that the manifests list but that are no file's ``location``."""
+    copies = entries.groupBy(F.col("filename").alias("location")).agg(
+        *exprs("min(manifest_uri) AS manifest_uri", "count(*) AS n_lines", "max(size) AS size")
+    )
+    return copies.join(files.select("location").distinct(), "location", "left_anti")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import exprs
 from cohortkeep.functions.paths import basename
 
+# Labels are free text, so a model tells only the commonest apart. That keeps it under 17 MB.
+MAX_CLASSES = 256
 HASHED_FEATURES = 2**13
 SMOOTHING = 0.01
 
@@ -28,14 +30,15 @@ def is_held_out(key: str) -> Column:
 def train(examples: DataFrame) -> PipelineModel | None:
     """Learn ``label`` from ``tokens`` on the labelled rows that are not held out, if any."""
     training = examples.where("label IS NOT NULL AND NOT held_out")
-    if training.isEmpty():
+    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+    labels = [row.label for row in commonest.take(MAX_CLASSES)]
+    if not labels:
         return None
-    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
-    classes = indexer.fit(training)
+    classes = StringIndexerModel.from_labels(labels, "label", "class", handleInvalid="skip")
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES),
         NaiveBayes(labelCol="class", smoothing=SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
     return Pipeline(stages=stages).fit(classes.transform(training))
 

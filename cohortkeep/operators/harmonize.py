@@ -5,15 +5,16 @@ Each table names its well-known elements as columns and keeps the rest in ``othe
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkeep.functions.columns import sql_text
+from cohortkeep.functions.columns import sql_name, sql_text
 from cohortkeep.functions.text import as_integer, recode, unwrap
-from cohortkeep.operators.records import is_slot
-from cohortkeep.operators.relational import distinct_rows, drop_keys
+from cohortkeep.operators.records import SLOT_NAME, is_slot
+from cohortkeep.operators.relational import distinct_rows, drop_keys, drop_missing
 from cohortkeep.operators.wide import value_columns
 from cohortkeep.settings import Settings
 from cohortkeep.terms import SAMPLE, SUBJECT, TISSUE
@@ -132,3 +133,32 @@ def tissues(records: DataFrame, settings: Settings, *, distinct: bool = True) ->
     """The tissue records, with ``distinct`` as for ``all_subjects``."""
     table = _donor_table(records, TISSUE, TISSUE_ELEMENTS, distinct)
     return table.withColumn("sex", recode("sex", settings.sexes))
+
+
+def sheet_files(sheet: DataFrame, settings: Settings) -> DataFrame:
+    """As ``sample_files``, for samples that are already wide, such as a sheet or an export.
+
+    A slot that lacks a type, checksum or size column has nulls there.
+    """
+    slots = [name for name in sheet.columns if re.fullmatch(SLOT_NAME, name)]
+    if not slots:
+        raise ValueError(f"The input has no column like data_file1. It has {sheet.columns}.")
+
+    def fields(slot: str) -> str:
+        names = (slot + suffix for suffix in ("", "_type", "_md5sum", "_size"))
+        values = (f"string({name if name in sheet.columns else 'NULL'})" for name in names)
+        return ", ".join([slot.removeprefix("data_file"), *values])
+
+    stack = f"stack({len(slots)}, {', '.join(map(fields, slots))})"
+    files = sheet.selectExpr(
+        *(sql_name(name) for name in sheet.columns if not name.startswith("data_file")),
+        f"{stack} AS (slot, data_file, file_format, md5, size)",
+    )
+    harmonized = {
+        "data_file": unwrap("data_file"),
+        "file_format": recode("file_format", settings.file_formats),
+        "size": as_integer("size"),
+    }
+    if "organism" in sheet.columns:
+        harmonized["species"] = recode("organism", settings.species)
+    return drop_missing(files.withColumns(harmonized), "data_file")

@@ -9,7 +9,13 @@ from cohortkeep.functions.columns import exprs
 from cohortkeep.operators.hot_keys import with_previous
 from cohortkeep.operators.records import explode_documents
 from cohortkeep.operators.relational import lookup
-from cohortkeep.operators.responses import GUID_FEED, SUBMISSION_FEED, SUCCESSFUL, parse_bodies
+from cohortkeep.operators.responses import (
+    GUID_FEED,
+    SUBMISSION_FEED,
+    SUCCESSFUL,
+    parse_bodies,
+    with_is_current,
+)
 from cohortkeep.operators.submissions import submission_objects
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.terms import SUBMISSION_COMPLETED
@@ -67,6 +73,28 @@ def record_changes(responses: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_content(responses: DataFrame) -> DataFrame:
+    """The checksums that some record once had and none has now, with when each was last seen.
+
+    A broken answer withdraws nothing, so here a request's newest well-formed response is current.
+    """
+    answered = responses.where(SUCCESSFUL).dropDuplicates(["response_id"])
+    documents = parse_bodies(answered, GUID_FEED).where("document IS NOT NULL")
+    contents = materialize(
+        explode_documents(documents, outer=True).selectExpr(
+            *answered.drop("body").columns, "map_values(stored_files).md5sum AS checksums"
+        )
+    )
+    return (
+        with_is_current(contents, GUID_FEED)
+        .selectExpr("fetched_at", "is_current", "explode(checksums) AS md5")
+        .groupBy(F.lower("md5").alias("md5"))
+        .agg(*exprs("max(fetched_at) AS last_seen_at", "any(is_current) AS is_current"))
+        .where("NOT is_current")
+        .drop("is_current")
+    )
+
+
 def submission_sightings(responses: DataFrame) -> DataFrame:
     """The ``status`` that each successful response, current or not, shows for each submission."""
     return (

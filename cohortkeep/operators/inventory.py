@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs, sql_text, total_bytes
 from cohortkeep.functions.paths import basename
-from cohortkeep.operators.manifest import TISSUE_KEY
-from cohortkeep.operators.relational import join_nulls_equal, lookup
+from cohortkeep.operators.manifest import attach_tissue_values
+from cohortkeep.operators.relational import lookup
 from cohortkeep.sources.scratch import materialize
 
 # The assays that have a column of their own in the donor matrix.
@@ -75,16 +75,13 @@ def assays_by_donor(files: DataFrame, tissues: DataFrame) -> DataFrame:
     Every count is taken over rows that are first made distinct by donor and value, which spreads a
     hot donor over all tasks.
     """
-    regions = tissues.selectExpr(
-        "src_subject_id", "subjectkey", "sample_id_original sample_id_biorepository", "brain_region"
-    ).distinct()
     named = ", ".join(map(sql_text, ASSAY_COLUMNS.values()))
     tests = {column: f"assay = {sql_text(assay)}" for column, assay in ASSAY_COLUMNS.items()}
     tests["n_other"] = f"(assay IN ({named})) IS NOT true"
     items = """stack(3,
         'file', data_file, 'sample', sample_id_original, 'region', brain_region) AS (kind, item)"""
     return (
-        join_nulls_equal(files, regions, TISSUE_KEY)
+        attach_tissue_values(files, tissues, "brain_region")
         .selectExpr("subjectkey", "assay", items)
         .dropna(subset=["subjectkey", "item"])
         .groupBy("subjectkey", "kind", "item")

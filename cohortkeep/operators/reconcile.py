@@ -44,6 +44,19 @@ def one_sided_keys(submitted: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def submission_progress(lines: DataFrame, submitted: DataFrame, current: DataFrame) -> DataFrame:
+    """Each planned sample with the furthest ``stage`` at which its key is found."""
+    key = _without_markers(SAMPLE_KEY)
+    found = (
+        submitted.select(*key, F.expr("false AS is_current"))
+        .union(current.select(*key, F.lit(True)))
+        .groupBy(*SAMPLE_KEY)
+        .agg(F.expr("if(any(is_current), 'current', 'submitted') AS stage"))
+    )
+    planned = lines.select("line_id", *key)
+    return join_nulls_equal(planned, found, SAMPLE_KEY).fillna({"stage": "planned"})
+
+
 def corrected_fields(submitted: DataFrame, current: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """The fields of submitted rows whose value no current row of the same sample has."""
     columns = _without_markers((*SAMPLE_KEY, *CORRECTABLE_FIELDS))
@@ -105,3 +118,24 @@ def match_tracking(tracking: DataFrame, dataset_map: DataFrame) -> DataFrame:
         .selectExpr("*", "explode_outer(array_repeat(true, int(count))) AS mapped")
         .selectExpr(*DATASET_KEY, *others, "mapped IS NOT NULL AS mapped")
     )
+
+
+def compare_dataset_map(samples: DataFrame, dataset_map: DataFrame) -> DataFrame:
+    """Each pair of a dataset and a submission that sample records link or that the map gives."""
+    linked = samples.selectExpr(
+        "datasetid", "explode(cast(submission_ids AS array<string>)) AS submission_id", "true linked"
+    )
+    return (
+        linked.union(dataset_map.selectExpr("dataset_id", "submission_id", "false"))
+        .dropna()
+        .groupBy("datasetid", "submission_id")
+        .agg(
+            *exprs(
+                "count_if(linked) AS n_records",
+                "count_if(NOT linked) AS n_map_rows",
+                """CASE WHEN every(linked) THEN 'not_in_map'
+                        WHEN NOT any(linked) THEN 'no_records'
+                        ELSE 'ok' END AS verdict""",
+            )
+        )
+    )

@@ -8,15 +8,7 @@ from cohortkeep.operators import audits, harmonize
 from cohortkeep.operators.records import with_experiment_ids
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.terms import SAMPLE, SUBJECT, TISSUE
-
-
-def _tissues_and_subjects(archive: Archive) -> tuple[DataFrame, DataFrame]:
-    records = archive.traced_records(SUBJECT, TISSUE)
-    return (
-        harmonize.tissues(records, archive.settings, distinct=False),
-        harmonize.subjects(records, archive.settings, distinct=False),
-    )
+from cohortkeep.terms import SAMPLE, TISSUE
 
 
 def link_anomalies(
@@ -42,7 +34,7 @@ def sample_linkage_audit(
 ) -> DataFrame:
     """Explain for each sample why its files would have no, or several, tissues and subjects."""
     archive = Archive(spark, data_dir, settings)
-    return audits.explain_linkage(archive.records(SAMPLE), *_tissues_and_subjects(archive))
+    return audits.explain_linkage(archive.records(SAMPLE), archive.tissues(), archive.subjects())
 
 
 def tissue_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +46,8 @@ def subject_conflicts(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the donors whose subject and tissue records disagree on what links them."""
-    return audits.conflicting_attributes(*_tissues_and_subjects(Archive(spark, data_dir, settings)))
+    archive = Archive(spark, data_dir, settings)
+    return audits.conflicting_attributes(archive.subjects(), archive.tissues())
 
 
 def unmapped_vocabulary(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import ColumnLike
 from cohortkeep.operators import catalog, naming
 from cohortkeep.operators.catalog import ENTITY_KEY
-from cohortkeep.operators.relational import Keys, keep_keys, keys_as_table
+from cohortkeep.operators.history import withdrawn_content
+from cohortkeep.operators.relational import Keys, keep_keys, keys_as_table, lookup
 from cohortkeep.plans.files import stable_file_ids
 from cohortkeep.plans.inputs import Archive, Catalog
 from cohortkeep.settings import DEFAULTS, Settings
@@ -123,6 +124,20 @@ def catalog_coverage(
     )
 
 
+def withdrawn_catalog_files(
+    spark: SparkSession, data_dir: str, *, catalog_dir: str | None = None
+) -> DataFrame:
+    """List the catalog files whose content the archive once had and has since withdrawn.
+
+    No job deletes an entity, so this is the curators' list of files to retire.
+    """
+    files = catalog.file_view(Catalog.open(spark, data_dir, catalog_dir).entities, "datasetid")
+    withdrawn = withdrawn_content(Archive(spark, data_dir).guid_responses())
+    return lookup(catalog.with_lower_md5(files), withdrawn, ["md5"], "inner").select(
+        *ENTITY_KEY, "name", "md5", "datasetid", "last_seen_at"
+    )
+
+
 def catalog_integrity_audit(
     spark: SparkSession, data_dir: str, *, catalog_dir: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from cohortkeep.operators.relational import conform_columns, keep_keys, require_
 from cohortkeep.operators.wide import value_columns
 from cohortkeep.plans.collection_exports import ROW_KEY, SAMPLE_CELLS
 from cohortkeep.plans.inputs import Archive, guids_by_collection
+from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.files import read_csv, read_sheet
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.sinks import as_csv
@@ -78,6 +79,12 @@ def manifest_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.corrected_fields(*_submitted_and_current(spark, data_dir), ROW_KEY)
 
 
+def sample_sheet_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each line of the sample sheet whether it is planned, submitted or current."""
+    lines = read_table(spark, data_dir, "sample_sheet")
+    return reconcile.submission_progress(lines, *_submitted_and_current(spark, data_dir))
+
+
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the files that records refer to with those that submissions list."""
     archive = Archive(spark, data_dir)
@@ -97,3 +104,12 @@ def audit_experiments(
     dataset_map = read_sheet(spark, data_dir, "dataset_map", dataset_map_csv)
     require_columns(dataset_map, "dataset_id", "experiment_id", "submission_id")
     return reconcile.match_tracking(read_table(spark, data_dir, "dataset_tracking"), dataset_map)
+
+
+def dataset_map_audit(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check the dataset map, from which files get their submission, against the records' links."""
+    archive = Archive(spark, data_dir, settings)
+    mapped = keep_keys(archive.table("dataset_map"), "short_name", SAMPLE)
+    return reconcile.compare_dataset_map(archive.traced_records(SAMPLE), mapped)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkeep.functions import paths
 from cohortkeep.operators import checksums, naming, submissions
+from cohortkeep.operators.manifest import attach_tissue_values
 from cohortkeep.plans.inputs import Archive
-from cohortkeep.plans.specimens import join_samples_tissues
 from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.files import read_objects
 from cohortkeep.sources.scratch import materialize
@@ -101,10 +101,9 @@ def join_manifest_metadata(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Annotate every line of the checksum manifests with the sample metadata of its path."""
-    return checksums.annotate_entries(
-        _checksum_entries(spark, data_dir, settings),
-        join_samples_tissues(spark, data_dir, settings=settings),
-    )
+    archive = Archive(spark, data_dir, settings)
+    files = attach_tissue_values(archive.sample_files(), archive.tissues(), "brain_region", "sex")
+    return checksums.annotate_entries(_checksum_entries(spark, data_dir, settings), files)
 
 
 def mirror_verification(
@@ -117,3 +116,11 @@ def mirror_verification(
         _checksum_entries(spark, data_dir, settings),
         settings,
     )
+
+
+def mirror_orphans(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the copies in the mirror that belong to no file of any collection."""
+    files = submissions.with_mirror_location(Archive(spark, data_dir).collection_files(), settings)
+    return checksums.unclaimed_copies(_checksum_entries(spark, data_dir, settings), files)

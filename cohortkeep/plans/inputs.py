@@ -7,10 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkeep.operators import submissions, templates
+from cohortkeep.operators import harmonize, submissions, templates
 from cohortkeep.operators.catalog import ENTITY_KEY
 from cohortkeep.operators.experiments import harmonize_experiments
-from cohortkeep.operators.harmonize import sample_files
 from cohortkeep.operators.records import explode_documents, with_lineage
 from cohortkeep.operators.relational import Keys, keep_keys
 from cohortkeep.operators.responses import (
@@ -29,7 +28,7 @@ from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.sinks import Writer, as_table
 from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import read_table
-from cohortkeep.terms import DATA_FILE, RECORD_TYPES
+from cohortkeep.terms import DATA_FILE, RECORD_TYPES, SAMPLE, SUBJECT, TISSUE
 
 
 def screen(responses: DataFrame, feed: Feed) -> tuple[DataFrame, Writer]:
@@ -95,7 +94,15 @@ class Archive:
         return Harvest(self.guid_responses(*record_types, guids=guids), self.settings)
 
     def sample_files(self) -> DataFrame:
-        return sample_files(self.traced_records(), self.settings)
+        return harmonize.sample_files(self.traced_records(SAMPLE), self.settings)
+
+    def tissues(self) -> DataFrame:
+        """The harmonized tissue records, repeats included."""
+        return harmonize.tissues(self.traced_records(TISSUE), self.settings, distinct=False)
+
+    def subjects(self) -> DataFrame:
+        """The harmonized subject records that are not excluded, repeats included."""
+        return harmonize.subjects(self.traced_records(SUBJECT), self.settings, distinct=False)
 
     def experiments(self) -> DataFrame:
         documents = current_documents(self.table("experiment_responses"), EXPERIMENT_FEED)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkeep.operators import harmonize, inventory, similarity
+from cohortkeep.operators import inventory, similarity
 from cohortkeep.operators.manifest import attach_experiments
 from cohortkeep.operators.relational import Keys, keep_keys
 from cohortkeep.plans.inputs import Archive
@@ -52,9 +52,8 @@ def subject_assay_matrix(
 ) -> DataFrame:
     """Show how many files of each assay every donor has, for choosing study cohorts."""
     archive = Archive(spark, data_dir, settings)
-    records = archive.traced_records()
-    files = attach_experiments(harmonize.sample_files(records, settings), archive.experiments())
-    return inventory.assays_by_donor(files, harmonize.tissues(records, settings, distinct=False))
+    files = attach_experiments(archive.sample_files(), archive.experiments())
+    return inventory.assays_by_donor(files, archive.tissues())
 
 
 def approx_distinct_inventory(

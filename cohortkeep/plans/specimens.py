@@ -41,6 +41,21 @@ def normalize_samples(
     return files.drop(*_OTHER_ELEMENTS)
 
 
+def unpivot_file_slots(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sheet_csv: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Turn the sample sheet into one harmonized row per file that it names.
+
+    Args:
+        sheet_csv: Any wide CSV of samples, such as an export, to use instead of the sample sheet.
+    """
+    return harmonize.sheet_files(read_sheet(spark, data_dir, "sample_sheet", sheet_csv), settings)
+
+
 def export_subjects(
     spark: SparkSession,
     data_dir: str,

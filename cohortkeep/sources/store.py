@@ -46,7 +46,7 @@ class Upsert:
 
 
 def _overlay(table: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    untouched = join_nulls_equal(table, layer.select(*keys), keys, "left_anti")
+    untouched = join_nulls_equal(table, layer.select(*keys).distinct(), keys, "left_anti")
     return untouched.unionByName(layer.where("NOT _cleared").drop("_cleared"))
 
 

@@ -15,15 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's plain path must be a folder, but a pattern may match a folder or a single file.
     folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir))
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -3,7 +3,7 @@
 Each keeps tables in a ``TableStore`` under ``output_dir``, beside its checkpoint, and resumes from
 there when it is started again. Each takes:
 
-* ``files_per_batch``: the most landed files that one batch reads. By default all new ones.
+* ``files_per_batch``: the most landed files that one batch reads.
 * ``interval``: keep running and look for new files this often, as in ``"5 minutes"``. By default a
   job stops once it has read all that has landed, and returns its stored table.
 

@@ -19,7 +19,7 @@ from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import stream_table
-from cohortkeep.streaming.runner import run_stream
+from cohortkeep.streaming.runner import FILES_PER_BATCH, run_stream
 
 # The stored table that says what became of each path of the manifest.
 SYNCED = "synced_files"
@@ -31,7 +31,7 @@ def stream_catalog_sync(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkeep.functions.columns import exprs
 from cohortkeep.functions.formats import is_valid_json
 from cohortkeep.operators import history
 from cohortkeep.operators.relational import keep_keys
@@ -16,7 +15,7 @@ from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import stream_table
-from cohortkeep.streaming.runner import run_stream
+from cohortkeep.streaming.runner import FILES_PER_BATCH, accumulate, first_arrivals, run_stream
 
 
 def stream_current_records(
@@ -24,7 +23,7 @@ def stream_current_records(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -54,34 +53,33 @@ def stream_response_health(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep in ``health`` how many GUID requests failed or came back broken in each UTC hour."""
     keys = ["hour_start", "short_name"]
-    failed = F.expr(FAILED)
-    health = (
-        stream_table(spark, data_dir, "guid_responses", files_per_batch)
-        .select(
-            "response_id",
-            "short_name",
-            F.window("fetched_at", "1 hour")["start"].alias("hour_start"),
-            failed.alias("failed"),
-            (~failed & ~is_valid_json("body")).alias("malformed"),
-        )
-        .dropDuplicates(["response_id"])
-        .groupBy(*keys)
-        .agg(
-            *exprs(
-                "count(*) AS n_responses",
-                "count_if(failed) AS n_failed",
-                "count_if(malformed) AS n_malformed",
-                "count_if(failed OR malformed) / count(*) AS failure_rate",
-            )
+    figures = (
+        "sum(n_responses) AS n_responses",
+        "sum(n_failed) AS n_failed",
+        "sum(n_malformed) AS n_malformed",
+        "sum(n_failed + n_malformed) / sum(n_responses) AS failure_rate",
+    )
+
+    def step(store: TableStore, outcomes: DataFrame) -> dict[str, Upsert]:
+        counts = outcomes.selectExpr(
+            *keys, "1L n_responses", "bigint(failed) n_failed", "bigint(malformed) n_malformed"
         )
+        return {"health": accumulate(store, "health", counts, keys, *figures)}
+
+    failed = F.expr(FAILED)
+    outcomes = stream_table(spark, data_dir, "guid_responses", files_per_batch).select(
+        "response_id",
+        "short_name",
+        F.window("fetched_at", "1 hour")["start"].alias("hour_start"),
+        failed.alias("failed"),
+        (~failed & ~is_valid_json("body")).alias("malformed"),
     )
-    store = run_stream(health, lambda _, rows: {"health": Upsert(rows, keys)}, output_dir, interval)
-    return store.read("health")
+    return run_stream(first_arrivals(outcomes), step, output_dir, interval).read("health")
 
 
 def stream_submission_status(
@@ -89,7 +87,7 @@ def stream_submission_status(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each submission's ``status``, its changes and when it was first seen complete.

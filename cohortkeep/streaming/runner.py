@@ -6,13 +6,17 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs
 from cohortkeep.operators.relational import lookup
+from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.store import TableStore, Upsert
 
 BatchStep = Callable[[TableStore, DataFrame], Mapping[str, Upsert]]
 
+FILES_PER_BATCH = 1000
+
 # State that no watermark trims outgrows the heap, and is too large to upload after every batch.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,11 +74,33 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def with_is_new(stream: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """One row per key in each batch, with SQL aggregates over all batches and ``is_new``.
+
+    Unlike a stream's ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row
+    that lands a million times does not pile up in one task.
+    """
+    is_new = "min(_batch_time) = max(_batch_time) AS is_new"
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(*exprs(is_new, *aggregates))
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first lands."""
+    return with_is_new(stream, stream.columns).where("is_new").drop("is_new")
+
+
 def accumulate(
-    store: TableStore, name: str, partial: DataFrame, keys: Sequence[str], *merges: str
+    store: TableStore, name: str, rows: DataFrame, keys: Sequence[str], *merges: str
 ) -> Upsert:
-    """Merge a batch's rows with the stored rows of the same keys, by SQL aggregates."""
+    """Merge a batch's rows with the stored rows of the same keys.
+
+    Args:
+        merges: SQL aggregates that can be applied again to their own results.
+    """
+    merged = rows.groupBy(*keys).agg(*exprs(*merges))
     if name in store:
-        touched = partial.select(*keys).distinct()
-        partial = partial.unionByName(lookup(store.read(name), touched, keys, "left_semi"))
-    return Upsert(partial.groupBy(*keys).agg(*exprs(*merges)), keys)
+        merged = materialize(merged)
+        earlier = lookup(store.read(name), merged, keys, "left_semi")
+        merged = merged.unionByName(earlier).groupBy(*keys).agg(*exprs(*merges))
+    return Upsert(merged, keys)

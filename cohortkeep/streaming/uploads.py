@@ -15,7 +15,13 @@ from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import stream_table
-from cohortkeep.streaming.runner import accumulate, run_stream
+from cohortkeep.streaming.runner import (
+    FILES_PER_BATCH,
+    accumulate,
+    first_arrivals,
+    run_stream,
+    with_is_new,
+)
 from cohortkeep.terms import ASSOCIATED_FILE
 
 
@@ -24,7 +30,7 @@ def stream_registration_queue(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
     catalog_dir: str | None = None,
     settings: Settings = DEFAULTS,
@@ -55,26 +61,26 @@ def stream_name_collisions(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep in ``collisions`` the basenames that have come to stand for more than one path."""
-    listings = stream_table(spark, data_dir, "submission_files", files_per_batch)
-    files = submissions.uploaded_files(listings, ASSOCIATED_FILE)
-    files = files.select("file_id", "file_remote_path").dropna()
-    # A path counts when it is first seen, but any later row may still bring a lower file ID.
-    first_seen = files.dropDuplicates(["file_remote_path"]).withColumn("new_paths", F.lit(1))
-    collisions = (
-        first_seen.union(files.withColumn("new_paths", F.lit(0)))
-        .groupBy(basename("file_remote_path").alias("basename"))
-        .agg(*exprs("sum(new_paths) AS n_paths", "min(file_id) AS first_file_id"))
-        .where("n_paths > 1")
-    )
+    merges = ("sum(n_paths) AS n_paths", "min(first_file_id) AS first_file_id")
 
-    def step(_: TableStore, rows: DataFrame) -> dict[str, Upsert]:
-        return {"collisions": Upsert(rows, ["basename"])}
+    def step(store: TableStore, paths: DataFrame) -> dict[str, Upsert]:
+        counts = paths.withColumns(
+            {"basename": basename("file_remote_path"), "n_paths": F.expr("bigint(is_new)")}
+        )
+        names = materialize(accumulate(store, "basenames", counts, ["basename"], *merges).rows)
+        return {
+            "basenames": Upsert(names, ["basename"]),
+            "collisions": Upsert(names.where("n_paths > 1"), ["basename"]),
+        }
 
-    return run_stream(collisions, step, output_dir, interval).read("collisions")
+    listings = stream_table(spark, data_dir, "submission_files", files_per_batch)
+    files = submissions.uploaded_files(listings, ASSOCIATED_FILE).dropna(subset="file_remote_path")
+    paths = with_is_new(files, ["file_remote_path"], "min(file_id) AS first_file_id")
+    return run_stream(paths, step, output_dir, interval).read("collisions")
 
 
 def stream_upload_volume(
@@ -82,7 +88,7 @@ def stream_upload_volume(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep in ``volume`` the files and bytes that each collection uploads per UTC day.
@@ -112,6 +118,6 @@ def stream_upload_volume(
         }
 
     listings = stream_table(spark, data_dir, "submission_files", files_per_batch)
-    needed = ("file_id", "submission_id", "status", "size", "created_date")
-    files = submissions.listed_files(listings.select(*needed))
+    files = submissions.uploaded_files(listings)
+    files = first_arrivals(files.select("file_id", "submission_id", "size", "created_date"))
     return run_stream(files, step, output_dir, interval).read("volume")

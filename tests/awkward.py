@@ -49,6 +49,7 @@ def guid_responses() -> list[dict]:
         {"links": None, "dataElement": None},
         None,
     ]
+    withdrawn = b.sample("9", b.slot(1, f"{POOL}/z", "EE"))
     body = b.document([first, first, resubmitted, odd_elements], None, later_block)
     current = b.answer(3, body, 20, guid="G1", short_name=SAMPLE)
     donors = b.document(
@@ -65,7 +66,7 @@ def guid_responses() -> list[dict]:
         return b.answer(response_id, text, guid=guid, short_name=short_name, **options)
 
     return [
-        b.samples(1, b.sample("1", f"{POOL}/a/reads.bam", site="old"), b.sample("9", f"{POOL}/z")),
+        b.samples(1, b.sample("1", f"{POOL}/a/reads.bam", site="old"), withdrawn),
         reply(2, "G1", body[:-9], at=2),
         current,
         current,
