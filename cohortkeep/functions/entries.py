@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkeep.functions.columns import ColumnLike, let, sql_text
+from cohortkeep.functions.columns import ColumnLike, as_column, let
 
 ENTRY_LIST = "array<struct<name: string, value: string>>"
 
@@ -33,17 +33,15 @@ def last_values(names: ColumnLike, values: ColumnLike) -> Column:
     return let(F.coalesce(names, F.array()), as_map)
 
 
-def merge_entries(entries: ColumnLike, updates: Mapping[str, str]) -> Column:
-    """Set some names to values given as SQL, and keep all others. A null value clears its name.
+def merge_entries(entries: ColumnLike, updates: Mapping[str, ColumnLike]) -> Column:
+    """Set some names to new values and keep all others. A null value clears its name.
 
     The updates come last, in their own order, so merging them again changes nothing.
     """
+    names = list(updates)
     kept = F.filter(
-        F.coalesce(entries, F.array()),
-        lambda entry: ~entry["name"].isin(list(updates)).eqNullSafe(True),
+        F.coalesce(entries, F.array()), lambda entry: ~entry["name"].isin(names).eqNullSafe(True)
     )
-    listed = ", ".join(
-        f"struct({sql_text(name)} AS name, string({sql}) AS value)" for name, sql in updates.items()
-    )
-    given = f"filter(cast(array({listed}) AS {ENTRY_LIST}), entry -> entry.value IS NOT NULL)"
-    return F.concat(kept, F.expr(given))
+    values = F.array(*(as_column(value).cast("string") for value in updates.values()))
+    given = F.arrays_zip(F.lit(names), values).cast(ENTRY_LIST)
+    return F.concat(kept, F.filter(given, lambda entry: F.isnotnull(entry["value"])))

@@ -31,7 +31,9 @@ def parse_whole_json(text: ColumnLike, shape: str) -> Column:
 
 def is_valid_json(text: ColumnLike) -> Column:
     """Whether a text is exactly one JSON value, of any shape."""
-    return F.isnotnull(_sole_value(text, "string"))
+    is_object = F.isnotnull(_sole_value(text, "struct<>"))
+    # Any value can be read as text, but skipping over an object is faster.
+    return is_object | F.isnotnull(_sole_value(text, "string"))
 
 
 def _sole_value(text: ColumnLike, shape: str) -> Column:
@@ -43,7 +45,8 @@ def _sole_value(text: ColumnLike, shape: str) -> Column:
 
     def if_whole(parsed: Column) -> Column:
         values = parsed["values"]
-        return F.when(F.isnull(parsed["corrupt"]) & parsed["closed"] & (F.size(values) == 1), values)
+        is_whole = F.isnull(parsed["corrupt"]) & parsed["closed"] & (F.size(values) == 1)
+        return F.when(is_whole, values)
 
     return let(envelope, if_whole)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkeep.functions.columns import ColumnLike, exprs, sql_name, sql_text, total_bytes
+from cohortkeep.functions.columns import ColumnLike, exprs, sql_text, total_bytes
 from cohortkeep.operators.graph import follow_links
 from cohortkeep.operators.relational import first_per_key, join_nulls_equal, lookup
 from cohortkeep.sources.scratch import materialize
@@ -39,11 +39,11 @@ def latest_versions(entities: DataFrame) -> DataFrame:
 def with_annotation_columns(entities: DataFrame, *columns: str) -> DataFrame:
     """Add some annotations as columns. Of a repeated annotation the last entry counts."""
 
-    def last_value(column: str) -> str:
+    def last_value(column: str) -> Column:
         position = f"array_position(reverse(annotations.name), {sql_text(annotation_name(column))})"
-        return f"get(reverse(annotations.value), int({position}) - 1) AS {sql_name(column)}"
+        return F.expr(f"get(reverse(annotations.value), int({position}) - 1)")
 
-    return entities.selectExpr("*", *map(last_value, columns))
+    return entities.withColumns({column: last_value(column) for column in columns})
 
 
 def file_view(entities: DataFrame, *columns: str) -> DataFrame:

@@ -54,6 +54,11 @@ TISSUE_ELEMENTS = (
 )
 
 
+def _present(records: DataFrame, *names: str) -> list[str]:
+    """Lineage is carried along only if the records have been traced."""
+    return [name for name in names if name in records.columns]
+
+
 def _split_elements(named: Sequence[str], keep_other: str = "true") -> list[str]:
     listed = ", ".join(map(sql_text, named))
     others = f"map_filter(elements, (name, value) -> name NOT IN ({listed}) AND {keep_other})"
@@ -73,10 +78,7 @@ def sample_files(records: DataFrame, settings: Settings) -> DataFrame:
     Only a wrapped slot is a file that the archive has stored, so only it has a checksum and size.
     """
     samples = records.where(F.col("short_name") == SAMPLE).selectExpr(
-        "guid",
-        "collection_id",
-        "submission_id",
-        "datasetid",
+        *_present(records, "guid", "collection_id", "submission_id", "datasetid"),
         *_split_elements(SAMPLE_ELEMENTS, "NOT startswith(name, 'data_file')"),
         "elements",
         "stored_files",
@@ -99,39 +101,38 @@ def sample_files(records: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _donor_table(
-    records: DataFrame, short_name: str, named: Sequence[str], distinct: bool
-) -> DataFrame:
-    rows = records.where(F.col("short_name") == short_name).selectExpr(
-        "string(array_min(collection_ids)) AS collection_id", "elements"
-    )
-    return (distinct_rows(rows) if distinct else rows).selectExpr(
-        "collection_id", *_split_elements(named)
+def distinct_donor_records(records: DataFrame) -> DataFrame:
+    """One of the traced records that are equal in their least collection and in every element."""
+    return distinct_rows(
+        records.selectExpr(
+            "short_name", "string(array_min(collection_ids)) AS collection_id", "elements"
+        )
     )
 
 
-def all_subjects(records: DataFrame, settings: Settings, *, distinct: bool = True) -> DataFrame:
-    """The subject records. Those from older templates have ``gender`` in place of ``sex``.
+def _donor_table(records: DataFrame, short_name: str, named: Sequence[str]) -> DataFrame:
+    return records.where(F.col("short_name") == short_name).selectExpr(
+        *_present(records, "collection_id"), *_split_elements(named)
+    )
 
-    Args:
-        distinct: Keep one of the records that are equal in collection and in every element. A
-            caller that groups the rows anyway can spare that shuffle.
-    """
+
+def all_subjects(records: DataFrame, settings: Settings) -> DataFrame:
+    """The subject records. Those from older templates have ``gender`` in place of ``sex``."""
     sex = recode(F.expr("coalesce(sex, other_elements['gender'])"), settings.sexes)
     prefixed = {name: f"subject_{name}" for name in ("sample_id_original", "biorepository")}
-    table = _donor_table(records, SUBJECT, SUBJECT_ELEMENTS, distinct)
+    table = _donor_table(records, SUBJECT, SUBJECT_ELEMENTS)
     return table.withColumn("sex", sex).withColumnsRenamed(prefixed)
 
 
-def subjects(records: DataFrame, settings: Settings, *, distinct: bool = True) -> DataFrame:
+def subjects(records: DataFrame, settings: Settings) -> DataFrame:
     """The subject records that the settings do not exclude."""
-    table = all_subjects(records, settings, distinct=distinct)
+    table = all_subjects(records, settings)
     return drop_keys(table, "genomics_subject02_id", settings.excluded_subject_ids)
 
 
-def tissues(records: DataFrame, settings: Settings, *, distinct: bool = True) -> DataFrame:
-    """The tissue records, with ``distinct`` as for ``all_subjects``."""
-    table = _donor_table(records, TISSUE, TISSUE_ELEMENTS, distinct)
+def tissues(records: DataFrame, settings: Settings) -> DataFrame:
+    """The tissue records."""
+    table = _donor_table(records, TISSUE, TISSUE_ELEMENTS)
     return table.withColumn("sex", recode("sex", settings.sexes))
 
 
@@ -150,9 +151,9 @@ def sheet_files(sheet: DataFrame, settings: Settings) -> DataFrame:
         return ", ".join([slot.removeprefix("data_file"), *values])
 
     stack = f"stack({len(slots)}, {', '.join(map(fields, slots))})"
-    files = sheet.selectExpr(
+    files = sheet.select(
         *(sql_name(name) for name in sheet.columns if not name.startswith("data_file")),
-        f"{stack} AS (slot, data_file, file_format, md5, size)",
+        F.expr(f"{stack} AS (slot, data_file, file_format, md5, size)"),
     )
     harmonized = {
         "data_file": unwrap("data_file"),

@@ -13,6 +13,7 @@ from cohortkeep.operators.responses import (
     GUID_FEED,
     SUBMISSION_FEED,
     SUCCESSFUL,
+    guid_feed,
     parse_bodies,
     with_is_current,
 )
@@ -39,7 +40,7 @@ def refetched_documents(responses: DataFrame) -> DataFrame:
         .where("refetched")
     )
     versions = lookup(answered, refetched, GUID_FEED.request, "left_semi")
-    documents = parse_bodies(versions.dropDuplicates(["response_id"]), GUID_FEED)
+    documents = parse_bodies(versions.dropDuplicates(["response_id"]), guid_feed(links=False))
     return documents.where("document IS NOT NULL").drop("body")
 
 
@@ -79,7 +80,7 @@ def withdrawn_content(responses: DataFrame) -> DataFrame:
     A broken answer withdraws nothing, so here a request's newest well-formed response is current.
     """
     answered = responses.where(SUCCESSFUL).dropDuplicates(["response_id"])
-    documents = parse_bodies(answered, GUID_FEED).where("document IS NOT NULL")
+    documents = parse_bodies(answered, guid_feed(links=False)).where("document IS NOT NULL")
     contents = materialize(
         explode_documents(documents, outer=True).selectExpr(
             *answered.drop("body").columns, "map_values(stored_files).md5sum AS checksums"

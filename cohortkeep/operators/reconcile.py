@@ -122,9 +122,8 @@ def match_tracking(tracking: DataFrame, dataset_map: DataFrame) -> DataFrame:
 
 def compare_dataset_map(samples: DataFrame, dataset_map: DataFrame) -> DataFrame:
     """Each pair of a dataset and a submission that sample records link or that the map gives."""
-    linked = samples.selectExpr(
-        "datasetid", "explode(cast(submission_ids AS array<string>)) AS submission_id", "true linked"
-    )
+    submissions = "explode(cast(submission_ids AS array<string>)) AS submission_id"
+    linked = samples.selectExpr("datasetid", submissions, "true AS linked")
     return (
         linked.union(dataset_map.selectExpr("dataset_id", "submission_id", "false"))
         .dropna()

@@ -24,7 +24,7 @@ from cohortkeep.settings import Settings
 POSITION = ("response_id", "age_pos", "row_pos")
 SLOT_NAME = "data_file[0-9]+"
 
-_STORED_FILES = f"""map_from_entries(transform(
+_STORED = f"""map_from_entries(transform(
     filter(coalesce(entries, array()), (e, index) ->
         startswith(e.value, '{WRAPPER_START}') AND startswith(names[index], 'data_file')
         AND array_position(slice(names, index + 2, size(names)), names[index]) = 0),
@@ -39,12 +39,8 @@ def is_slot(name: str) -> str:
     return rf"(startswith({name}, 'data_file') AND {name} RLIKE r'\A{SLOT_NAME}\z')"
 
 
-def explode_documents(documents: DataFrame, *, outer: bool = False) -> DataFrame:
-    """One row per record in any age block.
-
-    Beside its position and IDs a record has its ``links`` and two maps by lower-cased element name:
-    ``elements`` with every raw value, and ``stored_files`` with the checksum and size of those
-    values that point to a stored object. Spark computes only what a job reads.
+def list_records(documents: DataFrame, *, outer: bool = False) -> DataFrame:
+    """One row per record in any age block, with its position and its raw ``links`` and ``entries``.
 
     Args:
         outer: Give a document or block without records one row, whose ``row_pos`` is null.
@@ -65,11 +61,21 @@ def explode_documents(documents: DataFrame, *, outer: bool = False) -> DataFrame
             "bigint(coalesce(array_size(record.dataElement), 0)) AS n_elements",
             "bigint(coalesce(array_size(record.links.link), 0)) AS n_links",
             "record.dataElement AS entries",
-            "transform(record.dataElement, e -> lower(e.name)) AS names",
-        )
-        .withColumns(
-            {"elements": last_values("names", "entries.value"), "stored_files": F.expr(_STORED_FILES)}
         )
+    )
+
+
+def explode_documents(documents: DataFrame, *, outer: bool = False) -> DataFrame:
+    """As ``list_records``, with the record's ID and with its entries as maps by lower-cased name.
+
+    ``elements`` has every raw value, and ``stored_files`` the checksum and size of those values
+    that point to a stored object. Spark computes only what a job reads.
+    """
+    maps = {"elements": last_values("names", "entries.value"), "stored_files": F.expr(_STORED)}
+    return (
+        list_records(documents, outer=outer)
+        .selectExpr("*", "transform(entries, e -> lower(e.name)) AS names")
+        .withColumns(maps)
         .selectExpr("* EXCEPT (entries, names)", "elements[short_name || '_id'] AS record_id")
     )
 

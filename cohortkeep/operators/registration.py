@@ -168,8 +168,8 @@ def match_entities(groups: DataFrame, entities: DataFrame, handles: DataFrame) -
 
 def entity_changes(matched: DataFrame) -> DataFrame:
     """The entity versions to store. Annotations that the lines do not mention are kept."""
-    columns = matched.schema["annotations"].dataType.names
-    updates = {catalog.annotation_name(name): f"annotations.{sql_name(name)}" for name in columns}
+    given, columns = F.col("annotations"), matched.schema["annotations"].dataType.names
+    updates = {catalog.annotation_name(column): given[column] for column in columns}
     return (
         matched.where("outcome != 'rejected'")
         .withColumn("annotations", merge_entries("old.annotations", updates))

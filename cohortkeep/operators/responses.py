@@ -36,11 +36,17 @@ class Feed:
     has_content: str = "true"
 
 
-GUID_FEED = Feed(
-    ("guid", "short_name", "page"),
-    schemas.GUID_DOCUMENT,
-    has_content="array_size(document.age) > 0",
-)
+def guid_feed(*, elements: bool = True, links: bool = True) -> Feed:
+    """The GUID documents, read with or without the text of their elements and of their links."""
+    return Feed(
+        ("guid", "short_name", "page"),
+        schemas.guid_document(elements=elements, links=links),
+        has_content="array_size(document.age) > 0",
+    )
+
+
+GUID_FEED = guid_feed()
+GUID_OUTLINES = guid_feed(elements=False, links=False)
 SUMMARY_FEED = Feed(GUID_FEED.request, schemas.SUMMARY_DOCUMENT)
 SUBMISSION_FEED = Feed(
     ("endpoint", "request_key", "page"),
@@ -101,7 +107,7 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     """Each distinct GUID response with how often it landed and its ``verdict``."""
     distinct = responses.groupBy(*responses.columns).agg(F.count("*").alias("n_landed"))
     verdict = F.expr(f"if({FAILED}, 'failed', coalesce(defect, 'usable')) AS verdict")
-    return parse_bodies(distinct, GUID_FEED).select(*distinct.columns, verdict)
+    return parse_bodies(distinct, GUID_OUTLINES).select(*distinct.columns, verdict)
 
 
 def with_is_current(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -118,7 +124,7 @@ def open_requests(guids: DataFrame, responses: DataFrame) -> DataFrame:
     attempts = responses.groupBy(*GUID_FEED.request).agg(
         *exprs("count(DISTINCT response_id) AS n_attempts", "max(fetched_at) AS last_attempt_at")
     )
-    answers = current_documents(responses, GUID_FEED).selectExpr(
+    answers = current_documents(responses, GUID_OUTLINES).selectExpr(
         *GUID_FEED.request, "document IS NOT NULL AS well_formed"
     )
     needed = guids.withColumn("short_name", F.explode(F.lit(list(RECORD_TYPES))))

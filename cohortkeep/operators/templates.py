@@ -73,7 +73,8 @@ def template_rows(templates: DataFrame, *kept: str) -> DataFrame:
     """
     names = """transform(header,
         (name, index) -> if(name != '' AND array_position(header, name) = index + 1, name, NULL))"""
-    pairs = "zip_with(names, cells, (name, cell) -> struct(name AS name, if(cell = '', NULL, cell)))"
+    pairs = """zip_with(names, cells,
+        (name, cell) -> struct(name AS name, if(cell = '', NULL, cell) AS cell))"""
     return (
         templates.selectExpr(*kept, f"{names} AS names", "data_rows")
         .selectExpr(*kept, "names", "posexplode_outer(data_rows) AS (row_index, data_row)")

@@ -8,14 +8,14 @@ from cohortkeep.operators import audits, harmonize
 from cohortkeep.operators.records import with_experiment_ids
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.terms import SAMPLE, TISSUE
+from cohortkeep.terms import SAMPLE, SUBJECT, TISSUE
 
 
 def link_anomalies(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Report the datasets whose records have ambiguous links or files outside the archive."""
-    records = with_experiment_ids(Archive(spark, data_dir, settings).traced_records())
+    records = with_experiment_ids(Archive(spark, data_dir, settings).lineage())
     return audits.datasets_with_odd_links(records, settings)
 
 
@@ -55,9 +55,9 @@ def unmapped_vocabulary(
 ) -> DataFrame:
     """List the values that slip through the vocabularies, so that curators can extend those."""
     archive = Archive(spark, data_dir, settings)
-    records = archive.traced_records()
+    records = harmonize.distinct_donor_records(archive.traced_records(SUBJECT))
     of_samples = audits.unknown_terms(
-        harmonize.sample_files(records, settings),
+        archive.sample_files(),
         {"file_format": settings.file_formats.values(), "species": settings.species.values()},
     )
     of_subjects = audits.unknown_terms(

@@ -60,7 +60,8 @@ def handles_by_md5(
         checksums: The contents to look for. By default those in the upload manifest.
     """
     tables = Catalog.open(spark, data_dir, catalog_dir)
-    wanted = keys_as_table(spark, "md5", checksums) or read_table(spark, data_dir, "upload_manifest")
+    queued = read_table(spark, data_dir, "upload_manifest")
+    wanted = keys_as_table(spark, "md5", checksums) or queued
     versions = catalog.stored_versions(tables.entities, tables.handles)
     return keep_keys(versions, "md5", catalog.with_lower_md5(wanted)).select(
         *ENTITY_KEY, "md5", "handle_id", "file_name", "content_size", "bucket_name", "object_key"

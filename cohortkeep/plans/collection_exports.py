@@ -68,7 +68,11 @@ RAW_ELEMENTS = (
 
 
 def collection_guids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, collection_ids: Keys = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    collection_ids: Keys = None,
 ) -> DataFrame:
     """List the GUIDs that each collection's manifests name.
 

@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortkeep.functions.formats import json_on_one_line
-from cohortkeep.operators import responses
+from cohortkeep.operators import document_lines, responses
 from cohortkeep.operators.history import record_changes
 from cohortkeep.operators.relational import Keys, drop_keys, keep_keys
-from cohortkeep.operators.responses import GUID_FEED, SUMMARY_FEED
+from cohortkeep.operators.responses import GUID_FEED, GUID_OUTLINES, SUMMARY_FEED
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.sinks import as_lines, as_table
 from cohortkeep.sources.versions import publish, refuse_rejects
 from cohortkeep.terms import SAMPLE, SUBJECT, SUMMARY
 
-# What stands between a line's request and its document in the JSON export.
-_DOCUMENT_KEY = ',"document":'
-
 
 def filter_usable_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
@@ -50,41 +45,15 @@ def export_guid_documents(
     The result is read back from those files.
     """
     landed = Archive(spark, data_dir).guid_responses(SAMPLE, SUBJECT, guids=guids)
-    current = materialize(responses.current_documents(landed, GUID_FEED).drop("document"))
-    request = F.regexp_replace(F.to_json(F.struct(*GUID_FEED.request)), r"\}\z", _DOCUMENT_KEY)
-    lines = drop_keys(current, "defect", "malformed").select(
-        F.concat(request, json_on_one_line("body"), F.lit("}")).alias("line")
-    )
+    current = materialize(responses.current_documents(landed, GUID_OUTLINES).drop("document"))
     version = publish(
         spark,
         output_dir,
-        documents=as_lines(lines),
+        documents=as_lines(document_lines.to_lines(drop_keys(current, "defect", "malformed"))),
         rejected_responses=as_table(responses.rejected_responses(landed, current, GUID_FEED)),
     )
-    exported = responses.parse_bodies(read_export(spark, version.path("documents")), GUID_FEED)
-    return exported.selectExpr(
-        "*", "flatten(array_compact(document.age.dataStructureRow)) AS records"
-    ).selectExpr(
-        *GUID_FEED.request,
-        "document.currentGUID AS current_guid",
-        "bigint(nvl(array_size(document.age), 0)) AS n_ages",
-        "bigint(nvl(array_size(records), 0)) AS n_records",
-        "nvl(aggregate(records, 0L, (n, r) -> n + nvl(array_size(r.dataElement), 0)), 0) n_elements",
-        "body AS document",
-    )
-
-
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests and bodies in a folder that ``export_guid_documents`` wrote."""
-    return (
-        spark.read.text(folder)
-        .selectExpr(f"split(value, '{_DOCUMENT_KEY}', 2) AS parts")
-        .selectExpr(
-            "from_json(parts[0] || '}', 'guid string, short_name string, page bigint') AS request",
-            "left(parts[1], length(parts[1]) - 1) AS body",
-        )
-        .select("request.*", "body")
-    )
+    exported = document_lines.from_lines(spark.read.text(version.path("documents")))
+    return document_lines.with_counts(exported).withColumnRenamed("body", "document")
 
 
 def scan_guid_summary(spark: SparkSession, data_dir: str, *, guids: Keys = None) -> DataFrame:
@@ -110,7 +79,11 @@ def record_change_log(spark: SparkSession, data_dir: str, *, guids: Keys = None)
 
 
 def refetch_queue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, collection_ids: Keys = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    collection_ids: Keys = None,
 ) -> DataFrame:
     """List the requests that the next harvest must still make, and write them as ``queue``."""
     archive = Archive(spark, data_dir)

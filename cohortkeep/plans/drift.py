@@ -33,7 +33,8 @@ def _submitted_and_current(spark: SparkSession, data_dir: str) -> tuple[DataFram
     submitted = templates.template_rows(
         keep_keys(manifests, "manifest_type", SAMPLE_TEMPLATE), "collection_id", "submission_id"
     )
-    current = records.for_collections(archive.traced_records(SAMPLE), guids_by_collection(manifests))
+    donors = guids_by_collection(manifests)
+    current = records.for_collections(archive.traced_records(SAMPLE), donors)
     return (
         submitted.selectExpr(*ROW_KEY, *value_columns("cells", SAMPLE_CELLS)),
         current.selectExpr(*value_columns("elements", (*SAMPLE_KEY, *CORRECTABLE_FIELDS))),
@@ -112,4 +113,4 @@ def dataset_map_audit(
     """Check the dataset map, from which files get their submission, against the records' links."""
     archive = Archive(spark, data_dir, settings)
     mapped = keep_keys(archive.table("dataset_map"), "short_name", SAMPLE)
-    return reconcile.compare_dataset_map(archive.traced_records(SAMPLE), mapped)
+    return reconcile.compare_dataset_map(archive.lineage(SAMPLE), mapped)

@@ -39,7 +39,11 @@ def normalize_experiments(
 
 
 def flatten_nested(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, experiment_ids: Keys = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    experiment_ids: Keys = None,
 ) -> DataFrame:
     """Flatten experiment documents of any depth to dotted keys, unknown fields included.
 

@@ -58,9 +58,10 @@ def mirror_locations(
     Writes the paths that are no S3 URIs as ``rejected_paths``.
     """
     files = submissions.with_mirror_location(Archive(spark, data_dir).collection_files(), settings)
-    files = materialize(files.select("collection_id", "file_id", "submission_id", _PATH, "location"))
+    columns = ("collection_id", "file_id", "submission_id", _PATH)
+    files = materialize(files.select(*columns, "location"))
     rejected = files.where("location IS NULL").selectExpr(
-        "* EXCEPT (location)", f"if({_PATH} IS NULL, 'no_path', 'not_s3_uri') AS reason"
+        *columns, f"if({_PATH} IS NULL, 'no_path', 'not_s3_uri') AS reason"
     )
     publish(spark, output_dir, rejected_paths=as_table(rejected))
     return files

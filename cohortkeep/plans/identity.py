@@ -14,13 +14,13 @@ def resolve_current_guids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow retired GUIDs through their successors to the GUID in use today."""
     archive = Archive(spark, data_dir)
     guids = archive.table("guid_responses").select("guid").distinct()
-    return identity.resolve_guids(guids, identity.successors(archive.documents()))
+    return identity.resolve_guids(guids, identity.successors(archive.outlines()))
 
 
 def subject_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the GUIDs of one person, by successor links and shared biorepository patient IDs."""
     archive = Archive(spark, data_dir)
-    retired = materialize(identity.successors(archive.documents()))
+    retired = materialize(identity.successors(archive.outlines()))
     guids = archive.table("guid_responses").select("guid").union(retired.select("successor"))
     links = retired.union(identity.shared_patient_links(archive.records(SUBJECT)))
     return identity.identity_clusters(guids.distinct(), links)

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkeep.operators import harmonize, submissions, templates
 from cohortkeep.operators.catalog import ENTITY_KEY
 from cohortkeep.operators.experiments import harmonize_experiments
-from cohortkeep.operators.records import explode_documents, with_lineage
+from cohortkeep.operators.records import explode_documents, list_records, with_lineage
 from cohortkeep.operators.relational import Keys, keep_keys
 from cohortkeep.operators.responses import (
     EXPERIMENT_FEED,
     GUID_FEED,
+    GUID_OUTLINES,
     SUBMISSION_FEED,
     Feed,
     current_documents,
     current_responses,
+    guid_feed,
     newer_responses,
     parse_bodies,
     rejected_responses,
@@ -80,29 +82,38 @@ class Archive:
         typed = keep_keys(self.table("guid_responses"), "short_name", record_types or RECORD_TYPES)
         return keep_keys(typed, "guid", guids)
 
-    def documents(self, *record_types: str) -> DataFrame:
-        return current_documents(self.guid_responses(*record_types), GUID_FEED)
+    def outlines(self) -> DataFrame:
+        """The current documents without the text of their records."""
+        return current_documents(self.guid_responses(), GUID_OUTLINES)
 
     def records(self, *record_types: str) -> DataFrame:
-        return explode_documents(self.documents(*record_types))
+        """The current records without their links."""
+        documents = current_documents(self.guid_responses(*record_types), guid_feed(links=False))
+        return explode_documents(documents).drop("links")
 
     def traced_records(self, *record_types: str) -> DataFrame:
-        """The records with their collections and submissions."""
-        return with_lineage(self.records(*record_types), self.settings)
+        """The current records with their collections and submissions."""
+        documents = current_documents(self.guid_responses(*record_types), GUID_FEED)
+        return with_lineage(explode_documents(documents), self.settings)
+
+    def lineage(self, *record_types: str) -> DataFrame:
+        """As ``traced_records``, but without their elements."""
+        documents = current_documents(self.guid_responses(*record_types), guid_feed(elements=False))
+        return with_lineage(list_records(documents), self.settings)
 
     def harvest(self, *record_types: str, guids: Keys = None) -> Harvest:
         return Harvest(self.guid_responses(*record_types, guids=guids), self.settings)
 
     def sample_files(self) -> DataFrame:
-        return harmonize.sample_files(self.traced_records(SAMPLE), self.settings)
+        return harmonize.sample_files(self.records(SAMPLE), self.settings)
 
     def tissues(self) -> DataFrame:
         """The harmonized tissue records, repeats included."""
-        return harmonize.tissues(self.traced_records(TISSUE), self.settings, distinct=False)
+        return harmonize.tissues(self.records(TISSUE), self.settings)
 
     def subjects(self) -> DataFrame:
         """The harmonized subject records that are not excluded, repeats included."""
-        return harmonize.subjects(self.traced_records(SUBJECT), self.settings, distinct=False)
+        return harmonize.subjects(self.records(SUBJECT), self.settings)
 
     def experiments(self) -> DataFrame:
         documents = current_documents(self.table("experiment_responses"), EXPERIMENT_FEED)

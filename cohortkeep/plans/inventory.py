@@ -69,7 +69,9 @@ def approx_distinct_inventory(
     return inventory.estimate_each(stored).union(inventory.estimate_union(stored))
 
 
-def estimate_collections(spark: SparkSession, inventory_dir: str, collection_ids: Keys) -> DataFrame:
+def estimate_collections(
+    spark: SparkSession, inventory_dir: str, collection_ids: Keys
+) -> DataFrame:
     """The estimates for some collections together, from the output of an earlier inventory."""
     sketches = spark.read.parquet(published_path(spark, inventory_dir, "sketches"))
     return inventory.estimate_union(keep_keys(sketches, "collection_id", collection_ids))
@@ -80,7 +82,8 @@ def approx_file_size_quantiles(
 ) -> DataFrame:
     """Estimate typical and extreme file sizes per assay and format, for planning storage."""
     archive = Archive(spark, data_dir, settings)
-    return inventory.size_quantiles(attach_experiments(archive.sample_files(), archive.experiments()))
+    files = attach_experiments(archive.sample_files(), archive.experiments())
+    return inventory.size_quantiles(files)
 
 
 def frequent_basenames(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:

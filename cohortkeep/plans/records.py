@@ -73,7 +73,7 @@ def record_lineage(
     Writes the links that give no ID as ``rejected_links``.
     """
     identity = (*POSITION, "guid", "short_name", "datasetid")
-    traced = records.with_experiment_ids(Archive(spark, data_dir, settings).traced_records())
+    traced = records.with_experiment_ids(Archive(spark, data_dir, settings).lineage())
     lineage = materialize(
         records.with_unreadable_links(traced, settings).selectExpr(
             *identity,

@@ -22,6 +22,11 @@ from cohortkeep.terms import SAMPLE, SUBJECT, TISSUE
 _OTHER_ELEMENTS = {"other_elements": ""}
 
 
+def _donor_records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    records = Archive(spark, data_dir, settings).traced_records(SUBJECT, TISSUE)
+    return harmonize.distinct_donor_records(records)
+
+
 def normalize_samples(
     spark: SparkSession,
     data_dir: str,
@@ -69,7 +74,8 @@ def export_subjects(
     Writes ``subjects`` as CSV, with every element.
     """
     harvest = Archive(spark, data_dir, settings).harvest(SUBJECT, guids=guids)
-    table = materialize(harmonize.all_subjects(harvest.records().where("age_pos = 0"), settings))
+    records = harmonize.distinct_donor_records(harvest.records().where("age_pos = 0"))
+    table = materialize(harmonize.all_subjects(records, settings))
     subjects = as_quoted_csv(widen(table, _OTHER_ELEMENTS))
     publish(spark, output_dir, subjects=subjects, rejected_responses=as_table(harvest.rejected()))
     return table.drop(*_OTHER_ELEMENTS)
@@ -79,7 +85,7 @@ def normalize_subjects(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the subject table that annotates files: all age blocks, without excluded records."""
-    records = Archive(spark, data_dir, settings).traced_records(SUBJECT)
+    records = _donor_records(spark, data_dir, settings)
     return harmonize.subjects(records, settings).drop(*_OTHER_ELEMENTS)
 
 
@@ -87,7 +93,7 @@ def normalize_tissues(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the harmonized tissue table."""
-    records = Archive(spark, data_dir, settings).traced_records(TISSUE)
+    records = _donor_records(spark, data_dir, settings)
     return harmonize.tissues(records, settings).drop(*_OTHER_ELEMENTS)
 
 
@@ -95,7 +101,7 @@ def join_tissues_subjects(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Attach its subject records to each tissue."""
-    records = Archive(spark, data_dir, settings).traced_records(SUBJECT, TISSUE)
+    records = _donor_records(spark, data_dir, settings)
     pairs = manifest.attach_subjects(
         harmonize.tissues(records, settings), harmonize.subjects(records, settings)
     )

@@ -21,7 +21,8 @@ WITH blocks AS (
                AND NOT list_contains(names[i + 1:], lower(e.name))) AS counted
     FROM listed
 )
-SELECT response_id, age_pos::INTEGER AS age_pos, row_pos::INTEGER AS row_pos, guid, short_name, page,
+SELECT response_id, age_pos::INTEGER AS age_pos, row_pos::INTEGER AS row_pos, guid, short_name,
+       page,
        fetched_at, age_value, r.rowNumber AS source_row, r.datasetId::VARCHAR AS datasetid,
        len(raw) AS n_elements, len(links) AS n_links, links, counted,
        map([lower(e.name) FOR e IN counted], [e.value FOR e IN counted]) AS el,

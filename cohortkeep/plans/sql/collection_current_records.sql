@@ -4,4 +4,5 @@ SELECT g.collection_id AS requested_collection_id, r.* EXCLUDE (
 FROM guid_records r
 SEMI JOIN dedup_ignoring_ids USING (response_id, age_pos, row_pos)
 JOIN collection_guids g
-  ON g.guid = r.guid AND list_contains(string_split(nullif(r.collection_id, ''), ','), g.collection_id)
+  ON g.guid = r.guid AND list_contains(string_split(nullif(r.collection_id, ''), ','),
+      g.collection_id)

@@ -1,4 +1,5 @@
-SELECT t.src_subject_id, t.subjectkey, t.race, t.sex, t.sample_id_original AS sample_id_biorepository,
+SELECT t.src_subject_id, t.subjectkey, t.race, t.sex,
+       t.sample_id_original AS sample_id_biorepository,
        nichd_btb02_id, brain_region, t.collection_id AS collection_id_x,
        s.collection_id AS collection_id_y, genomics_subject02_id, phenotype,
        subject_sample_id_original, subject_biorepository

@@ -8,7 +8,8 @@ WITH compared AS (
     SELECT * REPLACE (nullif(nullif(was, ''), 'nan') AS was, nullif(nullif(now, ''), 'nan') AS now)
     FROM compared
 )
-SELECT collection_id, submission_id, row_no, field, was AS submitted_value, min(now) AS current_value
+SELECT collection_id, submission_id, row_no, field, was AS submitted_value,
+       min(now) AS current_value
 FROM cleaned
 GROUP BY ALL
 HAVING bool_and(was IS DISTINCT FROM now)

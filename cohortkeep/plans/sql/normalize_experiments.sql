@@ -1,9 +1,11 @@
 WITH collapsed AS (
     SELECT *, [
         array_to_string([
-            concat_ws(if(e.technologyName IS NULL, ' ', ': '), e.technologyName, e.vendorName, e.value)
+            concat_ws(if(e.technologyName IS NULL, ' ', ': '), e.technologyName, e.vendorName,
+                e.value)
             FOR e IN from_json(
-                entries, '[{"technologyName": "VARCHAR", "vendorName": "VARCHAR", "value": "VARCHAR"}]')
+                entries,
+                '[{"technologyName": "VARCHAR", "vendorName": "VARCHAR", "value": "VARCHAR"}]')
             IF coalesce(e.technologyName, e.vendorName, e.value) IS NOT NULL], ',')
         FOR entries IN json_extract(s, [
             '$.additionalinformation.analysisSoftware.software',
@@ -20,7 +22,8 @@ SELECT experiment_id, lists[1] AS analysis_software_name, lists[2] AS equipment_
        s ->> '$.experimentparameters.platform.vendorName' AS vendor_name,
        s ->> '$.experimentparameters.technology.applicationName' AS application_name,
        s ->> '$.experimentparameters.technology.applicationSubType' AS application_sub_type,
-       array_to_string(from_json(s -> '$.extraction.extractionProtocols.protocolName', '["VARCHAR"]'),
+       array_to_string(from_json(s -> '$.extraction.extractionProtocols.protocolName',
+           '["VARCHAR"]'),
            ',') AS extraction_protocol_name,
        lists[3] AS extraction_kit, lists[4] AS processing_kit, lists[5] AS processing_protocol,
        CASE equipment_name

@@ -1,7 +1,8 @@
 -- What registering the upload manifest stores, apart from the IDs that it draws.
 WITH accepted AS (
     SELECT parent_id, name, min(p.md5) AS md5, min(handle_id) AS reused_handle_id,
-           min(file_format) AS file_format, min(datasetid) AS datasetid, min(subjectkey) AS subjectkey,
+           min(file_format) AS file_format, min(datasetid) AS datasetid,
+           min(subjectkey) AS subjectkey,
            min(sample_id_original) AS sample_id_original, min(site) AS site
     FROM registration_plan p JOIN upload_manifest USING (line_id, parent_id)
     WHERE action != 'reject'

@@ -1,5 +1,6 @@
 SELECT response_id, age_pos, row_pos, guid, datasetid, record_id,
-       count(DISTINCT nichd_btb02_id) AS n_tissues, count(DISTINCT genomics_subject02_id) AS n_subjects,
+       count(DISTINCT nichd_btb02_id) AS n_tissues,
+       count(DISTINCT genomics_subject02_id) AS n_subjects,
        CASE WHEN n_tissues = 0 THEN 'no_tissue' WHEN n_subjects = 0 THEN 'no_subject'
             WHEN n_tissues > 1 OR n_subjects > 1 THEN 'ambiguous' ELSE 'ok' END AS verdict
 FROM current_records

@@ -5,6 +5,7 @@ SELECT line_id, nullif(key[1], '') AS subjectkey, nullif(key[2], '') AS experime
             ELSE 'planned' END AS stage
 FROM (
     SELECT line_id, [coalesce(nullif(part, 'nan'), '')
-                     FOR part IN [subjectkey, experiment_id, src_subject_id, sample_id_original]] key
+                     FOR part IN [subjectkey, experiment_id, src_subject_id,
+                         sample_id_original]] key
     FROM sample_sheet
 )

@@ -1,7 +1,8 @@
 WITH sorted AS (
     SELECT *, CASE file_type
         WHEN 'Submission Associated File' THEN 'associated' WHEN 'Submission Data File' THEN 'data'
-        WHEN 'Submission Manifest File' THEN 'manifest' WHEN 'Submission Data Package' THEN 'package'
+        WHEN 'Submission Manifest File' THEN 'manifest'
+        WHEN 'Submission Data Package' THEN 'package'
         WHEN 'Submission Ticket' THEN 'ticket' WHEN 'Submission Memento' THEN 'memento' END AS role
     FROM listed_files
 )

@@ -4,7 +4,8 @@ WITH entries AS (
     WHERE short_name = 'summary'
 )
 SELECT response_id, entry_pos::INTEGER AS entry_pos, guid,
-       if(json_type(entry, '$.shortName') = 'VARCHAR', entry ->> '$.shortName', NULL) structure_name,
+       if(json_type(entry, '$.shortName') = 'VARCHAR', entry ->> '$.shortName',
+           NULL) structure_name,
        try_cast(regexp_extract(entry ->> '$.rowCount', '^[0-9]{1,18}$') AS BIGINT) AS row_count,
        if(json_type(doc, '$.consent.level') = 'VARCHAR', doc ->> '$.consent.level', NULL)
            AS consent_level

@@ -6,5 +6,6 @@ WITH hashed AS (
     FROM listed_files
     WHERE uri IS NOT NULL
 )
-SELECT uri, digits::UUID::VARCHAR AS file_uuid, translate(base64(unhex(digits)), '+/=', '-_') AS slug
+SELECT uri, digits::UUID::VARCHAR AS file_uuid,
+       translate(base64(unhex(digits)), '+/=', '-_') AS slug
 FROM hashed

@@ -5,7 +5,8 @@ SELECT subjectkey, count(DISTINCT data_file) AS n_files,
        count(DISTINCT data_file) FILTER (assay = 'wholeGenomeOpticalImaging') AS n_optical,
        count(DISTINCT data_file) FILTER (assay = 'targetedSequencing') AS n_targeted,
        count(DISTINCT data_file) FILTER (coalesce(assay, '') NOT IN (
-           'wholeGenomeSeq', 'exomeSeq', 'wholeGenomeOpticalImaging', 'targetedSequencing')) AS n_other
+           'wholeGenomeSeq', 'exomeSeq', 'wholeGenomeOpticalImaging', 'targetedSequencing'))
+               AS n_other
 FROM file_manifest
 WHERE subjectkey IS NOT NULL
 GROUP BY subjectkey

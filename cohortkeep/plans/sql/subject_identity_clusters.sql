@@ -1,7 +1,8 @@
 WITH RECURSIVE patients AS (
     SELECT DISTINCT guid, el['biorepository'] AS bank, el['patient_id_biorepository'] AS patient
     FROM current_records
-    WHERE short_name = 'genomics_subject02' AND bank NOT IN ('', 'nan') AND patient NOT IN ('', 'nan')
+    WHERE short_name = 'genomics_subject02' AND bank NOT IN ('', 'nan')
+        AND patient NOT IN ('', 'nan')
 ), links AS (
     SELECT guid AS a, successor AS b FROM guid_successors
     UNION SELECT successor, guid FROM guid_successors

@@ -11,7 +11,8 @@ WITH counted AS (
 )
 SELECT file_id, submission_id, template_name,
        CASE WHEN content IS NULL THEN 'no_content' WHEN text IS NULL THEN 'not_utf8'
-            WHEN coalesce(template_name, '') NOT IN ('genomics_sample', 'genomics_subject', 'nichd_btb')
+            WHEN coalesce(template_name, '')
+                NOT IN ('genomics_sample', 'genomics_subject', 'nichd_btb')
                 THEN 'unknown_template'
             WHEN len(absent) > 0 THEN 'missing_columns' WHEN n IS NULL THEN 'no_rows'
             ELSE 'ok' END AS verdict,

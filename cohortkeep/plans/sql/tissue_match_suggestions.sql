@@ -8,7 +8,8 @@ WITH known AS (
     SELECT * FROM known
 ), measured AS (
     -- levenshtein counts bytes, so each pair is first spelled in an alphabet of single bytes.
-    SELECT *, array_to_string(list_distinct(string_split(lower(id || candidate), '')), '') AS letters,
+    SELECT *, array_to_string(list_distinct(string_split(lower(id || candidate), '')), '')
+           AS letters,
            array_to_string([chr(i::INTEGER) FOR i IN range(1, 128)], '') AS bytes,
            levenshtein(translate(lower(id), letters, bytes),
                        translate(lower(candidate), letters, bytes)) AS distance

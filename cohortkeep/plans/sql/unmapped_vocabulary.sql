@@ -12,6 +12,7 @@ FROM (
                            'HiSeq2500,NextSeq500', 'HiSeq4000,MiSeq')
     UNION ALL
     SELECT 'assay', assay FROM normalize_experiments
-    WHERE assay NOT IN ('wholeGenomeSeq', 'exomeSeq', 'wholeGenomeOpticalImaging', 'targetedSequencing')
+    WHERE assay NOT IN ('wholeGenomeSeq', 'exomeSeq', 'wholeGenomeOpticalImaging',
+        'targetedSequencing')
 )
 GROUP BY ALL

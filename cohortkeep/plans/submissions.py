@@ -97,14 +97,18 @@ def submission_file_listing(
         status: The file status to list. None lists all.
     """
     rows = read_table(spark, data_dir, "submission_files")
-    files = submissions.listed_files(keep_keys(rows, "submission_id", submission_ids), status=status)
-    files = files.select(*LISTING_COLUMNS)
+    rows = keep_keys(rows, "submission_id", submission_ids)
+    files = submissions.listed_files(rows, status=status).select(*LISTING_COLUMNS)
     publish(spark, output_dir, files=as_quoted_csv(files))
     return files
 
 
 def collection_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, collection_ids: Keys = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    collection_ids: Keys = None,
 ) -> DataFrame:
     """List all files of each collection's completed, retrievable submissions.
 

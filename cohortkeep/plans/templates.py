@@ -65,7 +65,9 @@ def first_matching_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.choose_manifests(*_files_and_objects(spark, data_dir), TEMPLATES)
 
 
-def submission_guids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def submission_guids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List each submission's GUIDs, from its sample manifest or else its subject manifest.
 
     Writes the chosen manifests that have no such column as ``without_subjectkey``.
@@ -91,6 +93,7 @@ def template_validation(
     Args:
         folder: Check the files under this folder instead of the stored objects.
     """
-    verdicts = materialize(templates.validate_templates(*_files_and_objects(spark, data_dir, folder)))
+    files, objects = _files_and_objects(spark, data_dir, folder)
+    verdicts = materialize(templates.validate_templates(files, objects))
     publish(spark, output_dir, quarantine=as_table(verdicts.where("verdict != 'ok'")))
     return verdicts

@@ -3,7 +3,9 @@
 _RESPONSE = "fetched_at timestamp, http_status int, body string"
 
 TABLES = {
-    "guid_responses": f"response_id bigint, guid string, short_name string, page bigint, {_RESPONSE}",
+    "guid_responses": (
+        f"response_id bigint, guid string, short_name string, page bigint, {_RESPONSE}"
+    ),
     "submission_responses": (
         f"response_id bigint, endpoint string, request_key string, page bigint, {_RESPONSE}"
     ),
@@ -41,18 +43,27 @@ TABLES = {
 
 # The shapes below leave out the text fields that no job reads; the parser skips those.
 
-GUID_DOCUMENT = """struct<
-    currentGUID: string,
-    age: array<struct<
-        value: bigint,
-        dataStructureRow: array<struct<
-            rowNumber: bigint,
-            datasetId: bigint,
-            links: struct<link: array<struct<rel: string, href: string>>>,
-            dataElement: array<struct<name: string, value: string, md5sum: string, size: string>>
+
+def guid_document(*, elements: bool = True, links: bool = True) -> str:
+    """The shape of a GUID document, with or without the text of its elements and of its links.
+
+    Either way the same bodies fit it, but without that text they are parsed up to twice as fast.
+    """
+    element = "name: string, value: string, md5sum: string, size: string" if elements else ""
+    link = "rel: string, href: string" if links else ""
+    return f"""struct<
+        currentGUID: string,
+        age: array<struct<
+            value: bigint,
+            dataStructureRow: array<struct<
+                rowNumber: bigint,
+                datasetId: bigint,
+                links: struct<link: array<struct<{link}>>>,
+                dataElement: array<struct<{element}>>
+            >>
         >>
-    >>
->"""
+    >"""
+
 
 SUMMARY_DOCUMENT = "struct<dataStructures: variant, consent: variant>"
 

@@ -85,7 +85,7 @@ def _register(
 def _renamed_entities(lines: DataFrame, entities: DataFrame) -> DataFrame:
     """This job's own entities under their files' new names, where those are free.
 
-    A file's name changes when a namesake arrives or goes. Without this it would be registered twice.
+    A file's name changes when a namesake comes or goes, and it must not be registered twice.
     """
     files = file_view(entities)
     wanted = lines.selectExpr("own_entity_id AS entity_id", "parent_id", "file_name AS name")

@@ -52,8 +52,9 @@ def guid_responses() -> list[dict]:
     withdrawn = b.sample("9", b.slot(1, f"{POOL}/z", "EE"))
     body = b.document([first, first, resubmitted, odd_elements], None, later_block)
     current = b.answer(3, body, 20, guid="G1", short_name=SAMPLE)
+    older_template = b.subject("50", sex=None, gender="F")
     donors = b.document(
-        [b.subject("92027"), b.subject("50", sex=None, gender="F"), b.subject("51", collections=())],
+        [b.subject("92027"), older_template, b.subject("51", collections=())],
         [b.subject("51", collections=(), race=None), b.subject(None, sex="f", race="Other")],
     )
     patient = {"biorepository": "Bank", "patient_id_biorepository": "P1"}

@@ -50,7 +50,8 @@ def link(rel: str | None, href: str | None) -> dict:
 
 
 def slot(number: int, uri: str, md5: str | None = "aa", size: str | None = "5") -> dict:
-    return {"name": f"DATA_FILE{number}", "value": f"<![CDATA[{uri}]]>", "md5sum": md5, "size": size}
+    wrapped = f"<![CDATA[{uri}]]>"
+    return {"name": f"DATA_FILE{number}", "value": wrapped, "md5sum": md5, "size": size}
 
 
 def record(*entries: dict | None, collections=(1,), links=(), dataset=100, **values) -> dict:
@@ -120,7 +121,9 @@ def experiment(response_id: int, experiment_id: str, kind: str | None, at=1, **s
     return answer(response_id, body, at, experiment_id=experiment_id)
 
 
-def submission(submission_id: str | None, collection="1", status="Upload Completed", **more) -> dict:
+def submission(
+    submission_id: str | None, collection="1", status="Upload Completed", **more
+) -> dict:
     where = {"id": collection, "title": "A cohort"}
     return {"collection": where, "submission_id": submission_id, "submission_status": status} | more
 

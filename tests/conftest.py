@@ -6,23 +6,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortkeep.session import build_session
 from tests import awkward
 from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
         # A zone that is no whole number of hours from UTC shows any result that depends on it.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

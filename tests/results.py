@@ -22,6 +22,11 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` would print it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def by_sql(data_dir: str, relation: str, **conditions: str) -> pa.Table:
     """A relation of the equivalent SQL, over tables that may be narrowed by conditions."""
     with duckdb.connect(config={"threads": 2}) as database:

@@ -24,7 +24,8 @@ def test_options_are_read_by_the_types_of_the_arguments():
 def test_a_job_runs_and_prints_where_its_outputs_are(spark, awkward_dir, out, capsys):
     cli.main(["collection_submissions", awkward_dir, out, "--status", ""], spark)
     assert capsys.readouterr().out.strip() == published_path(spark, out, "")
-    assert "upload completed" in {row["submission_status"] for row in written_csv(out, "submissions")}
+    statuses = {row["submission_status"] for row in written_csv(out, "submissions")}
+    assert "upload completed" in statuses
 
 
 def test_a_result_is_published_with_settings_from_a_file(spark, awkward_dir, tmp_path, out):

@@ -70,8 +70,8 @@ def test_recoding_matches_whole_values(check):
 
 
 def test_text_is_utf8_without_its_mark(check):
-    expected = {"\N{BYTE ORDER MARK}é".encode(): "é", b"": "", b"\xe9": None, b"\xed\xa0\x80": None, None: None}
-    check(text.utf8_text, expected, "binary")
+    unreadable = dict.fromkeys([b"\xe9", b"\xed\xa0\x80", None])
+    check(text.utf8_text, {"é".encode("utf-8-sig"): "é", b"": ""} | unreadable, "binary")
 
 
 def test_any_text_survives_as_a_sql_literal(spark):

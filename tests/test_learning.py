@@ -33,7 +33,8 @@ def test_formats_are_predicted_well_and_a_saved_model_scores_alike(spark, small_
 
 def test_assays_are_predicted_far_better_than_by_the_commonest(spark, small_dir, out):
     rows = learning.predict_sample_assay(spark, small_dir, out).collect()
-    assert {row.predicted for row in rows} <= {row.assay for row in rows if not row.held_out} - {None}
+    taught = {row.assay for row in rows if row.assay and not row.held_out}
+    assert {row.predicted for row in rows} <= taught
     report = accuracy_report(out)
     assert report["n_held_out"] >= 200
     assert 1 - report["accuracy"] <= 0.6 * (1 - report["baseline_accuracy"])

@@ -50,7 +50,11 @@ def test_file_types_of_one_experiment(spark, csv_file, out):
     by_type = counts.count_file_types(spark, "unused", **options)
     assert set(bag(by_type)) == {("007", "BAM", 4), ("007", "FASTQ", 1)}
     counts.count_file_types_by_column(spark, "unused", out, column="CELL.TYPE", **options)
-    assert written_lines(out, "counts") == ["007,glia,BAM,1", "007,neuron,BAM,2", "007,neuron,FASTQ,1"]
+    assert written_lines(out, "counts") == [
+        "007,glia,BAM,1",
+        "007,neuron,BAM,2",
+        "007,neuron,FASTQ,1",
+    ]
 
 
 def test_an_absent_column_is_named_in_the_error(spark, csv_file):
