@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkeep.functions.columns import ColumnLike, as_column
+from cohortkeep.functions.columns import ColumnLike, as_column, sql_text
 
 # What spreadsheets leave in a cell that has no value.
 MISSING_MARKERS = ("", "nan")
@@ -54,8 +54,8 @@ def term_for(text: ColumnLike, vocabulary: Mapping[str, str]) -> Column:
     """The vocabulary's term for a whole value, null if it lists none. Case counts."""
     if not vocabulary:
         return F.lit(None).cast("string")
-    terms = F.create_map(*(F.lit(side) for pair in vocabulary.items() for side in pair))
-    return F.try_element_at(terms, text)
+    pairs = ", ".join(sql_text(side) for pair in vocabulary.items() for side in pair)
+    return F.try_element_at(F.expr(f"map({pairs})"), text)
 
 
 def recode(text: ColumnLike, vocabulary: Mapping[str, str]) -> Column:

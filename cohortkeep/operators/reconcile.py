@@ -66,10 +66,10 @@ def corrected_fields(submitted: DataFrame, current: DataFrame, row_key: Sequence
 
     samples = materialize(current.select(*columns).distinct())
     # Most rows are still current as a whole and need not be compared field by field.
-    altered = join_nulls_equal(
-        submitted.select(*row_key, *columns), samples, samples.columns, "left_anti"
-    )
-    values = by_field(samples)
+    rows = submitted.select(*row_key, *columns)
+    altered = materialize(join_nulls_equal(rows, samples, samples.columns, "left_anti"))
+    keys = altered.select(*SAMPLE_KEY).distinct()
+    values = by_field(materialize(join_nulls_equal(samples, keys, SAMPLE_KEY, "left_semi")))
     least = values.groupBy(*SAMPLE_KEY, "field").agg(F.min("value").alias("current_value"))
     unconfirmed = join_nulls_equal(
         by_field(altered, *row_key), values.distinct(), values.columns, "left_anti"

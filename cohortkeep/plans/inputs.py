@@ -32,6 +32,17 @@ from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import read_table
 from cohortkeep.terms import DATA_FILE, RECORD_TYPES, SAMPLE, SUBJECT, TISSUE
 
+# The stored table of parsed records. If a stream keeps it in this subfolder of the data folder,
+# jobs read it instead of parsing the responses again.
+RECORDS = "records"
+KEPT_RECORDS_FOLDER = "current_records"
+
+
+def _known_types(record_types: Sequence[str]) -> Sequence[str]:
+    if unknown := set(record_types).difference(RECORD_TYPES):
+        raise ValueError(f"Unknown record types {sorted(unknown)}. Choose from {RECORD_TYPES}.")
+    return record_types or RECORD_TYPES
+
 
 def screen(responses: DataFrame, feed: Feed) -> tuple[DataFrame, Writer]:
     """Parse the current responses once: their documents, and a writer of those set aside."""
@@ -76,10 +87,7 @@ class Archive:
 
     def guid_responses(self, *record_types: str, guids: Keys = None) -> DataFrame:
         """The responses for some record types, by default for all three."""
-        unknown = set(record_types).difference(RECORD_TYPES)
-        if unknown:
-            raise ValueError(f"Unknown record types {sorted(unknown)}. Choose from {RECORD_TYPES}.")
-        typed = keep_keys(self.table("guid_responses"), "short_name", record_types or RECORD_TYPES)
+        typed = keep_keys(self.table("guid_responses"), "short_name", _known_types(record_types))
         return keep_keys(typed, "guid", guids)
 
     def outlines(self) -> DataFrame:
@@ -88,16 +96,26 @@ class Archive:
 
     def records(self, *record_types: str) -> DataFrame:
         """The current records without their links."""
+        if kept := self._kept_records(record_types):
+            return kept
         documents = current_documents(self.guid_responses(*record_types), guid_feed(links=False))
         return explode_documents(documents).drop("links")
 
     def traced_records(self, *record_types: str) -> DataFrame:
         """The current records with their collections and submissions."""
+        if kept := self._kept_records(record_types):
+            return kept
         documents = current_documents(self.guid_responses(*record_types), GUID_FEED)
-        return with_lineage(explode_documents(documents), self.settings)
+        return with_lineage(explode_documents(documents), self.settings).drop("links")
+
+    def _kept_records(self, record_types: Sequence[str]) -> DataFrame | None:
+        store = TableStore(self.spark, f"{self.data_dir}/{KEPT_RECORDS_FOLDER}")
+        if RECORDS not in store:
+            return None
+        return keep_keys(store.read(RECORDS), "short_name", _known_types(record_types))
 
     def lineage(self, *record_types: str) -> DataFrame:
-        """As ``traced_records``, but without their elements."""
+        """As ``traced_records``, but with their links instead of their elements."""
         documents = current_documents(self.guid_responses(*record_types), guid_feed(elements=False))
         return with_lineage(list_records(documents), self.settings)
 

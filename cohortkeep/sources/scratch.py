@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and checkpoint them, for a result that several steps read."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkeep.sources.schemas import TABLES
+from cohortkeep.sources.storage import StoragePath
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,9 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    # A stream needs the columns in the order of a scan, which has any partition columns last.
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # By default Spark passes over a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    # A stream's plain path must be a folder, but a pattern may match a folder or a single file.
-    folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir))
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    path = f"{data_dir}/{name}.parquet"
+    if StoragePath(spark, path).is_folder():
+        return reader.parquet(path)
+    # A stream's plain path must be a folder, but a pattern may match a single file.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

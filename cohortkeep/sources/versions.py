@@ -64,9 +64,9 @@ def published_path(spark: SparkSession, output_dir: str, output: str) -> str:
 
 
 def next_version(output_dir: str, previous: Version | None) -> Version:
-    """The version that follows another. Each attempt at it gets a folder of its own."""
-    number = previous.number + 1 if previous else 1
-    return Version(str(output_dir), number, f"v{number:06d}-{uuid.uuid4().hex[:8]}")
+    """The version that follows another and keeps its facts. Each attempt gets its own folder."""
+    number, properties = (previous.number + 1, previous.properties) if previous else (1, {})
+    return Version(str(output_dir), number, f"v{number:06d}-{uuid.uuid4().hex[:8]}", properties)
 
 
 def write_version(spark: SparkSession, version: Version, outputs: Mapping[str, Writer]) -> None:

@@ -40,6 +40,7 @@ def stream_catalog_sync(
     Each batch refreshes the stored manifest and registers only the paths that changed. Records,
     manifest, entities and handles are committed together, so a stop never leaves them at odds. A
     withdrawn file leaves the manifest, but its entity stays for a curator to decide on.
+    Experiments are looked up anew with every batch.
 
     Returns:
         Each path of the manifest, either rejected with a reason or with its entity as stored.

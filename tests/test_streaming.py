@@ -7,9 +7,13 @@ from pathlib import Path
 
 import pytest
 
+from cohortkeep.plans.annotate import annotation_drift
 from cohortkeep.plans.catalog import catalog_integrity_audit, scan_catalog_table
+from cohortkeep.plans.records import dedup_ignoring_ids, explode_records
+from cohortkeep.plans.specimens import join_samples_tissues
 from cohortkeep.sources.schemas import TABLES
 from cohortkeep.sources.store import TableStore
+from cohortkeep.sources.tables import read_table
 from cohortkeep.streaming import harvest, uploads
 from cohortkeep.streaming.catalog_sync import stream_catalog_sync
 from tests import builders as b
@@ -72,6 +76,21 @@ def test_stream_sets_unusable_rows_aside(spark, awkward_dir, out, job, table, ke
     assert bag(rejected, key) == {(value,): 1 for value in expected}
 
 
+def test_a_partitioned_table_is_read_like_a_plain_one(spark, awkward_dir, tmp_path):
+    responses = read_table(spark, awkward_dir, "guid_responses")
+    responses.write.partitionBy("short_name").parquet(f"{tmp_path}/guid_responses.parquet")
+    for job in (explode_records, harvest.stream_current_records):
+        assert bag(job(spark, str(tmp_path))) == bag(by_sql(awkward_dir, job.__name__))
+
+
+def test_batch_jobs_read_the_records_that_a_stream_keeps_for_them(spark, awkward_dir, land):
+    others = {name: b.table_rows(awkward_dir, name) for name in TABLES if name != "guid_responses"}
+    without_responses = land(**others)
+    harvest.stream_current_records(spark, awkward_dir, f"{without_responses}/current_records")
+    for job in (explode_records, dedup_ignoring_ids, join_samples_tissues, annotation_drift):
+        assert bag(job(spark, without_responses)) == bag(by_sql(awkward_dir, job.__name__))
+
+
 def test_streamed_sync_ends_where_the_batch_sync_does(spark, tiny_dir, land, out):
     for part in shuffled_thirds(tiny_dir, "guid_responses", land):
         data = land(guid_responses=part)
