@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,8 @@ from cohortkeep.terms import DATA_FILE, RECORD_TYPES, SAMPLE, SUBJECT, TISSUE
 RECORDS = "records"
 KEPT_RECORDS_FOLDER = "current_records"
 
+_log = logging.getLogger(__name__)
+
 
 def _known_types(record_types: Sequence[str]) -> Sequence[str]:
     if unknown := set(record_types).difference(RECORD_TYPES):
@@ -112,6 +115,7 @@ class Archive:
         store = TableStore(self.spark, f"{self.data_dir}/{KEPT_RECORDS_FOLDER}")
         if RECORDS not in store:
             return None
+        _log.info("Reading records as of version %d of %s.", store.version.number, store.folder)
         return keep_keys(store.read(RECORDS), "short_name", _known_types(record_types))
 
     def lineage(self, *record_types: str) -> DataFrame:

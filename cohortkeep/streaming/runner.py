@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import exprs
 from cohortkeep.operators.relational import lookup
 from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.store import TableStore, Upsert
 
 BatchStep = Callable[[TableStore, DataFrame], Mapping[str, Upsert]]
@@ -36,6 +37,9 @@ def run_stream(
     """
     spark = stream.sparkSession
     store = TableStore(spark, output_dir)
+    checkpoint = StoragePath(spark, store.folder) / "checkpoint"
+    if "batch_id" in store.properties and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches cannot be told from old.")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.properties.get("batch_id", -1):
@@ -46,7 +50,7 @@ def run_stream(
 
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.folder}/checkpoint")
+        .option("checkpointLocation", str(checkpoint))
         .foreachBatch(apply)
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -76,6 +76,12 @@ def test_stream_sets_unusable_rows_aside(spark, awkward_dir, out, job, table, ke
     assert bag(rejected, key) == {(value,): 1 for value in expected}
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, awkward_dir, out):
+    TableStore(spark, out).commit({}, batch_id=3)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        harvest.stream_response_health(spark, awkward_dir, out)
+
+
 def test_a_partitioned_table_is_read_like_a_plain_one(spark, awkward_dir, tmp_path):
     responses = read_table(spark, awkward_dir, "guid_responses")
     responses.write.partitionBy("short_name").parquet(f"{tmp_path}/guid_responses.parquet")
