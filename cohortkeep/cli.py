@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import datetime
@@ -71,6 +72,8 @@ def _option_for(annotation: Any) -> dict[str, Any]:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job. Print where its outputs went or, if it has none, the start of its result."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cohortkeep").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
     as_format = RESULT_FORMATS[options.pop("result_format")]

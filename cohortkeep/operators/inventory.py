@@ -152,13 +152,20 @@ def common_basenames(files: DataFrame, share: float) -> DataFrame:
     """The basenames of at least that share of the files, and none of less than half of it.
 
     A frequent-items sketch of fixed size replaces the count of every name. It is sized so that its
-    guaranteed error is under a quarter of the share.
+    guaranteed error is under a quarter of the share. The tasks' sketches are merged in two steps,
+    so that no task has to read them all.
     """
     reported = math.ceil(2 / share)
+    tracked = 8 * reported
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
         files.where("file_remote_path IS NOT NULL")
-        .select(basename("file_remote_path").alias("name"))
-        .selectExpr(f"approx_top_k(name, {reported}, {8 * reported}) AS top", "count(*) AS n_total")
+        .withColumns({"name": basename("file_remote_path"), "part": F.spark_partition_id() % 256})
+        .groupBy("part")
+        .agg(*exprs(f"approx_top_k_accumulate(name, {tracked}) AS sketch", "count(*) AS n"))
+        # Without a grouping key, Spark would also try to merge the sketches of an empty task.
+        .groupBy(F.lit(True))
+        .agg(*exprs(f"{top} AS top", "sum(n) AS n_total"))
         .selectExpr("inline(top) AS (basename, approx_count)", "n_total")
         .where(F.col("approx_count") >= F.col("n_total") * (0.75 * share))
     )

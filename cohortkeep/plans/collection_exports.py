@@ -14,7 +14,7 @@ from cohortkeep.operators.wide import value_columns, widen
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.plans.records import COMMON_ELEMENTS
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.scratch import materialize, side_by_side
 from cohortkeep.sources.sinks import as_lines, as_quoted_csv, as_table
 from cohortkeep.sources.versions import publish
 from cohortkeep.terms import (
@@ -171,8 +171,12 @@ def collection_current_records(
     """
     archive = Archive(spark, data_dir, settings)
     types = [record_type] if record_type else RECORD_TYPES
-    listed = materialize(archive.collection_guids(collection_ids))
-    harvest = archive.harvest(*types, guids=None if collection_ids is None else listed)
+    donors = archive.collection_guids(collection_ids)
+    listed, harvest = side_by_side(
+        spark,
+        lambda: materialize(donors),
+        lambda: archive.harvest(*types, guids=None if collection_ids is None else donors),
+    )
     originals = records.collapse_copies(
         records.for_collections(harvest.records(), listed), "requested_collection_id"
     )

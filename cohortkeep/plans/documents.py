@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkeep.operators import document_lines, responses
@@ -37,14 +39,19 @@ def filter_usable_responses(
 
 
 def export_guid_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, guids: Keys = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    guids: Keys = None,
+    record_types: Sequence[str] = (SAMPLE, SUBJECT),
 ) -> DataFrame:
-    """Export the current sample and subject documents as JSON lines, without loss.
+    """Export the current documents of some record types as JSON lines, without loss.
 
     A line of ``documents`` holds the request and, under ``document``, the body as it was received.
     The result is read back from those files.
     """
-    landed = Archive(spark, data_dir).guid_responses(SAMPLE, SUBJECT, guids=guids)
+    landed = Archive(spark, data_dir).guid_responses(*record_types, guids=guids)
     current = materialize(responses.current_documents(landed, GUID_OUTLINES).drop("document"))
     version = publish(
         spark,

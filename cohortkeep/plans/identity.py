@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkeep.operators import identity
 from cohortkeep.plans.inputs import Archive
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.scratch import materialize, side_by_side
 from cohortkeep.terms import SUBJECT
 
 
@@ -20,7 +20,10 @@ def resolve_current_guids(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the GUIDs of one person, by successor links and shared biorepository patient IDs."""
     archive = Archive(spark, data_dir)
-    retired = materialize(identity.successors(archive.outlines()))
+    retired, shared = side_by_side(
+        spark,
+        lambda: materialize(identity.successors(archive.outlines())),
+        lambda: identity.shared_patient_links(archive.records(SUBJECT)),
+    )
     guids = archive.table("guid_responses").select("guid").union(retired.select("successor"))
-    links = retired.union(identity.shared_patient_links(archive.records(SUBJECT)))
-    return identity.identity_clusters(guids.distinct(), links)
+    return identity.identity_clusters(guids.distinct(), retired.union(shared))

@@ -28,6 +28,10 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in this file, or under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder. A folder that does not exist has none."""
         if not self.exists():

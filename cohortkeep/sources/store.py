@@ -1,7 +1,8 @@
 """Parquet tables that jobs keep up to date by key.
 
-A commit publishes only the changed rows, as a layer above the earlier ones, so its cost follows the
-size of the change. All tables of a store change together or not at all.
+A table's first commit writes a plain table. Later ones publish only the changed rows, as a layer
+above it, so their cost follows the size of the change. All tables of a store change together or not
+at all.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql.types import StructType
 from cohortkeep.operators.relational import join_nulls_equal
 from cohortkeep.sources.scratch import scratch_folder
 from cohortkeep.sources.sinks import Writer, as_table
+from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.versions import latest_version, next_version, write_version
 
-# A table with this many layers is rewritten as one by its next commit.
-MAX_LAYERS = 16
+# Once a table has this many layers, its next commit merges the changes into one layer. If they have
+# grown to this share of the plain table below them, it rewrites the table instead.
+MAX_LAYERS = 8
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -45,11 +49,6 @@ class Upsert:
         return _overlay(table, self.as_layer(), self.keys)
 
 
-def _overlay(table: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    untouched = join_nulls_equal(table, layer.select(*keys).distinct(), keys, "left_anti")
-    return untouched.unionByName(layer.where("NOT _cleared").drop("_cleared"))
-
-
 class TableStore:
     """The tables under one folder, as of the latest commit. By default the folder is scratch."""
 
@@ -64,19 +63,14 @@ class TableStore:
         return self.version.properties if self.version else {}
 
     def __contains__(self, name: str) -> bool:
-        return name in self.properties.get("tables", {})
+        return name in self._tables
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name not in self:
             raise KeyError(f"No table {name!r} has been stored in {self.folder}.")
-        table = self.properties["tables"][name]
-        keys, schema = table["keys"], StructType.fromJson(table["schema"])
-        base, *changes = (
-            self.spark.read.schema(schema).parquet(f"{self.folder}/{folder}/{name}")
-            for folder in table["layers"]
-        )
-        base = base.drop("_cleared")
+        base, *changes = self._layers(name)
+        base, keys = base.drop("_cleared"), self._tables[name]["keys"]
         return _overlay(base, _topmost(changes, keys), keys) if changes else base
 
     def commit(
@@ -87,30 +81,54 @@ class TableStore:
     ) -> None:
         """Change some tables, write the run's reports and note facts, all in one step."""
         version = next_version(self.folder, self.version)
-        tables = dict(self.properties.get("tables", {}))
-        outputs = dict(reports or {})
+        tables, outputs = dict(self._tables), dict(reports or {})
         for name, upsert in upserts.items():
-            below = tables[name]["layers"] if name in tables else []
-            if len(below) >= MAX_LAYERS:
-                below, upsert = [], replace(upsert, rows=upsert.applied_to(self.read(name)))
-            layer = (upsert if below else replace(upsert, cleared=None)).as_layer()
+            below, layer = self._next_layer(name, upsert)
             outputs[name] = as_table(layer)
             tables[name] = {
                 "keys": list(upsert.keys),
-                "schema": layer.schema.jsonValue(),
+                "schema": upsert.rows.schema.jsonValue(),
                 "layers": [*below, version.folder],
             }
         version = replace(version, properties={**self.properties, **properties, "tables": tables})
         write_version(self.spark, version, outputs)
         self.version = version
 
+    @property
+    def _tables(self) -> Mapping[str, Any]:
+        return self.properties.get("tables", {})
+
+    def _paths(self, name: str) -> list[str]:
+        return [f"{self.folder}/{folder}/{name}" for folder in self._tables[name]["layers"]]
+
+    def _layers(self, name: str) -> list[DataFrame]:
+        schema = StructType.fromJson(self._tables[name]["schema"]).add("_cleared", "boolean")
+        return [self.spark.read.schema(schema).parquet(path) for path in self._paths(name)]
+
+    def _next_layer(self, name: str, upsert: Upsert) -> tuple[list[str], DataFrame]:
+        """The folders of the layers that stay, and the rows to write above them."""
+        if name not in self:
+            return [], upsert.rows
+        folders = self._tables[name]["layers"]
+        if len(folders) < MAX_LAYERS:
+            return folders, upsert.as_layer()
+        base_size, *sizes = (StoragePath(self.spark, path).size() for path in self._paths(name))
+        if sum(sizes) >= base_size * REWRITE_SHARE:
+            return [], upsert.applied_to(self.read(name))
+        return folders[:1], _topmost([*self._layers(name)[1:], upsert.as_layer()], upsert.keys)
+
+
+def _overlay(table: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    untouched = join_nulls_equal(table, layer.select(*keys).distinct(), keys, "left_anti")
+    return untouched.unionByName(layer.where("NOT _cleared").drop("_cleared"))
+
 
 def _topmost(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """For each key, its rows in the last layer that has it."""
     if len(layers) == 1:
         return layers[0]
     stacked = reduce(
-        DataFrame.union,
+        DataFrame.unionByName,
         (layer.withColumn("_layer", F.lit(height)) for height, layer in enumerate(layers)),
     )
     top = stacked.groupBy(*keys).agg(F.max("_layer").alias("_layer"))

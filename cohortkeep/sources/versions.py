@@ -8,23 +8,25 @@ the earlier output as it was, and nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkeep.sources.scratch import scratch_folder
+from cohortkeep.sources.scratch import scratch_folder, side_by_side
 from cohortkeep.sources.sinks import Writer
 from cohortkeep.sources.storage import StoragePath
 
 _MARKERS = "_published"
 _MARKER_NAME = re.compile(r"(\d{9})\.json")
 
+_log = logging.getLogger(__name__)
+
 
 class RejectedInput(ValueError):
     """A strict run met input that it would otherwise have set aside."""
@@ -75,17 +77,12 @@ def write_version(spark: SparkSession, version: Version, outputs: Mapping[str, W
     Raises:
         FileExistsError: Another run has published a version of this number in the meantime.
     """
-    with ThreadPoolExecutor() as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write), version.path(name))
-            for name, write in outputs.items()
-        ]
-        for write in writes:
-            write.result()
+    side_by_side(spark, *(partial(write, version.path(name)) for name, write in outputs.items()))
     marker = StoragePath(spark, f"{version.root}/{_MARKERS}/{version.number:09d}.json")
     marker.create_with_text(
         json.dumps({"folder": version.folder, "properties": version.properties}, indent=1)
     )
+    _log.info("Published %s in %s", ", ".join(outputs), version.path(""))
 
 
 def publish(spark: SparkSession, output_dir: str | None, **outputs: Writer) -> Version:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from cohortkeep.operators.inventory import QUANTILES
+from cohortkeep.operators.inventory import QUANTILES, common_basenames
 from cohortkeep.plans import inventory
 from tests import builders as b
 from tests.builders import POOL
@@ -73,6 +73,16 @@ def test_frequent_names_are_found_within_the_error_bound(spark, listings, large_
         assert row.n_total == total
 
 
+def test_name_sketches_of_many_tasks_merge_without_loss(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    path = "if(id % 400 = 0, 'a/common', string(id)) AS file_remote_path"
+    [row] = common_basenames(session.range(0, 800_000, 1, 40).selectExpr(path), 0.002).collect()
+    assert (row.basename, row.n_total) == ("common", 800_000)
+    assert row.approx_count == pytest.approx(2000, abs=400)
+
+
 def test_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, land):
     chance = random.Random(11)
     sizes = {

@@ -12,7 +12,9 @@ from cohortkeep.sources.store import TableStore, Upsert
 from tests.results import bag
 
 
-def test_store_behaves_like_a_dictionary_across_compactions(spark, out, monkeypatch):
+@pytest.mark.parametrize("share", [0, 1000], ids=["table rewritten", "changes merged"])
+def test_store_behaves_like_a_dictionary_across_compactions(spark, out, monkeypatch, share):
+    monkeypatch.setattr(store, "REWRITE_SHARE", share)
     monkeypatch.setattr(store, "MAX_LAYERS", 3)
     chance, expected = random.Random(4), {}
     keys = [None, *range(6)]
