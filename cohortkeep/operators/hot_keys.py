@@ -1,4 +1,4 @@
-"""Counting, ordering and numbering rows without sending all rows of a hot key to one task."""
+"""Joining, counting, ordering and numbering without sending all of a hot key to one task."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import sql_name
+from cohortkeep.operators.relational import lookup
 
 SALTS = 4096
+BLOCK_ROWS = 256
 _SLICE_SECONDS = 60
 
 
@@ -25,6 +27,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides.
+
+    A key's rows on the right are cut into blocks, and its rows on the left meet each block in
+    another task. A key with one block is not replicated.
+    """
+    blocks = right.groupBy(key).agg(F.expr(f"ceil(count(*) / {BLOCK_ROWS}) AS _blocks"))
+    every_block = F.expr("explode(sequence(0, _blocks - 1))")
+    own_block = F.pmod(F.xxhash64(*right.columns), F.col("_blocks"))
+
+    def placed(rows: DataFrame, block: Column) -> DataFrame:
+        rows = lookup(rows, blocks, [key], "inner").withColumn("_block", block)
+        return spread(rows.drop("_blocks"), key, "_block")
+
+    return placed(left, every_block).join(placed(right, own_block), [key, "_block"]).drop("_block")
+
+
 def group_sizes(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
     """The size of each ``key`` that several rows share, once for every salt that those rows have.
 

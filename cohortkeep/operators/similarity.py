@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs
-from cohortkeep.operators.hot_keys import spread
+from cohortkeep.operators.hot_keys import join_in_blocks, spread
 from cohortkeep.operators.relational import lookup
 from cohortkeep.sources.scratch import materialize
 
 # Members of equal frequency are ordered by this many hash classes.
 _TIE_CLASSES = 1024
-# How many equal sets one task pairs with as many others.
-_BLOCK_SIZE = 500
 
 
 def intersections(memberships: DataFrame) -> DataFrame:
@@ -57,15 +55,17 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("The threshold must be above 0 and at most 1.")
     memberships = materialize(memberships)
     sets = materialize(_with_families(memberships))
-    families = sets.where("set_id = family").select("family", "size", "n_blocks")
-    members = lookup(
-        memberships.withColumnRenamed("set_id", "family"), families, ["family"], "inner"
-    )
-    found = _similar_families(members, Fraction(threshold).limit_denominator(10_000))
-    equal = sets.where("set_id = family AND n_sets > 1").selectExpr(
-        "family AS a", "family AS b", "n_blocks", "n_blocks", "size AS n_shared", "1D AS jaccard"
+    families = sets.where("set_id = family")
+    members = lookup(memberships, families, ["set_id"], "inner").select("family", "size", "member")
+    similar = _similar_families(members, Fraction(threshold).limit_denominator(10_000))
+    equal = families.where("n_sets > 1").selectExpr("family", "family", "size", "1D")
+    pairs = similar.union(equal)
+    for side in "ab":
+        in_family = sets.selectExpr(f"family AS family_{side}", f"set_id AS set_{side}")
+        pairs = join_in_blocks(pairs, in_family, f"family_{side}")
+    return pairs.where("family_a != family_b OR set_a < set_b").selectExpr(
+        "least(set_a, set_b) AS set_a", "greatest(set_a, set_b) AS set_b", "n_shared", "jaccard"
     )
-    return _expand_families(found.union(equal), sets)
 
 
 def _with_families(memberships: DataFrame) -> DataFrame:
@@ -79,9 +79,7 @@ def _with_families(memberships: DataFrame) -> DataFrame:
     )
     content = ["size", "digest_1", "digest_2"]
     families = sets.groupBy(*content).agg(*exprs("min(set_id) AS family", "count(*) AS n_sets"))
-    return lookup(sets, families, content).selectExpr(
-        "set_id", "size", "family", "n_sets", f"ceil(n_sets / {_BLOCK_SIZE}) AS n_blocks"
-    )
+    return lookup(sets, families, content).select("set_id", "size", "family", "n_sets")
 
 
 def _similar_families(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -97,7 +95,6 @@ def _similar_families(members: DataFrame, threshold: Fraction) -> DataFrame:
         lookup(members, frequencies.where("frequency > 1"), ["member"], "inner").selectExpr(
             "family",
             "size",
-            "n_blocks",
             "member",
             f"frequency * {_TIE_CLASSES} + pmod(xxhash64(member), {_TIE_CLASSES}) AS rank",
         )
@@ -109,7 +106,7 @@ def _similar_families(members: DataFrame, threshold: Fraction) -> DataFrame:
         .select("family", "rank", F.sum("count").over(from_here_on).alias("tail"))
     )
     ranked = shareable.join(tails, ["family", "rank"])
-    side = "struct(size, family, n_blocks)"
+    side = "struct(size, family)"
     smaller = ranked.where(f"tail * {p + q} >= size * {2 * p}").selectExpr(
         "member", f"{side} AS a", "tail AS tail_a"
     )
@@ -121,7 +118,7 @@ def _similar_families(members: DataFrame, threshold: Fraction) -> DataFrame:
         return f"{n_shared} * {p + q} >= (a.size + b.size) * {p}"
 
     candidates = (
-        smaller.join(larger, "member")
+        join_in_blocks(larger, smaller, "member")
         .where(f"a < b AND {is_enough('least(tail_a, tail_b)')}")
         .select("a", "b")
         .distinct()
@@ -137,21 +134,7 @@ def _similar_families(members: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr(
             "a.family AS family_a",
             "b.family AS family_b",
-            "a.n_blocks AS n_blocks_a",
-            "b.n_blocks AS n_blocks_b",
             "n_shared",
             "n_shared / (a.size + b.size - n_shared) AS jaccard",
         )
     )
-
-
-def _expand_families(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Turn pairs of families into pairs of their sets, a block of each family at a time."""
-    blocks = sets.selectExpr("family", "pmod(xxhash64(set_id), n_blocks)", "set_id")
-    for side in "ab":
-        keys = [f"family_{side}", f"block_{side}"]
-        pairs = pairs.withColumn(keys[1], F.expr(f"explode(sequence(0, n_blocks_{side} - 1))"))
-        pairs = spread(pairs, *keys).join(spread(blocks.toDF(*keys, f"set_{side}"), *keys), keys)
-    return pairs.where("family_a != family_b OR set_a < set_b").selectExpr(
-        "least(set_a, set_b) AS set_a", "greatest(set_a, set_b) AS set_b", "n_shared", "jaccard"
-    )

@@ -26,6 +26,7 @@ REQUIRED_HEADERS = {
 }
 # The templates that name a submission's donors, the preferred one first.
 GUID_TEMPLATES = (SAMPLE_TEMPLATE, SUBJECT_TEMPLATE)
+ROWS_PER_PIECE = 500
 
 _WHY_UNREADABLE = "CASE WHEN is_utf8 IS NULL THEN 'no_content' WHEN NOT is_utf8 THEN 'not_utf8' END"
 
@@ -47,25 +48,32 @@ def unreadable_files(files: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def parse_templates(files: DataFrame, objects: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each file's template name and version, its ``header`` and its unparsed ``data_rows``."""
-    return (
-        lookup(spread(files), _texts(objects), ["file_remote_path"], how)
+    """Cut each file into pieces of unparsed ``data_rows``, so that many tasks can share a long one.
+
+    A piece has its file's columns, template name and version and ``header``, and the number of
+    ``rows_before`` it. A file without rows has one piece.
+    """
+    starts = f"sequence(0, greatest(array_size(records) - 3, 0), {ROWS_PER_PIECE})"
+    return spread(
+        lookup(files, _texts(objects), ["file_remote_path"], how)
         .withColumn("records", csv_records("text"))
         .withColumns(
             {"title": csv_cells(F.get("records", 0)), "header": csv_cells(F.get("records", 1))}
         )
+        .selectExpr("*", f"explode({starts}) AS rows_before")
         .selectExpr(
             *files.columns,
             "is_utf8",
             "nullif(get(title, 0), '') AS template_name",
             "nullif(get(title, 1), '') AS template_version",
             "coalesce(header, array()) AS header",
-            "slice(records, 3, array_size(records)) AS data_rows",
+            "rows_before",
+            f"slice(records, rows_before + 3, {ROWS_PER_PIECE}) AS data_rows",
         )
     )
 
 
-def template_rows(templates: DataFrame, *kept: str) -> DataFrame:
+def template_rows(pieces: DataFrame, *kept: str) -> DataFrame:
     """One row per data row: the ``kept`` columns, ``row_no`` and the map ``cells``.
 
     Of a repeated header only the first column counts, and a nameless one does not. Empty and absent
@@ -76,13 +84,13 @@ def template_rows(templates: DataFrame, *kept: str) -> DataFrame:
     pairs = """zip_with(names, cells,
         (name, cell) -> struct(name AS name, if(cell = '', NULL, cell) AS cell))"""
     return (
-        templates.selectExpr(*kept, f"{names} AS names", "data_rows")
-        .selectExpr(*kept, "names", "posexplode_outer(data_rows) AS (row_index, data_row)")
+        pieces.selectExpr("*", f"{names} AS names")
+        .selectExpr("*", "posexplode_outer(data_rows) AS (row_index, data_row)")
         .where("row_index IS NOT NULL")
         .withColumn("cells", csv_cells("data_row"))
         .selectExpr(
             *kept,
-            "bigint(row_index) + 1 AS row_no",
+            "bigint(rows_before + row_index + 1) AS row_no",
             f"map_from_entries(filter({pairs}, pair -> pair.name IS NOT NULL)) AS cells",
         )
     )
@@ -136,17 +144,17 @@ def choose_guid_manifests(files: DataFrame, objects: DataFrame) -> DataFrame:
     return first_per_key(candidates, ["submission_id"], [preference, "file_pos", "file_id"])
 
 
-def with_guids(templates: DataFrame) -> DataFrame:
-    """Add the distinct ``guids`` that a template names. Null if it has no ``subjectkey`` column."""
+def with_guids(pieces: DataFrame) -> DataFrame:
+    """Add the distinct ``guids`` that each piece names. Null if it has no ``subjectkey`` column."""
     column = F.expr("int(array_position(header, 'subjectkey')) - 1")
     cells = F.transform("data_rows", lambda row: F.get(csv_cells(row), column))
     guids = F.array_except(cells, F.expr("array('', NULL)"))
-    return templates.withColumn("guids", F.when(column >= 0, guids))
+    return pieces.withColumn("guids", F.when(column >= 0, guids))
 
 
-def named_guids(templates: DataFrame, *kept: str) -> DataFrame:
-    """One row per template and ``guid`` in its ``guids``."""
-    return templates.selectExpr(*kept, "explode_outer(guids) AS guid").where("guid IS NOT NULL")
+def named_guids(pieces: DataFrame, *kept: str) -> DataFrame:
+    """One row per piece and ``guid`` in its ``guids``."""
+    return pieces.selectExpr(*kept, "explode_outer(guids) AS guid").where("guid IS NOT NULL")
 
 
 def validate_templates(files: DataFrame, objects: DataFrame) -> DataFrame:
@@ -156,6 +164,8 @@ def validate_templates(files: DataFrame, objects: DataFrame) -> DataFrame:
     return (
         parse_templates(files, objects, "left")
         .withColumns({"absent": F.array_except(required, "header"), "ragged": ragged})
+        .groupBy("file_id", "submission_id", "template_name", "is_utf8", "absent")
+        .agg(*exprs("sum(array_size(data_rows)) AS n_rows", "sum(array_size(ragged)) AS n_ragged"))
         .selectExpr(
             "file_id",
             "submission_id",
@@ -163,10 +173,10 @@ def validate_templates(files: DataFrame, objects: DataFrame) -> DataFrame:
             f"""coalesce({_WHY_UNREADABLE}, CASE
                 WHEN absent IS NULL THEN 'unknown_template'
                 WHEN array_size(absent) > 0 THEN 'missing_columns'
-                WHEN array_size(data_rows) = 0 THEN 'no_rows'
+                WHEN n_rows = 0 THEN 'no_rows'
                 ELSE 'ok' END) AS verdict""",
             "nullif(array_join(absent, ','), '') AS missing_columns",
-            "bigint(array_size(data_rows)) AS n_rows",
-            "bigint(array_size(ragged)) AS n_ragged",
+            "n_rows",
+            "n_ragged",
         )
     )

@@ -25,11 +25,7 @@ def _submitted_and_current(spark: SparkSession, data_dir: str) -> tuple[DataFram
     The manifests that hold those rows also name the donors, so they are chosen and split only once.
     """
     archive = Archive(spark, data_dir)
-    manifests = materialize(
-        archive.manifests(archive.loaded_submissions()).select(
-            "collection_id", "submission_id", "manifest_type", "header", "data_rows"
-        )
-    )
+    manifests = materialize(archive.manifests(archive.loaded_submissions()))
     submitted = templates.template_rows(
         keep_keys(manifests, "manifest_type", SAMPLE_TEMPLATE), "collection_id", "submission_id"
     )

@@ -159,7 +159,7 @@ class Archive:
         return submissions.in_collections(self.listed_files(file_type), self.loaded_submissions())
 
     def manifests(self, loaded: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
-        """The parsed manifests of some submissions. Without types, those that name their GUIDs."""
+        """Pieces of some submissions' manifests. Without types, of those that name their GUIDs."""
         objects = self.table("stored_objects")
         files = self.uploaded_files(DATA_FILE)
         chosen = (

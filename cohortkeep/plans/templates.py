@@ -79,10 +79,10 @@ def submission_guids(
             "submission_id", "manifest_type", "file_id", "file_remote_path", "guids"
         )
     )
-    lacking = manifests.where("guids IS NULL").drop("guids")
+    lacking = manifests.where("guids IS NULL").drop("guids").distinct()
     publish(spark, output_dir, without_subjectkey=as_table(lacking))
     guids = templates.named_guids(manifests, "submission_id", "manifest_type")
-    return guids.select("submission_id", "guid", "manifest_type")
+    return guids.select("submission_id", "guid", "manifest_type").distinct()
 
 
 def template_validation(

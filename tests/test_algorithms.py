@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from cohortkeep.operators import near_match, similarity
+from cohortkeep.operators import hot_keys, near_match, similarity
 from cohortkeep.operators.graph import connected_components, follow_links
 from cohortkeep.operators.hot_keys import with_previous, with_serial
 from tests.builders import day
@@ -70,7 +70,7 @@ def all_pairs(sets) -> list[tuple]:
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_similar_sets_are_exactly_those_above_the_threshold(spark, sets, threshold, monkeypatch):
-    monkeypatch.setattr(similarity, "_BLOCK_SIZE", 2)
+    monkeypatch.setattr(hot_keys, "BLOCK_ROWS", 2)
     found = similarity.similar_sets(memberships(spark, sets), threshold)
     assert bag(found) == {pair: 1 for pair in all_pairs(sets) if pair[-1] >= threshold}
 

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from cohortkeep.operators.templates import ROWS_PER_PIECE
 from cohortkeep.plans import collection_exports, documents, drift, files, submissions, templates
 from cohortkeep.sources.versions import published_path
-from cohortkeep.terms import SAMPLE, TISSUE
+from cohortkeep.terms import DATA_FILE, SAMPLE, TISSUE
+from tests import builders as b
 from tests.awkward import SAMPLE_SHEET
 from tests.results import bag, by_sql, written_csv, written_lines, written_table
 
@@ -73,6 +75,20 @@ def test_template_cells_are_found_by_their_own_header(spark, awkward_dir, out):
     }
 
 
+@pytest.mark.parametrize("n_rows", [2 * ROWS_PER_PIECE, 2 * ROWS_PER_PIECE + 1])
+def test_a_long_template_is_read_whole_across_its_pieces(spark, land, n_rows):
+    text = "genomics_subject,02\nsubjectkey,n\n" + "".join(f"G1,{n + 1},\n" for n in range(n_rows))
+    data = land(
+        submission_files=[b.listing(1, "s3://a/b", DATA_FILE)],
+        stored_objects=[b.stored("s3://a/b", text)],
+    )
+    numbers = templates.scan_template_csv(spark, data).where("column_name = 'n'")
+    assert bag(numbers, "row_no", "cell") == {(n, str(n)): 1 for n in range(1, n_rows + 1)}
+    assert bag(templates.submission_guids(spark, data), "guid") == {("G1",): 1}
+    verdicts = templates.template_validation(spark, data)
+    assert bag(verdicts, "verdict", "n_rows", "n_ragged") == {("ok", n_rows, n_rows): 1}
+
+
 def test_templates_and_hidden_checksum_manifests_are_read_from_a_folder(spark, tmp_path, out):
     tree = {
         "sheets/submission_10/_a b%20.csv": "nichd_btb,02\nsubjectkey\nG1\n",
