@@ -19,8 +19,9 @@ _TIE_CLASSES = 1024
 def intersections(memberships: DataFrame) -> DataFrame:
     """The sizes and intersection of every two sets that meet. For few sets of many members.
 
-    Members are first counted by the exact combination of sets they are in. Only those combinations
-    are expanded, and each pair that one of them yields is a row of the result.
+    Members are first counted by the exact combination of sets they are in, a list no longer than
+    the number of sets. Only the distinct combinations are expanded, over all tasks, and each pair
+    that one of them yields is a row of the result.
     """
     combinations = materialize(
         memberships.groupBy("member")
