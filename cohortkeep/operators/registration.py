@@ -133,19 +133,25 @@ def rejected_lines(plan: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def match_entities(groups: DataFrame, entities: DataFrame, handles: DataFrame) -> DataFrame:
-    """Give each group its ``outcome`` and, unless that is a rejection, its entity and handle.
+def last_used_ids(entities: DataFrame, handles: DataFrame, lines: DataFrame) -> tuple[int, int]:
+    """The greatest entity ID and handle ID that anything has or refers to.
 
-    New IDs lie above every ID that anything refers to, so they never revive a lost handle or a
-    deleted folder. They are the same whenever the same input is registered.
+    IDs above these never revive a lost handle or a deleted folder.
     """
     used = (
         entities.selectExpr("greatest(entity_id, parent_id) AS entity_id", "handle_id")
         .union(handles.selectExpr("NULL", "handle_id"))
-        .union(groups.selectExpr("parent_id", "NULL"))
+        .union(lines.selectExpr("parent_id", "NULL"))
     )
-    last_entity, last_handle = used.agg(F.max("entity_id"), F.max("handle_id")).first()
-    new_entity, new_handle = (f"serial + {last or 0}" for last in (last_entity, last_handle))
+    return tuple(used.selectExpr("nvl(max(entity_id), 0)", "nvl(max(handle_id), 0)").first())
+
+
+def match_entities(groups: DataFrame, entities: DataFrame, last_ids: tuple[int, int]) -> DataFrame:
+    """Give each group its ``outcome`` and, unless that is a rejection, its entity and handle.
+
+    New IDs follow the last used ones, and are the same whenever the same input is registered.
+    """
+    new_entity, new_handle = (f"serial + {last}" for last in last_ids)
     existing = first_per_key(catalog.file_view(entities), NAME_KEY, ["entity_id"]).selectExpr(
         *NAME_KEY, "struct(entity_id, version_number, md5, handle_id, annotations) AS old"
     )

@@ -45,8 +45,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but through Parquet, so that Spark also learns the result's true size.
 
-    A checkpoint inherits the size estimate of its plan, and in a loop of joins that estimate
-    multiplies without end.
+    A checkpoint only inherits the estimate of its plan. That estimate multiplies without end in a
+    loop of joins, and it keeps a few keys from being broadcast to a large table that they filter.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkeep.operators import registration
-from cohortkeep.operators.catalog import ENTITY_KEY, file_view
+from cohortkeep.operators.catalog import ENTITY_KEY, file_view, with_lower_md5
 from cohortkeep.operators.registration import NAME_KEY
-from cohortkeep.operators.relational import lookup
+from cohortkeep.operators.relational import keep_keys, lookup
 from cohortkeep.plans import upkeep
 from cohortkeep.plans.inputs import Archive, Catalog
 from cohortkeep.plans.registration import (
@@ -16,7 +16,7 @@ from cohortkeep.plans.registration import (
     stamped_with_last_fetch,
 )
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.scratch import materialize, materialize_as_table
 from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import stream_table
 from cohortkeep.streaming.runner import FILES_PER_BATCH, run_stream
@@ -67,22 +67,32 @@ def _register(
     catalog: Catalog, lines: DataFrame, withdrawn: DataFrame | None, settings: Settings
 ) -> dict[str, Upsert]:
     """The upserts that register some lines, renaming first the entities that this job created."""
-    entities, renames = catalog.entities, None
     if SYNCED in catalog.store:
         owned = catalog.store.read(SYNCED).selectExpr("data_file AS source_file", "own_entity_id")
-        lines = materialize(lines.join(owned, "source_file", "left"))
+        lines = materialize_as_table(lines.join(owned, "source_file", "left"))
+        entities = _entities_concerned(lines, catalog.entities)
         renames = Upsert(materialize(_renamed_entities(lines, entities)), ENTITY_KEY)
-        entities = renames.applied_to(entities)
+        prepared = prepare_registration(lines, catalog, settings, renames.applied_to(entities))
+        changed = Upsert(prepared.entities, ENTITY_KEY).applied_to(renames.rows)
     else:
         lines = lines.selectExpr("*", "bigint(NULL) AS own_entity_id")
-    prepared = prepare_registration(lines, entities, catalog.handles, settings)
-    changed = prepared.entities
-    if renames:
-        changed = Upsert(changed, ENTITY_KEY).applied_to(renames.rows)
+        prepared = prepare_registration(lines, catalog, settings)
+        changed = prepared.entities
     synced = Upsert(_synced_files(prepared), ["data_file"], cleared=withdrawn)
     return catalog.upserts(changed, prepared.handles) | {SYNCED: synced}
 
 
+def _entities_concerned(lines: DataFrame, entities: DataFrame) -> DataFrame:
+    """All versions of the entities that some lines own or share a checksum or a name with.
+
+    A batch is small beside the catalog, so this spares every later step the whole of it.
+    """
+    same_content = keep_keys(with_lower_md5(entities), "md5", lines)
+    same_name = keep_keys(entities, "name", lines.selectExpr("file_name AS name"))
+    ids = same_content.union(same_name).select("entity_id").union(lines.select("own_entity_id"))
+    return materialize_as_table(keep_keys(entities, "entity_id", materialize_as_table(ids)))
+
+
 def _renamed_entities(lines: DataFrame, entities: DataFrame) -> DataFrame:
     """This job's own entities under their files' new names, where those are free.
 

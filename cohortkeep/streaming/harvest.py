@@ -13,7 +13,7 @@ from cohortkeep.operators.wide import value_columns
 from cohortkeep.plans import upkeep
 from cohortkeep.plans.inputs import RECORDS
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.scratch import materialize_as_table
 from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import stream_table
 from cohortkeep.streaming.runner import FILES_PER_BATCH, accumulate, first_arrivals, run_stream
@@ -99,7 +99,7 @@ def stream_submission_status(
     """
 
     def step(store: TableStore, landed: DataFrame) -> dict[str, Upsert]:
-        seen = materialize(history.submission_sightings(landed))
+        seen = materialize_as_table(history.submission_sightings(landed))
         sightings = Upsert(seen, ["submission_id", "response_id"])
         if "sightings" in store:
             seen = sightings.applied_to(keep_keys(store.read("sightings"), "submission_id", seen))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs
 from cohortkeep.operators.relational import lookup
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.scratch import materialize_as_table
 from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.store import TableStore, Upsert
 
@@ -104,7 +104,7 @@ def accumulate(
     """
     merged = rows.groupBy(*keys).agg(*exprs(*merges))
     if name in store:
-        merged = materialize(merged)
+        merged = materialize_as_table(merged)
         earlier = lookup(store.read(name), merged, keys, "left_semi")
         merged = merged.unionByName(earlier).groupBy(*keys).agg(*exprs(*merges))
     return Upsert(merged, keys)

@@ -176,7 +176,7 @@ def test_last_entry_of_a_name_counts_and_merging_is_idempotent(apply):
     assert list(map(dict, maps)) == [{"a": None, "b": "2"}, {}]
 
     def merge(value):
-        return entries.merge_entries(value, {"a": "NULL", "c": "5"})
+        return entries.merge_entries(value, {"a": F.lit(None), "c": F.lit(5)})
 
     before = [[("a", "1"), ("b", "2"), ("c", "3")]]
     after = [[{"name": "b", "value": "2"}, {"name": "c", "value": "5"}]]
