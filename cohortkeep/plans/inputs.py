@@ -66,6 +66,7 @@ class Harvest:
         self._rows = materialize(with_lineage(rows, settings).drop("links"))
 
     def records(self) -> DataFrame:
+        """The parsed records, with their collections and submissions."""
         return self._rows.where("row_pos IS NOT NULL")
 
     def responses(self) -> DataFrame:
@@ -74,6 +75,7 @@ class Harvest:
         return first_rows.select(*GUID_FEED.request, "fetched_at", "response_id")
 
     def rejected(self, defects: Sequence[str] = ("malformed",)) -> DataFrame:
+        """The failed responses and the parsed ones with these defects."""
         return rejected_responses(self._landed, self._rows, GUID_FEED, defects)
 
 
@@ -124,9 +126,11 @@ class Archive:
         return with_lineage(list_records(documents), self.settings)
 
     def harvest(self, *record_types: str, guids: Keys = None) -> Harvest:
+        """Parse the current responses now."""
         return Harvest(self.guid_responses(*record_types, guids=guids), self.settings)
 
     def sample_files(self) -> DataFrame:
+        """The harmonized files of all sample records, without their lineage."""
         return harmonize.sample_files(self.records(SAMPLE), self.settings)
 
     def tissues(self) -> DataFrame:
@@ -138,24 +142,30 @@ class Archive:
         return harmonize.subjects(self.records(SUBJECT), self.settings)
 
     def experiments(self) -> DataFrame:
+        """The harmonized current experiments."""
         documents = current_documents(self.table("experiment_responses"), EXPERIMENT_FEED)
         return harmonize_experiments(documents, self.settings)
 
     def completed_submissions(self, collection_ids: Keys = None) -> DataFrame:
+        """The submissions that collections list as completed, retrieved or not."""
         documents = current_documents(self.table("submission_responses"), SUBMISSION_FEED)
         completed = submissions.completed_submissions(submissions.submission_objects(documents))
         return keep_keys(completed, "collection_id", collection_ids)
 
     def loaded_submissions(self, collection_ids: Keys = None) -> DataFrame:
+        """The completed submissions that were also retrieved."""
         return submissions.loaded_submissions(self.completed_submissions(collection_ids))
 
     def listed_files(self, file_type: str | None = None) -> DataFrame:
+        """Each completely uploaded file once."""
         return submissions.listed_files(self.table("submission_files"), file_type)
 
     def uploaded_files(self, file_type: str | None = None) -> DataFrame:
+        """The completely uploaded files, as often as their rows landed."""
         return submissions.uploaded_files(self.table("submission_files"), file_type)
 
     def collection_files(self, file_type: str | None = None) -> DataFrame:
+        """The listed files of the loaded submissions, with their collections."""
         return submissions.in_collections(self.listed_files(file_type), self.loaded_submissions())
 
     def manifests(self, loaded: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
@@ -170,6 +180,7 @@ class Archive:
         return templates.parse_templates(submissions.in_collections(chosen, loaded), objects)
 
     def collection_guids(self, collection_ids: Keys = None) -> DataFrame:
+        """The donors that the loaded submissions name, once per collection."""
         return guids_by_collection(self.manifests(self.loaded_submissions(collection_ids)))
 
 
