@@ -34,6 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
             name,
             help=description.splitlines()[0],
             description=description,
+            epilog=inspect.getdoc(inspect.getmodule(job)),
             formatter_class=argparse.RawDescriptionHelpFormatter,
             argument_default=argparse.SUPPRESS,
         )

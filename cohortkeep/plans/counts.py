@@ -1,6 +1,7 @@
 """Count reports for the consortium's coordinators.
 
-The sample reports share these arguments:
+Those with an ``output_dir`` write ``counts``, a sorted CSV without a header. The sample reports
+share these arguments:
 
 * ``sheet_csv``: a CSV file, with a header in any case, to count instead of the sample sheet.
 * ``experiment_id``: the one experiment to report on. By default all of them.

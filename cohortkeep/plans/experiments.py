@@ -30,7 +30,7 @@ def normalize_experiments(
 ) -> DataFrame:
     """Export experiments as a flat table with harmonized platform and assay.
 
-    Writes ``experiments`` as CSV.
+    Writes ``experiments`` as CSV, and ``rejected_responses``.
     """
     documents, quarantine = screen(_landed(spark, data_dir, experiment_ids), EXPERIMENT_FEED)
     table = experiments.harmonize_experiments(documents, settings)

@@ -37,7 +37,7 @@ def normalize_samples(
 ) -> DataFrame:
     """Export samples as one row per data file, with its format, checksum and size.
 
-    Writes ``samples`` as CSV, with every element that does not describe a file.
+    Writes ``samples`` as CSV, with all elements but those of files, and ``rejected_responses``.
     """
     harvest = Archive(spark, data_dir, settings).harvest(SAMPLE, guids=guids)
     files = harmonize.sample_files(harvest.records(), settings)
@@ -71,7 +71,7 @@ def export_subjects(
 ) -> DataFrame:
     """Export the subjects in each document's first age block, excluded ones too.
 
-    Writes ``subjects`` as CSV, with every element.
+    Writes ``subjects`` as CSV, with every element, and ``rejected_responses``.
     """
     harvest = Archive(spark, data_dir, settings).harvest(SUBJECT, guids=guids)
     records = harmonize.distinct_donor_records(harvest.records().where("age_pos = 0"))
