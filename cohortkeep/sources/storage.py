@@ -45,12 +45,19 @@ class StoragePath:
         finally:
             stream.close()
 
+    def uri(self) -> str:
+        """The path with its scheme, as other clients of the same storage need it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def create_with_text(self, text: str) -> None:
-        """Create this file in one step: readers see all of the text or no file."""
+        self.create_with_bytes(text.encode())
+
+    def create_with_bytes(self, content: bytes) -> None:
+        """Create this file in one step: readers see all of the content or no file."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
