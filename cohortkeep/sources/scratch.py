@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkeep.functions.columns import sql_name
 from cohortkeep.sources.storage import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[StoragePath | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without the setting."""
@@ -29,12 +34,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder. It lasts as long as the application."""
-    return str(StoragePath(spark, shared_folder(spark)).new_temporary_folder("cohortkeep"))
+    """A new, empty folder in the shared folder. It lasts as long as the application or scope."""
+    parent = _scope.get() or StoragePath(spark, shared_folder(spark))
+    return str(parent.new_temporary_folder("cohortkeep", until_exit=_scope.get() is None))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's intermediate results in a new folder of their own, and remove that after it."""
+    with StoragePath(spark, shared_folder(spark)).folder_for_a_while("cohortkeep") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and checkpoint them, for a result that several steps read."""
+    if _scope.get() is not None:
+        return materialize_as_table(rows)
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     in_use = context.getCheckpointDir()
     if in_use is None or urlparse(folder).path not in in_use:
@@ -42,20 +61,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, *split_by: str) -> DataFrame:
     """As ``materialize``, but through Parquet, so that Spark also learns the result's true size.
 
     A checkpoint only inherits the estimate of its plan. That estimate multiplies without end in a
     loop of joins, and it keeps a few keys from being broadcast to a large table that they filter.
+    Readers of a table also skip the columns, and the values of ``split_by``, that they do not need.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*split_by).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    return table.select(*map(sql_name, rows.columns)) if split_by else table
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other as concurrent Spark jobs, for their results."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,9 +65,19 @@ class StoragePath:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._text)
 
-    def new_temporary_folder(self, prefix: str) -> StoragePath:
-        """Create a folder with a new name in this one, to be removed when the application ends."""
+    def new_temporary_folder(self, prefix: str, until_exit: bool = True) -> StoragePath:
+        """Create a folder with a new name in this one, by default until the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
+        if until_exit:
+            self._system.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def folder_for_a_while(self, prefix: str) -> Iterator[StoragePath]:
+        """Create a folder with a new name in this one, and remove it when the block ends."""
+        folder = self.new_temporary_folder(prefix, until_exit=False)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs
 from cohortkeep.operators.relational import lookup
-from cohortkeep.sources.scratch import materialize_as_table
+from cohortkeep.sources.scratch import materialize_as_table, scratch_scope
 from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.store import TableStore, Upsert
 
@@ -28,12 +29,17 @@ STATE_DEFAULTS = {
 
 
 def run_stream(
-    stream: DataFrame, step: BatchStep, output_dir: str | None, interval: str | None = None
+    stream: DataFrame,
+    step: BatchStep,
+    output_dir: str | None,
+    interval: str | None = None,
+    **properties: Any,
 ) -> TableStore:
     """Commit the upserts that ``step`` makes of each batch, and return the store.
 
-    A commit notes its batch's number. If the job stops between a commit and Spark's own record of
-    that batch, the batch comes again and is recognized.
+    A commit notes its batch's number and any ``properties``. If the job stops between a commit and
+    Spark's own record of that batch, the batch comes again and is recognized. A batch's intermediate
+    results are removed when it ends.
     """
     spark = stream.sparkSession
     store = TableStore(spark, output_dir)
@@ -43,7 +49,8 @@ def run_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.properties.get("batch_id", -1):
-            store.commit(step(store, batch), batch_id=batch_id)
+            with scratch_scope(spark):
+                store.commit(step(store, batch), batch_id=batch_id, **properties)
         else:
             # Spark saves the stream's state only if the batch is read.
             batch.write.format("noop").mode("append").save()
@@ -61,7 +68,7 @@ def run_stream(
     finally:
         query.stop()
     if store.version is None:
-        store.commit(step(store, spark.createDataFrame([], stream.schema)))
+        store.commit(step(store, spark.createDataFrame([], stream.schema)), **properties)
     return store
 
 
