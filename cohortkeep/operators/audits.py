@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions import links
 from cohortkeep.functions.columns import exprs
+from cohortkeep.functions.identifiers import row_digest
 from cohortkeep.functions.text import null_if_missing
+from cohortkeep.operators.hot_keys import join_in_blocks
 from cohortkeep.operators.manifest import SUBJECT_KEY, TISSUE_KEY, under_sample_names
 from cohortkeep.operators.near_match import near_matches
 from cohortkeep.operators.records import POSITION, is_slot
@@ -89,26 +91,22 @@ def profile_elements(records: DataFrame) -> DataFrame:
 def explain_linkage(samples: DataFrame, tissues: DataFrame, subjects: DataFrame) -> DataFrame:
     """For each sample record, how many tissue and subject records would annotate its files.
 
-    A tissue ID reaches its subjects through the few pairs of race and sex that its records give.
+    A tissue ID reaches its subjects through the pairs of race and sex that its records give.
     Subjects are counted once per donor and set of such pairs, so a donor's many tissues are never
-    paired with its many subject records.
+    paired with its many subject records. A set is known by a digest, and is never gathered.
     """
-    by_id = materialize(
-        under_sample_names(tissues)
-        .groupBy(*TISSUE_KEY)
-        .agg(
-            *exprs(
-                "count(DISTINCT nichd_btb02_id) AS n_tissues",
-                "sort_array(collect_set(struct(race, sex))) AS traits",
-            )
-        )
-    )
+    columns = (*TISSUE_KEY, "race", "sex", "nichd_btb02_id")
+    records = materialize(under_sample_names(tissues).select(*columns).distinct())
+    pairs = records.drop("nichd_btb02_id").distinct()
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), row_digest("race", "sex"))) for half in (1, 2)]
+    traits = materialize(pairs.groupBy(*TISSUE_KEY).agg(F.array(*halves).alias("traits")))
+    n_tissues = records.groupBy(*TISSUE_KEY).agg(F.expr("count(DISTINCT nichd_btb02_id) n_tissues"))
+    by_id = join_nulls_equal(n_tissues, traits, TISSUE_KEY)
     group = ("src_subject_id", "subjectkey", "traits")
-    reached = join_nulls_equal(
+    reached = join_in_blocks(
         subjects.select(*SUBJECT_KEY, "genomics_subject02_id"),
-        by_id.select(*group).distinct().selectExpr("*", "inline(traits)"),
+        join_nulls_equal(pairs, traits, TISSUE_KEY).select(*SUBJECT_KEY, "traits").distinct(),
         SUBJECT_KEY,
-        "inner",
     )
     counts = reached.groupBy(*group).agg(F.expr("count(DISTINCT genomics_subject02_id) n_subjects"))
     partners = join_nulls_equal(by_id, counts, group)

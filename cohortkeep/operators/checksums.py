@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import exprs
 from cohortkeep.functions.paths import s3_bucket, s3_key
 from cohortkeep.functions.text import as_integer, utf8_text
+from cohortkeep.operators.hot_keys import join_in_blocks
 from cohortkeep.operators.relational import lookup
 from cohortkeep.settings import Settings
+from cohortkeep.sources.scratch import materialize
 
 # What marks an object as a checksum manifest, anywhere in its key.
 MANIFEST_MARK = ".manifest"
@@ -71,9 +73,9 @@ def annotate_entries(entries: DataFrame, metadata: DataFrame) -> DataFrame:
     """
     listed = entries.selectExpr("filename", "md5 AS md5_x", "size AS size_x").distinct()
     described = metadata.selectExpr(
-        "data_file", "md5 AS md5_y", "size AS size_y", *_METADATA_COLUMNS
-    ).distinct()
-    return listed.join(described, F.expr("filename = data_file"), "left")
+        "data_file AS filename", "data_file", "md5 AS md5_y", "size AS size_y", *_METADATA_COLUMNS
+    )
+    return join_in_blocks(listed, materialize(described.distinct()), ["filename"], "left")
 
 
 def verify_copies(files: DataFrame, entries: DataFrame, settings: Settings) -> DataFrame:

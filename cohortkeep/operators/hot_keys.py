@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import sql_name
-from cohortkeep.operators.relational import lookup
+from cohortkeep.operators.relational import join_nulls_equal
+from cohortkeep.sources.scratch import materialize, materialize_as_table
 
 SALTS = 4096
 BLOCK_ROWS = 256
@@ -27,21 +28,43 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join for keys that may have many rows on both sides.
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join, null matching null, for keys that may have many rows on both sides.
 
-    A key's rows on the right are cut into blocks, and its rows on the left meet each block in
-    another task. A key with one block is not replicated.
+    Adaptive execution splits a join by the size of its input, so it misses a few thousand rows that
+    make millions. The right side's keys are therefore counted here and now. If none has many rows,
+    a plain join will do. Otherwise the rows of each crowded key are cut into blocks on both sides,
+    and every two blocks meet in a task of their own.
     """
-    blocks = right.groupBy(key).agg(F.expr(f"ceil(count(*) / {BLOCK_ROWS}) AS _blocks"))
-    every_block = F.expr("explode(sequence(0, _blocks - 1))")
-    own_block = F.pmod(F.xxhash64(*right.columns), F.col("_blocks"))
-
-    def placed(rows: DataFrame, block: Column) -> DataFrame:
-        rows = lookup(rows, blocks, [key], "inner").withColumn("_block", block)
-        return spread(rows.drop("_blocks"), key, "_block")
 
-    return placed(left, every_block).join(placed(right, own_block), [key, "_block"]).drop("_block")
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+    fans_out = f"_n_right > {BLOCK_ROWS // 4}"
+    if counted(right, "_n_right").where(fans_out).isEmpty():
+        return join_nulls_equal(left, right, keys, how)
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    left, right = (materialize(rows.withColumn("_lot", lot)) for rows in (left, right))
+    sizes = join_nulls_equal(counted(left, "_n_left"), counted(right, "_n_right"), keys, "inner")
+    crowded = materialize_as_table(sizes.where(f"_n_left * _n_right > {BLOCK_ROWS**2}"))
+
+    def uncrowded(rows: DataFrame) -> DataFrame:
+        return join_nulls_equal(rows, crowded, keys, "left_anti").drop("_lot")
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = join_nulls_equal(rows, crowded, keys, "inner").selectExpr(
+            "* EXCEPT (_lot, _n_left, _n_right)",
+            f"pmod(_lot, ceil(_n{own} / {BLOCK_ROWS})) AS {own}",
+            f"explode(sequence(0, ceil(_n{other} / {BLOCK_ROWS}) - 1)) AS {other}",
+        )
+        return spread(blocks.withColumn("_cell", F.struct(*keys, "_left", "_right")), "_cell")
+
+    plain = join_nulls_equal(uncrowded(left), uncrowded(right), keys, how)
+    partners = placed(right, "_right", "_left").drop(*keys, "_left", "_right")
+    in_blocks = placed(left, "_left", "_right").join(partners, "_cell")
+    return plain.union(in_blocks.select(*map(sql_name, plain.columns)))
 
 
 def group_sizes(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:

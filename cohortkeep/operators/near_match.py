@@ -3,6 +3,10 @@
 Two texts within distance k become equal once at most k characters are deleted from each, so short
 texts meet on those deletion variants. A long text has too many variants. It is cut into k + 1
 pieces instead, of which k edits must leave one whole and within k places of where it was.
+
+Many texts may share a piece, as IDs with a common prefix do. They are not paired. Taking the shared
+piece out of two close texts leaves them close, and so does cutting equally much from their starts
+or ends. So such texts are reduced to what tells them apart, and are keyed again by that.
 """
 
 from __future__ import annotations
@@ -12,8 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkeep.functions.columns import exprs
+from cohortkeep.operators.hot_keys import join_in_blocks, spread
+from cohortkeep.operators.relational import lookup
+from cohortkeep.sources.scratch import materialize, materialize_as_table
+
 # Candidates up to this length are found by their deletion variants, longer ones by their pieces.
-SHORT_TEXT = 64
+SHORT_TEXT = 16
+# A piece is crowded if it would make more than this many pairs for each text that has it.
+PAIRS_PER_TEXT = 16
 
 
 def near_matches(
@@ -27,48 +38,83 @@ def near_matches(
     Returns:
         Those columns, ``text``, ``candidate`` and their Levenshtein ``distance``.
     """
-    k = max_distance
-    queries = queries.selectExpr(*within, "text", "lower(text) AS folded")
-    candidates = candidates.selectExpr(*within, "text AS candidate", "lower(text) AS folded")
-    probes = _deletion_keys(queries.where(f"length(folded) <= {SHORT_TEXT + k}"), k).union(
-        _piece_keys(queries.where(f"length(folded) > {SHORT_TEXT - k}"), k, slack=k)
-    )
-    index = _deletion_keys(candidates.where(f"length(folded) <= {SHORT_TEXT}"), k).union(
-        _piece_keys(candidates.where(f"length(folded) > {SHORT_TEXT}"), k, slack=0)
+    texts = queries.selectExpr(*within, "text", "true AS is_query").union(
+        candidates.selectExpr(*within, "text", "false")
     )
+    keyed = _keys(texts.dropna().withColumn("core", F.lower("text")), within, max_distance)
+    probes = keyed.where("is_query").drop("is_query")
+    index = keyed.where("NOT is_query").selectExpr(*within, "text AS candidate", "key")
     # Spark takes the keys to be as few as the texts, and without the hint might broadcast them.
     return (
-        probes.join(index.hint("merge"), [*within, "key"])
-        .withColumn("distance", F.levenshtein(F.lower("text"), F.lower("candidate"), k))
+        join_in_blocks(probes, index.hint("merge"), [*within, "key"])
+        .withColumn("distance", F.levenshtein(F.lower("text"), F.lower("candidate"), max_distance))
         .where("distance >= 0")
         .drop("key")
         .distinct()
     )
 
 
+def _keys(texts: DataFrame, within: Sequence[str], k: int) -> DataFrame:
+    """Replace each ``core`` by keys, of which a query shares one with every close candidate."""
+    texts, group = materialize(spread(texts.distinct())), [*within, "key"]
+    slack = f"if(is_query, {k}, 0)"
+    short = _deletion_keys(texts.where(f"length(core) <= {SHORT_TEXT} + {slack}"), k)
+    pieces = _piece_keys(texts.where(f"length(core) > {SHORT_TEXT} - {slack}"), k, slack)
+    crowded = materialize_as_table(
+        pieces.groupBy(*group)
+        .agg(*exprs("count_if(is_query) AS n_queries", "count(*) AS n"))
+        .where(f"n_queries * (n - n_queries) > {PAIRS_PER_TEXT} * n")
+        .select(*group)
+    )
+    keyed = short.union(lookup(pieces, crowded, group, "left_anti").drop("core").distinct())
+    if crowded.isEmpty():
+        return keyed
+    reduced = _without_common_ends(lookup(pieces, crowded, group, "left_semi"), group)
+    return keyed.union(_keys(reduced.select(texts.columns), within, k))
+
+
 def _deletion_keys(texts: DataFrame, k: int) -> DataFrame:
-    """A key for each way to delete up to k characters. A place past the end deletes nothing."""
-    kept = [name for name in texts.columns if name != "folded"]
-    variants = texts.withColumn("place", F.lit(1))
+    """A key for each distinct result of deleting up to k characters."""
+    variants = "array(core)"
     for _ in range(k):
-        variants = variants.withColumn(
-            "place", F.expr("explode(sequence(place, length(folded) + 1))")
-        ).withColumn("folded", F.expr("overlay(folded, '', place, 1)"))
-    return variants.selectExpr(*kept, "xxhash64(folded) AS key")
+        variants = f"""array_distinct(flatten(transform({variants}, whole ->
+            transform(sequence(1, length(whole) + 1), place -> overlay(whole, '', place, 1)))))"""
+    exploded = texts.selectExpr("* EXCEPT (core)", f"explode_outer({variants}) AS key")
+    return exploded.withColumn("key", F.xxhash64("key"))
+
 
+def _piece_keys(texts: DataFrame, k: int, slack: str) -> DataFrame:
+    """A key for each piece that a text of nearly this length could have nearly in this place.
 
-def _piece_keys(texts: DataFrame, k: int, slack: int) -> DataFrame:
-    """A key for each piece that a text of nearly this length could have nearly in this place."""
-    kept = [name for name in texts.columns if name != "folded"]
+    The ``core`` beside it is what remains without that piece.
+    """
     nearby = f"explode(sequence(-{slack}, {slack}))"
     return (
-        texts.selectExpr("*", f"{nearby} AS growth")
+        texts.selectExpr("*", "length(core) AS size", f"{nearby} AS growth")
+        .where(f"size + growth > {SHORT_TEXT}")
         .selectExpr("*", f"{nearby} AS shift")
         .selectExpr("*", f"explode(sequence(0, {k})) AS piece")
-        .selectExpr("*", f"int((length(folded) + growth) div {k + 1}) AS width")
+        .selectExpr("*", f"int((size + growth) div {k + 1}) AS width", "piece * width + shift AS at")
+        .where("at BETWEEN 0 AND size - width")
         .selectExpr(
-            *kept,
-            """xxhash64(length(folded) + growth, piece,
-                        substring(folded, piece * width + 1 + shift, width)) AS key""",
+            *(name for name in texts.columns if name != "core"),
+            "xxhash64(size + growth, piece, substring(core, at + 1, width)) AS key",
+            "overlay(core, '', at + 1, greatest(width, 1)) AS core",
         )
     )
+
+
+def _without_common_ends(texts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Cut from each ``core`` as much as all candidates of its group share at the start and end."""
+
+    def shared(text: str) -> str:
+        return f"""size(filter(sequence(0, length(min({text}))),
+            n -> left(min({text}), n) = left(max({text}), n))) - 1"""
+
+    ends = (
+        texts.where("NOT is_query")
+        .groupBy(*group)
+        .agg(*exprs(f"{shared('core')} AS head", f"{shared('reverse(core)')} AS tail"))
+    )
+    middle = F.expr("substring(core, head + 1, length(core) - head - tail)")
+    return lookup(texts, materialize_as_table(ends), group).withColumn("core", middle)

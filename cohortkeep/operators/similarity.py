@@ -14,6 +14,8 @@ from cohortkeep.sources.scratch import materialize
 
 # Members of equal frequency are ordered by this many hash classes.
 _TIE_CLASSES = 1024
+# A task pairs this many sets of a combination with the later ones.
+_SETS_PER_TASK = 32
 
 
 def intersections(memberships: DataFrame) -> DataFrame:
@@ -29,12 +31,13 @@ def intersections(memberships: DataFrame) -> DataFrame:
         .groupBy("sets")
         .count()
     )
-    placed = combinations.selectExpr("*", "posexplode(sets) AS (place, set_a)")
+    placed = combinations.selectExpr("count", "explode(sets) AS set_a")
     sizes = placed.groupBy("set_a").agg(F.sum("count").alias("n_a"))
     shared = (
-        placed.selectExpr("set_a", "count", "slice(sets, place + 2, size(sets)) AS later")
+        combinations.selectExpr("*", f"explode(sequence(1, size(sets), {_SETS_PER_TASK})) AS first")
         .transform(spread)
-        .selectExpr("set_a", "count", "explode(later) AS set_b")
+        .selectExpr("*", f"posexplode(slice(sets, first, {_SETS_PER_TASK})) AS (place, set_a)")
+        .selectExpr("set_a", "count", "explode(slice(sets, first + place + 1, size(sets))) set_b")
         .groupBy("set_a", "set_b")
         .agg(F.sum("count").alias("n_shared"))
     )
@@ -63,7 +66,7 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     pairs = similar.union(equal)
     for side in "ab":
         in_family = sets.selectExpr(f"family AS family_{side}", f"set_id AS set_{side}")
-        pairs = join_in_blocks(pairs, in_family, f"family_{side}")
+        pairs = join_in_blocks(pairs, in_family, [f"family_{side}"])
     return pairs.where("family_a != family_b OR set_a < set_b").selectExpr(
         "least(set_a, set_b) AS set_a", "greatest(set_a, set_b) AS set_b", "n_shared", "jaccard"
     )
@@ -119,7 +122,7 @@ def _similar_families(members: DataFrame, threshold: Fraction) -> DataFrame:
         return f"{n_shared} * {p + q} >= (a.size + b.size) * {p}"
 
     candidates = (
-        join_in_blocks(larger, smaller, "member")
+        join_in_blocks(larger, smaller, ["member"])
         .where(f"a < b AND {is_enough('least(tail_a, tail_b)')}")
         .select("a", "b")
         .distinct()

@@ -89,7 +89,9 @@ def levenshtein(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_near_matches_miss_nothing_at_any_length(spark):
+@pytest.mark.parametrize("pairs_per_text", [near_match.PAIRS_PER_TEXT, 0])
+def test_near_matches_miss_nothing_at_any_length(spark, pairs_per_text, monkeypatch):
+    monkeypatch.setattr(near_match, "PAIRS_PER_TEXT", pairs_per_text)
     chance, letters = random.Random(8), "aAb_é😀"
 
     def mistyped(text: str) -> str:
@@ -103,6 +105,7 @@ def test_near_matches_miss_nothing_at_any_length(spark):
     lengths = [0, 1, 2, 5, 5, 12, *range(limit - 2, limit + 4), 100]
     candidates = {"".join(chance.choices(letters, k=length)) for length in lengths}
     queries = {mistyped(text) for text in sorted(candidates) for _ in range(15)}
+    candidates |= {mistyped(text) for text in sorted(candidates) for _ in range(2)}
 
     def texts(values):
         return spark.createDataFrame([(value,) for value in values], "text string")
