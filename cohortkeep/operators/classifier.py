@@ -1,25 +1,26 @@
 """Learning a label from a few descriptive tokens per row.
 
 Naive Bayes trains in one pass that only adds counts, so it scales like any aggregation and gives
-the same model however the rows are partitioned.
+the same model however the rows are partitioned. The model is a table and is applied by a join, so
+there may be any number of labels and tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs
 from cohortkeep.functions.paths import basename
+from cohortkeep.operators.hot_keys import join_in_blocks
+from cohortkeep.operators.relational import lookup
+from cohortkeep.sources.scratch import materialize
 
-# Labels are free text, so a model tells only the commonest apart. That keeps it under 17 MB.
-MAX_CLASSES = 256
-HASHED_FEATURES = 2**13
 SMOOTHING = 0.01
+# Every row is taken to have this token, which proposes the commonest label and weighs nothing.
+_ANY_ROW = ""
+# Sums of decimals do not depend on their order, so reruns break ties alike.
+_EXACT = "decimal(24, 12)"
 
 
 def is_held_out(key: str) -> Column:
@@ -27,28 +28,49 @@ def is_held_out(key: str) -> Column:
     return F.substring(F.md5(key), 1, 1) < "4"
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Learn ``label`` from ``tokens`` on the labelled rows that are not held out, if any."""
+def train(examples: DataFrame) -> DataFrame:
+    """Learn ``label`` from ``tokens`` on all labelled rows that are not held out.
+
+    Returns:
+        Each ``token`` and ``label`` that occur together, with three logarithms: the label's
+        ``prior``, its probability of an ``unseen`` token, and this token's ``gain`` over that.
+    """
     training = examples.where("label IS NOT NULL AND NOT held_out")
-    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest.take(MAX_CLASSES)]
-    if not labels:
-        return None
-    classes = StringIndexerModel.from_labels(labels, "label", "class", handleInvalid="skip")
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES),
-        NaiveBayes(labelCol="class", smoothing=SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(classes.transform(training))
-
-
-def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """Add the ``predicted`` label and its ``confidence``. Without a model both are null."""
-    if model is None:
-        return examples.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(examples).select(*examples.columns, "predicted", confidence)
+    token = F.explode(F.array_append("tokens", _ANY_ROW)).alias("token")
+    counts = materialize(training.select(token, "label").groupBy("token", "label").count())
+    labels = training.groupBy("label").agg(*exprs("count(*) n_rows", "sum(size(tokens)) n_tokens"))
+    smoothed = SMOOTHING * counts.select("token").distinct().count()
+    commonest = counts.where(F.col("token") == _ANY_ROW).orderBy(F.desc("count"), "label").limit(1)
+    pairs = counts.where(F.col("token") != _ANY_ROW).union(commonest.withColumn("count", F.lit(0)))
+    return lookup(pairs, labels, ["label"]).select(
+        "token",
+        "label",
+        F.log("n_rows").cast(_EXACT).alias("prior"),
+        F.log(SMOOTHING / (F.col("n_tokens") + smoothed)).cast(_EXACT).alias("unseen"),
+        F.log1p(F.col("count") / SMOOTHING).cast(_EXACT).alias("gain"),
+    )
+
+
+def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add the ``predicted`` label and its ``confidence``. With an empty model both are null.
+
+    Each distinct list of tokens is scored once, for the labels that were seen with any of them and
+    for the commonest label.
+    """
+    lists = examples.select("tokens").distinct()
+    tokens = lists.withColumn("token", F.explode(F.array_append("tokens", _ANY_ROW)))
+    scores = materialize(
+        join_in_blocks(tokens, model, ["token"])
+        .groupBy("tokens", "label", "prior", "unseen")
+        .agg(F.expr("prior + size(tokens) * unseen + sum(gain) AS score"))
+    )
+    best = scores.groupBy("tokens").agg(F.expr("min(struct(-score AS loss, label)) AS best"))
+    chosen = (
+        lookup(scores, best, ["tokens"])
+        .groupBy("tokens", F.col("best.label").alias("predicted"))
+        .agg(F.expr(f"1 / double(sum(cast(exp(score + best.loss) AS {_EXACT}))) AS confidence"))
+    )
+    return lookup(examples, chosen, ["tokens"])
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

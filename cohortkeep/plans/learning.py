@@ -6,7 +6,6 @@ the output folder of such a run, they score with its model instead of training o
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkeep.operators import classifier, vocabulary
@@ -14,8 +13,8 @@ from cohortkeep.operators.manifest import attach_experiments
 from cohortkeep.operators.wide import value_columns
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.sources.scratch import materialize
-from cohortkeep.sources.sinks import as_json
+from cohortkeep.sources.scratch import materialize, materialize_as_table
+from cohortkeep.sources.sinks import as_json, as_table
 from cohortkeep.sources.versions import publish, published_path
 from cohortkeep.terms import SAMPLE
 
@@ -25,12 +24,12 @@ def _learn_and_predict(
 ) -> DataFrame:
     spark, examples = examples.sparkSession, materialize(examples)
     if model_dir:
-        model = PipelineModel.load(published_path(spark, model_dir, "model"))
+        model = spark.read.parquet(published_path(spark, model_dir, "model"))
     else:
-        model = classifier.train(examples)
+        model = materialize_as_table(classifier.train(examples))
     predictions = classifier.predict(model, examples).drop("tokens")
-    saved = {"model": model.save} if model else {}
-    publish(spark, output_dir, accuracy=as_json(classifier.held_out_accuracy(predictions)), **saved)
+    accuracy = classifier.held_out_accuracy(predictions)
+    publish(spark, output_dir, accuracy=as_json(accuracy), model=as_table(model))
     return predictions
 
 

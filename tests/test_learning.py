@@ -47,6 +47,15 @@ def test_held_out_labels_teach_nothing(spark, land):
     assert bag(result, "predicted", "confidence") == {("bam", 1.0): 40}
 
 
+def test_every_label_is_learned_however_many_there_are(spark, land):
+    files = [(f"{POOL}/{n}.x{kind}", f"format {kind}") for kind in range(400) for n in range(12)]
+    records = [b.sample("1", path, data_file1_type=label) for path, label in files]
+    result = learning.predict_file_format(spark, land(guid_responses=[b.samples(1, *records)]))
+    tested = result.where("held_out").collect()
+    assert len({row.declared for row in tested}) > 300
+    assert all(row.predicted == row.declared for row in tested)
+
+
 def test_unreadable_features_drop_no_sample(spark, awkward_dir):
     result = learning.predict_sample_assay(spark, awkward_dir).dropna(subset="predicted")
     assert bag(result, "genomics_sample03_id") == {(str(n),): 1 for n in range(1, 6)}
