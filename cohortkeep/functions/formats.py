@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _JSON_STRING_OR_NUMBER = r'(?s)"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)'
+_JSON_TEXTS = r'\[(?:[\s,]|null|"(?:[^"\\]++|\\.)*+")*+\]'
+_TEXT_FIELD = re.compile(r"(\w+): (string|unread|array<string>)")
+_NO_TEXT = "no text in "
 
 # RFC 4180. The quantifiers never give back, so a text of any length takes linear time.
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -25,8 +30,23 @@ def parse_whole_json(text: ColumnLike, shape: str) -> Column:
     ``from_json`` alone returns the readable start of a cut-off text and ignores whatever follows
     the first value. Here the text is parsed inside an envelope, whose closing marker is reached
     only if the text is exactly one value.
+
+    It would also read any value into a string field. So every key whose value is no string first
+    gets a twin with a number, and each string field a twin of a type that no number fits. These
+    twins are null in the result. A field of the type ``unread`` is checked in this way but not read.
     """
-    return F.get(_sole_value(text, shape), 0)
+    if not _TEXT_FIELD.search(shape):
+        return F.get(_sole_value(text, shape), 0)
+
+    def with_twin(field: re.Match) -> str:
+        twin = f"`{_NO_TEXT}{field[1]}`: boolean"
+        return twin if field[2] == "unread" else f"{field[0]}, {twin}"
+
+    lists = [name for name, kind in _TEXT_FIELD.findall(shape) if kind == "array<string>"]
+    no_list_of_texts = "".join(rf'(?!{name}"\s*+:\s*+{_JSON_TEXTS})' for name in lists)
+    key = rf'"(?<!\\"){no_list_of_texts}([\w\\]++)(?<!\\)"(?=\s*+:\s*+[^"n])'
+    marked = F.regexp_replace(text, key, f'"{_NO_TEXT}$1":0,"$1"')
+    return F.get(_sole_value(marked, _TEXT_FIELD.sub(with_twin, shape), original=text), 0)
 
 
 def is_valid_json(text: ColumnLike) -> Column:
@@ -36,17 +56,20 @@ def is_valid_json(text: ColumnLike) -> Column:
     return is_object | F.isnotnull(_sole_value(text, "string"))
 
 
-def _sole_value(text: ColumnLike, shape: str) -> Column:
+def _sole_value(text: ColumnLike, shape: str, original: ColumnLike | None = None) -> Column:
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
         f"values array<{shape}>, closed boolean, corrupt string",
         _STRICT_JSON,
     )
+    # A text might close the envelope's list itself. It would close this list at the same place,
+    # and so cannot make the one hold one value and the other two.
+    with_one_more = F.concat(F.lit("["), text if original is None else original, F.lit(",0]"))
 
     def if_whole(parsed: Column) -> Column:
         values = parsed["values"]
         is_whole = F.isnull(parsed["corrupt"]) & parsed["closed"] & (F.size(values) == 1)
-        return F.when(is_whole, values)
+        return F.when(is_whole & (F.json_array_length(with_one_more) == 2), values)
 
     return let(envelope, if_whole)
 

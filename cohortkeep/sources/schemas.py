@@ -41,7 +41,7 @@ TABLES = {
         lab_group string, data_liaison string, sample_type string, technology string""",
 }
 
-# The shapes below leave out the text fields that no job reads; the parser skips those.
+# In the shapes below, a text field that no job needs is "unread": the parser only checks it.
 
 
 def guid_document(*, elements: bool = True, links: bool = True) -> str:
@@ -49,13 +49,17 @@ def guid_document(*, elements: bool = True, links: bool = True) -> str:
 
     Either way the same bodies fit it, but without that text they are parsed up to twice as fast.
     """
-    element = "name: string, value: string, md5sum: string, size: string" if elements else ""
-    link = "rel: string, href: string" if links else ""
+    element = "name: string, value: string, md5sum: string, size: string"
+    link = "rel: string, href: string, value: unread, md5sum: unread, size: unread"
+    element = element if elements else element.replace("string", "unread")
+    link = link if links else link.replace("string", "unread")
     return f"""struct<
+        guid: unread,
         currentGUID: string,
         age: array<struct<
             value: bigint,
             dataStructureRow: array<struct<
+                shortName: unread,
                 rowNumber: bigint,
                 datasetId: bigint,
                 links: struct<link: array<struct<{link}>>>,
@@ -73,6 +77,7 @@ SUBMISSION_OBJECT = """struct<
     submission_id: string,
     submission_status: string,
     dataset_title: string,
+    dataset_description: unread,
     dataset_created_date: string,
     dataset_modified_date: string
 >"""

@@ -130,6 +130,26 @@ def test_json_counts_only_if_all_of_it_is_valid_and_of_the_shape(check):
     check(formats.is_valid_json, valid | dict.fromkeys(broken, False))
 
 
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(check):
+    # Bodies forged on purpose for this test.
+    forged = ['{}],"closed":true} <html>', '{}],"x":[1', '{}],"values":[{}', '{},0],"closed":true}']
+    check(lambda body: formats.parse_whole_json(body, "struct<n: int>"), dict.fromkeys(forged))
+    check(formats.is_valid_json, dict.fromkeys(forged, False))
+
+
+def test_text_fields_hold_nothing_but_text(check):
+    shape = "struct<a: string, b: unread, list: array<string>, inner: struct<a: int>>"
+    wrong = ['{"a": {"x": 1}}', '{"a" : 1}', '{"b": true}', r'{"\u0061": []}', '{"list": ["x", 1]}']
+    right = {
+        '{"a": "x", "b": null, "list": ["]", null], "inner": {"a": 1, "b": 2}}': "x",
+        '{"other": {"a": 1}, "a": "y"}': "y",
+        r'{"a": "\"a\":1", "q\"a": 1}': '"a":1',
+        r'{"a": "b\":1"}': 'b":1',
+    }
+    check(lambda body: formats.parse_whole_json(body, shape).a, right)
+    check(lambda body: formats.parse_whole_json(body, shape), dict.fromkeys(wrong))
+
+
 def test_a_lone_json_item_is_a_list_of_one(check):
     one = [{"n": 1}]
     check(
