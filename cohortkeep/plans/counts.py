@@ -22,6 +22,7 @@ from cohortkeep.sources.files import read_csv, read_sheet
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.sinks import as_csv
 from cohortkeep.sources.versions import publish
+from cohortkeep.terms import FILE_COMPLETE
 
 
 def _of_experiment(sheet: DataFrame, experiment_id: str | None) -> DataFrame:
@@ -99,12 +100,17 @@ def count_file_extensions(
 
     Args:
         file_type: Count only the files of this type.
-        listing_csv: An exported file listing, to use instead of the table.
+        listing_csv: An exported file listing, to use instead of the table. If it has ``status``
+            only complete files count, and if it has ``file_id`` each of them counts once.
     """
     if listing_csv:
         needed = ("submission_id", "file_remote_path", *(["file_type"] if file_type else []))
         listing = conform_columns(read_csv(spark, listing_csv), *needed)
         files = keep_keys(listing, "file_type", file_type)
+        if "status" in files.columns:
+            files = keep_keys(files, "status", FILE_COMPLETE)
+        if "file_id" in files.columns:
+            files = files.dropDuplicates(["file_id", *needed])
     else:
         files = Archive(spark, data_dir).listed_files(file_type)
     return _report(output_dir, counts.extension_counts(files))

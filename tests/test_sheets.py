@@ -70,6 +70,13 @@ def test_extensions_of_an_exported_listing(spark, csv_file, out):
     assert written_lines(out, "counts") == ["1,fastq.gz,1"]
 
 
+def test_an_exported_listing_counts_each_complete_file_once(spark, csv_file):
+    rows = "1,1,a.bam,Complete\n1,1,a.bam,Complete\n2,1,b.bam,Failed\n3,1,a.bam,Complete\n"
+    listing = csv_file(f"file_id,submission_id,file_remote_path,Status\n{rows}")
+    counted = counts.count_file_extensions(spark, "unused", listing_csv=listing)
+    assert bag(counted) == {("1", "bam", 2): 1}
+
+
 def test_dataset_map_from_the_archives_export_keeps_ids_as_text(spark, land, csv_file):
     tracking = [{"datasetid": key, "experiment_id": "1"} for key in ("007", "7")]
     export = csv_file("SUBMISSION_ID,EXPERIMENT_ID,DATASET_ID\n,1,007\n")
