@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import sql_name
 from cohortkeep.functions.text import recode
-from cohortkeep.operators.relational import drop_missing, require_columns
+from cohortkeep.operators.relational import drop_missing, lookup, require_columns
+from cohortkeep.operators.wide import find_names
 
 
 @dataclass(frozen=True)
 class Alias:
-    """A column's new name, and new spellings for some of its values."""
+    """A column's new name, and new spellings for some of its values.
+
+    Those may be a table of ``spelling`` and ``term``, which is then applied by a join.
+    """
 
     column: str
     alias: str
-    values: Mapping[str, str] = field(default_factory=dict)
+    values: Mapping[str, str] | DataFrame = field(default_factory=dict)
 
 
 def parse_alias_spec(parts: Iterable[Mapping[str, Any]]) -> list[Alias]:
@@ -41,6 +45,24 @@ def parse_alias_spec(parts: Iterable[Mapping[str, Any]]) -> list[Alias]:
     return [Alias(column, alias, values[column]) for column, alias in names.items()]
 
 
+def alias_spec_from_lines(lines: DataFrame) -> list[Alias]:
+    """As ``parse_alias_spec``, for a table with an object in each ``value``.
+
+    Only the columns' names are collected. Lines have no order, so of conflicting ones the greatest
+    alias or term counts.
+    """
+    shape = "map<string, struct<alias: string, column_aliases: map<string, string>>>"
+    parsed = F.from_json("value", shape, {"mode": "FAILFAST"})
+    rules = lines.where("trim(value) != ''").select(F.explode(parsed).alias("column", "rule"))
+    names = find_names(rules.groupBy("column").agg(F.coalesce(F.max("rule.alias"), "column")))
+    terms = (
+        rules.selectExpr("column", "explode(rule.column_aliases) AS (spelling, term)")
+        .groupBy("column", "spelling")
+        .agg(F.max("term").alias("term"))
+    )
+    return [Alias(column, alias, terms.where(F.col("column") == column)) for column, alias in names]
+
+
 def apply_aliases(rows: DataFrame, spec: Sequence[Alias]) -> DataFrame:
     """Rename and recode columns. Those that the specification does not mention stay.
 
@@ -50,11 +72,16 @@ def apply_aliases(rows: DataFrame, spec: Sequence[Alias]) -> DataFrame:
     """
     sources = [rule.column for rule in spec]
     require_columns(rows, *sources)
-    by_alias: dict[str, list[Column]] = {}
-    for rule in spec:
-        by_alias.setdefault(rule.alias, []).append(recode(sql_name(rule.column), rule.values))
-
+    by_alias: dict[str, list[Column]] = {rule.alias: [] for rule in spec}
     kept = [sql_name(name) for name in rows.columns if name not in {*sources, *by_alias}]
+    for number, rule in enumerate(spec):
+        if isinstance(rule.values, DataFrame):
+            terms = rule.values.select("spelling", "term").toDF(rule.column, f"_term_{number}")
+            rows = lookup(rows, terms, [rule.column])
+            by_alias[rule.alias].append(F.coalesce(f"_term_{number}", sql_name(rule.column)))
+        else:
+            by_alias[rule.alias].append(recode(sql_name(rule.column), rule.values))
+
     single = [values[0].alias(alias) for alias, values in by_alias.items() if len(values) == 1]
     shared = {alias: F.array(*values) for alias, values in by_alias.items() if len(values) > 1}
     if not shared:

@@ -36,6 +36,11 @@ def latest_versions(entities: DataFrame) -> DataFrame:
     return first_per_key(entities, ["entity_id"], [F.desc("version_number")])
 
 
+def containers(entities: DataFrame) -> DataFrame:
+    """The entities whose latest version is a folder or a project."""
+    return latest_versions(entities).where("entity_type IN ('folder', 'project')")
+
+
 def with_annotation_columns(entities: DataFrame, *columns: str) -> DataFrame:
     """Add some annotations as columns. Of a repeated annotation the last entry counts."""
 
@@ -107,15 +112,20 @@ def coverage_by_collection(files: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def integrity_findings(entities: DataFrame, handles: DataFrame) -> DataFrame:
-    """Lost, unused and disagreeing handles, and entities whose folder is gone."""
-    columns = (*ENTITY_KEY, "handle_id")
+def versions_with_bad_handles(entities: DataFrame, handles: DataFrame) -> DataFrame:
+    """The file versions whose handle is lost or holds other content, with that ``finding``."""
     contents = handles.selectExpr("handle_id", "content_md5", "true AS found")
-    of_files = lookup(entities.where("entity_type = 'file'"), contents, ["handle_id"]).selectExpr(
+    checked = lookup(entities.where("entity_type = 'file'"), contents, ["handle_id"]).selectExpr(
+        *entities.columns,
         """CASE WHEN found IS NULL THEN 'no_handle'
                 WHEN lower(md5) != lower(content_md5) THEN 'md5_differs' END AS finding""",
-        *columns,
     )
+    return checked.where("finding IS NOT NULL")
+
+
+def integrity_findings(entities: DataFrame, handles: DataFrame) -> DataFrame:
+    """Lost, unused and disagreeing handles, and entities whose folder is gone."""
+    columns = (*ENTITY_KEY, "handle_id")
     orphans = lookup(
         latest_versions(entities).where("parent_id IS NOT NULL"),
         entities.selectExpr("entity_id AS parent_id").distinct(),
@@ -124,7 +134,7 @@ def integrity_findings(entities: DataFrame, handles: DataFrame) -> DataFrame:
     )
     unused = handles.join(entities.select("handle_id").distinct(), "handle_id", "left_anti")
     return (
-        of_files.where("finding IS NOT NULL")
+        versions_with_bad_handles(entities, handles).select("finding", *columns)
         .union(orphans.selectExpr("'no_parent'", *columns))
         .union(unused.selectExpr("'unused_handle'", "NULL", "NULL", "handle_id"))
     )
@@ -141,10 +151,10 @@ def folder_totals(entities: DataFrame, handles: DataFrame) -> DataFrame:
             "entity_id", "entity_type", "parent_id", "name", "handle_id"
         )
     )
-    containers = latest.where("entity_type IN ('folder', 'project')").selectExpr(
+    nodes = latest.where("entity_type IN ('folder', 'project')").selectExpr(
         "entity_id AS node", "parent_id AS parent", "struct(entity_id, name) AS step"
     )
-    placed = follow_links(containers, "step").where("ended")
+    placed = follow_links(nodes, "step").where("ended")
     direct = (
         lookup(latest.where("entity_type = 'file'"), handles, ["handle_id"])
         .groupBy(F.col("parent_id").alias("node"))

@@ -72,20 +72,26 @@ def elements_besides(table: DataFrame, columns: Sequence[str]) -> str:
     return f"map_concat(other_elements, map({pairs}))"
 
 
+def samples(records: DataFrame) -> DataFrame:
+    """The sample records. Their ``other_elements`` leave out only the slots and their formats."""
+    of_slot = rf"startswith(name, 'data_file') AND name RLIKE r'\A{SLOT_NAME}(_type)?\z'"
+    return records.where(F.col("short_name") == SAMPLE).selectExpr(
+        *_present(records, "guid", "collection_id", "submission_id", "datasetid"),
+        *_split_elements(SAMPLE_ELEMENTS, f"NOT ({of_slot})"),
+        "elements",
+        "stored_files",
+    )
+
+
 def sample_files(records: DataFrame, settings: Settings) -> DataFrame:
     """One row per filled file slot of each sample record, with the sample's attributes.
 
     Only a wrapped slot is a file that the archive has stored, so only it has a checksum and size.
     """
-    samples = records.where(F.col("short_name") == SAMPLE).selectExpr(
-        *_present(records, "guid", "collection_id", "submission_id", "datasetid"),
-        *_split_elements(SAMPLE_ELEMENTS, "NOT startswith(name, 'data_file')"),
-        "elements",
-        "stored_files",
-    )
     declared = F.expr("elements[slot || '_type']")
     return (
-        samples.withColumn("species", recode("organism", settings.species))
+        samples(records)
+        .withColumn("species", recode("organism", settings.species))
         .selectExpr("*", "explode_outer(elements) AS (slot, data_file)")
         .where(is_slot("slot"))
         .withColumns(

@@ -120,7 +120,7 @@ def with_unreadable_links(records: DataFrame, settings: Settings) -> DataFrame:
         reason = F.when(relation == links.FILE_LINK, of_file).when(
             relation.isin(links.COLLECTION_LINK, links.EXPERIMENT_LINK), of_query
         )
-        return link.withField("reason", reason)
+        return F.struct(link["rel"].alias("rel"), href.alias("href"), reason.alias("reason"))
 
     checked = F.transform("links", with_reason)
     return records.withColumn(
@@ -235,7 +235,8 @@ def tables_by_type(
     records: DataFrame, kept: Sequence[str], record_types: Sequence[str]
 ) -> dict[str, DataFrame]:
     """One wide table per record type, with a column for every element found in that type."""
-    found = find_names(records.selectExpr("short_name", "explode(map_keys(elements))"))
+    names = records.selectExpr("short_name", "explode(map_keys(elements))")
+    found = find_names(names, separate_tables=len(record_types))
     return {
         record_type: pivot_elements(
             records.where(F.col("short_name") == record_type),

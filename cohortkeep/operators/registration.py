@@ -7,7 +7,7 @@ name, ``match_entities`` finds or numbers their entities and handles, and ``enti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs, sql_name
@@ -34,9 +34,23 @@ NEW_HANDLE_COLUMNS = ("object_key", "content_size", "content_type", "storage_loc
 PLAN_COLUMNS = ("name", "action", "reason", "handle_id", *NEW_HANDLE_COLUMNS)
 
 
+def with_steering_names(manifest: DataFrame) -> DataFrame:
+    """Find the columns that steer a registration, in any case and with or without underscores.
+
+    So the catalog's own ``fileName`` names a file. All other columns keep their spelling.
+    """
+
+    def plain(name: str) -> str:
+        return name.lower().replace("_", "")
+
+    lacking = {*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS}.difference(manifest.columns)
+    wanted = {plain(name): name for name in lacking}
+    return manifest.toDF(*(wanted.pop(plain(name), name) for name in manifest.columns))
+
+
 def conform_lines(manifest: DataFrame, parent_id: int | None = None) -> DataFrame:
     """Check a manifest and give it the optional columns. ``parent_id`` overrides its folders."""
-    require_columns(manifest, *REQUIRED_COLUMNS)
+    manifest = require_columns(with_steering_names(manifest), *REQUIRED_COLUMNS)
     typed = {
         name: (F.col(name) if name in manifest.columns else F.lit(None)).cast(data_type)
         for name, data_type in (OPTIONAL_COLUMNS | {"size": "string"}).items()
@@ -69,13 +83,18 @@ def known_content(entities: DataFrame, handles: DataFrame) -> DataFrame:
     )
 
 
-def plan_lines(lines: DataFrame, known: DataFrame, settings: Settings) -> DataFrame:
-    """Give each line its ``name`` and ``action``: reject it, reuse a handle or create one."""
-    reason = (
+def rejection_reason(settings: Settings) -> Column:
+    """Why a line cannot be registered whatever the catalog holds, or null."""
+    return (
         F.when(F.isnull("parent_id"), "no_folder")
         .when(F.isnull("md5"), "no_checksum")
         .when(~s3_bucket("data_file").eqNullSafe(settings.mirror_bucket), "outside_storage")
     )
+
+
+def plan_lines(lines: DataFrame, known: DataFrame, settings: Settings) -> DataFrame:
+    """Give each line its ``name`` and ``action``: reject it, reuse a handle or create one."""
+    reason = rejection_reason(settings)
     action = """CASE WHEN reason IS NOT NULL THEN 'reject'
                      WHEN known_handle_id IS NOT NULL THEN 'reuse'
                      ELSE 'create' END"""
@@ -146,15 +165,30 @@ def last_used_ids(entities: DataFrame, handles: DataFrame, lines: DataFrame) ->
     return tuple(used.selectExpr("nvl(max(entity_id), 0)", "nvl(max(handle_id), 0)").first())
 
 
-def match_entities(groups: DataFrame, entities: DataFrame, last_ids: tuple[int, int]) -> DataFrame:
+def match_entities(
+    groups: DataFrame,
+    entities: DataFrame,
+    last_ids: tuple[int, int],
+    kept_handles: DataFrame | None = None,
+) -> DataFrame:
     """Give each group its ``outcome`` and, unless that is a rejection, its entity and handle.
 
     New IDs follow the last used ones, and are the same whenever the same input is registered.
+
+    Args:
+        kept_handles: A version whose content stays the same keeps its handle if it is one of these.
+            Otherwise it gets the handle that the plan reuses.
     """
     new_entity, new_handle = (f"serial + {last}" for last in last_ids)
-    existing = first_per_key(catalog.file_view(entities), NAME_KEY, ["entity_id"]).selectExpr(
-        *NAME_KEY, "struct(entity_id, version_number, md5, handle_id, annotations) AS old"
+    files = first_per_key(catalog.file_view(entities), NAME_KEY, ["entity_id"])
+    if kept_handles is None:
+        files = files.withColumn("kept", F.lit(None).cast("bigint"))
+    else:
+        files = lookup(files, kept_handles.selectExpr("handle_id", "handle_id kept"), ["handle_id"])
+    existing = files.selectExpr(
+        *NAME_KEY, "kept", "struct(entity_id, version_number, md5, handle_id, annotations) AS old"
     )
+    handle = f"coalesce(if(outcome = 'same_version', kept, NULL), reused_handle_id, {new_handle})"
     matched = lookup(with_serial(groups, NAME_KEY, "serial"), existing, NAME_KEY)
     return matched.selectExpr(
         *groups.columns,
@@ -168,7 +202,7 @@ def match_entities(groups: DataFrame, entities: DataFrame, last_ids: tuple[int,
                 WHEN 'same_version' THEN old.version_number
                 WHEN 'new_version' THEN old.version_number + 1 END AS version_number""",
         f"if(reason IS NULL, coalesce(old.entity_id, {new_entity}), NULL) AS entity_id",
-        f"if(reason IS NULL, coalesce(reused_handle_id, {new_handle}), NULL) AS handle_id",
+        f"if(reason IS NULL, {handle}, NULL) AS handle_id",
     )
 
 
@@ -214,8 +248,13 @@ def find_folder(entities: DataFrame, name: str) -> int | None:
     return catalog.latest_versions(candidates).where(is_folder).agg(F.min("entity_id")).first()[0]
 
 
-def lines_for_paths(manifest: DataFrame, parent_id: int | None, settings: Settings) -> DataFrame:
-    """One line per ``source_file`` of a file manifest, to register its copy in one folder.
+def into_folder(rows: DataFrame, folder_id: int | None) -> DataFrame:
+    """Give all rows one ``parent_id``."""
+    return rows.withColumn("parent_id", F.lit(folder_id).cast("bigint"))
+
+
+def lines_for_paths(manifest: DataFrame, settings: Settings) -> DataFrame:
+    """One line per ``parent_id`` and ``source_file`` of a file manifest, to register its copy.
 
     A path whose rows disagree on the checksum gets none. Its annotations are those of the row with
     the highest record IDs, which is the most recent submission.
@@ -224,9 +263,9 @@ def lines_for_paths(manifest: DataFrame, parent_id: int | None, settings: Settin
     record_ids = ("genomics_sample03_id", "nichd_btb02_id", "genomics_subject02_id")
     recency = F.struct(*map(as_integer, record_ids), "annotations")
     paths = (
-        with_annotations(manifest)
+        with_annotations(with_steering_names(manifest))
         .withColumns({"_location": location, "_recency": recency})
-        .groupBy(F.col("data_file").alias("source_file"), "file_name")
+        .groupBy(F.col("data_file").alias("source_file"), "parent_id", "file_name")
         .agg(
             *exprs(
                 "min(_location) AS data_file",
@@ -236,4 +275,4 @@ def lines_for_paths(manifest: DataFrame, parent_id: int | None, settings: Settin
             )
         )
     )
-    return conform_lines(paths, parent_id)
+    return conform_lines(paths)

@@ -38,6 +38,12 @@ def _texts(objects: DataFrame) -> DataFrame:
     )
 
 
+def mentioning(objects: DataFrame, types: Sequence[str]) -> DataFrame:
+    """The objects that can be a manifest of these types, so that no other text is shuffled."""
+    content = F.col("content").cast("string")
+    return objects.where(F.exists(F.lit(list(types)), lambda name: content.contains(name)))
+
+
 def unreadable_files(files: DataFrame, objects: DataFrame) -> DataFrame:
     """The files that have no content or are not UTF-8, each with its ``reason``."""
     return (

@@ -6,6 +6,7 @@ columns, and only those names ever leave the executors.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import sql_name, sql_text
 
-MAX_COLUMNS = 10_000
+# Spark's own setting for how many values may become columns, by default 10,000.
+COLUMN_LIMIT = "spark.sql.pivotMaxValues"
 # Spark fuses a projection into one method, which from about this many lookups on is too long for
 # the JVM to compile and runs ten times slower. It does not fuse a projection that holds a lambda.
 _MAX_FUSED_COLUMNS = 25
@@ -24,44 +26,53 @@ def value_columns(map_column: str, names: Iterable[str]) -> list[str]:
     return [f"{map_column}[{sql_text(name)}] AS {sql_name(name)}" for name in names]
 
 
-def find_names(names: DataFrame) -> list[Row]:
-    """The distinct pairs of a group and a column name in it. Too many for a table is an error.
+def find_names(names: DataFrame, separate_tables: int = 0) -> list[Row]:
+    """The distinct pairs of a group and a column name in it.
 
     They are in alphabetical order, with a lower-case name before its other spellings.
+
+    Args:
+        separate_tables: The number of groups, if each becomes a table. By default all form one.
+
+    Raises:
+        ValueError: A table would get more names than the session's ``COLUMN_LIMIT`` allows.
     """
-    found = names.distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The data has over {MAX_COLUMNS} names, too many to become columns.")
+    limit = int(names.sparkSession.conf.get(COLUMN_LIMIT))
+    found = names.distinct().limit(limit * max(separate_tables, 1) + 1).collect()
+    per_table = Counter(group if separate_tables else None for group, _ in found)
+    if max(per_table.values(), default=0) > limit:
+        raise ValueError(f"A table would have over {limit} columns. Raise {COLUMN_LIMIT} to go on.")
     return sorted(found, key=lambda pair: (pair[0], pair[1].lower(), pair[1].swapcase()))
 
 
-def select_unique(rows: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
-    """Select pairs of name and SQL. A name already taken, in any case, gets ``_2``, ``_3``..."""
-    names: dict[str, str] = {}
-    selected = []
-    for name, sql in columns:
+def unique_names(names: Iterable[str]) -> list[str]:
+    """The names, of which one that is already taken, in any case, gets ``_2``, ``_3``..."""
+    taken: dict[str, str] = {}
+    for name in names:
         free, attempt = name, 1
-        while free.lower() in names:
+        while free.lower() in taken:
             attempt += 1
             free = f"{name}_{attempt}"
-        names[free.lower()] = free
-        selected.append(sql)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
+def select_unique(rows: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
+    """Select pairs of name and SQL, under ``unique_names``."""
+    names, selected = map(list, zip(*columns))
     if len(selected) > _MAX_FUSED_COLUMNS:
         selected[-1] = f"transform(array({selected[-1]}), same -> same)[0]"
-    return rows.selectExpr(*selected).toDF(*names.values())
+    return rows.selectExpr(*selected).toDF(*unique_names(names))
 
 
-def widen(
-    rows: DataFrame, prefixes: Mapping[str, str], names_from: DataFrame | None = None
-) -> DataFrame:
+def widen(rows: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
     """Replace map columns by a column for each name that occurs in them.
 
     Args:
         prefixes: The map columns, each with the prefix that its names get.
-        names_from: Rows with the same maps that are cheaper to read.
     """
     keys = F.array(*(F.map_keys(column) for column in prefixes))
-    names = (names_from or rows).select(F.posexplode(keys)).select("pos", F.explode("col"))
+    names = rows.select(F.posexplode(keys)).select("pos", F.explode("col"))
     maps = list(prefixes)
     kept = [(column, sql_name(column)) for column in rows.columns if column not in prefixes]
     found = [

@@ -14,7 +14,7 @@ from cohortkeep.operators.wide import value_columns, widen
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.plans.records import COMMON_ELEMENTS
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.sources.scratch import materialize, side_by_side
+from cohortkeep.sources.scratch import materialize, materialize_as_table, side_by_side
 from cohortkeep.sources.sinks import as_lines, as_quoted_csv, as_table
 from cohortkeep.sources.versions import publish
 from cohortkeep.terms import (
@@ -180,7 +180,8 @@ def collection_current_records(
     originals = records.collapse_copies(
         records.for_collections(harvest.records(), listed), "requested_collection_id"
     )
-    detailed = materialize(records.with_file_details(originals, settings).drop("stored_files"))
+    needed = records.with_file_details(originals, settings).drop("stored_files")
+    detailed = materialize_as_table(needed, "short_name")
 
     kept = [name for name in detailed.columns if name not in ("elements", "files")]
     tables = records.tables_by_type(detailed, kept, types)

@@ -19,12 +19,14 @@ from cohortkeep.sources.versions import publish
 from cohortkeep.terms import ASSOCIATED_FILE, SAMPLE, SAMPLE_TEMPLATE
 
 
-def _submitted_and_current(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _submitted_and_current(
+    spark: SparkSession, data_dir: str, records_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The collections' submitted sample rows and their current sample records.
 
     The manifests that hold those rows also name the donors, so they are chosen and split only once.
     """
-    archive = Archive(spark, data_dir)
+    archive = Archive(spark, data_dir, records_dir=records_dir)
     manifests = materialize(archive.manifests(archive.loaded_submissions()))
     submitted = templates.template_rows(
         keep_keys(manifests, "manifest_type", SAMPLE_TEMPLATE), "collection_id", "submission_id"
@@ -44,6 +46,7 @@ def manifest_diff(
     *,
     submitted_csv: str | None = None,
     current_csv: str | None = None,
+    records_dir: str | None = None,
 ) -> DataFrame:
     """Find the submitted sample rows that the current records no longer hold.
 
@@ -52,9 +55,10 @@ def manifest_diff(
     Args:
         submitted_csv: An export of the submitted rows, to use instead of the tables.
         current_csv: An export of the current records, likewise.
+        records_dir: The output folder of ``stream_current_records``, to spare most of the parsing.
     """
     if not (submitted_csv and current_csv):
-        submitted, current = _submitted_and_current(spark, data_dir)
+        submitted, current = _submitted_and_current(spark, data_dir, records_dir)
         shown = ("sample_description", "site", "data_file1")
         submitted = submitted.select(*ROW_KEY, *SAMPLE_KEY, *shown)
     if submitted_csv:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,18 +26,15 @@ from cohortkeep.operators.responses import (
     rejected_responses,
 )
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.scratch import materialize, materialize_as_table
 from cohortkeep.sources.sinks import Writer, as_table
 from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import read_table
 from cohortkeep.terms import DATA_FILE, RECORD_TYPES, SAMPLE, SUBJECT, TISSUE
 
-# The stored table of parsed records. If a stream keeps it in this subfolder of the data folder,
-# jobs read it instead of parsing the responses again.
+# The stored tables of parsed records, and of the response that each request's records come from.
 RECORDS = "records"
-KEPT_RECORDS_FOLDER = "current_records"
-
-_log = logging.getLogger(__name__)
+REQUESTS = "requests"
 
 
 def _known_types(record_types: Sequence[str]) -> Sequence[str]:
@@ -47,6 +43,18 @@ def _known_types(record_types: Sequence[str]) -> Sequence[str]:
     return record_types or RECORD_TYPES
 
 
+def lineage_properties(settings: Settings) -> dict[str, list[str]]:
+    """The settings that stored records depend on, to be noted with them."""
+    return {"standard_buckets": sorted(settings.standard_buckets)}
+
+
+def require_same_lineage(store: TableStore, settings: Settings) -> None:
+    """Refuse stored records whose submissions were traced under other settings."""
+    for name, value in lineage_properties(settings).items():
+        if store.properties.get(name, value) != value:
+            raise ValueError(f"The records in {store.folder} were stored with other {name}.")
+
+
 def screen(responses: DataFrame, feed: Feed) -> tuple[DataFrame, Writer]:
     """Parse the current responses once: their documents, and a writer of those set aside."""
     documents = materialize(current_documents(responses, feed).drop("body"))
@@ -63,7 +71,7 @@ class Harvest:
             current = newer_responses(current, applied, GUID_FEED)
         rows = explode_documents(parse_bodies(current, GUID_FEED), outer=True)
         self._landed = landed
-        self._rows = materialize(with_lineage(rows, settings).drop("links"))
+        self._rows = materialize_as_table(with_lineage(rows, settings).drop("links"), "short_name")
 
     def records(self) -> DataFrame:
         """The parsed records, with their collections and submissions."""
@@ -81,11 +89,17 @@ class Harvest:
 
 @dataclass(frozen=True)
 class Archive:
-    """What has landed from the archive. All views but ``harvest`` are lazy."""
+    """What has landed from the archive. All views but ``harvest`` are lazy.
+
+    Attributes:
+        records_dir: The output folder of ``stream_current_records``. Records are then read from
+            there, and only the responses that are newer than those are parsed, at once.
+    """
 
     spark: SparkSession
     data_dir: str
     settings: Settings = DEFAULTS
+    records_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -101,24 +115,28 @@ class Archive:
 
     def records(self, *record_types: str) -> DataFrame:
         """The current records without their links."""
-        if kept := self._kept_records(record_types):
-            return kept
+        if self.records_dir:
+            return self._kept_records(record_types)
         documents = current_documents(self.guid_responses(*record_types), guid_feed(links=False))
         return explode_documents(documents).drop("links")
 
     def traced_records(self, *record_types: str) -> DataFrame:
         """The current records with their collections and submissions."""
-        if kept := self._kept_records(record_types):
-            return kept
+        if self.records_dir:
+            require_same_lineage(TableStore(self.spark, self.records_dir), self.settings)
+            return self._kept_records(record_types)
         documents = current_documents(self.guid_responses(*record_types), GUID_FEED)
         return with_lineage(explode_documents(documents), self.settings).drop("links")
 
-    def _kept_records(self, record_types: Sequence[str]) -> DataFrame | None:
-        store = TableStore(self.spark, f"{self.data_dir}/{KEPT_RECORDS_FOLDER}")
-        if RECORDS not in store:
-            return None
-        _log.info("Reading records as of version %d of %s.", store.version.number, store.folder)
-        return keep_keys(store.read(RECORDS), "short_name", _known_types(record_types))
+    def _kept_records(self, record_types: Sequence[str]) -> DataFrame:
+        """The stored records, after replacing those of the requests that have newer responses."""
+        store = TableStore(self.spark, self.records_dir)
+        kept = keep_keys(store.read(RECORDS), "short_name", _known_types(record_types))
+        landed = self.guid_responses(*record_types)
+        current = current_responses(landed.drop("body"), GUID_FEED)
+        newer = materialize_as_table(newer_responses(current, store.read(REQUESTS), GUID_FEED))
+        parsed = Harvest(keep_keys(landed, "response_id", newer), self.settings).records()
+        return Upsert(parsed, GUID_FEED.request, newer).applied_to(kept.select(parsed.columns))
 
     def lineage(self, *record_types: str) -> DataFrame:
         """As ``traced_records``, but with their links instead of their elements."""
@@ -177,7 +195,8 @@ class Archive:
             if types
             else templates.choose_guid_manifests(files, objects)
         )
-        return templates.parse_templates(submissions.in_collections(chosen, loaded), objects)
+        wanted = templates.mentioning(objects, types or templates.GUID_TEMPLATES)
+        return templates.parse_templates(submissions.in_collections(chosen, loaded), wanted)
 
     def collection_guids(self, collection_ids: Keys = None) -> DataFrame:
         """The donors that the loaded submissions name, once per collection."""
@@ -215,9 +234,14 @@ class Catalog:
     def handles(self) -> DataFrame:
         return self._table("catalog_handles")
 
-    def upserts(self, entities: DataFrame, handles: DataFrame | None = None) -> dict[str, Upsert]:
+    def upserts(
+        self,
+        entities: DataFrame,
+        handles: DataFrame | None = None,
+        undone_versions: DataFrame | None = None,
+    ) -> dict[str, Upsert]:
         """What to commit for these changed rows. A table's first commit carries all of it."""
-        changes = {"catalog_entities": Upsert(entities, ENTITY_KEY)}
+        changes = {"catalog_entities": Upsert(entities, ENTITY_KEY, undone_versions)}
         if handles is not None:
             changes["catalog_handles"] = Upsert(handles, ["handle_id"])
         return {

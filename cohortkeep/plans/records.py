@@ -1,4 +1,8 @@
-"""Jobs on the archive's current records: their index, wide tables, lineage and files."""
+"""Jobs on the archive's current records: their index, wide tables, lineage and files.
+
+A ``records_dir`` is the output folder of ``stream_current_records``. It spares a job the parsing of
+all but the newest responses, and changes no result.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from cohortkeep.operators import records
 from cohortkeep.operators.records import POSITION
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.scratch import materialize, materialize_as_table
 from cohortkeep.sources.sinks import as_table
 from cohortkeep.sources.versions import publish
 from cohortkeep.terms import RECORD_TYPES
@@ -30,11 +34,14 @@ COMMON_ELEMENTS = (
 )
 
 
-def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_records(
+    spark: SparkSession, data_dir: str, *, records_dir: str | None = None
+) -> DataFrame:
     """Index every current record by its response, age block and place in that block."""
     request = ("guid", "short_name", "page")
     facts = ("age_value", "source_row", "datasetid", "record_id", "n_elements", "n_links")
-    return Archive(spark, data_dir).records().select(*POSITION, *request, *facts)
+    archive = Archive(spark, data_dir, records_dir=records_dir)
+    return archive.records().select(*POSITION, *request, *facts)
 
 
 def guid_records(
@@ -43,6 +50,7 @@ def guid_records(
     output_dir: str | None = None,
     *,
     collection_ids: Sequence[str] | None = None,
+    records_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Turn records into wide rows with their lineage and each file's location, checksum and size.
@@ -53,9 +61,10 @@ def guid_records(
         collection_ids: Keep only the records that link to one of these collections.
     """
     kept = (*POSITION, "guid", "short_name", "collection_id", "submission_id", "datasetid")
-    traced = Archive(spark, data_dir, settings).traced_records()
+    traced = Archive(spark, data_dir, settings, records_dir).traced_records()
     detailed = records.with_file_details(records.linked_to_any(traced, collection_ids), settings)
-    detailed = materialize(detailed.select(*kept, "record_id", "elements", "files"))
+    needed = detailed.select(*kept, "record_id", "elements", "files")
+    detailed = materialize_as_table(needed, "short_name")
     tables = records.tables_by_type(detailed, kept, RECORD_TYPES)
     publish(spark, output_dir, **{name: as_table(table) for name, table in tables.items()})
     return records.pivot_elements(detailed, (*kept, "record_id"), (*COMMON_ELEMENTS, "data_file2"))
@@ -88,13 +97,19 @@ def record_lineage(
     return lineage.drop("unreadable_links")
 
 
-def file_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_references(
+    spark: SparkSession, data_dir: str, *, records_dir: str | None = None
+) -> DataFrame:
     """List every stored object that a record refers to, with bucket, key, checksum and size."""
-    return records.referenced_files(Archive(spark, data_dir).records())
+    return records.referenced_files(Archive(spark, data_dir, records_dir=records_dir).records())
 
 
 def dedup_ignoring_ids(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    records_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Collapse records that were resubmitted under new IDs, and count the copies of each."""
-    return records.count_copies(Archive(spark, data_dir, settings).traced_records())
+    return records.count_copies(Archive(spark, data_dir, settings, records_dir).traced_records())

@@ -6,9 +6,10 @@ import json
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkeep.operators import harmonize, manifest
-from cohortkeep.operators.aliases import apply_aliases, parse_alias_spec
+from cohortkeep.operators.aliases import alias_spec_from_lines, apply_aliases, parse_alias_spec
 from cohortkeep.operators.relational import Keys
 from cohortkeep.operators.wide import widen
 from cohortkeep.plans.inputs import Archive
@@ -16,6 +17,7 @@ from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.files import read_json_objects, read_sheet
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.sinks import as_quoted_csv, as_table
+from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.versions import publish
 from cohortkeep.terms import SAMPLE, SUBJECT, TISSUE
 
@@ -41,7 +43,8 @@ def normalize_samples(
     """
     harvest = Archive(spark, data_dir, settings).harvest(SAMPLE, guids=guids)
     files = harmonize.sample_files(harvest.records(), settings)
-    samples = as_quoted_csv(widen(files, _OTHER_ELEMENTS))
+    describing = F.map_filter("other_elements", lambda name, _: ~name.startswith("data_file"))
+    samples = as_quoted_csv(widen(files.withColumn("other_elements", describing), _OTHER_ELEMENTS))
     publish(spark, output_dir, samples=samples, rejected_responses=as_table(harvest.rejected()))
     return files.drop(*_OTHER_ELEMENTS)
 
@@ -135,10 +138,13 @@ def apply_alias_spec(
     The result has the aliased columns, after those that identify a line.
 
     Args:
-        spec_path: A JSON file or a folder of them. By default the packaged one for sample sheets.
+        spec_path: A JSON file or, for a learned specification of any size, a folder of JSON lines.
+            By default the packaged one for sample sheets.
         sheet_csv: A CSV file to use instead of the sample sheet.
     """
-    if spec_path:
+    if spec_path and StoragePath(spark, spec_path).is_folder():
+        spec = alias_spec_from_lines(spark.read.text(spec_path))
+    elif spec_path:
         spec = parse_alias_spec(read_json_objects(spark, spec_path))
     else:
         packaged = resources.files("cohortkeep") / "aliases" / "samples.json"

@@ -100,7 +100,7 @@ def submission_file_listing(
     """
     rows = read_table(spark, data_dir, "submission_files")
     rows = keep_keys(rows, "submission_id", submission_ids)
-    files = submissions.listed_files(rows, status=status).select(*LISTING_COLUMNS)
+    files = materialize(submissions.listed_files(rows, status=status).select(*LISTING_COLUMNS))
     publish(spark, output_dir, files=as_quoted_csv(files))
     return files
 
@@ -120,7 +120,7 @@ def collection_files(
     completed = materialize(archive.completed_submissions(collection_ids))
     loaded = submissions.loaded_submissions(completed)
     files = submissions.in_collections(archive.listed_files(), loaded)
-    files = files.select("collection_id", *LISTING_COLUMNS)
+    files = materialize(files.select("collection_id", *LISTING_COLUMNS))
     unretrieved = completed.where("NOT retrieved").drop("retrieved")
     publish(spark, output_dir, files=as_quoted_csv(files), unretrieved=as_table(unretrieved))
     return files

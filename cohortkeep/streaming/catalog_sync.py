@@ -1,28 +1,35 @@
-"""Keeping the catalog in step with the archive as GUID responses land."""
+"""Keeping the catalog in step with the archive as GUID responses land.
+
+A file's name changes when a namesake comes or goes, so one batch may register what a later one must
+revise. The job therefore notes for each path what it did: the entity that it created and so owns,
+or the one that already had the name, as it was before the job borrowed it. An own entity follows
+its file's name, and a borrowed one is given back when the file no longer has a claim to it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkeep.operators import registration
 from cohortkeep.operators.catalog import ENTITY_KEY, file_view, with_lower_md5
 from cohortkeep.operators.registration import NAME_KEY
 from cohortkeep.operators.relational import keep_keys, lookup
 from cohortkeep.plans import upkeep
-from cohortkeep.plans.inputs import Archive, Catalog
-from cohortkeep.plans.registration import (
-    Registration,
-    prepare_registration,
-    stamped_with_last_fetch,
-)
+from cohortkeep.plans.inputs import Archive, Catalog, lineage_properties
+from cohortkeep.plans.registration import Registration, prepare_registration
+from cohortkeep.plans.sync import stamped_with_last_fetch
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.sources.scratch import materialize, materialize_as_table
+from cohortkeep.sources.schemas import TABLES
+from cohortkeep.sources.scratch import materialize_as_table
 from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import stream_table
 from cohortkeep.streaming.runner import FILES_PER_BATCH, run_stream
 
-# The stored table that says what became of each path of the manifest.
+# The stored tables that say what became of each path, and which IDs were last given out.
 SYNCED = "synced_files"
+ID_MARKS = "id_marks"
+_NOTES = ("own_entity_id", "borrowed", "written_version")
 _SHOWN_ANNOTATIONS = ("datasetid", "subjectkey", "sample_id_original", "file_format", "assay")
 
 
@@ -38,9 +45,10 @@ def stream_catalog_sync(
     """Register and reannotate files in the catalog in ``output_dir`` as GUID responses land.
 
     Each batch refreshes the stored manifest and registers only the paths that changed. Records,
-    manifest, entities and handles are committed together, so a stop never leaves them at odds. A
-    withdrawn file leaves the manifest, but its entity stays for a curator to decide on.
-    Experiments are looked up anew with every batch.
+    manifest, entities and handles are committed together, so a stop never leaves them at odds. The
+    catalog's files do not depend on how responses fall into batches, with one exception: an entity
+    that the job created stays, for a curator to decide on, when its file is later withdrawn or
+    rejected. Experiments are looked up anew with every batch.
 
     Returns:
         Each path of the manifest, either rejected with a reason or with its entity as stored.
@@ -51,68 +59,170 @@ def stream_catalog_sync(
         catalog = Catalog(spark, data_dir, store)
         upserts, _ = upkeep.refresh_manifest(store, landed, archive.experiments(), settings)
         changed = upserts[upkeep.MANIFEST]
-        folder = registration.find_folder(catalog.entities, settings.sync_folder)
-        lines = registration.lines_for_paths(changed.rows, folder, settings)
-        lines = stamped_with_last_fetch(lines, landed)
-        return upserts | _register(catalog, lines, changed.cleared, settings)
+        folder, last_ids = _folder_and_last_ids(catalog, settings)
+        rows = registration.into_folder(changed.rows, folder)
+        lines = stamped_with_last_fetch(registration.lines_for_paths(rows, settings), landed)
+        if SYNCED in store:
+            prepared, more = _register_changes(catalog, lines, changed.cleared, last_ids, settings)
+        else:
+            prepared, more = _register_all(catalog, lines, last_ids, settings)
+        marks = prepared.matched.select(
+            F.lit(ID_MARKS).alias("key"),
+            F.lit(store.version.number + 1 if store.version else 1).alias("version"),
+            F.lit(settings.sync_folder).alias("folder"),
+            F.lit(folder).cast("bigint").alias("folder_id"),
+            F.greatest(F.max("entity_id"), F.lit(last_ids[0])).alias("entity_id"),
+            F.greatest(F.max("handle_id"), F.lit(last_ids[1])).alias("handle_id"),
+        )
+        return upserts | more | {ID_MARKS: Upsert(marks, ["key"])}
 
     responses = stream_table(spark, data_dir, "guid_responses", files_per_batch)
-    store = run_stream(responses, step, output_dir, interval)
+    store = run_stream(responses, step, output_dir, interval, **lineage_properties(settings))
     stored = file_view(Catalog(spark, data_dir, store).entities, *_SHOWN_ANNOTATIONS)
     stored = stored.select(*ENTITY_KEY, "handle_id", *_SHOWN_ANNOTATIONS)
-    return lookup(store.read(SYNCED).drop("own_entity_id"), stored, ["entity_id"])
-
-
-def _register(
-    catalog: Catalog, lines: DataFrame, withdrawn: DataFrame | None, settings: Settings
-) -> dict[str, Upsert]:
-    """The upserts that register some lines, renaming first the entities that this job created."""
-    if SYNCED in catalog.store:
-        owned = catalog.store.read(SYNCED).selectExpr("data_file AS source_file", "own_entity_id")
-        lines = materialize_as_table(lines.join(owned, "source_file", "left"))
-        entities = _entities_concerned(lines, catalog.entities)
-        renames = Upsert(materialize(_renamed_entities(lines, entities)), ENTITY_KEY)
-        prepared = prepare_registration(lines, catalog, settings, renames.applied_to(entities))
-        changed = Upsert(prepared.entities, ENTITY_KEY).applied_to(renames.rows)
-    else:
-        lines = lines.selectExpr("*", "bigint(NULL) AS own_entity_id")
-        prepared = prepare_registration(lines, catalog, settings)
-        changed = prepared.entities
-    synced = Upsert(_synced_files(prepared), ["data_file"], cleared=withdrawn)
-    return catalog.upserts(changed, prepared.handles) | {SYNCED: synced}
-
-
-def _entities_concerned(lines: DataFrame, entities: DataFrame) -> DataFrame:
-    """All versions of the entities that some lines own or share a checksum or a name with.
+    paths = store.read(SYNCED).where("status != 'withdrawn'").drop(*_NOTES)
+    return lookup(paths, stored, ["entity_id"])
+
+
+def _folder_and_last_ids(
+    catalog: Catalog, settings: Settings
+) -> tuple[int | None, tuple[int, int]]:
+    """The target folder and the last used IDs. Only after another job's commit is a scan needed."""
+    store, entities = catalog.store, catalog.entities
+    marks = store.read(ID_MARKS).first() if ID_MARKS in store else None
+    if marks and (marks.version, marks.folder) == (store.version.number, settings.sync_folder):
+        return marks.folder_id, (marks.entity_id, marks.handle_id)
+    entity_id, handle_id = registration.last_used_ids(entities, catalog.handles, entities.limit(0))
+    folder = registration.find_folder(entities, settings.sync_folder)
+    return folder, (max(entity_id, marks.entity_id if marks else 0), handle_id)
+
+
+def _register_all(
+    catalog: Catalog, lines: DataFrame, last_ids: tuple[int, int], settings: Settings
+) -> tuple[Registration, dict[str, Upsert]]:
+    """The first batch, which has nothing to revise."""
+    prepared = prepare_registration(lines, catalog, settings, keep_handles=True, last_ids=last_ids)
+    no_notes = lines.limit(0).select(
+        "source_file",
+        F.lit(None).cast("bigint").alias("own_entity_id"),
+        F.lit(None).cast(f"struct<{TABLES['catalog_entities']}>").alias("borrowed"),
+    )
+    synced = Upsert(_synced_files(prepared, no_notes, catalog.entities), ["data_file"])
+    return prepared, catalog.upserts(prepared.entities, prepared.handles) | {SYNCED: synced}
+
+
+def _register_changes(
+    catalog: Catalog,
+    lines: DataFrame,
+    withdrawn: DataFrame,
+    last_ids: tuple[int, int],
+    settings: Settings,
+) -> tuple[Registration, dict[str, Upsert]]:
+    """Give back borrowed entities, rename own ones, and then register the changed paths."""
+    lines = materialize_as_table(lines)
+    notes = _earlier_notes(catalog.store.read(SYNCED), lines, withdrawn, settings)
+    concerned = _entities_concerned(lines, notes, catalog.entities)
+    restored = materialize_as_table(_given_back(notes, concerned).applied_to(concerned))
+    revised = materialize_as_table(_renamed(notes, restored).applied_to(restored))
+    prepared = prepare_registration(
+        lines,
+        catalog,
+        settings,
+        keep_handles=True,
+        holders=concerned,
+        namesakes=revised,
+        last_ids=last_ids,
+    )
+    standing = notes.selectExpr(
+        "source_file", "own_entity_id", "if(keeps_claim, borrowed, NULL) AS borrowed"
+    )
+    synced = materialize_as_table(_synced_files(prepared, standing, revised))
+
+    # A file whose new name another entity had has moved there, and must not be registered twice.
+    moved = synced.where("own_entity_id IS NULL").selectExpr("data_file AS source_file")
+    spare = keep_keys(notes, "source_file", moved).selectExpr("own_entity_id AS entity_id")
+    registered = Upsert(prepared.entities, ENTITY_KEY).applied_to(revised)
+    after = materialize_as_table(lookup(registered, spare, ["entity_id"], "left_anti"))
+    undone = lookup(concerned, after, ENTITY_KEY, "left_anti")
+    upserts = catalog.upserts(after.subtract(concerned), prepared.handles, undone)
+    gone = notes.where("file_name IS NULL").selectExpr(
+        "source_file AS data_file", "'withdrawn' AS status", "own_entity_id"
+    )
+    synced = Upsert(synced.unionByName(gone, allowMissingColumns=True), ["data_file"])
+    return prepared, upserts | {SYNCED: synced}
+
+
+def _earlier_notes(
+    synced: DataFrame, lines: DataFrame, withdrawn: DataFrame, settings: Settings
+) -> DataFrame:
+    """What the job did for the changed paths, beside the folder and ``file_name`` they now want."""
+    accepted = F.isnull(registration.rejection_reason(settings)).alias("accepted")
+    wishes = lines.select("source_file", "parent_id", "file_name", accepted).unionByName(
+        withdrawn.selectExpr("data_file AS source_file"), allowMissingColumns=True
+    )
+    return materialize_as_table(
+        synced.selectExpr("data_file AS source_file", "name", *_NOTES)
+        .join(wishes, "source_file")
+        .withColumn("keeps_claim", F.expr("(accepted AND name = file_name) IS true"))
+    )
+
+
+def _entities_concerned(lines: DataFrame, notes: DataFrame, entities: DataFrame) -> DataFrame:
+    """All versions of the entities that some paths have, or share a checksum or a name with.
 
     A batch is small beside the catalog, so this spares every later step the whole of it.
     """
     same_content = keep_keys(with_lower_md5(entities), "md5", lines)
     same_name = keep_keys(entities, "name", lines.selectExpr("file_name AS name"))
-    ids = same_content.union(same_name).select("entity_id").union(lines.select("own_entity_id"))
+    held = notes.selectExpr("coalesce(own_entity_id, borrowed.entity_id)")
+    ids = same_content.union(same_name).select("entity_id").union(held)
     return materialize_as_table(keep_keys(entities, "entity_id", materialize_as_table(ids)))
 
 
-def _renamed_entities(lines: DataFrame, entities: DataFrame) -> DataFrame:
-    """This job's own entities under their files' new names, where those are free.
+def _given_back(notes: DataFrame, entities: DataFrame) -> Upsert:
+    """Borrowed entities as they were, unless someone else has added a version since."""
+    ended = notes.where("borrowed IS NOT NULL AND NOT keeps_claim").selectExpr(
+        "borrowed", "borrowed.entity_id", "written_version AS version_number"
+    )
+    ended = lookup(ended, file_view(entities), ENTITY_KEY, "left_semi").drop("version_number")
+    added = entities.join(ended, "entity_id").where("version_number > borrowed.version_number")
+    return Upsert(ended.select("borrowed.*"), ENTITY_KEY, cleared=added)
 
-    A file's name changes when a namesake comes or goes, and it must not be registered twice.
-    """
+
+def _renamed(notes: DataFrame, entities: DataFrame) -> Upsert:
+    """Own entities under their files' new names, where those are free."""
     files = file_view(entities)
-    wanted = lines.selectExpr("own_entity_id AS entity_id", "parent_id", "file_name AS name")
-    new_names = lookup(wanted.dropna(), files, NAME_KEY, "left_anti").drop("parent_id")
-    return files.drop("name").join(new_names, "entity_id").select(entities.columns)
-
-
-def _synced_files(prepared: Registration) -> DataFrame:
-    groups = prepared.matched.selectExpr(*NAME_KEY, "struct(reason, outcome, entity_id) AS stored")
-    return lookup(prepared.plan, groups, NAME_KEY).selectExpr(
-        "source_file AS data_file",
-        "name",
-        "data_file AS location",
-        "md5",
-        "if(coalesce(reason, stored.reason) IS NULL, 'registered', 'rejected') AS status",
-        "coalesce(reason, stored.reason) AS reason",
-        "if(status = 'registered', stored.entity_id, NULL) AS entity_id",
-        "if(stored.outcome = 'created', entity_id, own_entity_id) AS own_entity_id",
+    wanted = notes.selectExpr("own_entity_id AS entity_id", "parent_id", "file_name AS name")
+    free = lookup(wanted.dropna(), files, NAME_KEY, "left_anti")
+    return Upsert(files.drop(*NAME_KEY).join(free, "entity_id"), ENTITY_KEY)
+
+
+def _synced_files(prepared: Registration, notes: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each line's fate with its new notes. ``entities`` are as the lines found them."""
+    found = entities.selectExpr(*ENTITY_KEY, "struct(*) AS found")
+    groups = prepared.matched.selectExpr(
+        *NAME_KEY,
+        "struct(reason, entity_id, version_number) AS stored",
+        "old.entity_id",
+        "old.version_number",
+    )
+    groups = lookup(groups, found, ENTITY_KEY).drop(*ENTITY_KEY)
+    return (
+        lookup(prepared.plan, groups, NAME_KEY)
+        .join(notes, "source_file", "left")
+        .withColumn("reason", F.coalesce("reason", "stored.reason"))
+        .withColumn("owns", F.expr("found IS NULL OR found.entity_id <=> own_entity_id"))
+        .selectExpr(
+            "source_file AS data_file",
+            "name",
+            "data_file AS location",
+            "md5",
+            "if(reason IS NULL, 'registered', 'rejected') AS status",
+            "reason",
+            "if(reason IS NULL, stored.entity_id, NULL) AS entity_id",
+            """CASE WHEN reason IS NOT NULL THEN own_entity_id
+                    WHEN owns THEN stored.entity_id END AS own_entity_id""",
+            "if(reason IS NULL AND NOT owns, coalesce(borrowed, found), NULL) AS borrowed",
+            "if(reason IS NULL, stored.version_number, NULL) AS written_version",
+        )
     )

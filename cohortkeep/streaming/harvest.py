@@ -11,7 +11,7 @@ from cohortkeep.operators.relational import keep_keys
 from cohortkeep.operators.responses import FAILED, GUID_FEED
 from cohortkeep.operators.wide import value_columns
 from cohortkeep.plans import upkeep
-from cohortkeep.plans.inputs import RECORDS
+from cohortkeep.plans.inputs import RECORDS, lineage_properties
 from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.scratch import materialize_as_table
 from cohortkeep.sources.store import TableStore, Upsert
@@ -30,16 +30,16 @@ def stream_current_records(
 ) -> DataFrame:
     """Keep the table ``records`` equal to the archive's current records as responses land.
 
-    Failed and malformed responses go to ``rejected_responses``. With ``output_dir`` set to
-    ``<data_dir>/current_records``, the batch jobs read this table and skip their own parsing.
+    Failed and malformed responses go to ``rejected_responses``. A batch job that is given
+    ``output_dir`` as its ``records_dir`` parses only the responses that are newer than this table.
     """
 
     def step(store: TableStore, landed: DataFrame) -> dict[str, Upsert]:
         return upkeep.refresh_records(store, landed, settings)
 
     responses = stream_table(spark, data_dir, "guid_responses", files_per_batch)
-    records = run_stream(responses, step, output_dir, interval).read(RECORDS)
-    return records.selectExpr(
+    store = run_stream(responses, step, output_dir, interval, **lineage_properties(settings))
+    return store.read(RECORDS).selectExpr(
         *GUID_FEED.request,
         "age_pos",
         "row_pos",

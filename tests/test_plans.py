@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkeep.operators import similarity
+from cohortkeep.operators import harmonize, similarity
 from cohortkeep.operators.audits import explain_linkage
+from cohortkeep.operators.manifest import attach_subjects
 from cohortkeep.operators.naming import with_unique_names
 from cohortkeep.operators.near_match import near_matches
 from cohortkeep.operators.relational import lookup
@@ -69,6 +70,30 @@ def test_a_hot_basename_is_spread_without_adaptive_execution(as_if_large):
     assert bag(named, "n_same_name") == {(ROWS // 3,): ROWS // 3, (1,): 2 * ROWS // 3}
 
 
+def test_a_harvest_is_read_by_record_type_and_column(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    harvest = Archive(session, tiny_dir).harvest()
+    plan = plan_text(harmonize.tissues(harvest.records(), DEFAULTS).select("brain_region"))
+    assert re.search(r"PartitionFilters: \[[^\]]*= nichd_btb02", plan)
+    assert "ReadSchema: struct<row_pos:int,elements:map<string,string>>" in plan
+    assert "elements" not in plan_text(harvest.rejected())
+
+
+def test_one_donors_tissues_meet_its_subject_records_in_many_tasks(as_if_large):
+    donor = as_if_large.range(3_002).selectExpr(
+        "if(id < 3000, 'G1', id || '') AS subjectkey",
+        *(f"string(NULL) AS {name}" for name in ("src_subject_id", "race", "sex")),
+        "id",
+    )
+    pairs = attach_subjects(donor, donor.where("id != 3001"))
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.expr("id_x * id_y")))
+    _, sizes, products = zip(*tasks.collect(), strict=True)
+    assert sum(sizes) == 3_000**2 + 2 and max(sizes) < sum(sizes) / 8
+    assert sum(filter(None, products)) == sum(range(3_000)) ** 2 + 3_000**2
+    assert set(bag(pairs.where("id_x >= 3000"), "id_x", "id_y")) == {(3000, 3000), (3001, None)}
+
+
 # Each input below would make billions of pairs if all of a group were compared with each other.
 
 
@@ -83,6 +108,12 @@ def test_many_ids_of_one_donor_are_not_all_compared(spark):
     assert near_matches(typos, ids, [], 1).count() == ids.distinct().count()
 
 
+def test_long_ids_with_a_common_prefix_are_not_all_compared(spark):
+    ids = spark.range(ROWS).selectExpr("sha2('prefix', 256) || left(md5(id || ''), 10) AS text")
+    typos = ids.selectExpr("overlay(text, 'x', pmod(hash(text), 74) + 1, 1) AS text")
+    assert near_matches(typos, ids, [], 1).count() == ROWS
+
+
 def test_one_donors_tissues_are_not_paired_with_all_its_subject_records(spark):
     donor = spark.range(ROWS).selectExpr(
         "'G1' AS subjectkey", "'7' AS src_subject_id", "'x' AS race", "'y' AS sex", "id || '' AS id"

@@ -180,3 +180,42 @@ def test_manifest_follows_its_options_and_a_rerun_replaces_it(spark, two_donors,
     manifest.file_manifest(spark, two_donors, out, dataset_ids=["101"], with_experiments=False)
     [row] = written_csv(out, "manifest")
     assert (row["file_name"], row["assay"]) == ("reads.bam", "")
+
+
+def test_the_manifest_merges_otherwise_equal_records_element_by_element(spark, land, out):
+    path = f"{POOL}/a.bam"
+    one = b.sample("1", path, aaa="first", shared="a", data_file_location="shelf 3")
+    data = land(guid_responses=[b.samples(1, one, b.sample("1", path, zzz="last", shared="b"))])
+    manifest.file_manifest(spark, data, out)
+    [row] = written_csv(out, "manifest")
+    merged = [row[name] for name in ("aaa", "zzz", "shared", "data_file_location")]
+    assert merged == ["first", "last", "b", "shelf 3"] and "data_file1" not in row
+    specimens.normalize_samples(spark, data, out)
+    assert "data_file_location" not in written_csv(out, "samples")[0]
+
+
+def test_the_column_limit_is_a_setting_that_holds_for_each_written_table(spark, land, out):
+    def of_three(prefix: str) -> dict:
+        return b.record(**{f"{prefix}{n}": "x" for n in range(3)})
+
+    data = land(guid_responses=[b.samples(1, of_three("a")), b.tissues(2, of_three("b"))])
+    session = spark.newSession()
+    session.conf.set("spark.sql.pivotMaxValues", "2")
+    with pytest.raises(ValueError, match="pivotMaxValues"):
+        records.guid_records(session, data, out)
+    session.conf.set("spark.sql.pivotMaxValues", "3")
+    records.guid_records(session, data, out)
+    assert written_table(out, SAMPLE).columns[-3:] == ["a0", "a1", "a2"]
+
+
+def test_bodies_with_trailing_text_or_a_misshapen_text_field_are_malformed(spark, land):
+    # Bodies broken on purpose for this test.
+    bodies = {
+        '{"age":[{"value":1}]}],"closed":true} <html>junk': "malformed",
+        '{"age":[{"value":1}],"currentGUID":{"a":1}}': "malformed",
+        '{"age":[{"dataStructureRow":[{"dataElement":[{"value":5}]}]}]}': "malformed",
+        '{"age":[{"value":1,"name":5}],"unknown":{"guid":[]}}': "usable",
+    }
+    responses = [b.answer(n, body, guid="G1", short_name=SAMPLE) for n, body in enumerate(bodies)]
+    judged = documents.filter_usable_responses(spark, land(guid_responses=responses))
+    assert set(bag(judged, "response_id", "verdict")) == set(enumerate(bodies.values()))

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from cohortkeep.plans.annotate import annotation_drift
+from cohortkeep import Settings
+from cohortkeep.operators.catalog import file_view
 from cohortkeep.plans.catalog import catalog_integrity_audit, scan_catalog_table
+from cohortkeep.plans.drift import manifest_diff
+from cohortkeep.plans.inputs import Catalog
 from cohortkeep.plans.records import dedup_ignoring_ids, explode_records
-from cohortkeep.plans.specimens import join_samples_tissues
 from cohortkeep.sources.schemas import TABLES
+from cohortkeep.sources.scratch import shared_folder
 from cohortkeep.sources.store import TableStore
 from cohortkeep.sources.tables import read_table
 from cohortkeep.streaming import harvest, uploads
@@ -89,12 +93,61 @@ def test_a_partitioned_table_is_read_like_a_plain_one(spark, awkward_dir, tmp_pa
         assert bag(job(spark, str(tmp_path))) == bag(by_sql(awkward_dir, job.__name__))
 
 
-def test_batch_jobs_read_the_records_that_a_stream_keeps_for_them(spark, awkward_dir, land):
-    others = {name: b.table_rows(awkward_dir, name) for name in TABLES if name != "guid_responses"}
-    without_responses = land(**others)
-    harvest.stream_current_records(spark, awkward_dir, f"{without_responses}/current_records")
-    for job in (explode_records, dedup_ignoring_ids, join_samples_tissues, annotation_drift):
-        assert bag(job(spark, without_responses)) == bag(by_sql(awkward_dir, job.__name__))
+def test_kept_records_are_brought_up_to_date_before_a_job_answers(spark, awkward_dir, land):
+    first, second, third = shuffled_thirds(awkward_dir, "guid_responses", land)
+    kept = f"{land(guid_responses=first + second)}/current_records"
+    harvest.stream_current_records(spark, land(), kept)
+    withdrawal = b.samples(1000, b.sample("landed later", sample_id_original="S9"), at=31)
+    data = land(guid_responses=[*third, withdrawal])
+    assert ("landed later",) in bag(explode_records(spark, data), "record_id")
+    for job in (explode_records, dedup_ignoring_ids, manifest_diff):
+        assert bag(job(spark, data, records_dir=kept)) == bag(by_sql(data, job.__name__))
+    with pytest.raises(ValueError, match="standard_buckets"):
+        dedup_ignoring_ids(spark, data, records_dir=kept, settings=Settings(standard_buckets=["B"]))
+
+
+def test_scratch_does_not_grow_with_the_batches(spark, land, out):
+    for number in range(10):
+        data = land(guid_responses=[b.samples(number, b.sample(str(number)), at=number)])
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    records = harvest.stream_current_records(spark, data, out, files_per_batch=1)
+    assert TableStore(spark, out).properties["batch_id"] == 9
+    assert bag(records, "record_id") == {("9",): 1}
+    assert set(shared.iterdir()) <= before
+
+
+def whole_file_view(spark, data_dir: str, catalog_dir: str) -> list[tuple]:
+    files = file_view(Catalog.open(spark, data_dir, catalog_dir).entities).collect()
+    return sorted((f.name, f.version_number, f.md5, sorted(f.annotations or ())) for f in files)
+
+
+def test_streamed_sync_gives_back_an_entity_that_only_had_a_files_name(spark, land, out):
+    unrelated = b.entity(10, "reads.bam", "ff", 1, notes=[("site", "theirs")])
+    land(catalog_entities=[b.folder(2, "archive_data"), unrelated])
+    land(catalog_handles=[b.handle(1, "ff")])
+
+    def views_after(response: dict) -> tuple[list, list]:
+        """The file view after one more batch, and after a single batch of all responses."""
+        data = land(guid_responses=[response])
+        folders = (f"{out}/stepwise", f"{out}/at_once_{response['response_id']}")
+        for folder in folders:
+            stream_catalog_sync(spark, data, folder)
+        return tuple(whole_file_view(spark, data, folder) for folder in folders)
+
+    data = land(guid_responses=[b.samples(1, b.sample("1", f"{POOL}/a/reads.bam"))])
+    [borrowing] = stream_catalog_sync(spark, data, f"{out}/stepwise").collect()
+    assert (borrowing.entity_id, borrowing.version_number) == (10, 2)
+
+    namesake = b.sample("2", f"{POOL}/b/reads.bam", guid="G2")
+    stepwise, at_once = views_after(b.samples(2, namesake, guid="G2"))
+    assert stepwise == at_once and len(stepwise) == 3
+    assert ("reads.bam", 1, "ff", [("site", "theirs")]) in stepwise
+    assert catalog_integrity_audit(spark, data, catalog_dir=f"{out}/stepwise").isEmpty()
+
+    stepwise, at_once = views_after(b.samples(3, guid="G2", at=2))
+    [withdrawn] = (file for file in stepwise if ("subjectkey", "G2") in file[3])
+    assert stepwise == sorted([*at_once, withdrawn])
 
 
 def test_streamed_sync_ends_where_the_batch_sync_does(spark, tiny_dir, land, out):
