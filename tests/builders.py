@@ -128,6 +128,14 @@ def submission(
     return {"collection": where, "submission_id": submission_id, "submission_status": status} | more
 
 
+def loaded(*submissions: dict) -> list[dict]:
+    """The responses by which these submissions are both listed and retrieved."""
+    return [
+        answer(number, list(submissions), endpoint=endpoint, request_key="all")
+        for number, endpoint in enumerate(("collection", "submission"))
+    ]
+
+
 def listing(file_id: int, path: str | None, file_type=ASSOCIATED_FILE, **more) -> dict:
     return {
         "file_id": file_id,

@@ -22,6 +22,11 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def rows_of(*rows: tuple) -> Counter:
+    """Expected rows, in the form that ``bag`` gives."""
+    return Counter(rows)
+
+
 def plan_text(rows: DataFrame) -> str:
     """The physical plan, as ``explain`` would print it."""
     return rows._jdf.queryExecution().executedPlan().toString()
