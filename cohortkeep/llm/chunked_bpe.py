@@ -11,7 +11,7 @@ tokens replace the old ones. Otherwise the stretch is doubled, at worst up to th
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -127,7 +127,12 @@ def draft_chunks(encoder: Encoder, chunks: pa.Array) -> Drafts:
 def encode_in_chunks(
     encoder: Encoder, texts: pa.Array, shared: Drafts, cut_bits: int = _CUT_BITS
 ) -> Ragged:
-    """The IDs of each text, from the ``shared`` drafts and new ones for the other chunks."""
+    """The IDs of each text, from the ``shared`` drafts and new ones for the other chunks.
+
+    Drafts are made word by word, so a tokenizer that may join words gets the whole texts instead.
+    """
+    if not encoder.keeps_words_apart:
+        return encoder.encode_afresh(texts)
     data = Ragged.of_bytes(texts)
     chunks = cut_chunks(data, cut_bits)
     distinct = chunks.as_texts().dictionary_encode()
