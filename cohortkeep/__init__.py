@@ -3,4 +3,4 @@
 from cohortkeep.settings import Settings
 
 __all__ = ["Settings"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

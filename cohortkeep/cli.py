@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from types import UnionType
 from typing import Any
@@ -23,12 +23,12 @@ from cohortkeep.sources.versions import latest_version, publish
 RESULT_FORMATS = {"parquet": sinks.as_table, "csv": sinks.as_csv, "json": sinks.as_json}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser whose subcommands and options come from the jobs' own signatures."""
     parser = argparse.ArgumentParser(prog="cohortkeep")
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -71,11 +71,15 @@ def _option_for(annotation: Any) -> dict[str, Any]:
     return {"type": next(iter(kinds & {int, float}), lambda text: text or None)}
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+) -> None:
     """Run one job. Print where its outputs went or, if it has none, the start of its result."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cohortkeep").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
     as_format = RESULT_FORMATS[options.pop("result_format")]
     spark = spark or build_session()

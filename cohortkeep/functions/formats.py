@@ -33,7 +33,7 @@ def parse_whole_json(text: ColumnLike, shape: str) -> Column:
 
     It would also read any value into a string field. So every key whose value is no string first
     gets a twin with a number, and each string field a twin of a type that no number fits. These
-    twins are null in the result. A field of the type ``unread`` is checked in this way but not read.
+    twins are null in the result. A field of the type ``unread`` is only checked in this way.
     """
     if not _TEXT_FIELD.search(shape):
         return F.get(_sole_value(text, shape), 0)

@@ -94,7 +94,8 @@ def _piece_keys(texts: DataFrame, k: int, slack: str) -> DataFrame:
         .where(f"size + growth > {SHORT_TEXT}")
         .selectExpr("*", f"{nearby} AS shift")
         .selectExpr("*", f"explode(sequence(0, {k})) AS piece")
-        .selectExpr("*", f"int((size + growth) div {k + 1}) AS width", "piece * width + shift AS at")
+        .selectExpr("*", f"int((size + growth) div {k + 1}) AS width")
+        .selectExpr("*", "piece * width + shift AS at")
         .where("at BETWEEN 0 AND size - width")
         .selectExpr(
             *(name for name in texts.columns if name != "core"),

@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep a block's intermediate results in a new folder of their own, and remove that after it."""
+    """Keep a block's intermediate results in a new folder, and remove that when it ends."""
     with StoragePath(spark, shared_folder(spark)).folder_for_a_while("cohortkeep") as folder:
         token = _scope.set(folder)
         try:

@@ -38,8 +38,8 @@ def run_stream(
     """Commit the upserts that ``step`` makes of each batch, and return the store.
 
     A commit notes its batch's number and any ``properties``. If the job stops between a commit and
-    Spark's own record of that batch, the batch comes again and is recognized. A batch's intermediate
-    results are removed when it ends.
+    Spark's own record of that batch, the batch comes again and is recognized. A batch's
+    intermediate results are removed when it ends.
     """
     spark = stream.sparkSession
     store = TableStore(spark, output_dir)
