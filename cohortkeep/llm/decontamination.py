@@ -79,7 +79,9 @@ def remove_leaked_spans(
 class _WindowSet:
     """The distinct windows of one width: a hash set, and for each member its words and items."""
 
-    def __init__(self, codes: np.ndarray, starts: np.ndarray, items: np.ndarray, width: int) -> None:
+    def __init__(
+        self, codes: np.ndarray, starts: np.ndarray, items: np.ndarray, width: int
+    ) -> None:
         self.width, self._codes = width, codes
         # Take the first seed under which different windows have different hashes.
         for self._seed in count():
@@ -150,7 +152,8 @@ class BenchmarkIndex:
             return pa.ListArray.from_arrays(by_text, found)
 
         data = Ragged.of_bytes(texts)
-        places = np.stack([data.offsets[words.row_of(first)], split.starts[first], split.ends[stop - 1]])
+        text_starts = data.offsets[words.row_of(first)]
+        places = np.stack([text_starts, split.starts[first], split.ends[stop - 1]])
         # A code point is a byte that does not continue another.
         base, start, end = places - np.flatnonzero(data.values & 0xC0 == 0x80).searchsorted(places)
         items_by_text = pa.array(rows.searchsorted(np.arange(len(texts) + 1)), pa.int32())
@@ -187,7 +190,7 @@ def _scan(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> pa.Array:
 
 
 def _united(hits: Column, more: Column) -> Column:
-    lists = [F.concat(hits[name], more[name]).alias(name) for name in ("words", "spans", "item_ids")]
+    lists = [F.concat(hits[key], more[key]).alias(key) for key in ("words", "spans", "item_ids")]
     return F.struct(hits.n_words.alias("n_words"), *lists)
 
 

@@ -48,7 +48,9 @@ class SpanClassifier:
         return logit > 0
 
 
-def train_span_classifier(docs: DataFrame, labelers: Sequence[Labeler] = LABELERS) -> SpanClassifier:
+def train_span_classifier(
+    docs: DataFrame, labelers: Sequence[Labeler] = LABELERS
+) -> SpanClassifier:
     """Learn from the candidates in all texts. Without any, the classifier accepts nothing.
 
     Only one row for each distinct set of features is collected, however large the corpus is.
@@ -93,7 +95,8 @@ def redact_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFra
     redacted = spans.replace(
         F.col("text"), F.col(name), lambda span: F.format_string("<%s>", F.upper(span.kind))
     )
-    return with_text(docs.withColumn(name, _spans(classifier)), redacted, F.size(name) > 0).drop(name)
+    marked = docs.withColumn(name, _spans(classifier))
+    return with_text(marked, redacted, F.size(name) > 0).drop(name)
 
 
 def _spans(classifier: SpanClassifier) -> Column:

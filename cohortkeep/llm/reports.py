@@ -43,16 +43,19 @@ def token_shards(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    *,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the corpus as token shards, and list each document as it is read back from them."""
-    folder, path = output_dir or scratch_folder(spark), tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    docs = read_table(spark, data_dir, "documents")
+    docs, folder = read_table(spark, data_dir, "documents"), output_dir or scratch_folder(spark)
+    path = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
     write_token_shards(docs, folder, path, end_id=0, sequence_length=CONTEXT_TOKENS)
     return read_token_shards(spark, folder, with_ids=False)
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count each document's tokens, and flag those that do not fit into a model's context."""
     docs = read_table(spark, data_dir, "documents")
     return count_tokens(docs, tokenizer_path(WORD_TOKENIZER, tokenizer_dir)).select(
@@ -89,7 +92,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode each document, and give digests of its IDs and of the decoded text."""
     docs = read_table(spark, data_dir, "documents")
@@ -119,7 +122,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
 
 
-def secret_scan(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+def secret_scan(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
     """Find the secrets in each document. With a ``ledger_dir``, reruns scan only what is new."""
     found = SecretLedger(spark, ledger_dir).scan(read_table(spark, data_dir, "documents"))
     return _span_report(found, [rule.kind for rule in BASE_RULES])

@@ -97,7 +97,7 @@ class SecretLedger:
         blobs = versions.select(
             _blob_id(), F.xxhash64(*keys).alias("source"), whole_text().alias("text")
         )
-        done = self.entries().groupBy("blob_id").agg(F.flatten(F.collect_list("rules")).alias("done"))
+        done = self.entries().groupBy("blob_id").agg(F.expr("flatten(collect_list(rules)) AS done"))
         wanted = F.lit([rule.version for rule in self._rules])
         missing = F.array_except(wanted, F.coalesce("done", F.array())).alias("rules")
         todo = stage(

@@ -94,7 +94,8 @@ def apart_from(spans: Column, others: Column) -> Column:
         def is_free(span: Column) -> Column:
             def search(known: Column, power: Column) -> Column:
                 further = known + F.pow(F.lit(2), power).cast("int")
-                return F.when(F.get(ordered, further - 1).start < span.end, further).otherwise(known)
+                starts_before = F.get(ordered, further - 1).start < span.end
+                return F.when(starts_before, further).otherwise(known)
 
             n_before = F.aggregate(F.reverse(_powers(ordered)), F.lit(0), search)
             return F.coalesce(F.get(reached, n_before - 1), F.lit(0)) <= span.start

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkeep.functions.columns import exprs
 from cohortkeep.llm.corpus import stage
 from cohortkeep.llm.ragged import Ragged, run_starts
 from cohortkeep.operators.graph import connected_components
@@ -38,7 +39,7 @@ def verify_candidates(
             Otherwise a large group that is known to be connected is not compared with itself, and
             takes linear instead of quadratic time.
     """
-    leaders = postings.groupBy("signature").agg(F.min("node").alias("group"), F.count("*").alias("n"))
+    leaders = postings.groupBy("signature").agg(*exprs("min(node) AS group", "count(*) AS n"))
     shared = lookup(postings, leaders.where("n > 1"), ["signature"], "inner")
     weight = F.greatest(F.size("tokens"), F.lit(block_tokens / _BLOCK_SETS)) / block_tokens
     blocks = _in_blocks(
@@ -68,6 +69,7 @@ def _routes(postings: DataFrame, blocks: DataFrame) -> DataFrame:
         .groupBy("signature", "block")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     )
+    # Counting by a column of the lists lets Spark reuse the shuffle that made them.
     spanning = lists.groupBy("signature").agg(F.count(F.get("nodes", 0)).alias("n")).where("n > 1")
     # The blocks of a connected group form one side. Only different sides need to meet.
     side = F.when(F.col("block.connected"), F.col("block").withField("part", F.lit(0).cast("long")))

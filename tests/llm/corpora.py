@@ -21,8 +21,8 @@ CLASHING = ("Row", "hits", "new_hits", "spans", "blob_id", "score", "n_words", "
 
 # What tokenizers are most likely to get wrong at a cut.
 _TRICKY = [
-    *("word", "Word", "the", "ΣΑΣ", "İ", "é", "́", "한", "漢", "😀"),
-    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", " ", " ", "\x85", "\x1c", "\0", "à"),
+    *("word", "Word", "the", "ΣΑΣ", "İ", "e\u0301", "\u0301", "\u1112\u1161\u11ab", "漢", "😀"),
+    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "\0", "à"),
     *("'s", "'", "ll", "12", ".", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
 ]
 
@@ -70,13 +70,14 @@ def with_clashing(rows: Rows) -> list[tuple]:
 
 def write_corpus(folder: Path, documents: Rows, benchmark: Rows = (), labels: list = ()) -> str:
     """A data folder. ``labels`` are pairs of an ID and whether it is toxic."""
+    docs = _table(documents)
+    for name in CLASHING:
+        docs = docs.append_column(name, pa.repeat(name, len(docs)))
     tables = {
-        "documents": _table(documents),
+        "documents": docs,
         "benchmark": _table(benchmark).rename_columns(["item_id", "text"]),
         "labels": _table(labels, pa.int32()).rename_columns(["doc_id", "toxic"]),
     }
-    for name in CLASHING:
-        tables["documents"] = tables["documents"].append_column(name, pa.repeat(name, len(documents)))
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

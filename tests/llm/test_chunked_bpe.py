@@ -49,8 +49,8 @@ def test_a_tokenizer_whose_merges_cross_words_is_still_exact(byte_tokenizer):
 def test_shared_chunks_are_not_encoded_again(word_tokenizer, monkeypatch):
     encoder, texts, drafted = Encoder(Path(word_tokenizer).read_text()), [prose(900, 3)] * 3, []
     shared = draft_chunks(encoder, chunks_of(texts).unique()[1:])
-    encode_words = encoder.encode_words
-    monkeypatch.setattr(encoder, "encode_words", lambda new: drafted.extend(new) or encode_words(new))
+    encode = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda new: drafted.extend(new) or encode(new))
     encode_in_chunks(encoder, pa.array(texts), shared)
     assert len(drafted) == 1
 

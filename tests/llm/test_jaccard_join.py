@@ -41,7 +41,7 @@ def near_copies() -> Rows:
         return " ".join(words)
 
     texts = [edited(prose(100, seed=0), chance.randrange(4)) for _ in range(450)]
-    texts += [edited(prose(n, seed=n), chance.randrange(3)) for n in range(1, 140, 3) for _ in "abc"]
+    texts += [edited(prose(n, n), chance.randrange(3)) for n in range(1, 140, 3) for _ in "abc"]
     texts += [" ".join(prose(400, seed=-1).split()[n : n + 100]) for n in range(0, 300, 8)]
     texts += [f"{prose(80, seed=-2)} {prose(chance.randrange(4, 30), n)}" for n in range(500, 560)]
     chance.shuffle(texts)
@@ -74,10 +74,12 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
 
 
 def test_classes_and_links_equal_those_of_all_pairs(spark):
-    at_threshold = [(2001, "a b c d e f g h"), (2000, "A b c d\ne f g h i"), (None, "a b c d e f g h")]
+    at_threshold = [(2001, "a b c d e f g h"), (2000, "A b c d\ne f g h i")]
+    at_threshold.append((None, "a b c d e f g h"))
     short = [(2002, "a b"), (2003, "A\tB"), (2004, "É b"), (2005, "é b"), (2006, "a a a a a a a")]
     rows = [*near_copies(), *ODD_ROWS, *at_threshold, *short, (2007, ODD_ROWS[-2][1] + " end")]
-    assert bag(similarity_classes(frame(spark, rows), block_tokens=4000)) == Counter(brute_force(rows))
+    classes = similarity_classes(frame(spark, rows), block_tokens=4000)
+    assert bag(classes) == Counter(brute_force(rows))
 
 
 def test_classes_stay_whole_when_connected_groups_are_not_compared_again(spark):

@@ -30,7 +30,8 @@ def random_model() -> Gru:
 
 
 def test_the_next_tokens_probabilities_add_up_to_one(random_model):
-    start, *continued = random_model.log_likelihoods(as_rows([[3, 5], *([3, 5, n] for n in range(7))]))
+    texts = as_rows([[3, 5], *([3, 5, token] for token in range(7))])
+    start, *continued = random_model.log_likelihoods(texts)
     assert np.exp(np.array(continued) - start).sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -59,7 +60,8 @@ def test_backpropagation_agrees_with_finite_differences(random_model):
 def test_training_learns_what_only_the_state_can_know():
     chance = random.Random(2)
     texts = [[key, 3, 3, 3, 3, key, END] for key in chance.choices([1, 2], k=3000)]
-    trainer = Trainer(Gru.from_unigrams(np.full(4, 0.25), size=8, n_classes=2), window=16, rate=0.03)
+    untrained = Gru.from_unigrams(np.full(4, 0.25), size=8, n_classes=2)
+    trainer = Trainer(untrained, window=16, rate=0.03)
     for _ in range(3):
         trainer.learn(as_rows(texts).values)
     same, other = trainer.model.log_likelihoods(as_rows([[1, 3, 3, 3, 3, n] for n in (1, 2)]))
@@ -85,7 +87,8 @@ def test_counts_and_baseline_are_exact_and_an_untrained_network_equals_them(spar
     wanted = sorted((expected(*row) for row in tokens), key=repr)
     for row, own in zip(sorted(map(tuple, scored), key=repr), wanted, strict=True):
         assert row[:5] == own[:5]
-        assert row[5] == pytest.approx(own[5], rel=1e-10) and row[6] == pytest.approx(own[6], rel=1e-5)
+        assert row[5] == pytest.approx(own[5], rel=1e-10)
+        assert row[6] == pytest.approx(own[6], rel=1e-5)
 
 
 def test_without_training_rows_nothing_is_known(spark):

@@ -3,22 +3,13 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from cohortkeep import cli
+from cohortkeep.jobs import jobs_in
 from cohortkeep.llm import reports
 from tests.llm.corpora import ODD_ROWS, library_ids, prose, write_corpus
+from tests.results import bag, written_table
 
-REPORTS = [
-    reports.token_shards,
-    reports.token_counts,
-    reports.jaccard_join,
-    reports.quality_rules,
-    reports.decontamination,
-    reports.bpe_round_trip,
-    reports.toxicity,
-    reports.personal_data,
-    reports.language_model_scores,
-    reports.secret_scan,
-    corpus_pipeline.run,
-]
+REPORTS = [*jobs_in(reports).values(), corpus_pipeline.run]
 
 
 def test_every_stages_decision_reaches_the_token_ids(spark, word_tokenizer, tmp_path):
@@ -44,3 +35,9 @@ def test_every_stages_decision_reaches_the_token_ids(spark, word_tokenizer, tmp_
 def test_empty_tables_give_an_empty_result(spark, tmp_path, report):
     result = report(spark, write_corpus(tmp_path, []))
     assert result.columns[0] == "doc_id" and result.collect() == []
+
+
+def test_a_report_runs_from_the_command_line(spark, tmp_path, out):
+    data = write_corpus(tmp_path, [(1, "two words")])
+    cli.main(["quality_rules", data, "--result-dir", out], spark, jobs_in(reports))
+    assert bag(written_table(out, "result"), "doc_id", "n_words") == {(1, 2): 1}

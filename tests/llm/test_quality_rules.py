@@ -28,9 +28,9 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
 
 def test_counts_equal_those_of_plain_python_in_a_single_scan(spark, tmp_path):
     chance = random.Random(2)
-    pieces = ["a ", "A ", "b ", "é😀 ", "#<", "\n", "\n", "\r", "\x0b", " "]
+    pieces = ["a ", "A ", "b ", "é😀\u00a0", "#<", "\n", "\n", "\r", "\x0b", " "]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(150))) for _ in range(200)]
-    rows = [*ODD_ROWS, *enumerate(texts), (-7, "a a a a"), (-8, "ab c d a bc d"), (-9, "a\n" * 50_000)]
+    rows = [*ODD_ROWS, *enumerate([*texts, "a a a a", "ab c d a bc d", "a\n" * 50_000])]
     result = reports.quality_rules(spark, write_corpus(tmp_path, rows))
     assert bag(result, *result.columns[:7]) == Counter(brute_force(*row) for row in rows)
     assert (True, True) not in bag(result, "base_failed", "kept")

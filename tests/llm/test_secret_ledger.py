@@ -14,8 +14,9 @@ from tests.llm.corpora import ODD_ROWS, frame, sha256, with_clashing, write_corp
 from tests.results import bag, rows_of
 from tests.stops import stopped_before_publishing
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (ASSIGNMENT, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -35,7 +36,7 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
 
 def test_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
     chance = random.Random(7)
-    pieces = ["Token = ", 'API_KEY":"', "passwd=", "toKen=", "secret", "AKIA", "EXAMPLE0", " "]
+    pieces = ["Token = ", 'API_KEY":"', "passwd=", "to\u212aen=", "secret", "AKIA", "EXAMPLE0", " "]
     pieces += ["0123456789ab", "0123456789ab", "f", "😀", "'", "\n", "AKIAEXAMPLE0EXAMPLE"]
     rows = [(n, "".join(chance.choices(pieces, k=chance.randrange(16)))) for n in range(400)]
     rows += [*ODD_ROWS, *rows[:50], (400, "é token=made-up " * 3000)]

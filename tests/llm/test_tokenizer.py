@@ -10,7 +10,7 @@ from cohortkeep.llm.tokenizer import Encoder
 from tests.llm.corpora import library_ids, tricky_texts
 
 
-def test_cached_words_give_the_librarys_ids_even_when_slots_are_fought_over(any_tokenizer, monkeypatch):
+def test_cached_words_give_the_librarys_ids_even_with_few_slots(any_tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizer, "_SLOT_BITS", 8)
     encoder = Encoder(Path(any_tokenizer).read_text())
     assert encoder.keeps_words_apart

@@ -22,7 +22,7 @@ LEXICON = Lexicon({"idiot": 2.0, "Trash": 1.0, "shut up": 0.5})
     [
         ("You 1D10T!!", "you idiot"),
         ("іdіοt—ТRΑSH", "idiot trash"),
-        ("ｉｄ​ｉ­ｏｔ", "idiot"),
+        ("ｉｄ\u200bｉ\u00adｏｔ", "idiot"),
         ("tr@$h$$$ @you", "trash you"),
         ("Réêou\nSTRASSE Straße", "réêou strasse strasse"),
     ],
@@ -58,9 +58,8 @@ def test_the_learned_lexicon_has_the_insults_and_not_their_neighbours(spark):
     clean = [(n, prose(100, n)) for n in range(200)]
     toxic = [(n, " ".join([prose(100, n), *chance.choices(insults, k=2)])) for n in range(200, 260)]
     labels = [(n, int(n >= 200)) for n in range(260)] + [(None, 1), (-1, 1), (-4, None), (200, 0)]
-    lexicon = learn_lexicon(
-        frame(spark, [*clean, *toxic, *ODD_ROWS]), spark.createDataFrame(labels, "doc_id int, toxic int")
-    )
+    docs = frame(spark, [*clean, *toxic, *ODD_ROWS])
+    lexicon = learn_lexicon(docs, spark.createDataFrame(labels, "doc_id int, toxic int"))
     assert {term for term, weight in lexicon.weights.items() if weight > 0.5} == set(insults)
 
 
