@@ -20,18 +20,18 @@ def slug(path: str) -> str:
 
 @pytest.fixture
 def drifted(land):
-    """Three submitted samples, of which one was corrected and one withdrawn, and one added later."""
+    """Three submitted samples, one since corrected and one withdrawn, and one added later."""
     manifest = """genomics_sample,3
 subjectkey,experiment_id,src_subject_id,sample_id_original,site,sample_id_biorepository
 G1,600,007,kept,old site,T1
-G1,nan,007,unnumbered,,T1
+G1,nan,007,bare,,T1
 G1,600,7,kept,,T1
 G1,600,7,kept,again,T1
 """
     current = [
         b.sample("1", sample_id_original="kept", site="new site", sample_amount="nan"),
         b.sample("2", sample_id_original="kept", site="Newer site"),
-        b.sample("3", sample_id_original="unnumbered", experiment_id="", sample_id_biorepository=None),
+        b.sample("3", sample_id_original="bare", experiment_id="", sample_id_biorepository=None),
         b.sample("4", sample_id_original="added"),
         b.sample("5", sample_id_original="of another collection", collections=(2,)),
     ]
@@ -65,10 +65,10 @@ def test_manifest_field_drift(spark, drifted):
 
 def test_sample_sheet_progress(spark, drifted, land):
     columns = ("line_id", "subjectkey", "experiment_id", "src_subject_id", "sample_id_original")
-    lines = [(1, "G1", "nan", "007", "unnumbered"), (2, "G1", "600", "7", "kept"), (3, "G2", "")]
+    lines = [(1, "G1", "nan", "007", "bare"), (2, "G1", "600", "7", "kept"), (3, "G2", "")]
     data = land(sample_sheet=[dict(zip(columns, line)) for line in lines])
     assert bag(drift.sample_sheet_progress(spark, data)) == rows_of(
-        (1, "G1", None, "007", "unnumbered", "current"),
+        (1, "G1", None, "007", "bare", "current"),
         (2, "G1", "600", "7", "kept", "submitted"),
         (3, "G2", None, None, None, "planned"),
     )
@@ -90,7 +90,9 @@ def test_dataset_map_audit(spark, land):
     rows = [dict(zip(("dataset_id", "submission_id", "short_name"), row)) for row in mapped]
     data = land(guid_responses=[b.samples(1, *samples)], dataset_map=rows)
     assert bag(drift.dataset_map_audit(spark, data)) == rows_of(
-        ("100", "10", 1, 2, "ok"), ("100", "11", 0, 1, "no_records"), ("101", "10", 1, 0, "not_in_map")
+        ("100", "10", 1, 2, "ok"),
+        ("100", "11", 0, 1, "no_records"),
+        ("101", "10", 1, 0, "not_in_map"),
     )
 
 
@@ -132,10 +134,11 @@ def test_first_matching_manifest(spark, land):
 
 def test_collection_overlap(spark, land):
     donors = {"9": "A\nB\nB", "10": "B\nC\nD", "11": "a"}
+    head = "genomics_sample\nsubjectkey\n"
     data = land(
         submission_responses=b.loaded(*(b.submission(key, key) for key in donors)),
         submission_files=[b.listing(int(key), key, DATA_FILE, submission_id=key) for key in donors],
-        stored_objects=[b.stored(k, f"genomics_sample\nsubjectkey\n{v}") for k, v in donors.items()],
+        stored_objects=[b.stored(key, head + rows) for key, rows in donors.items()],
     )
     assert bag(inventory.collection_overlap(spark, data)) == rows_of(("10", "9", 3, 2, 1, 0.25))
 
@@ -242,11 +245,11 @@ def test_duplicate_content(spark, land):
 
 def test_catalog_coverage(spark, land):
     checksums = ["AA", "old", None, "aa"]
-    held = [b.entity(1, "a", "aa"), b.entity(2, "b", "old"), b.entity(2, "b", "Aa", version_number=2)]
+    held = [b.entity(1, "a", "aa"), b.entity(2, "b", "old"), b.entity(3, "without a checksum")]
     data = land(
         submission_responses=b.loaded(b.submission("10")),
         submission_files=[b.listing(n, "f", md5sum=md5) for n, md5 in enumerate(checksums)],
-        catalog_entities=[*held, b.entity(3, "without a checksum")],
+        catalog_entities=[*held, b.entity(2, "b", "Aa", version_number=2)],
     )
     assert bag(catalog.catalog_coverage(spark, data)) == rows_of(("1", 4, 2, 0.5, 10))
 
@@ -283,7 +286,8 @@ def test_catalog_folder_rollup(spark, land):
     odd_folders = [b.folder(4, "orphan", 99), b.folder(5, "x", 6), b.folder(6, "y", 5)]
     held = [b.entity(10, "f", handle=1), b.entity(11, "g", handle=1, parent_id=3)]
     held += [b.entity(12, "lost", handle=9, parent_id=3), b.entity(13, "h", handle=1, parent_id=5)]
-    data = land(catalog_entities=[*folders, *odd_folders, *held], catalog_handles=[b.handle(1, "aa")])
+    entities = [*folders, *odd_folders, *held]
+    data = land(catalog_entities=entities, catalog_handles=[b.handle(1, "aa")])
     assert bag(catalog.catalog_folder_rollup(spark, data)) == rows_of(
         (1, "p", 0, 0, 3, 10),
         (2, "p/a", 1, 1, 3, 10),
