@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkeep.sources.scratch import materialize_as_table
+from cohortkeep.sources.scratch import materialize_as_table, scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_CONTENDERS = 2_000_000
 
 
 def whole_text() -> Column:
@@ -42,15 +46,43 @@ def with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
     return docs.withColumn("n_chars", n_chars)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back, freeing the shuffles that made them.
+def most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
+    """Up to ``limit`` rows of a stored table with the greatest ``n``, in order.
 
-    Shuffles here are as large as the corpus, and once the table is written nothing needs them.
+    A plain top-k sends each task's best rows to one task, which grows with the number of tasks. So
+    a histogram first finds a count that a bounded number of rows reach.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    bins = counts.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
+    least, n_rows = None, 0
+    for _, lowest, size in sorted(bins, reverse=True):
+        if n_rows >= limit or (n_rows := n_rows + size) > max(limit, _MAX_CONTENDERS):
+            break
+        least = lowest
+    return counts.where(F.col("n") >= F.lit(least)).orderBy(F.desc("n"), key).limit(limit)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back, freeing the shuffles that made them."""
+    with _freeing_shuffles(rows.sparkSession):
         return materialize_as_table(rows)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """As ``stage``, but also remove the intermediate tables that ``compute`` made on the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(spark):
+        rows = compute()
+        with _freeing_shuffles(spark):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffles here are as large as the corpus, and once a table is written nothing needs them."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortkeep.llm.corpus import whole_text
 from cohortkeep.llm.ragged import offsets_of
-from cohortkeep.sources.scratch import scratch_folder
+from cohortkeep.sources.scratch import shared_folder
 from cohortkeep.sources.storage import StoragePath
 
 # Working arrays take some twenty times the bytes of their text.
@@ -36,7 +36,8 @@ def ship_package(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    target = StoragePath(spark, scratch_folder(spark)) / f"{package.name}.zip"
+    folder = StoragePath(spark, shared_folder(spark)).new_temporary_folder("package")
+    target = folder / f"{package.name}.zip"
     target.create_with_bytes(archive.getvalue())
     context.addPyFile(target.uri())
 
