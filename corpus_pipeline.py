@@ -8,9 +8,11 @@ kept once, and an empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkeep.llm.corpus import stage
+from cohortkeep.llm.corpus import stage_result
 from cohortkeep.llm.decontamination import drop_contaminated
 from cohortkeep.llm.jaccard_join import drop_near_duplicates
 from cohortkeep.llm.reports import encode_with_digests, lexicon_from_training_fold
@@ -57,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(function, spark, docs, sf_dir))
     return docs
