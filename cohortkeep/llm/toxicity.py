@@ -29,7 +29,6 @@ from cohortkeep.llm.corpus import ids_and_texts, stage
 from cohortkeep.llm.ragged import Ragged, run_starts
 from cohortkeep.llm.tasks import Batches, from_text, map_batches, sliced, struct_of
 from cohortkeep.llm.words import split_words
-from cohortkeep.operators.relational import lookup
 
 THRESHOLD = 0.7
 
@@ -65,6 +64,8 @@ _USUAL_WORDS, _LEAST_WORDS = 200, 50
 # What a weight costs in the fit, by its size and by half its square.
 _LASSO, _RIDGE = 0.03, 0.03
 _FIT_STEPS = 300
+# Up to this many labels, about 64 MB, go to the texts. Beyond that the texts are shuffled to them.
+_BROADCAST_LABELS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -122,8 +123,11 @@ def learn_lexicon(
     """
     spark, exceptions = docs.sparkSession, tuple(exceptions)
     toxic = (F.max(F.col("toxic").cast("int")) > 0).alias("toxic")
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(toxic)
-    labelled = stage(lookup(ids_and_texts(docs), known, ["doc_id"], "inner").drop("doc_id"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    known = stage(labels.where("toxic IS NOT NULL").groupBy(doc_id).agg(toxic))
+    if known.count() <= _BROADCAST_LABELS:
+        known = F.broadcast(known)
+    labelled = stage(ids_and_texts(docs).join(known, "doc_id").drop("doc_id"))
     candidates = _candidates(labelled, max_terms)
     if not len(candidates):
         return Lexicon({}, exceptions)
