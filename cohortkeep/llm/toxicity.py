@@ -59,7 +59,8 @@ _BEYOND_LATIN_LETTERS = re.compile("[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
 _INVISIBLE, _NO_LETTERS = regex.compile(r"\p{Cf}+"), regex.compile(r"[^\w$@]+")
 _DOLLARS_AS_S, _AT_AS_A = re.compile(r"\$(?=\$?[^\W\d])"), re.compile(r"@(?<=\w@)(?=\w)")
 
-# A weight is the rate of one mention in a text of this many words. Shorter texts count as the least.
+# A weight is the rate of one mention in a text of the usual length.
+# A very short text counts as one of the least length.
 _USUAL_WORDS, _LEAST_WORDS = 200, 50
 # What a weight costs in the fit, by its size and by half its square.
 _LASSO, _RIDGE = 0.03, 0.03
@@ -133,7 +134,8 @@ def learn_lexicon(
         return Lexicon({}, exceptions)
     terms = candidates["term"].to_pylist()
     matcher = spark.sparkContext.broadcast(_Matcher(terms, exceptions))
-    mentions = from_text(spark, partial(_mentions, matcher), "terms array<int>, doses array<double>")
+    kind = "terms array<int>, doses array<double>"
+    mentions = from_text(spark, partial(_mentions, matcher), kind)
     examples = (
         labelled.where("toxic")
         .select(F.xxhash64("text").alias("key"), mentions.alias("found"))
@@ -164,7 +166,7 @@ class _Matcher:
         found = self._automaton.iter(f" {folded} ") if len(self._automaton) else ()
         excused_until = -1
         # By start, and longer phrases first, an exception comes before all that it covers.
-        for end, (number, _) in sorted(found, key=lambda match: (match[0] - match[1][1], -match[0])):
+        for end, (number, _) in sorted(found, key=lambda hit: (hit[0] - hit[1][1], -hit[0])):
             if number is None:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
