@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _JSON_STRING_OR_NUMBER = r'(?s)"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)'
-_JSON_TEXTS = r'\[(?:[\s,]|null|"(?:[^"\\]++|\\.)*+")*+\]'
-_TEXT_FIELD = re.compile(r"(\w+): (string|unread|array<string>)")
-_NO_TEXT = "no text in "
+_LIST_WITH_NO_TEXT = r'\s*+:\s*+\[(?:[\s,]|null|"(?:[^"\\]++|\\.)*+")*+[^\]]'
+_FIELD = re.compile(r"(\w+): (string|unread|)")
+_NO_TEXT = " (no text)"
+# No body can know this word, so none can forge the envelope that it is parsed in.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 # RFC 4180. The quantifiers never give back, so a text of any length takes linear time.
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -28,25 +32,30 @@ def parse_whole_json(text: ColumnLike, shape: str) -> Column:
     """The value of a JSON text, or null unless all of it is valid and fits the DDL type ``shape``.
 
     ``from_json`` alone returns the readable start of a cut-off text and ignores whatever follows
-    the first value. Here the text is parsed inside an envelope, whose closing marker is reached
-    only if the text is exactly one value.
+    the first value. Here the text is parsed inside an envelope, whose seal is reached only if the
+    text is exactly one value.
 
-    It would also read any value into a string field. So every key whose value is no string first
-    gets a twin with a number, and each string field a twin of a type that no number fits. These
-    twins are null in the result. A field of the type ``unread`` is only checked in this way.
+    It would also read any value into a string field. So the keys whose value is no string are
+    renamed first, and each field gets a twin under the wrong one of its two names, of a type that
+    no value there fits. The twins are null in the result. A string field that is given the type
+    ``unread`` is only checked in this way.
     """
-    if not _TEXT_FIELD.search(shape):
-        return F.get(_sole_value(text, shape), 0)
+    if not any(kind for _, kind in _FIELD.findall(shape)):
+        return let(_sole_value(text, shape), lambda values: _unsealed(values[0], shape))
 
-    def with_twin(field: re.Match) -> str:
-        twin = f"`{_NO_TEXT}{field[1]}`: boolean"
-        return twin if field[2] == "unread" else f"{field[0]}, {twin}"
+    def with_twin(field: re.Match, suffix: str) -> str:
+        name, kind = field.groups()
+        if not kind:
+            return f"`{name}{'' if suffix else _NO_TEXT}`: boolean, `{name}{suffix}`: "
+        return f"`{name}{_NO_TEXT}`: binary" + (f", {field[0]}" if kind == "string" else "")
 
-    lists = [name for name, kind in _TEXT_FIELD.findall(shape) if kind == "array<string>"]
-    no_list_of_texts = "".join(rf'(?!{name}"\s*+:\s*+{_JSON_TEXTS})' for name in lists)
-    key = rf'"(?<!\\"){no_list_of_texts}([\w\\]++)(?<!\\)"(?=\s*+:\s*+[^"n])'
-    marked = F.regexp_replace(text, key, f'"{_NO_TEXT}$1":0,"$1"')
-    return F.get(_sole_value(marked, _TEXT_FIELD.sub(with_twin, shape), original=text), 0)
+    # A list of texts that holds anything else keeps its key, and so meets its twin.
+    lists = re.findall(r"(\w+): array<string>", shape)
+    sound = "".join(f'(?!(?<="{name}"){_LIST_WITH_NO_TEXT})' for name in lists)
+    renamed = F.regexp_replace(text, rf'"(?=\s*+:\s*+[^"n])(?<=\w"){sound}', f'{_NO_TEXT}"')
+    as_read, as_given = (_FIELD.sub(partial(with_twin, suffix=s), shape) for s in (_NO_TEXT, ""))
+    value = let(_sole_value(renamed, as_read), lambda values: _unsealed(values[0], shape))
+    return value.cast(as_given)
 
 
 def is_valid_json(text: ColumnLike) -> Column:
@@ -56,24 +65,31 @@ def is_valid_json(text: ColumnLike) -> Column:
     return is_object | F.isnotnull(_sole_value(text, "string"))
 
 
-def _sole_value(text: ColumnLike, shape: str, original: ColumnLike | None = None) -> Column:
+def _sole_value(text: ColumnLike, shape: str) -> Column:
+    """A list of the text's value and of the seal, which has the same shape, or else null."""
+    depth = shape.partition("struct<")[0].count("array<")
+    seal = f'{"[" * depth}{{"{_SEAL}":"{_SEAL}"}}{"]" * depth}'
+    sealable = shape.replace("struct<", f"struct<{_SEAL}: string,", 1).replace(",>", ">")
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{shape}>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}")),
+        f"{_SEAL} array<{sealable}>, corrupt string",
         _STRICT_JSON,
     )
-    # A text might close the envelope's list itself. It would close this list at the same place,
-    # and so cannot make the one hold one value and the other two.
-    with_one_more = F.concat(F.lit("["), text if original is None else original, F.lit(",0]"))
 
     def if_whole(parsed: Column) -> Column:
-        values = parsed["values"]
-        is_whole = F.isnull(parsed["corrupt"]) & parsed["closed"] & (F.size(values) == 1)
-        return F.when(is_whole & (F.json_array_length(with_one_more) == 2), values)
+        values = parsed[_SEAL]
+        is_sealed = F.get(values, 1).cast("string").contains(_SEAL)
+        return F.when(F.isnull(parsed["corrupt"]) & is_sealed, values)
 
     return let(envelope, if_whole)
 
 
+def _unsealed(value: Column, shape: str) -> Column:
+    if shape.startswith("array<"):
+        return F.transform(value, lambda item: _unsealed(item, shape.removeprefix("array<")))
+    return value.dropFields(_SEAL) if shape.startswith("struct<") else value
+
+
 def parse_json_list(text: ColumnLike, item_shape: str) -> Column:
     """As ``parse_whole_json``, for a text that holds either a list of items or a lone item."""
     lone = let(
