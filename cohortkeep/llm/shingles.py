@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortkeep.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from cohortkeep.llm.tasks import Batches, map_batches, sliced
 from cohortkeep.llm.words import split_words, text_hashes, window_hashes
 
-_SHINGLES_PER_BUCKET = 2_000_000
+_SHINGLES_PER_BUCKET = 1_500_000
 # The owner of a shingle that several sets have.
 _SEVERAL = 0
 
+_PACKED = "bucket int, keys binary, values binary"
+_Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """Each text's distinct runs of ``width`` words, as sorted 64-bit hashes.
@@ -52,20 +55,21 @@ def count_private_shingles(texts: DataFrame, width: int, n_shingles: int) -> Dat
     """For the first half of each set's ``digest``, its ``n_private`` shingles, if it has any.
 
     This is the one step that shuffles every shingle, so they travel packed: a row for each batch
-    and bucket of hashes. A batch sends a shingle once, however many of its texts have it.
+    and bucket of hashes. A batch sends a shingle once, however many of its texts have it. The
+    buckets' counts return to the sets packed likewise.
 
     Args:
         n_shingles: The shingles of all texts together, by which the buckets are sized.
     """
     n_buckets = n_shingles // _SHINGLES_PER_BUCKET + 1
-    pack = partial(_pack, width=width, n_buckets=n_buckets)
-    packed = map_batches(texts.select("text"), pack, "bucket int, shingles binary, owners binary")
-    buckets = packed.repartitionById(n_buckets, "bucket")
-    counts = map_batches(buckets, _count_private, "digest bigint, n_private bigint")
-    return counts.groupBy("digest").agg(F.sum("n_private").alias("n_private"))
+    rows = texts.select("text")
+    for step in (partial(_send_shingles, width=width), _count_private):
+        packed = map_batches(rows, partial(step, n_buckets=n_buckets), _PACKED)
+        rows = packed.repartitionById(n_buckets, "bucket")
+    return map_batches(rows, _add_counts, "digest bigint, n_private bigint")
 
 
-def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> _Pairs:
     """Each distinct shingle with its only owner, or else ``_SEVERAL``, in their given order."""
     order = np.argsort(shingles)
     is_first = run_starts(shingles[order])
@@ -77,30 +81,46 @@ def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
     return shingles[kept], owners[kept]
 
 
-def _pack(batches: Batches, width: int, n_buckets: int) -> Batches:
+def _send_shingles(batches: Batches, width: int, n_buckets: int) -> Batches:
     for batch in sliced(batches):
         sets = shingle_sets(batch["text"], width)
-        shingles, owners = _sole_owners(sets.values, np.repeat(set_digests(sets)[0], sets.lengths))
-        buckets = (shingles % n_buckets).astype(np.min_scalar_type(n_buckets))
-        # A stable sort leaves equal owners in runs, which the shuffle compresses away.
-        order = np.argsort(buckets, kind="stable")
-        starts = np.flatnonzero(run_starts(buckets[order]))
-        columns = {"bucket": buckets[order[starts]].astype(np.int32)}
-        for name, values in (("shingles", shingles), ("owners", owners)):
-            packed = Ragged(values[order].view(np.uint8), 8 * np.append(starts, len(order)))
-            columns[name] = packed.as_binary()
-        yield pa.record_batch(columns)
-
-
-def _count_private(batches: Batches) -> Batches:
-    """Settle one bucket. It is reduced as it arrives, so a hot shingle takes no room."""
+        owners = np.repeat(set_digests(sets)[0], sets.lengths)
+        yield _pack(*_sole_owners(sets.values, owners), n_buckets)
+
+
+def _count_private(batches: Batches, n_buckets: int) -> Batches:
+    _, owners = _reduce_packed(batches, _sole_owners)
+    yield _pack(*np.unique(owners[owners != _SEVERAL], return_counts=True), n_buckets)
+
+
+def _add_counts(batches: Batches) -> Batches:
+    def added(digests: np.ndarray, counts: np.ndarray) -> _Pairs:
+        distinct, places = np.unique(digests, return_inverse=True)
+        return distinct, np.bincount(places, counts).astype(np.int64)
+
+    yield pa.record_batch(list(_reduce_packed(batches, added)), names=["digest", "n_private"])
+
+
+def _pack(keys: np.ndarray, values: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Pairs of 64-bit integers as one row for each bucket of keys."""
+    buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
+    # A stable sort leaves equal values in runs, which the shuffle compresses away.
+    order = np.argsort(buckets, kind="stable")
+    starts = np.flatnonzero(run_starts(buckets[order]))
+    offsets = 8 * np.append(starts, len(order))
+    packed = [Ragged(side[order].view(np.uint8), offsets).as_binary() for side in (keys, values)]
+    numbers = buckets[order[starts]].astype(np.int32)
+    return pa.record_batch([numbers, *packed], names=["bucket", "keys", "values"])
+
+
+def _reduce_packed(batches: Batches, merge: Callable[[np.ndarray, np.ndarray], _Pairs]) -> _Pairs:
+    """One pair for each key of a bucket. It is merged as it arrives, so hot keys take no room."""
     parts, n_waiting = [np.zeros((2, 0), np.int64)], 0
     for batch in batches:
-        packed = [Ragged.of_bytes(batch[name]).values for name in ("shingles", "owners")]
+        packed = [Ragged.of_bytes(batch[side]).values for side in ("keys", "values")]
         parts.append(np.stack(packed).view(np.int64))
         n_waiting += parts[-1].shape[1]
         if n_waiting > _SHINGLES_PER_BUCKET:
-            parts, n_waiting = [np.stack(_sole_owners(*np.hstack(parts)))], 0
-    _, owners = _sole_owners(*np.hstack(parts))
-    digests, counts = np.unique(owners[owners != _SEVERAL], return_counts=True)
-    yield pa.record_batch({"digest": digests, "n_private": counts})
+            parts, n_waiting = [np.stack(merge(*np.hstack(parts)))], 0
+    parts = np.hstack(parts)
+    return merge(*parts)
