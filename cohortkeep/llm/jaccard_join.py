@@ -24,7 +24,7 @@ from cohortkeep.llm.corpus import ids_and_texts, stage, unused_name, whole_text
 from cohortkeep.llm.prefix_signatures import signatures
 from cohortkeep.llm.ragged import Ragged
 from cohortkeep.llm.shingles import count_private_shingles, set_digests, shingle_sets
-from cohortkeep.llm.tasks import Batches, from_text, map_batches, struct_of
+from cohortkeep.llm.tasks import Batches, from_text, map_batches, sliced, struct_of
 from cohortkeep.llm.tiles import BLOCK_TOKENS, verify_candidates
 from cohortkeep.operators.graph import connected_components
 from cohortkeep.operators.relational import lookup
@@ -34,6 +34,7 @@ MIN_PERCENT = 80
 
 _SET = ["digest", "digest_rest", "size"]
 _SETS_PER_BATCH = 256
+_MAX_BITMAP_BITS = 1 << 27
 
 
 def similarity_classes(
@@ -79,8 +80,8 @@ def drop_near_duplicates(
     members, classes = _classify(docs, shingle_words, min_percent, False, BLOCK_TOKENS)
     name = unused_name(docs, "row")
     kept = members.where("size = 0").select("row").union(classes.select("first")).distinct()
-    rows = docs.withColumn(name, _row()).join(kept.toDF(name), name, "left_semi")
-    return rows.dropDuplicates([name]).drop(name)
+    rows = docs.withColumn(name, _row()).dropDuplicates([name])
+    return rows.join(kept.toDF(name), name).drop(name)
 
 
 def _row() -> Column:
@@ -121,15 +122,38 @@ def _classify(
     return members, classes
 
 
-def _shared_tokens(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each node's ``tokens`` that other nodes have too, if they are enough, with ``frequencies``."""
-    shingles = from_text(
-        texts.sparkSession, lambda some: shingle_sets(some, width).as_lists(), "array<bigint>"
-    )
-    chosen = texts.join(nodes.select("row", "node"), "row").dropDuplicates(["row"])
-    tokens = stage(chosen.select("node", shingles.alias("tokens"))).selectExpr(
-        "node", "explode(tokens) AS token"
+def _tokens_of_nodes(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Each ``node`` with its ``tokens``, without shuffling the texts that are no node.
+
+    A bitmap of bounded size lets the nodes' rows through, and a few others that the join drops.
+    """
+    n_bits = min(32 * nodes.count() + 1, _MAX_BITMAP_BITS)
+    slot = F.pmod(F.xxhash64("row"), F.lit(n_bits)).alias("slot")
+    filled = (
+        nodes.select(slot)
+        .groupBy(F.expr("slot div 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
+        .toArrow()
     )
+    words = np.zeros(n_bits // 64 + 1, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    bitmap = texts.sparkSession.sparkContext.broadcast(words)
+
+    def shingle_likely_nodes(batches: Batches) -> Batches:
+        for batch in sliced(batches):
+            word, bit = np.divmod(batch["slot"].to_numpy(), 64)
+            likely = batch.filter(bitmap.value[word] >> bit & 1 == 1)
+            tokens = shingle_sets(likely["text"], width).as_lists()
+            yield pa.record_batch({"row": likely["row"], "tokens": tokens})
+
+    schema = f"row {texts.schema['row'].dataType.simpleString()}, tokens array<bigint>"
+    likely = map_batches(texts.select("*", slot), shingle_likely_nodes, schema)
+    return stage(likely.dropDuplicates(["row"]).join(nodes, "row").select("node", "tokens"))
+
+
+def _shared_tokens(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each node with enough ``tokens`` that others have too, and their ``frequencies``."""
+    tokens = _tokens_of_nodes(texts, nodes, width).selectExpr("node", "explode(tokens) AS token")
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     return stage(
         lookup(tokens, frequencies, ["token"], "inner")
