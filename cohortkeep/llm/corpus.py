@@ -30,9 +30,8 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
-    """A name like the given one for a working column, which none of these columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    """A name like the given one for a working column, which is free even with a prefix."""
+    while any(column.lower().endswith(name) for column in rows.columns):
         name += "_"
     return name
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 Rows = list[tuple[int | None, str | None]]
 
 # Names that operators use for working columns and results, and one that needs quoting.
-CLASHING = ("Row", "hits", "new_hits", "spans", "blob_id", "score", "n_words", "size", "a.b")
+CLASHING = ("Row", "hits", "new_hits", "spans", "blob_id", "_right_blob_id_", "size", "a.b")
 
 # What tokenizers are most likely to get wrong at a cut.
 _TRICKY = [
