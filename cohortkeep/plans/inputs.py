@@ -64,14 +64,26 @@ def screen(responses: DataFrame, feed: Feed) -> tuple[DataFrame, Writer]:
 class Harvest:
     """GUID responses that are parsed once, for a job that needs both records and rejects."""
 
-    def __init__(self, landed: DataFrame, settings: Settings, applied: DataFrame | None = None):
-        """Parse the current responses, except those no newer than the ones already ``applied``."""
+    def __init__(
+        self,
+        landed: DataFrame,
+        settings: Settings,
+        applied: DataFrame | None = None,
+        by_type: bool = False,
+    ) -> None:
+        """Parse the current responses, except those no newer than the ones already ``applied``.
+
+        Args:
+            by_type: Keep them as a table split by record type, for a job that reads the types
+                apart. Otherwise they are checkpointed, which is quicker to write.
+        """
         current = current_responses(landed, GUID_FEED)
         if applied is not None:
             current = newer_responses(current, applied, GUID_FEED)
         rows = explode_documents(parse_bodies(current, GUID_FEED), outer=True)
+        rows = with_lineage(rows, settings).drop("links")
         self._landed = landed
-        self._rows = materialize_as_table(with_lineage(rows, settings).drop("links"), "short_name")
+        self._rows = materialize_as_table(rows, "short_name") if by_type else materialize(rows)
 
     def records(self) -> DataFrame:
         """The parsed records, with their collections and submissions."""
@@ -143,9 +155,10 @@ class Archive:
         documents = current_documents(self.guid_responses(*record_types), guid_feed(elements=False))
         return with_lineage(list_records(documents), self.settings)
 
-    def harvest(self, *record_types: str, guids: Keys = None) -> Harvest:
+    def harvest(self, *record_types: str, guids: Keys = None, by_type: bool = False) -> Harvest:
         """Parse the current responses now."""
-        return Harvest(self.guid_responses(*record_types, guids=guids), self.settings)
+        landed = self.guid_responses(*record_types, guids=guids)
+        return Harvest(landed, self.settings, by_type=by_type)
 
     def sample_files(self) -> DataFrame:
         """The harmonized files of all sample records, without their lineage."""

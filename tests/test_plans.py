@@ -73,7 +73,7 @@ def test_a_hot_basename_is_spread_without_adaptive_execution(as_if_large):
 def test_a_harvest_is_read_by_record_type_and_column(spark, tiny_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    harvest = Archive(session, tiny_dir).harvest()
+    harvest = Archive(session, tiny_dir).harvest(by_type=True)
     plan = plan_text(harmonize.tissues(harvest.records(), DEFAULTS).select("brain_region"))
     assert re.search(r"PartitionFilters: \[[^\]]*= nichd_btb02", plan)
     assert "ReadSchema: struct<row_pos:int,elements:map<string,string>>" in plan
