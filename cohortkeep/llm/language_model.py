@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkeep.llm.corpus import stage, whole_text
+from cohortkeep.llm.corpus import most_frequent, stage, whole_text
 from cohortkeep.llm.gru import END, Gru, Trainer
 from cohortkeep.llm.ragged import Ragged, offsets_of
 from cohortkeep.llm.tasks import Batches, map_batches, sliced
@@ -92,7 +92,7 @@ def score_documents(
     n_all, n_distinct, n_ends = counts.selectExpr(
         "coalesce(sum(n), 0)", "count(*)", "coalesce(max(if(word = '', n, 0)), 0)"
     ).first()
-    head = _most_frequent(counts, settings)
+    head = _head_of(counts, settings)
     encoded = _encode(texts, context.broadcast(head))
 
     mass = n_all + n_distinct + 1
@@ -144,13 +144,10 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return stage(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _most_frequent(counts: DataFrame, settings: ModelSettings) -> _Head:
-    head = (
-        counts.where(F.octet_length("word").between(1, _MAX_HEAD_WORD_BYTES))
-        .orderBy(F.desc("n"), "word")
-        .limit(max(settings.broadcast_words, settings.network_words))
-        .toArrow()
-    )
+def _head_of(counts: DataFrame, settings: ModelSettings) -> _Head:
+    short = counts.where(F.octet_length("word").between(1, _MAX_HEAD_WORD_BYTES))
+    limit = max(settings.broadcast_words, settings.network_words)
+    head = most_frequent(short, "word", limit).toArrow()
     return _Head(head["word"].combine_chunks(), head["n"].to_numpy(), settings.network_words)
 
 
@@ -171,7 +168,8 @@ def _encode(texts: DataFrame, shared: Broadcast[_Head]) -> DataFrame:
             rare, in_tail = (ranks < 0) | (ranks >= head.n_in_network), np.flatnonzero(ranks < 0)
             tokens = np.where(rare, _RARE, ranks + _FIRST_WORD).astype("<u2")
             tokens = np.insert(tokens, codes.offsets[1:], END).view(np.uint8)
-            tail = Ragged(vocabulary.take(codes.values[in_tail]), in_tail.searchsorted(codes.offsets))
+            tail_words = vocabulary.take(codes.values[in_tail])
+            tail = Ragged(tail_words, in_tail.searchsorted(codes.offsets))
             word_logs = logs[ranks]
             yield pa.record_batch(
                 {
@@ -243,7 +241,8 @@ def _average(batches: Batches) -> Batches:
     sums, weights = {}, {}
     for batch in batches:
         pieces = Ragged.of_lists(batch["values"]).rows()
-        for first, weight, piece in zip(batch["first"].tolist(), batch["n_tokens"].tolist(), pieces):
+        firsts, counts = batch["first"].to_pylist(), batch["n_tokens"].to_pylist()
+        for first, weight, piece in zip(firsts, counts, pieces):
             sums[first] = sums.get(first, 0) + weight * piece.astype(np.float64)
             weights[first] = weights.get(first, 0) + weight
     for first, weight in weights.items():
