@@ -22,12 +22,21 @@ from cohortkeep.sources.storage import StoragePath
 
 # Working arrays take some twenty times the bytes of their text.
 SLICE_BYTES = 2 << 20
+# Spark's default of 64 MB is held several times over, by the JVM and by the Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and give a session that has no size for Arrow batches a modest one."""
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 @cache
-def ship_package(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     """Send the library to the executors, once, so that it need not be installed there."""
     package, archive = Path(__file__).parents[1], io.BytesIO()
     if not package.is_dir():
@@ -59,13 +68,13 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def from_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type ``kind`` that ``function`` computes from arrays of non-null texts."""
-    ship_package(spark.sparkContext)
+    _prepare(spark)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
