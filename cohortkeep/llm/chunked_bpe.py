@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkeep.llm.corpus import ids_and_texts
+from cohortkeep.llm.corpus import ids_and_texts, most_frequent, stage
 from cohortkeep.llm.ragged import Ragged, merge_ranges, offsets_of, ranges
 from cohortkeep.llm.tasks import Batches, map_batches, sliced
 from cohortkeep.llm.tokenizer import Encoder, load_encoder, share_tokenizer
@@ -202,8 +202,8 @@ def _most_shared(texts: DataFrame, definition: Broadcast[str], limit: int) -> Dr
     def fingerprints(batches: Batches) -> Batches:
         return (batch.select(["key"]) for batch in fingerprinted(batches))
 
-    counts = map_batches(texts, fingerprints, "key bigint").groupBy("key").count()
-    top = counts.where("count > 1").orderBy(F.desc("count"), "key").limit(limit)
+    counts = map_batches(texts, fingerprints, "key bigint").groupBy("key").agg(F.expr("count(*) n"))
+    top = most_frequent(stage(counts.where("n > 1")), "key", limit)
     wanted = np.array([row.key for row in top.collect()], np.int64)
 
     def wanted_chunks(batches: Batches) -> Batches:
