@@ -130,7 +130,7 @@ def withdrawn_catalog_files(
 ) -> DataFrame:
     """List the catalog files whose content the archive once had and has since withdrawn.
 
-    No job deletes the entity of a withdrawn file, so this is the curators' list of files to retire.
+    By default no job deletes such an entity, so this is the curators' list of files to retire.
     """
     files = catalog.file_view(Catalog.open(spark, data_dir, catalog_dir).entities, "datasetid")
     withdrawn = withdrawn_content(Archive(spark, data_dir).guid_responses())

@@ -40,15 +40,20 @@ def stream_catalog_sync(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    keep_withdrawn: bool = True,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Register and reannotate files in the catalog in ``output_dir`` as GUID responses land.
 
     Each batch refreshes the stored manifest and registers only the paths that changed. Records,
-    manifest, entities and handles are committed together, so a stop never leaves them at odds. The
-    catalog's files do not depend on how responses fall into batches, with one exception: an entity
-    that the job created stays, for a curator to decide on, when its file is later withdrawn or
-    rejected. Experiments are looked up anew with every batch.
+    manifest, entities and handles are committed together, so a stop never leaves them at odds.
+    Experiments are looked up anew with every batch.
+
+    Args:
+        keep_withdrawn: Leave an entity that the job created, for a curator to decide on, when its
+            file is later withdrawn or rejected. A single cut-off response withdraws a donor's
+            files, so this is the default. Apart from such entities, the files' names, checksums and
+            annotations do not depend on how responses fall into batches.
 
     Returns:
         Each path of the manifest, either rejected with a reason or with its entity as stored.
@@ -63,7 +68,9 @@ def stream_catalog_sync(
         rows = registration.into_folder(changed.rows, folder)
         lines = stamped_with_last_fetch(registration.lines_for_paths(rows, settings), landed)
         if SYNCED in store:
-            prepared, more = _register_changes(catalog, lines, changed.cleared, last_ids, settings)
+            prepared, more = _register_changes(
+                catalog, lines, changed.cleared, keep_withdrawn, last_ids, settings
+            )
         else:
             prepared, more = _register_all(catalog, lines, last_ids, settings)
         marks = prepared.matched.select(
@@ -115,6 +122,7 @@ def _register_changes(
     catalog: Catalog,
     lines: DataFrame,
     withdrawn: DataFrame,
+    keep_withdrawn: bool,
     last_ids: tuple[int, int],
     settings: Settings,
 ) -> tuple[Registration, dict[str, Upsert]]:
@@ -133,23 +141,26 @@ def _register_changes(
         namesakes=revised,
         last_ids=last_ids,
     )
-    standing = notes.selectExpr(
-        "source_file", "own_entity_id", "if(keeps_claim, borrowed, NULL) AS borrowed"
+    standing = notes.select(
+        "source_file",
+        F.when(F.col("accepted") | keep_withdrawn, F.col("own_entity_id")).alias("own_entity_id"),
+        F.when(F.col("keeps_claim"), F.col("borrowed")).alias("borrowed"),
+    )
+    gone = standing.selectExpr("source_file AS data_file", "'withdrawn' AS status", "own_entity_id")
+    synced = materialize_as_table(
+        _synced_files(prepared, standing, revised).unionByName(
+            keep_keys(gone, "data_file", withdrawn), allowMissingColumns=True
+        )
     )
-    synced = materialize_as_table(_synced_files(prepared, standing, revised))
 
-    # A file whose new name another entity had has moved there, and must not be registered twice.
-    moved = synced.where("own_entity_id IS NULL").selectExpr("data_file AS source_file")
-    spare = keep_keys(notes, "source_file", moved).selectExpr("own_entity_id AS entity_id")
+    # An own entity goes when its file gives it up, as by moving to one that had its new name.
+    unowning = synced.where("own_entity_id IS NULL").selectExpr("data_file AS source_file")
+    spare = keep_keys(notes, "source_file", unowning).selectExpr("own_entity_id AS entity_id")
     registered = Upsert(prepared.entities, ENTITY_KEY).applied_to(revised)
     after = materialize_as_table(lookup(registered, spare, ["entity_id"], "left_anti"))
     undone = lookup(concerned, after, ENTITY_KEY, "left_anti")
     upserts = catalog.upserts(after.subtract(concerned), prepared.handles, undone)
-    gone = notes.where("file_name IS NULL").selectExpr(
-        "source_file AS data_file", "'withdrawn' AS status", "own_entity_id"
-    )
-    synced = Upsert(synced.unionByName(gone, allowMissingColumns=True), ["data_file"])
-    return prepared, upserts | {SYNCED: synced}
+    return prepared, upserts | {SYNCED: Upsert(synced, ["data_file"])}
 
 
 def _earlier_notes(

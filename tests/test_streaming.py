@@ -187,3 +187,14 @@ def test_streamed_sync_renames_reannotates_and_versions_one_entity(spark, land,
     assert (last.version_number, last.sample_id_original) == (2, "S2")
     assert scan_catalog_table(spark, data, catalog_dir=out).count() == 2
     assert catalog_integrity_audit(spark, data, catalog_dir=out).isEmpty()
+
+
+def test_streamed_sync_removes_on_request_only_what_it_created(spark, land, out):
+    data = land(catalog_entities=[b.folder(2, "archive_data"), b.entity(10, "theirs", "ff")])
+    files = [f"{POOL}/{name}" for name in ("theirs", "withdrawn", "rejected")]
+    later = b.sample("1", b.slot(1, files[2], md5=None))
+    for number, sample in enumerate([b.sample("1", *files), later]):
+        land(guid_responses=[b.samples(number, sample)])
+        synced = stream_catalog_sync(spark, data, out, keep_withdrawn=False)
+    assert bag(synced, "name", "reason") == {("rejected", "no_checksum"): 1}
+    assert whole_file_view(spark, data, out) == [("theirs", 1, "ff", [])]
