@@ -16,6 +16,8 @@ from cohortkeep.llm.ragged import Ragged
 # The token that ends a text. Reading it clears the state, so it also starts the next one.
 END = 0
 _TOKENS_PER_WINDOW = 8192
+# Arrays this wide stay in the processor's cache.
+_LANES = 1024
 
 
 class Gru:
@@ -36,6 +38,7 @@ class Gru:
         views = list(map(np.reshape, np.split(self.parameters, ends[:-1]), shapes))
         self.embeddings, self.from_input, self.from_state, self.gate_bias = views[:4]
         self.class_weights, self.class_bias, self.token_weights, self.token_bias = views[4:]
+        self._layers = (views[4:6], views[6:])
         self._class_of = np.repeat(np.arange(n_classes, dtype=np.uint16), np.diff(class_starts))
 
     def __reduce__(self) -> tuple:
@@ -64,19 +67,10 @@ class Gru:
 
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of each text's probability. The state runs through all of it."""
-        order = np.argsort(-texts.lengths, kind="stable")
-        starts, lengths = texts.offsets[order], texts.lengths[order]
-        totals, state = np.zeros(len(order)), np.zeros((self.size, len(order)), np.float32)
-        done = 0
-        while n_lanes := np.count_nonzero(lengths > done):
-            n_steps = min(_TOKENS_PER_WINDOW // n_lanes + 1, lengths[n_lanes // 2] - done)
-            steps = done + np.arange(n_steps)[:, None]
-            real, places = steps < lengths[:n_lanes], starts[:n_lanes] + steps
-            inputs = np.where(steps > 0, texts.values.take(places - 1, mode="clip"), END)
-            outputs, state, _ = self._advance(inputs, state[:, :n_lanes])
-            logs, _ = self._predict(outputs[real], texts.values[places[real]])
-            totals[order[:n_lanes]] += np.bincount(real.nonzero()[1], logs, n_lanes)
-            done += n_steps
+        order, totals = np.argsort(-texts.lengths, kind="stable"), np.zeros(len(texts.lengths))
+        for first in range(0, len(order), _LANES):
+            lanes = order[first : first + _LANES]
+            totals[lanes] = self._score_lanes(texts.take(lanes))
         return totals
 
     def gradient(
@@ -88,81 +82,109 @@ class Gru:
         the window's start.
         """
         size, slopes, real = self.size, self.with_parameters(None), targets >= 0
-        outputs, state, trace = self._advance(inputs, state)
-        by_output = np.zeros_like(outputs)
-        _, by_output[real] = self._predict(outputs[real], targets[real], slopes)
-        by_gates = np.empty((len(inputs), 3 * size, inputs.shape[1]), np.float32)
-        by_state = np.zeros_like(state)
+        outputs, state = self._advance(inputs, state, trace := [])
+        _, by_output = self._predict(outputs, targets, real, slopes)
+        by_state, by_input = np.zeros_like(state), np.empty((size, *inputs.shape), np.float32)
+        by_gates = np.empty((3 * size, inputs.shape[1]), np.float32)
+        by_reset, by_update, by_candidate = np.split(by_gates, 3)
         for step in reversed(range(len(inputs))):
-            before, gates, recalled, candidate = trace[step]
-            reset, update, own = gates[:size], gates[size:], by_gates[step]
+            embedded, goes_on, before, gates, recalled, candidate = trace[step]
             by_state += by_output[step].T
-            carried = by_state * update
-            own[2 * size :] = (by_state - carried) * (1 - candidate * candidate)
-            own[:size] = own[2 * size :] * recalled
-            own[size : 2 * size] = by_state * (before - candidate)
-            own[: 2 * size] *= gates * (1 - gates)
-            recurrent = np.concatenate([own[: 2 * size], own[2 * size :] * reset])
-            slopes.from_state += recurrent @ before.T
-            by_state = self.from_state.T @ recurrent + carried
-            by_state[:, inputs[step] == END] = 0
-        slopes.gate_bias[:, 0] = by_gates.sum(axis=0).sum(axis=1)
-        slopes.from_input[:] = (by_gates @ self.embeddings.take(inputs, axis=0)).sum(axis=0)
-        for unit, slope in enumerate((self.from_input.T @ by_gates).transpose(1, 0, 2)):
-            slopes.embeddings[:, unit] = np.bincount(inputs.ravel(), slope.ravel(), len(self.embeddings))
+            carried = by_state * gates[size:]
+            np.multiply(by_state - carried, 1 - candidate * candidate, out=by_candidate)
+            np.multiply(by_candidate, recalled, out=by_reset)
+            np.multiply(by_state, before - candidate, out=by_update)
+            by_gates[: 2 * size] *= gates * (1 - gates)
+            slopes.gate_bias += by_gates.sum(axis=1, keepdims=True)
+            slopes.from_input += by_gates @ embedded
+            by_input[:, step] = self.from_input.T @ by_gates
+            # The state reaches the candidate only through the reset gate.
+            by_candidate *= gates[:size]
+            slopes.from_state += by_gates @ before.T
+            by_state = (self.from_state.T @ by_gates + carried) * goes_on
+        tokens, n_tokens = inputs.ravel(), len(self.embeddings)
+        for unit, slope in enumerate(by_input):
+            slopes.embeddings[:, unit] = np.bincount(tokens, slope.ravel(), n_tokens)
         return slopes.parameters / np.float32(real.sum()), state
 
-    def _advance(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        """The output of each step and lane, the last state, and what backpropagation needs."""
-        size, trace = self.size, []
-        driven = self.from_input @ self.embeddings.take(inputs, axis=0).transpose(0, 2, 1)
-        driven += self.gate_bias
-        outputs = np.empty((*inputs.shape, size), np.float32)
+    def _score_lanes(self, texts: Ragged) -> np.ndarray:
+        """Score texts side by side. The longest come first, so those that end drop off the back."""
+        starts, lengths, done = texts.offsets, texts.lengths, 0
+        totals, state = np.zeros(len(lengths)), np.zeros((self.size, len(lengths)), np.float32)
+        while n_lanes := np.count_nonzero(lengths > done):
+            # Scoring keeps no trace, so its windows can be longer than those of training.
+            n_steps = min(4 * _TOKENS_PER_WINDOW // n_lanes + 1, lengths[0] - done)
+            steps = done + np.arange(n_steps)[:, None]
+            real, places = steps < lengths[:n_lanes], starts[:n_lanes] + steps
+            inputs = np.where(steps > 0, texts.values.take(places - 1, mode="clip"), END)
+            outputs, state = self._advance(inputs, state[:, :n_lanes])
+            targets = texts.values.take(places, mode="clip")
+            totals[:n_lanes] += self._predict(outputs, targets, real)[0].sum(axis=0, dtype=float)
+            done += n_steps
+        return totals
+
+    def _advance(
+        self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each step's and lane's output, and the last state. A ``trace`` gets what lay between."""
+        size, outputs = self.size, np.empty((*inputs.shape, self.size), np.float32)
         for step, goes_on in enumerate((inputs != END).astype(np.float32)):
-            before = state * goes_on
-            recurrent = self.from_state @ before
+            embedded, before = self.embeddings.take(inputs[step], axis=0), state * goes_on
+            driven, recurrent = self.from_input @ embedded.T, self.from_state @ before
+            driven += self.gate_bias
             gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
-            gates += driven[step, : 2 * size]
+            gates += driven[: 2 * size]
             _sigmoid_in_place(gates)
-            candidate = np.tanh(driven[step, 2 * size :] + gates[:size] * recalled)
+            candidate = np.tanh(driven[2 * size :] + gates[:size] * recalled)
             state = candidate + gates[size:] * (before - candidate)
             outputs[step] = state.T
-            trace.append((before, gates, recalled, candidate))
-        return outputs, state, trace
+            if trace is not None:
+                trace.append((embedded, goes_on, before, gates, recalled, candidate))
+        return outputs, state
 
     def _predict(
-        self, outputs: np.ndarray, targets: np.ndarray, slopes: Gru | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The targets' log-probabilities and, when it fills ``slopes``, the loss by each output."""
-        classes = self._class_of[targets]
+        self, outputs: np.ndarray, targets: np.ndarray, real: np.ndarray, slopes: Gru | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The ``real`` targets' log-probabilities and, filling ``slopes``, the loss by output."""
+        n_classes = len(self.class_bias)
+        classes = np.where(real, self._class_of.take(targets), n_classes).ravel()
         order = np.argsort(classes, kind="stable")
-        outputs, targets, classes = outputs.take(order, axis=0), targets[order], classes[order]
-        logs, by_output = np.zeros(len(order), np.float32), np.zeros_like(outputs)
-
-        def softmax(layer: str, units: slice, rows: slice, wanted: np.ndarray) -> None:
-            weights, picked = getattr(self, f"{layer}_weights")[units], (wanted, np.arange(len(wanted)))
-            scores = weights @ outputs[rows].T
-            scores += getattr(self, f"{layer}_bias")[units]
-            scores -= scores.max(axis=0)
-            own = scores[picked]
-            totals = np.exp(scores, out=scores).sum(axis=0)
+        classes, wanted = classes.take(order), targets.take(order)
+        hidden = outputs.reshape(-1, self.size).take(order, axis=0)
+        logs = np.zeros(len(order), np.float32)
+        by_hidden = np.zeros_like(hidden) if slopes else None
+        # Outputs lie between -1 and 1, so with moderate weights no exponential can overflow.
+        in_range = all(np.abs(weights).max() * self.size < 70 for weights, _ in self._layers)
+
+        def softmax(layer: int, units: slice, rows: slice, right: np.ndarray) -> None:
+            weights, bias = (part[units] for part in self._layers[layer])
+            scores = weights @ hidden[rows].T
+            scores += bias - bias.max()
+            if not in_range:
+                scores -= scores.max(axis=0)
+            cells = np.multiply(right, len(right), dtype=np.int64) + np.arange(len(right))
+            own = scores.take(cells)
+            totals = np.ones(len(scores), np.float32) @ np.exp(scores, out=scores)
             logs[rows] += own - np.log(totals)
-            if slopes is not None:
-                scores /= totals
-                scores[picked] -= 1
-                getattr(slopes, f"{layer}_weights")[units] = scores @ outputs[rows]
-                getattr(slopes, f"{layer}_bias")[units, 0] = scores.sum(axis=1)
-                by_output[rows] += scores.T @ weights
-
-        softmax("class", slice(None), slice(None), classes)
-        bounds = classes.searchsorted(np.arange(len(self.class_starts))).tolist()
+            if slopes:
+                scores *= 1 / totals
+                scores.reshape(-1)[cells] -= 1
+                by_weights, by_bias = slopes._layers[layer]
+                by_weights[units] += scores @ hidden[rows]
+                by_bias[units, 0] += scores @ np.ones_like(totals)
+                by_hidden[rows] += scores.T @ weights
+
+        bounds = classes.searchsorted(np.arange(n_classes + 1)).tolist()
+        for low in range(0, bounds[-1], _LANES):
+            rows = slice(low, min(low + _LANES, bounds[-1]))
+            softmax(0, slice(None), rows, classes[rows])
         starts = self.class_starts.tolist()
         for first, stop, low, high in zip(starts, starts[1:], bounds, bounds[1:]):
             if high > low and stop - first > 1:
-                softmax("token", slice(first, stop), slice(low, high), targets[low:high] - first)
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return logs[back], by_output.take(back, axis=0) if slopes else by_output
+                softmax(1, slice(first, stop), slice(low, high), wanted[low:high] - first)
+        back = np.empty(targets.shape, np.int64)
+        back.reshape(-1)[order] = np.arange(len(order))
+        return logs.take(back), by_hidden.take(back, axis=0) if slopes else None
 
 
 class Trainer:
