@@ -124,8 +124,10 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     """Each ``word`` with its count ``n``. The empty word is the end token."""
 
     def summed(tables: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(tables).group_by("word", use_threads=False)
-        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        table = pa.concat_tables(tables)
+        words = table["word"].combine_chunks().dictionary_encode()
+        totals = np.bincount(words.indices.to_numpy(), table["n"].to_numpy()).astype(np.int64)
+        return pa.table({"word": words.dictionary, "n": totals})
 
     def count(batches: Batches) -> Batches:
         waiting = []

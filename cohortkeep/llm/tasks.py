@@ -64,6 +64,8 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The same rows in batches with a bounded number of bytes in that column."""
     for batch in batches:
         yield from (batch[rows] for rows in slices(batch[column]))
+    # Workers are reused, and Arrow would keep this task's peak beside what the next one needs.
+    pa.default_memory_pool().release_unused()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
