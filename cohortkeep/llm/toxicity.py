@@ -71,7 +71,11 @@ _BROADCAST_LABELS = 1_000_000
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words or phrases with their non-negative weights, and phrases that excuse them."""
+    """Words or phrases with their non-negative weights, and phrases that excuse them.
+
+    A term that ends in ``*`` is a stem, and matches whatever ending follows. A word that matches
+    several terms gets the weights of all.
+    """
 
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = DEFAULT_EXCEPTIONS
@@ -112,10 +116,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms and weights from the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-    Words are counted in all labelled texts, and those found mostly in toxic ones are candidates.
-    Their weights are then fitted together, so a word that merely stands next to insults gets none.
-    Null IDs and labels are passed over, and of conflicting labels 1 counts. Without toxic examples
-    the lexicon is empty.
+    Words outside the exception phrases are counted in all labelled texts, and those found mostly in
+    toxic ones are candidates. Their weights are then fitted together, so a word that merely stands
+    next to insults gets none. Null IDs and labels are passed over, and of conflicting labels 1
+    counts. Without toxic examples the lexicon is empty.
 
     Args:
         max_terms: The size of the lexicon at most, which bounds its broadcast.
@@ -129,7 +133,7 @@ def learn_lexicon(
     if known.count() <= _BROADCAST_LABELS:
         known = F.broadcast(known)
     labelled = stage(ids_and_texts(docs).join(known, "doc_id").drop("doc_id"))
-    candidates = _candidates(labelled, max_terms)
+    candidates = _candidates(labelled, exceptions, max_terms)
     if not len(candidates):
         return Lexicon({}, exceptions)
     terms = candidates["term"].to_pylist()
@@ -154,26 +158,41 @@ class _Matcher:
     """One automaton for terms and exceptions. Spaces around each make it match whole words."""
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]) -> None:
-        self.terms, self._automaton = [fold(term) for term in terms], ahocorasick.Automaton()
+        self.terms = [fold(term) + ("*" if term.endswith("*") else "") for term in terms]
+        self._automaton = ahocorasick.Automaton()
         for number, phrase in [*enumerate(self.terms), *((None, fold(e)) for e in exceptions)]:
-            if phrase:
-                self._automaton.add_word(f" {phrase} ", (number, len(phrase)))
+            key = f" {phrase} ".removesuffix("* ")
+            if not key.isspace():
+                self._automaton.add_word(key, (number, len(key)))
         self._automaton.make_automaton()
 
     def doses(self, text: str) -> dict[int, float]:
         """For the number of each term in a text, its mentions scaled by the text's length."""
-        folded, mentions = fold(text), []
-        found = self._automaton.iter(f" {folded} ") if len(self._automaton) else ()
-        excused_until = -1
-        # By start, and longer phrases first, an exception comes before all that it covers.
-        for end, (number, _) in sorted(found, key=lambda hit: (hit[0] - hit[1][1], -hit[0])):
+        padded, mentions, excused_until = f" {fold(text)} ", [], -1
+        for _, last, number in self._hits(padded):
             if number is None:
-                excused_until = max(excused_until, end)
-            elif end > excused_until:
+                excused_until = max(excused_until, last)
+            elif last > excused_until:
                 mentions.append(number)
-        scale = float(_length_scale(folded.count(" ") + 1)) if mentions else 0.0
+        scale = float(_length_scale(padded.count(" ") - 1)) if mentions else 0.0
         return {number: count * scale for number, count in Counter(mentions).items()}
 
+    def unexcused(self, text: str) -> str:
+        """The folded words of a text that stand in no exception phrase."""
+        padded, pieces, excused_until = f" {fold(text)} ", [], 0
+        for first, last, number in self._hits(padded):
+            if number is None:
+                pieces.append(padded[excused_until:first])
+                excused_until = max(excused_until, last)
+        return "".join(pieces) + padded[excused_until:]
+
+    def _hits(self, padded: str) -> list[tuple[int, int, int | None]]:
+        """The first and last position of each match, and its term. An exception has none."""
+        found = self._automaton.iter(padded) if len(self._automaton) else ()
+        hits = [(last - size + 1, last, number) for last, (number, size) in found]
+        # By start, and longer phrases first, an exception comes before all that it covers.
+        return sorted(hits, key=lambda hit: (hit[0], -hit[1]))
+
 
 def _length_scale(n_words: np.ndarray | int) -> np.ndarray:
     return np.sqrt(_USUAL_WORDS / np.maximum(n_words, _LEAST_WORDS))
@@ -206,12 +225,12 @@ def _mentions(matcher: Broadcast[_Matcher], texts: pa.Array) -> pa.Array:
     )
 
 
-def _candidates(labelled: DataFrame, limit: int) -> pa.Table:
+def _candidates(labelled: DataFrame, exceptions: Iterable[str], limit: int) -> pa.Table:
     """The words of two or more toxic texts and of no more clean ones, the most telling first."""
     schema = "term string, n_toxic bigint, n_clean bigint, clean_dose double"
     sums = [F.sum(name).alias(name) for name in ("n_toxic", "n_clean", "clean_dose")]
     return (
-        map_batches(labelled, _count_terms, schema)
+        map_batches(labelled, partial(_count_terms, matcher=_Matcher((), exceptions)), schema)
         .groupBy("term")
         .agg(*sums)
         .where("n_toxic >= greatest(2, n_clean) AND length(term) <= 64")
@@ -221,9 +240,10 @@ def _candidates(labelled: DataFrame, limit: int) -> pa.Table:
     )
 
 
-def _count_terms(batches: Batches) -> Batches:
+def _count_terms(batches: Batches, matcher: _Matcher) -> Batches:
     for batch in sliced(batches):
-        words = split_words(pa.array(map(fold, batch["text"].to_pylist()), pa.string()))
+        texts = map(matcher.unexcused, batch["text"].to_pylist())
+        words = split_words(pa.array(texts, pa.string()))
         codes, size = words.codes, len(words.vocabulary)
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         rows = np.repeat(np.arange(len(batch)), codes.lengths)

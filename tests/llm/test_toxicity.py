@@ -47,6 +47,21 @@ def test_scores_follow_weights_length_and_exceptions(spark):
         assert row.score == pytest.approx(1 - math.exp(-expected.get(row.doc_id, 0)))
 
 
+def test_a_stem_matches_any_ending_and_adds_to_the_whole_word(spark):
+    lexicon = Lexicon({"Idiot*": 0.25, "idiots": 0.5, "*": 9.0})
+    expected = {
+        "an 1d10t": (0.5, ["idiot*"]),
+        "IDIOTISCH": (0.5, ["idiot*"]),
+        "idiots": (1.5, ["idiots", "idiot*"]),
+        "idiot proof": (0.0, []),
+        "an idiom, a vidiot": (0.0, []),
+    }
+    scored = score_toxicity(frame(spark, [*enumerate(expected)]), lexicon).sort("doc_id").collect()
+    assert [(row.score, row.terms) for row in scored] == [
+        (pytest.approx(1 - math.exp(-rate)), terms) for rate, terms in expected.values()
+    ]
+
+
 def test_only_toxic_rows_are_dropped(spark):
     docs = frame(spark, [*ODD_ROWS, (1, "idiot")])
     assert bag(drop_toxic(docs, LEXICON)) == rows_of(*with_clashing(ODD_ROWS))
@@ -63,6 +78,14 @@ def test_the_learned_lexicon_has_the_insults_and_not_their_neighbours(spark):
     assert {term for term, weight in lexicon.weights.items() if weight > 0.5} == set(insults)
 
 
+def test_excused_mentions_do_not_keep_a_word_out_of_the_lexicon(spark):
+    endings = ["knee jerk chicken"] * 20 + ["jerk"] * 4
+    docs = frame(spark, [(n, f"{prose(100, seed=0)} {end}") for n, end in enumerate(endings)])
+    labels = spark.createDataFrame([(n, int(n >= 20)) for n in range(24)], "doc_id int, toxic int")
+    weights = learn_lexicon(docs, labels).weights
+    assert list(weights) == ["jerk"] and weights["jerk"] > 1
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = [n for n in range(60) if zlib.crc32(str(n).encode()) % 3 == 1]
     rows = [(n, "zork zork" if n in held_out else "fine") for n in range(60)]
