@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from cohortkeep.llm.tasks import Batches, map_batches, sliced
 from cohortkeep.llm.words import split_words, text_hashes, window_hashes
 
 _SHINGLES_PER_BUCKET = 1_500_000
+# Dealt out to this many tasks, a batch still fills each packed row with a few hundred shingles.
+_FAN_OUT = 1024
 # The owner of a shingle that several sets have.
 _SEVERAL = 0
 
@@ -51,21 +54,31 @@ def set_digests(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return digests[::2].copy(), digests[1::2].copy()
 
 
-def count_private_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
+def count_private_shingles(
+    texts: DataFrame, width: int, n_shingles: int, max_tasks: int | None = None
+) -> DataFrame:
     """For the first half of each set's ``digest``, its ``n_private`` shingles, if it has any.
 
     This is the one step that shuffles every shingle, so they travel packed: a row for each batch
-    and bucket of hashes. A batch sends a shingle once, however many of its texts have it. The
-    buckets' counts return to the sets packed likewise.
+    and receiving task. A batch sends a shingle once, however many of its texts have it. A task that
+    gets several buckets of hashes has Spark sort them, on disk if need be, and holds one at a time.
+    The buckets' counts return to the sets in the same way.
 
     Args:
         n_shingles: The shingles of all texts together, by which the buckets are sized.
+        max_tasks: How many tasks share the buckets. It has no bearing on the result. By default
+            1,024, or the session's shuffle partitions if those are more.
     """
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = n_shingles // _SHINGLES_PER_BUCKET + 1
+    n_tasks = min(n_buckets, max_tasks or max(_FAN_OUT, partitions))
+    subdivide = partial(_repack, n_buckets=n_tasks * -(-n_buckets // n_tasks))
     rows = texts.select("text")
     for step in (partial(_send_shingles, width=width), _count_private):
-        packed = map_batches(rows, partial(step, n_buckets=n_buckets), _PACKED)
-        rows = packed.repartitionById(n_buckets, "bucket")
+        packed = map_batches(rows, partial(step, n_buckets=n_tasks), _PACKED)
+        rows = packed.repartitionById(n_tasks, "bucket")
+        if n_buckets > n_tasks:
+            rows = map_batches(rows, subdivide, _PACKED).sortWithinPartitions("bucket")
     return map_batches(rows, _add_counts, "digest bigint, n_private bigint")
 
 
@@ -88,9 +101,14 @@ def _send_shingles(batches: Batches, width: int, n_buckets: int) -> Batches:
         yield _pack(*_sole_owners(sets.values, owners), n_buckets)
 
 
+def _repack(batches: Batches, n_buckets: int) -> Batches:
+    return (_pack(*_unpack(batch), n_buckets) for batch in batches)
+
+
 def _count_private(batches: Batches, n_buckets: int) -> Batches:
-    _, owners = _reduce_packed(batches, _sole_owners)
-    yield _pack(*np.unique(owners[owners != _SEVERAL], return_counts=True), n_buckets)
+    for bucket in _by_bucket(batches):
+        _, owners = _reduce_packed(bucket, _sole_owners)
+        yield _pack(*np.unique(owners[owners != _SEVERAL], return_counts=True), n_buckets)
 
 
 def _add_counts(batches: Batches) -> Batches:
@@ -98,7 +116,8 @@ def _add_counts(batches: Batches) -> Batches:
         distinct, places = np.unique(digests, return_inverse=True)
         return distinct, np.bincount(places, counts).astype(np.int64)
 
-    yield pa.record_batch(list(_reduce_packed(batches, added)), names=["digest", "n_private"])
+    for bucket in _by_bucket(batches):
+        yield pa.record_batch(list(_reduce_packed(bucket, added)), names=["digest", "n_private"])
 
 
 def _pack(keys: np.ndarray, values: np.ndarray, n_buckets: int) -> pa.RecordBatch:
@@ -113,12 +132,28 @@ def _pack(keys: np.ndarray, values: np.ndarray, n_buckets: int) -> pa.RecordBatc
     return pa.record_batch([numbers, *packed], names=["bucket", "keys", "values"])
 
 
+def _unpack(batch: pa.RecordBatch) -> np.ndarray:
+    """The keys and the values in some packed rows, as the two rows of an array."""
+    packed = [Ragged.of_bytes(batch[side]).values for side in ("keys", "values")]
+    return np.stack(packed).view(np.int64)
+
+
+def _by_bucket(batches: Batches) -> Iterator[Batches]:
+    """Packed rows that come in order of their buckets, as a run of batches for each bucket."""
+
+    def pieces(batch: pa.RecordBatch) -> Batches:
+        starts = np.flatnonzero(run_starts(batch["bucket"].to_numpy())).tolist()
+        return (batch[first:stop] for first, stop in pairwise([*starts, len(batch)]))
+
+    runs = groupby(chain.from_iterable(map(pieces, batches)), lambda piece: piece["bucket"][0])
+    return (run for _, run in runs)
+
+
 def _reduce_packed(batches: Batches, merge: Callable[[np.ndarray, np.ndarray], _Pairs]) -> _Pairs:
     """One pair for each key of a bucket. It is merged as it arrives, so hot keys take no room."""
     parts, n_waiting = [np.zeros((2, 0), np.int64)], 0
     for batch in batches:
-        packed = [Ragged.of_bytes(batch[side]).values for side in ("keys", "values")]
-        parts.append(np.stack(packed).view(np.int64))
+        parts.append(_unpack(batch))
         n_waiting += parts[-1].shape[1]
         if n_waiting > _SHINGLES_PER_BUCKET:
             parts, n_waiting = [np.stack(merge(*np.hstack(parts)))], 0

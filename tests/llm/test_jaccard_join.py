@@ -9,15 +9,18 @@ import pytest
 
 from cohortkeep.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from cohortkeep.llm.prefix_signatures import signatures
+from cohortkeep.llm.shingles import count_private_shingles
 from tests.llm.corpora import ODD_ROWS, Rows, frame, prose, with_clashing, words_of
 from tests.results import bag, rows_of
 
 
+def shingles_of(text: str | None) -> frozenset[tuple]:
+    words = words_of(text)
+    return frozenset(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
+
+
 def brute_force(rows: Rows, percent: int = 80) -> list[tuple]:
-    sets = [
-        {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
-        for words in (words_of(text) for _, text in rows)
-    ]
+    sets = [shingles_of(text) for _, text in rows]
     groups, n_links = [{place} for place in range(len(rows))], Counter()
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -93,3 +96,13 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     copies = [(None, text), (8, text), (7, f"{text} more"), (9, f"More {text}")]
     kept = drop_near_duplicates(frame(spark, [*ODD_ROWS, *copies]))
     assert bag(kept) == rows_of(*with_clashing([*set(ODD_ROWS), copies[2]]))
+
+
+@pytest.mark.parametrize("n_shingles", [0, 4_000_000, 100_000_000])
+def test_private_shingles_are_counted_alike_however_many_buckets_a_task_gets(spark, n_shingles):
+    rows = [*near_copies(), (-1, "")]
+    sets = {shingles_of(text) for _, text in rows}
+    holders = Counter(shingle for shingles in sets for shingle in shingles)
+    private = [sum(holders[shingle] == 1 for shingle in shingles) for shingles in sets]
+    counted = count_private_shingles(frame(spark, rows), 5, n_shingles, max_tasks=3)
+    assert bag(counted, "n_private") == rows_of(*((count,) for count in private if count))
