@@ -34,8 +34,11 @@ from cohortkeep.operators.relational import lookup
 _RARE, _FIRST_WORD = END + 1, END + 2
 _MAX_HEAD_WORD_BYTES = 64
 _PARAMETERS_PER_ROW = 1 << 13
+_PARTIAL_MEANS = 509
 _COUNTS_IN_MEMORY = 1_000_000
 
+_PIECES = "first bigint, n_tokens bigint, values array<float>"
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -120,6 +123,17 @@ def score_documents(
     )
 
 
+def average_copies(pieces: DataFrame) -> DataFrame:
+    """The mean of the ``values`` that start at each ``first`` parameter, weighted by ``n_tokens``.
+
+    A model has few pieces, but as many copies as there were tasks. So copies are averaged in salted
+    groups, and only the groups' means meet in one task.
+    """
+    salted = pieces.repartition("first", F.col("n_tokens") % _PARTIAL_MEANS)
+    partial_means = map_batches(salted, _average, _PIECES)
+    return map_batches(partial_means.repartition("first"), _average, _PIECES)
+
+
 def _count_tokens(texts: DataFrame) -> DataFrame:
     """Each ``word`` with its count ``n``. The empty word is the end token."""
 
@@ -206,14 +220,12 @@ def _look_up_tails(encoded: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _train(encoded: DataFrame, model: Gru, settings: ModelSettings) -> Gru:
     lot = F.pmod(F.xxhash64("doc_id", "n_tokens", "n_rare"), F.lit(2**settings.phases - 1)) + 1
-    schema = "first bigint, n_tokens bigint, values array<float>"
     for phase in range(settings.phases):
         share = encoded.where(lot.between(2**phase, 2 ** (phase + 1) - 1)).select("tokens")
         shared = encoded.sparkSession.sparkContext.broadcast(model)
         rate = settings.learning_rate / 2**phase
         train = partial(_train_copy, model=shared, window=settings.window, rate=rate)
-        copies = map_batches(share, train, schema).repartition("first")
-        averaged = map_batches(copies, _average, schema).toArrow().sort_by("first")
+        averaged = average_copies(map_batches(share, train, _PIECES)).toArrow().sort_by("first")
         if len(averaged):
             model = model.with_parameters(averaged["values"].combine_chunks().flatten().to_numpy())
     return model

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortkeep.llm import gru, reports
 from cohortkeep.llm.corpus import in_fold
 from cohortkeep.llm.gru import END, Gru, Trainer
-from cohortkeep.llm.language_model import ModelSettings, score_documents
+from cohortkeep.llm.language_model import ModelSettings, average_copies, score_documents
 from cohortkeep.llm.ragged import Ragged, offsets_of
 from tests.llm.corpora import ODD_ROWS, frame, prose, words_of
 from tests.results import bag
@@ -99,3 +99,14 @@ def test_without_training_rows_nothing_is_known(spark):
 def test_the_model_beats_unigrams_on_held_out_documents(spark, small_dir):
     rows = reports.language_model_scores(spark, small_dir).where("held_out").collect()
     assert sum(row.score > row.base_score for row in rows) > 0.9 * len(rows) > 100
+
+
+def test_the_mean_of_partial_means_is_the_weighted_mean_of_all_copies(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = session.range(1, 2001).selectExpr(
+        "explode(array(0L, 2L)) AS first", "id AS n_tokens", "array(float(id), 7F) AS values"
+    )
+    means = average_copies(copies).sort("first").collect()
+    expected = [(first, 2_001_000, pytest.approx([4001 / 3, 7])) for first in (0, 2)]
+    assert list(map(tuple, means)) == expected
