@@ -44,10 +44,22 @@ def mentioning(objects: DataFrame, types: Sequence[str]) -> DataFrame:
     return objects.where(F.exists(F.lit(list(types)), lambda name: content.contains(name)))
 
 
-def unreadable_files(files: DataFrame, objects: DataFrame) -> DataFrame:
+def summarize(objects: DataFrame, types: Sequence[str] = TEMPLATES) -> DataFrame:
+    """For each object, whether it ``is_utf8`` and which of the types are ``mentioned`` in it.
+
+    The texts are searched where they are read. A summary is a few bytes long, so a job can keep it
+    to choose manifests and to reject files without decoding or shuffling any content again.
+    """
+    if unknown := set(types).difference(TEMPLATES):
+        raise ValueError(f"Unknown manifest types {sorted(unknown)}. Choose from {TEMPLATES}.")
+    mentioned = F.filter(F.lit(list(types)), lambda name: F.contains("text", name))
+    return _texts(objects).select("file_remote_path", "is_utf8", mentioned.alias("mentioned"))
+
+
+def unreadable_files(files: DataFrame, summaries: DataFrame) -> DataFrame:
     """The files that have no content or are not UTF-8, each with its ``reason``."""
     return (
-        lookup(files, _texts(objects), ["file_remote_path"])
+        lookup(files, summaries, ["file_remote_path"])
         .selectExpr("file_id", "submission_id", "file_remote_path", f"{_WHY_UNREADABLE} AS reason")
         .where("reason IS NOT NULL")
     )
@@ -102,30 +114,21 @@ def template_rows(pieces: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def manifest_candidates(files: DataFrame, objects: DataFrame, types: Sequence[str]) -> DataFrame:
-    """Each data file once for every ``manifest_type`` that its text mentions anywhere.
-
-    The texts are searched where they are read, so no content is shuffled.
-    """
-    unknown = set(types).difference(TEMPLATES)
-    if unknown:
-        raise ValueError(f"Unknown manifest types {sorted(unknown)}. Choose from {TEMPLATES}.")
-    mentioned = F.filter(F.lit(list(types)), lambda name: F.contains("text", name))
-    mentions = _texts(objects).select(
-        "file_remote_path", F.explode(mentioned).alias("manifest_type")
-    )
+def manifest_candidates(files: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each data file once for every ``manifest_type`` that its text mentions anywhere."""
+    mentions = summaries.selectExpr("file_remote_path", "explode_outer(mentioned) AS manifest_type")
     return lookup(
         files.select("submission_id", "file_pos", "file_id", "file_remote_path"),
-        mentions,
+        mentions.where("manifest_type IS NOT NULL"),
         ["file_remote_path"],
         "inner",
     )
 
 
-def choose_manifests(files: DataFrame, objects: DataFrame, types: Sequence[str]) -> DataFrame:
+def choose_manifests(files: DataFrame, summaries: DataFrame) -> DataFrame:
     """For each submission and type, the first data file that mentions the type."""
     return (
-        manifest_candidates(files, objects, types)
+        manifest_candidates(files, summaries)
         .groupBy("submission_id", "manifest_type")
         .agg(
             *exprs(
@@ -146,7 +149,7 @@ def choose_manifests(files: DataFrame, objects: DataFrame, types: Sequence[str])
 def choose_guid_manifests(files: DataFrame, objects: DataFrame) -> DataFrame:
     """Each submission's sample manifest or, only if it has none, its subject manifest."""
     preference = F.array_position(F.lit(list(GUID_TEMPLATES)), F.col("manifest_type"))
-    candidates = manifest_candidates(files, objects, GUID_TEMPLATES)
+    candidates = manifest_candidates(files, summarize(objects, GUID_TEMPLATES))
     return first_per_key(candidates, ["submission_id"], [preference, "file_pos", "file_id"])
 
 

@@ -87,8 +87,12 @@ def collection_guids(
     return written.fillna("").select("collection_id", from_one_line("value").alias("guid"))
 
 
-def _submitted_rows(archive: Archive, loaded: DataFrame, types: Sequence[str]) -> DataFrame:
-    manifests = archive.manifests(loaded, types)
+def _submitted_rows(
+    archive: Archive, loaded: DataFrame, summaries: DataFrame, types: Sequence[str]
+) -> DataFrame:
+    chosen = templates.choose_manifests(archive.uploaded_files(DATA_FILE), summaries)
+    wanted = templates.mentioning(archive.table("stored_objects"), types)
+    manifests = templates.parse_templates(submissions.in_collections(chosen, loaded), wanted)
     return materialize(
         templates.template_rows(manifests, "collection_id", "submission_id", "manifest_type")
     )
@@ -108,11 +112,14 @@ def collection_original_manifests(
     union of all headers, and the data files that cannot be read as ``rejected_files``.
     """
     archive = Archive(spark, data_dir)
-    loaded = materialize(archive.loaded_submissions(collection_ids))
-    rows = _submitted_rows(archive, loaded, [manifest_type]).drop("manifest_type")
-    unreadable = templates.unreadable_files(
-        archive.listed_files(DATA_FILE), archive.table("stored_objects")
+    objects = archive.table("stored_objects")
+    loaded, summaries = side_by_side(
+        spark,
+        lambda: materialize(archive.loaded_submissions(collection_ids)),
+        lambda: materialize(templates.summarize(objects, [manifest_type])),
     )
+    rows = _submitted_rows(archive, loaded, summaries, [manifest_type]).drop("manifest_type")
+    unreadable = templates.unreadable_files(archive.listed_files(DATA_FILE), summaries)
     publish(
         spark,
         output_dir,
@@ -143,7 +150,9 @@ def grant_original_manifests(
     archive = Archive(spark, data_dir)
     grants = require_columns(archive.table(table), column)
     collections = grants.select(F.col(column).cast("string").alias("collection_id"))
-    rows = _submitted_rows(archive, archive.loaded_submissions(collections), manifest_types)
+    loaded = archive.loaded_submissions(collections)
+    summaries = templates.summarize(archive.table("stored_objects"), manifest_types)
+    rows = _submitted_rows(archive, loaded, summaries, manifest_types)
     exports = {
         name: as_quoted_csv(widen(keep_keys(rows, "manifest_type", name), {"cells": ""}))
         for name in manifest_types

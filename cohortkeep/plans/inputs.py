@@ -199,16 +199,11 @@ class Archive:
         """The listed files of the loaded submissions, with their collections."""
         return submissions.in_collections(self.listed_files(file_type), self.loaded_submissions())
 
-    def manifests(self, loaded: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
-        """Pieces of some submissions' manifests. Without types, of those that name their GUIDs."""
+    def manifests(self, loaded: DataFrame) -> DataFrame:
+        """Pieces of the manifests that name the GUIDs of some submissions."""
         objects = self.table("stored_objects")
-        files = self.uploaded_files(DATA_FILE)
-        chosen = (
-            templates.choose_manifests(files, objects, types)
-            if types
-            else templates.choose_guid_manifests(files, objects)
-        )
-        wanted = templates.mentioning(objects, types or templates.GUID_TEMPLATES)
+        chosen = templates.choose_guid_manifests(self.uploaded_files(DATA_FILE), objects)
+        wanted = templates.mentioning(objects, templates.GUID_TEMPLATES)
         return templates.parse_templates(submissions.in_collections(chosen, loaded), wanted)
 
     def collection_guids(self, collection_ids: Keys = None) -> DataFrame:

@@ -12,7 +12,7 @@ from cohortkeep.sources.files import read_objects
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.sinks import as_table
 from cohortkeep.sources.versions import publish
-from cohortkeep.terms import DATA_FILE, TEMPLATES
+from cohortkeep.terms import DATA_FILE
 
 
 def _files_and_objects(
@@ -50,7 +50,8 @@ def scan_template_csv(
         folder: Read the files under this folder instead of the stored objects.
     """
     files, objects = _files_and_objects(spark, data_dir, folder)
-    publish(spark, output_dir, rejected_files=as_table(templates.unreadable_files(files, objects)))
+    unreadable = templates.unreadable_files(files, templates.summarize(objects))
+    publish(spark, output_dir, rejected_files=as_table(unreadable))
     origin = ("submission_id", "template_name", "template_version")
     rows = templates.template_rows(templates.parse_templates(files, objects), "file_id", *origin)
     return (
@@ -62,7 +63,8 @@ def scan_template_csv(
 
 def first_matching_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the data file that serves as each submission's sample, subject and tissue manifest."""
-    return templates.choose_manifests(*_files_and_objects(spark, data_dir), TEMPLATES)
+    files, objects = _files_and_objects(spark, data_dir)
+    return templates.choose_manifests(files, templates.summarize(objects))
 
 
 def submission_guids(
@@ -73,7 +75,8 @@ def submission_guids(
     Writes the chosen manifests that have no such column as ``without_subjectkey``.
     """
     files, objects = _files_and_objects(spark, data_dir)
-    parsed = templates.parse_templates(templates.choose_guid_manifests(files, objects), objects)
+    wanted = templates.mentioning(objects, templates.GUID_TEMPLATES)
+    parsed = templates.parse_templates(templates.choose_guid_manifests(files, objects), wanted)
     manifests = materialize(
         templates.with_guids(parsed).select(
             "submission_id", "manifest_type", "file_id", "file_remote_path", "guids"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkeep.operators import harmonize, similarity
+from cohortkeep.operators import harmonize, similarity, templates
 from cohortkeep.operators.audits import explain_linkage
 from cohortkeep.operators.manifest import attach_subjects
 from cohortkeep.operators.naming import with_unique_names
@@ -54,6 +54,22 @@ def test_jobs_compute_and_read_only_what_they_need(spark, tiny_dir):
     assert "ReadSchema: struct<file_remote_path:string,status:string>" in plan
 
 
+def test_one_summary_of_the_objects_both_chooses_and_rejects_files(spark):
+    objects = spark.sql(
+        """VALUES ('1', binary('genomics_sample,3')), ('2', binary('notes')), ('3', X'FF'),
+                  ('4', NULL) AS objects(uri, content)"""
+    )
+    listed = spark.range(1, 6).selectExpr(
+        "id AS file_id", "id AS file_pos", "'7' AS submission_id", "string(id) AS file_remote_path"
+    )
+    summaries = templates.summarize(objects)
+    assert summaries.columns == ["file_remote_path", "is_utf8", "mentioned"]
+    chosen = templates.choose_manifests(listed, summaries)
+    assert bag(chosen, "file_id", "manifest_type") == {(1, "genomics_sample"): 1}
+    rejected = bag(templates.unreadable_files(listed, summaries), "file_id", "reason")
+    assert rejected == {(3, "not_utf8"): 1, (4, "no_content"): 1, (5, "no_content"): 1}
+
+
 def test_a_hot_key_is_split_even_in_a_join_to_its_own_aggregate(as_if_large):
     ids = as_if_large.range(0, ROWS, 1, 16)
     rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(id || '') AS payload")
