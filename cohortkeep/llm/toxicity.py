@@ -13,7 +13,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +21,8 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkeep.llm.corpus import ids_and_texts, stage
@@ -65,6 +65,9 @@ _USUAL_WORDS, _LEAST_WORDS = 200, 50
 # What a weight costs in the fit, by its size and by half its square.
 _LASSO, _RIDGE = 0.03, 0.03
 _FIT_STEPS = 300
+# About so many pairs of a toxic text and a term are worked on in one piece.
+_TASK_MENTIONS = 1_000_000
+_SHARES_PER_SUM = 16
 # Up to this many labels, about 64 MB, go to the texts. Beyond that the texts are shuffled to them.
 _BROADCAST_LABELS = 1_000_000
 
@@ -121,10 +124,12 @@ def learn_lexicon(
     next to insults gets none. Null IDs and labels are passed over, and of conflicting labels 1
     counts. Without toxic examples the lexicon is empty.
 
+    Every labelled text enters the fit, and copies with the same label enter it once.
+
     Args:
         max_terms: The size of the lexicon at most, which bounds its broadcast.
-        max_examples: How many distinct toxic texts the fit uses, chosen by hash. Clean texts enter
-            it through their counts, so all of them do.
+        max_examples: About how many toxic texts are worked on in one piece. More are spread over
+            tasks, which gives the same weights.
     """
     spark, exceptions = docs.sparkSession, tuple(exceptions)
     toxic = (F.max(F.col("toxic").cast("int")) > 0).alias("toxic")
@@ -132,7 +137,8 @@ def learn_lexicon(
     known = stage(labels.where("toxic IS NOT NULL").groupBy(doc_id).agg(toxic))
     if known.count() <= _BROADCAST_LABELS:
         known = F.broadcast(known)
-    labelled = stage(ids_and_texts(docs).join(known, "doc_id").drop("doc_id"))
+    copies = ids_and_texts(docs).join(known, "doc_id").groupBy("text", "toxic")
+    labelled = stage(copies.agg(F.count("*").alias("n_rows")))
     candidates = _candidates(labelled, exceptions, max_terms)
     if not len(candidates):
         return Lexicon({}, exceptions)
@@ -140,17 +146,8 @@ def learn_lexicon(
     matcher = spark.sparkContext.broadcast(_Matcher(terms, exceptions))
     kind = "terms array<int>, doses array<double>"
     mentions = from_text(spark, partial(_mentions, matcher), kind)
-    examples = (
-        labelled.where("toxic")
-        .select(F.xxhash64("text").alias("key"), mentions.alias("found"))
-        .select("key", "found.*")
-        .distinct()
-        .orderBy("key")
-        .limit(max_examples)
-        .toArrow()
-    )
-    found, doses = (Ragged.of_lists(examples[name].combine_chunks()) for name in ("terms", "doses"))
-    weights = _fit_weights(found, doses.values, candidates["clean_dose"].to_numpy()).round(3)
+    examples = stage(labelled.where("toxic").select(mentions.alias("found")).select("found.*"))
+    weights = _fit_weights(examples, candidates["clean_dose"].to_numpy(), max_examples).round(3)
     return Lexicon({term: w for term, w in zip(terms, weights.tolist()) if w > 0}, exceptions)
 
 
@@ -226,14 +223,14 @@ def _mentions(matcher: Broadcast[_Matcher], texts: pa.Array) -> pa.Array:
 
 
 def _candidates(labelled: DataFrame, exceptions: Iterable[str], limit: int) -> pa.Table:
-    """The words of two or more toxic texts and of no more clean ones, the most telling first."""
-    schema = "term string, n_toxic bigint, n_clean bigint, clean_dose double"
-    sums = [F.sum(name).alias(name) for name in ("n_toxic", "n_clean", "clean_dose")]
+    """The words with two or more toxic labels, and in no more clean texts than toxic ones."""
+    schema = "term string, n_labels bigint, n_toxic bigint, n_clean bigint, clean_dose double"
+    sums = [F.sum(name).alias(name) for name in ("n_labels", "n_toxic", "n_clean", "clean_dose")]
     return (
         map_batches(labelled, partial(_count_terms, matcher=_Matcher((), exceptions)), schema)
         .groupBy("term")
         .agg(*sums)
-        .where("n_toxic >= greatest(2, n_clean) AND length(term) <= 64")
+        .where("n_labels >= 2 AND n_toxic >= n_clean AND length(term) <= 64")
         .orderBy(F.expr("n_clean - n_toxic"), "term")
         .limit(limit)
         .toArrow()
@@ -246,6 +243,7 @@ def _count_terms(batches: Batches, matcher: _Matcher) -> Batches:
         words = split_words(pa.array(texts, pa.string()))
         codes, size = words.codes, len(words.vocabulary)
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        toxic_labels = toxic * batch["n_rows"].to_numpy()
         rows = np.repeat(np.arange(len(batch)), codes.lengths)
         pairs = np.sort(rows << 32 | codes.values)
         holders, terms = np.divmod(pairs[run_starts(pairs)], 1 << 32)
@@ -253,6 +251,7 @@ def _count_terms(batches: Batches, matcher: _Matcher) -> Batches:
         yield pa.record_batch(
             {
                 "term": words.vocabulary.cast(pa.string()),
+                "n_labels": np.bincount(terms, toxic_labels[holders], size).astype(np.int64),
                 "n_toxic": np.bincount(terms[toxic[holders]], minlength=size),
                 "n_clean": np.bincount(terms[~toxic[holders]], minlength=size),
                 "clean_dose": np.bincount(codes.values, clean_doses, size).astype(float),
@@ -260,17 +259,58 @@ def _count_terms(batches: Batches, matcher: _Matcher) -> Batches:
         )
 
 
-def _fit_weights(found: Ragged, doses: np.ndarray, clean_doses: np.ndarray) -> np.ndarray:
+class _Examples:
+    """Some toxic texts, as the numbers and doses of the terms in each."""
+
+    def __init__(self, terms: pa.Array, doses: pa.Array) -> None:
+        found = Ragged.of_lists(terms)
+        self._rows = np.repeat(np.arange(len(terms)), found.lengths)
+        self._terms, self._doses = found.values, Ragged.of_lists(doses).values
+
+    @classmethod
+    def of_rows(cls, rows: list[Row]) -> _Examples:
+        terms = pa.array([row.terms for row in rows], pa.list_(pa.int64()))
+        return cls(terms, pa.array([row.doses for row in rows], pa.list_(pa.float64())))
+
+    def gains(self, weights: np.ndarray) -> np.ndarray:
+        """How fast the log-likelihood of these texts rises with each weight."""
+        rates = np.bincount(self._rows, self._doses * weights[self._terms])
+        unexplained = 1 / np.expm1(np.clip(rates, 1e-9, 50))
+        return np.bincount(self._terms, self._doses * unexplained[self._rows], len(weights))
+
+
+def _fit_weights(examples: DataFrame, clean_doses: np.ndarray, max_examples: int) -> np.ndarray:
+    """Fit to all examples. Gains are sums over texts, so tasks can each compute a share."""
+    n_texts, n_mentions = examples.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    n_tasks = math.ceil(max(n_texts / max_examples, n_mentions / _TASK_MENTIONS))
+    if n_tasks == 1:
+        columns = (column.combine_chunks() for column in examples.toArrow().columns)
+        return _maximize(_Examples(*columns).gains, clean_doses)
+    pieces = examples.repartition(n_tasks).rdd.glom().map(_Examples.of_rows)
+    pieces.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def gains(weights: np.ndarray) -> np.ndarray:
+        shared = pieces.context.broadcast(weights)
+        try:
+            shares = pieces.map(lambda piece: piece.gains(shared.value))
+            return shares.treeReduce(np.add, depth=math.ceil(math.log(n_tasks, _SHARES_PER_SUM)))
+        finally:
+            shared.destroy()
+
+    try:
+        return _maximize(gains, clean_doses)
+    finally:
+        pieces.unpersist()
+
+
+def _maximize(gains_at: Callable[[np.ndarray], np.ndarray], clean_doses: np.ndarray) -> np.ndarray:
     """Maximize the penalized likelihood that toxic texts score 1 and clean ones 0.
 
     A weight gains from the toxic texts that nothing else explains, and costs in the clean ones.
     Each step moves it by a root of the ratio of the two, which keeps it from turning negative.
     """
-    rows = np.repeat(np.arange(len(found.lengths)), found.lengths)
     weights = np.full(len(clean_doses), 0.1)
     for _ in range(_FIT_STEPS):
-        rates = np.bincount(rows, doses * weights[found.values])
-        unexplained = 1 / np.expm1(np.clip(rates, 1e-9, 50))
-        gains = np.bincount(found.values, doses * unexplained[rows], len(weights))
+        gains = gains_at(weights)
         weights *= np.clip(gains / (clean_doses + _LASSO + _RIDGE * weights), 0.01, 100) ** 0.15
     return weights

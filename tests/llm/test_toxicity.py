@@ -17,6 +17,18 @@ from tests.results import bag, rows_of
 LEXICON = Lexicon({"idiot": 2.0, "Trash": 1.0, "shut up": 0.5})
 
 
+def learned(spark, toxic: list[str], clean: list[str], **options) -> Lexicon:
+    rows = [*enumerate([*toxic, *clean])]
+    labels = [(n, int(n < len(toxic))) for n, _ in rows]
+    labels = spark.createDataFrame(labels, "doc_id int, toxic int")
+    return learn_lexicon(frame(spark, rows), labels, **options)
+
+
+def texts_with(word: str, seeds: range) -> list[str]:
+    """Texts of 200 words, of which all others are common ones."""
+    return [f"{word} {prose(199, seed, vocabulary=50)}" for seed in seeds]
+
+
 @pytest.mark.parametrize(
     ("text", "folded"),
     [
@@ -86,6 +98,25 @@ def test_excused_mentions_do_not_keep_a_word_out_of_the_lexicon(spark):
     assert list(weights) == ["jerk"] and weights["jerk"] > 1
 
 
+def test_verdicts_do_not_depend_on_how_many_examples_fit_in_one_piece(spark):
+    toxic = texts_with("zork", range(200)) + texts_with("snarf", range(200, 202))
+    clean = texts_with("zork", range(300, 320)) + texts_with("fine", range(400, 1000))
+    whole, spread = learned(spark, toxic, clean), learned(spark, toxic, clean, max_examples=30)
+    unseen = [texts_with(word, range(1000, 1001))[0] for word in ("fine", "zork", "snarf")]
+    assert bag(drop_toxic(frame(spark, [*enumerate(unseen)]), spread), "doc_id") == rows_of((0,))
+    assert spread.weights == pytest.approx(whole.weights)
+    assert spread.weights["zork"] == pytest.approx(math.log(1 + 200 / 20), abs=0.01)
+
+
+def test_copies_count_once_among_toxic_and_clean_texts_alike(spark):
+    toxic, harmless = texts_with("zork", range(20)), texts_with("zork", range(20, 22))
+    clean = texts_with("fine", range(100, 200))
+    once = learned(spark, toxic, harmless + clean)
+    assert list(once.weights) == ["zork"]
+    assert learned(spark, toxic * 8, harmless * 8 + clean) == once
+    assert learned(spark, toxic, harmless * 50 + clean) == once
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = [n for n in range(60) if zlib.crc32(str(n).encode()) % 3 == 1]
     rows = [(n, "zork zork" if n in held_out else "fine") for n in range(60)]
