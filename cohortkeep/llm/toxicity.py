@@ -70,6 +70,8 @@ _TASK_MENTIONS = 1_000_000
 _SHARES_PER_SUM = 16
 # Up to this many labels, about 64 MB, go to the texts. Beyond that the texts are shuffled to them.
 _BROADCAST_LABELS = 1_000_000
+# Likewise for the candidates and the words of the toxic texts.
+_BROADCAST_TERMS = 500_000
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     exceptions: Iterable[str] = DEFAULT_EXCEPTIONS,
-    max_terms: int = 5_000,
+    *,
     max_examples: int = 20_000,
 ) -> Lexicon:
     """Learn terms and weights from the documents that ``labels`` marks as ``toxic`` 1 or 0.
@@ -124,10 +126,10 @@ def learn_lexicon(
     next to insults gets none. Null IDs and labels are passed over, and of conflicting labels 1
     counts. Without toxic examples the lexicon is empty.
 
-    Every labelled text enters the fit, and copies with the same label enter it once.
+    Every labelled text enters the fit, and copies with the same label enter it once. Every
+    candidate is fitted, and all that get a weight are in the lexicon.
 
     Args:
-        max_terms: The size of the lexicon at most, which bounds its broadcast.
         max_examples: About how many toxic texts are worked on in one piece. More are spread over
             tasks, which gives the same weights.
     """
@@ -138,17 +140,21 @@ def learn_lexicon(
     if known.count() <= _BROADCAST_LABELS:
         known = F.broadcast(known)
     copies = ids_and_texts(docs).join(known, "doc_id").groupBy("text", "toxic")
-    labelled = stage(copies.agg(F.count("*").alias("n_rows")))
-    candidates = _candidates(labelled, exceptions, max_terms)
-    if not len(candidates):
+    texts = copies.agg(F.count("*").alias("n_rows"))
+    labelled = stage(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    matcher = _Matcher((), exceptions)
+    candidates = stage(_candidates(labelled, matcher))
+    costs = candidates.select("term_id", "clean_dose").toArrow().sort_by("term_id")
+    if not len(costs):
         return Lexicon({}, exceptions)
-    terms = candidates["term"].to_pylist()
-    matcher = spark.sparkContext.broadcast(_Matcher(terms, exceptions))
-    kind = "terms array<int>, doses array<double>"
-    mentions = from_text(spark, partial(_mentions, matcher), kind)
-    examples = stage(labelled.where("toxic").select(mentions.alias("found")).select("found.*"))
-    weights = _fit_weights(examples, candidates["clean_dose"].to_numpy(), max_examples).round(3)
-    return Lexicon({term: w for term, w in zip(terms, weights.tolist()) if w > 0}, exceptions)
+    term_ids, clean_doses = (column.to_numpy() for column in costs.columns)
+    terms = candidates.select("term", "term_id")
+    lookup = F.broadcast(terms) if len(term_ids) <= _BROADCAST_TERMS else terms
+    examples = stage(_examples(labelled, lookup, matcher))
+    weights = _fit_weights(examples, term_ids, clean_doses, max_examples).round(3)
+    fitted = pa.table({"term_id": term_ids, "weight": weights}).filter(weights > 0)
+    weighted = terms.join(spark.createDataFrame(fitted), "term_id").select("term", "weight")
+    return Lexicon(dict(sorted(weighted.collect())), exceptions)
 
 
 class _Matcher:
@@ -214,26 +220,40 @@ def _score(shared: Broadcast[tuple[_Matcher, list[float]]], texts: pa.Array) ->
     )
 
 
-def _mentions(matcher: Broadcast[_Matcher], texts: pa.Array) -> pa.Array:
-    found = [matcher.value.doses(text) for text in texts.to_pylist()]
-    return struct_of(
-        terms=pa.array([list(doses) for doses in found], pa.list_(pa.int32())),
-        doses=pa.array([list(doses.values()) for doses in found], pa.list_(pa.float64())),
+def _mentions(matcher: _Matcher, texts: pa.Array) -> pa.Array:
+    found = []
+    for text in texts.to_pylist():
+        scale = float(_length_scale(fold(text).count(" ") + 1))
+        counts = Counter(matcher.unexcused(text).split())
+        found.append([(word, count * scale) for word, count in counts.items()])
+    return pa.array(found, pa.list_(pa.struct({"term": pa.string(), "dose": pa.float64()})))
+
+
+def _examples(labelled: DataFrame, terms: DataFrame, matcher: _Matcher) -> DataFrame:
+    """For each toxic text with some of the terms, their IDs and doses."""
+    kind = "array<struct<term: string, dose: double>>"
+    mentions = from_text(labelled.sparkSession, partial(_mentions, matcher), kind)
+    return (
+        labelled.where("toxic")
+        .select("text_id", mentions.alias("found"))
+        .select("text_id", F.inline("found"))
+        .join(terms, "term")
+        .groupBy("text_id")
+        .agg(F.sort_array(F.collect_list(F.struct("term_id", "dose"))).alias("found"))
+        .selectExpr("found.term_id AS terms", "found.dose AS doses")
     )
 
 
-def _candidates(labelled: DataFrame, exceptions: Iterable[str], limit: int) -> pa.Table:
+def _candidates(labelled: DataFrame, matcher: _Matcher) -> DataFrame:
     """The words with two or more toxic labels, and in no more clean texts than toxic ones."""
     schema = "term string, n_labels bigint, n_toxic bigint, n_clean bigint, clean_dose double"
     sums = [F.sum(name).alias(name) for name in ("n_labels", "n_toxic", "n_clean", "clean_dose")]
     return (
-        map_batches(labelled, partial(_count_terms, matcher=_Matcher((), exceptions)), schema)
+        map_batches(labelled, partial(_count_terms, matcher=matcher), schema)
         .groupBy("term")
         .agg(*sums)
         .where("n_labels >= 2 AND n_toxic >= n_clean AND length(term) <= 64")
-        .orderBy(F.expr("n_clean - n_toxic"), "term")
-        .limit(limit)
-        .toArrow()
+        .select("term", F.monotonically_increasing_id().alias("term_id"), "clean_dose")
     )
 
 
@@ -260,17 +280,19 @@ def _count_terms(batches: Batches, matcher: _Matcher) -> Batches:
 
 
 class _Examples:
-    """Some toxic texts, as the numbers and doses of the terms in each."""
+    """Some toxic texts, as the doses of their terms and those terms' places among sorted IDs."""
 
-    def __init__(self, terms: pa.Array, doses: pa.Array) -> None:
+    def __init__(self, term_ids: np.ndarray, terms: pa.Array, doses: pa.Array) -> None:
         found = Ragged.of_lists(terms)
         self._rows = np.repeat(np.arange(len(terms)), found.lengths)
-        self._terms, self._doses = found.values, Ragged.of_lists(doses).values
+        self._terms = np.searchsorted(term_ids, found.values)
+        self._doses = Ragged.of_lists(doses).values
 
     @classmethod
-    def of_rows(cls, rows: list[Row]) -> _Examples:
+    def of_rows(cls, term_ids: Broadcast[np.ndarray], rows: list[Row]) -> _Examples:
         terms = pa.array([row.terms for row in rows], pa.list_(pa.int64()))
-        return cls(terms, pa.array([row.doses for row in rows], pa.list_(pa.float64())))
+        doses = pa.array([row.doses for row in rows], pa.list_(pa.float64()))
+        return cls(term_ids.value, terms, doses)
 
     def gains(self, weights: np.ndarray) -> np.ndarray:
         """How fast the log-likelihood of these texts rises with each weight."""
@@ -279,14 +301,17 @@ class _Examples:
         return np.bincount(self._terms, self._doses * unexplained[self._rows], len(weights))
 
 
-def _fit_weights(examples: DataFrame, clean_doses: np.ndarray, max_examples: int) -> np.ndarray:
+def _fit_weights(
+    examples: DataFrame, term_ids: np.ndarray, clean_doses: np.ndarray, max_examples: int
+) -> np.ndarray:
     """Fit to all examples. Gains are sums over texts, so tasks can each compute a share."""
     n_texts, n_mentions = examples.agg(F.count("*"), F.sum(F.size("terms"))).first()
     n_tasks = math.ceil(max(n_texts / max_examples, n_mentions / _TASK_MENTIONS))
     if n_tasks == 1:
         columns = (column.combine_chunks() for column in examples.toArrow().columns)
-        return _maximize(_Examples(*columns).gains, clean_doses)
-    pieces = examples.repartition(n_tasks).rdd.glom().map(_Examples.of_rows)
+        return _maximize(_Examples(term_ids, *columns).gains, clean_doses)
+    shared_ids = examples.sparkSession.sparkContext.broadcast(term_ids)
+    pieces = examples.repartition(n_tasks).rdd.glom().map(partial(_Examples.of_rows, shared_ids))
     pieces.persist(StorageLevel.MEMORY_AND_DISK)
 
     def gains(weights: np.ndarray) -> np.ndarray:

@@ -117,6 +117,24 @@ def test_copies_count_once_among_toxic_and_clean_texts_alike(spark):
     assert learned(spark, toxic, harmless * 50 + clean) == once
 
 
+@pytest.mark.parametrize("n_versions", [1, 4])
+def test_a_long_text_with_thousands_of_copies_crowds_out_no_insult(spark, n_versions):
+    rant = prose(6000, seed=0, vocabulary=10**6)
+    copies = [rant + " again" * (n % n_versions) for n in range(2000)]
+    clean = texts_with("fine", range(100, 200))
+    lexicon = learned(spark, copies + texts_with("zork", range(3)), clean)
+    unseen = [texts_with(word, range(1000, 1001))[0] for word in ("fine", "zork")]
+    assert bag(drop_toxic(frame(spark, [*enumerate(unseen)]), lexicon), "doc_id") == rows_of((0,))
+
+
+def test_all_of_thousands_of_insults_are_learned(spark):
+    insults = set(prose(6000, seed=0, vocabulary=10**6).split())
+    toxic = [f"{opening} {insult}" for insult in insults for opening in ("you", "what a")]
+    clean = [f"what a day you had {n}" for n in range(len(toxic))]
+    weights = learned(spark, toxic, clean).weights
+    assert len(weights) == len(insults) and all(weights[insult] > 1 for insult in insults)
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = [n for n in range(60) if zlib.crc32(str(n).encode()) % 3 == 1]
     rows = [(n, "zork zork" if n in held_out else "fine") for n in range(60)]
