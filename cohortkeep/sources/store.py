@@ -3,38 +3,52 @@
 A table's first commit writes a plain table. Later ones publish only the changed rows, as a layer
 above it, so their cost follows the size of the change. All tables of a store change together or not
 at all.
+
+A table may be split by a hash of the columns that it is searched by. Its layers are then ordinary
+partitioned Parquet, and Spark's partition pruning spares a small search most of their files.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortkeep.operators.relational import join_nulls_equal
-from cohortkeep.sources.scratch import scratch_folder
+from cohortkeep.sources.scratch import materialize_as_table, scratch_folder, side_by_side
 from cohortkeep.sources.sinks import Writer, as_table
 from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.versions import latest_version, next_version, write_version
+from cohortkeep.tuning import PARTITION_ROWS
 
 # Once a table has this many layers, its next commit merges the changes into one layer. If they have
 # grown to this share of the plain table below them, it rewrites the table instead.
 MAX_LAYERS = 8
 REWRITE_SHARE = 0.25
+# A layer has as many partitions as its rows need, rounded up to a power of two. So a partition of a
+# large layer lies within one partition of each smaller one.
+MAX_PARTITIONS = 4096
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Rows that replace all stored rows with their keys, and keys whose stored rows go."""
+    """Rows that replace all stored rows with their keys, and keys whose stored rows go.
+
+    Attributes:
+        keys: Without any, the rows replace the whole table.
+        split_by: Those of the keys by which the table is partitioned.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     cleared: DataFrame | None = None
+    split_by: Sequence[str] = ()
 
     def as_layer(self) -> DataFrame:
         """The rows, and for each cleared key a row that only hides what lies below it."""
@@ -56,6 +70,7 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder or scratch_folder(spark))
         self.version = latest_version(spark, self.folder)
+        self._listed: dict[str, dict[str, DataFrame]] = {}
 
     @property
     def properties(self) -> Mapping[str, Any]:
@@ -67,11 +82,30 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        if name not in self:
-            raise KeyError(f"No table {name!r} has been stored in {self.folder}.")
-        base, *changes = self._layers(name)
-        base, keys = base.drop("_cleared"), self._tables[name]["keys"]
-        return _overlay(base, _topmost(changes, keys), keys) if changes else base
+        return _current(self._layers(name), self._tables[name]["keys"])
+
+    def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with some ``wanted`` row in the table's ``split_by`` columns.
+
+        Null matches null. Only the partitions that the wanted values fall into are read. Their
+        numbers, at most ``MAX_PARTITIONS``, are found here and now.
+        """
+        layers, table = self._layers(name), self._tables[name]
+        if not (split_by := table.get("split_by")):
+            raise ValueError(f"The table {name!r} in {self.folder} is not split by any column.")
+        # Equal numbers of different types hash differently.
+        typed = (F.col(key).cast(layers[0].schema[key].dataType) for key in split_by)
+        wanted, touched = wanted.select(*typed).distinct(), []
+        if (finest := max(table["partitions"])) > 1:
+            wanted = materialize_as_table(wanted)
+            touched = wanted.select(_partition(split_by, finest)).distinct().collect()
+
+        def narrowed(layer: DataFrame, count: int) -> DataFrame:
+            if count > 1:
+                layer = layer.where(F.col("_partition").isin({row[0] % count for row in touched}))
+            return join_nulls_equal(layer, wanted, split_by, "left_semi")
+
+        return _current(list(map(narrowed, layers, table["partitions"])), table["keys"])
 
     def commit(
         self,
@@ -82,13 +116,15 @@ class TableStore:
         """Change some tables, write the run's reports and note facts, all in one step."""
         version = next_version(self.folder, self.version)
         tables, outputs = dict(self._tables), dict(reports or {})
-        for name, upsert in upserts.items():
-            below, layer = self._next_layer(name, upsert)
-            outputs[name] = as_table(layer)
+        planned = side_by_side(self.spark, *(partial(self._plan, *one) for one in upserts.items()))
+        for (name, upsert), (n_below, count, writer) in zip(upserts.items(), planned, strict=True):
+            outputs[name], below = writer, tables.get(name, {})
             tables[name] = {
                 "keys": list(upsert.keys),
+                "split_by": list(upsert.split_by),
                 "schema": upsert.rows.schema.jsonValue(),
-                "layers": [*below, version.folder],
+                "layers": [*below.get("layers", [])[:n_below], version.folder],
+                "partitions": [*below.get("partitions", [1] * n_below)[:n_below], count],
             }
         version = replace(version, properties={**self.properties, **properties, "tables": tables})
         write_version(self.spark, version, outputs)
@@ -102,20 +138,46 @@ class TableStore:
         return [f"{self.folder}/{folder}/{name}" for folder in self._tables[name]["layers"]]
 
     def _layers(self, name: str) -> list[DataFrame]:
-        schema = StructType.fromJson(self._tables[name]["schema"]).add("_cleared", "boolean")
-        return [self.spark.read.schema(schema).parquet(path) for path in self._paths(name)]
-
-    def _next_layer(self, name: str, upsert: Upsert) -> tuple[list[str], DataFrame]:
-        """The folders of the layers that stay, and the rows to write above them."""
+        """A table's layers from the bottom up. They never change, so each is listed only once."""
         if name not in self:
-            return [], upsert.rows
-        folders = self._tables[name]["layers"]
-        if len(folders) < MAX_LAYERS:
-            return folders, upsert.as_layer()
+            raise KeyError(f"No table {name!r} has been stored in {self.folder}.")
+        schema = StructType.fromJson(self._tables[name]["schema"]).add("_cleared", "boolean")
+        known = self._listed.get(name, {})
+        self._listed[name] = {
+            path: known[path] if path in known else self.spark.read.schema(schema).parquet(path)
+            for path in self._paths(name)
+        }
+        return list(self._listed[name].values())
+
+    def _plan(self, name: str, upsert: Upsert) -> tuple[int, int, Writer]:
+        """How many layers stay, and the partitions and the writer of the one above them."""
+        n_below, layer = self._next_layer(name, upsert)
+        needed = math.ceil(layer.count() / PARTITION_ROWS.of(self.spark)) if upsert.split_by else 1
+        if needed <= 1:
+            return n_below, 1, as_table(layer)
+        count = min(1 << (needed - 1).bit_length(), MAX_PARTITIONS)
+        placed = layer.withColumn("_partition", _partition(upsert.split_by, count))
+        # Rebalancing gives a partition one file, unless a hot key fills it and tasks must share it.
+        return n_below, count, as_table(placed.hint("rebalance", "_partition"), "_partition")
+
+    def _next_layer(self, name: str, upsert: Upsert) -> tuple[int, DataFrame]:
+        if name not in self or not upsert.keys:
+            return 0, upsert.rows
+        if (height := len(self._paths(name))) < MAX_LAYERS:
+            return height, upsert.as_layer()
         base_size, *sizes = (StoragePath(self.spark, path).size() for path in self._paths(name))
         if sum(sizes) >= base_size * REWRITE_SHARE:
-            return [], upsert.applied_to(self.read(name))
-        return folders[:1], _topmost([*self._layers(name)[1:], upsert.as_layer()], upsert.keys)
+            return 0, upsert.applied_to(self.read(name))
+        return 1, _topmost([*self._layers(name)[1:], upsert.as_layer()], upsert.keys)
+
+
+def _partition(columns: Sequence[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
+
+
+def _current(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    base, changes = layers[0].drop("_cleared", "_partition"), layers[1:]
+    return _overlay(base, _topmost(changes, keys), keys) if changes else base
 
 
 def _overlay(table: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,6 +187,7 @@ def _overlay(table: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFra
 
 def _topmost(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """For each key, its rows in the last layer that has it."""
+    layers = [layer.drop("_partition") for layer in layers]
     if len(layers) == 1:
         return layers[0]
     stacked = reduce(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkeep.sources.schemas import TABLES
 from cohortkeep.sources.storage import StoragePath
+from cohortkeep.tuning import SMALL_INPUT_BYTES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is so small that shuffling it is quicker than finding out how not to."""
+    return StoragePath(spark, f"{data_dir}/{name}.parquet").size() <= SMALL_INPUT_BYTES.of(spark)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
     # A stream needs the columns in the order of a scan, which has any partition columns last.

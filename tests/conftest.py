@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cohortkeep.session import build_session
+from cohortkeep.tuning import Size
 from tests import awkward
 from tests.builders import write_tables
 
@@ -25,6 +27,19 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def tuned(spark):
+    """Make a session whose sizes are so small that a test's few rows count as many."""
+
+    def session_with(sizes: Mapping[Size, int]) -> SparkSession:
+        session = spark.newSession()
+        for size, value in sizes.items():
+            session.conf.set(size.key, str(value))
+        return session
+
+    return session_with
+
+
 def _table_set(name: str) -> str:
     if not (folder := os.environ.get("TEST_DATA_DIR")):
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the tables {name}.", pytrace=False)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkeep.operators import harmonize, similarity, templates
@@ -17,6 +16,7 @@ from cohortkeep.operators.relational import lookup
 from cohortkeep.plans import files, records
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS
+from tests.costs import largest_share
 from tests.results import bag, plan_text
 
 ROWS = 60_000
@@ -34,13 +34,7 @@ def as_if_large(spark):
     return session
 
 
-def largest_share(rows: DataFrame) -> float:
-    """The share of a result's rows that its busiest task produces."""
-    sizes = bag(rows.withColumn("task", F.spark_partition_id()), "task")
-    return max(sizes.values()) / sizes.total()
-
-
-def test_each_body_is_parsed_once_and_shuffled_once(spark, tiny_dir):
+def test_each_body_of_a_small_table_is_parsed_once_and_shuffled_once(spark, tiny_dir):
     plan = plan_text(Archive(spark, tiny_dir).sample_files())
     assert plan.count("from_json(") == 1
     assert plan.count("Exchange ") == 1

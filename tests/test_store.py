@@ -9,11 +9,13 @@ import pytest
 from cohortkeep.sources import store
 from cohortkeep.sources.scratch import shared_folder
 from cohortkeep.sources.store import TableStore, Upsert
+from cohortkeep.tuning import PARTITION_ROWS
 from tests.results import bag
 
 
 @pytest.mark.parametrize("share", [0, 1000], ids=["table rewritten", "changes merged"])
-def test_store_behaves_like_a_dictionary_across_compactions(spark, out, monkeypatch, share):
+def test_store_behaves_like_a_dictionary_across_compactions(tuned, out, monkeypatch, share):
+    spark = tuned({PARTITION_ROWS: 2})
     monkeypatch.setattr(store, "REWRITE_SHARE", share)
     monkeypatch.setattr(store, "MAX_LAYERS", 3)
     chance, expected = random.Random(4), {}
@@ -27,6 +29,7 @@ def test_store_behaves_like_a_dictionary_across_compactions(spark, out, monkeypa
             spark.createDataFrame(rows, "key int, value int").coalesce(1),
             ["key"],
             spark.createDataFrame([(key,) for key in cleared], "key int").coalesce(1),
+            split_by=["key"],
         )
         TableStore(spark, out).commit({"table": upsert}, step=step)
 
@@ -36,6 +39,26 @@ def test_store_behaves_like_a_dictionary_across_compactions(spark, out, monkeypa
         assert bag(reopened.read("table")) == Counter(
             (key, value) for key, values in expected.items() for value in values
         )
+        wanted = chance.sample(keys, 3)
+        as_longs = spark.createDataFrame([(key,) for key in wanted], "key bigint").coalesce(1)
+        assert bag(reopened.read_matching("table", as_longs)) == Counter(
+            (key, value) for key in wanted for value in expected.get(key, ())
+        )
+
+
+def test_each_layer_gets_the_partitions_that_its_own_rows_need(tuned, out):
+    spark = tuned({PARTITION_ROWS: 100})
+    tables = TableStore(spark, out)
+    for n_rows in (900, 150, 3):
+        tables.commit({"table": Upsert(spark.range(n_rows), ["id"], split_by=["id"])})
+    assert tables.properties["tables"]["table"]["partitions"] == [16, 2, 1]
+    assert tables.read_matching("table", spark.range(0)).isEmpty()
+
+    for n_rows in (5, 1):
+        tables.commit({"whole": Upsert(spark.range(n_rows), keys=())})
+    assert tables.read("whole").count() == 1
+    with pytest.raises(ValueError, match="not split"):
+        tables.read_matching("whole", spark.range(1))
 
 
 def test_the_second_of_two_writers_fails_instead_of_hiding_the_first(spark, out):
