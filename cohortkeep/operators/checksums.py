@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import exprs
 from cohortkeep.functions.paths import s3_bucket, s3_key
 from cohortkeep.functions.text import as_integer, utf8_text
-from cohortkeep.operators.hot_keys import join_in_blocks
+from cohortkeep.operators.hot_keys import join_in_blocks, spread
 from cohortkeep.operators.relational import lookup
 from cohortkeep.settings import Settings
 from cohortkeep.sources.scratch import materialize
 
 # What marks an object as a checksum manifest, anywhere in its key.
 MANIFEST_MARK = ".manifest"
+LINES_PER_PIECE = 5000
 _METADATA_COLUMNS = (
     "file_format",
     "datasetid",
@@ -26,18 +27,34 @@ _METADATA_COLUMNS = (
 )
 
 
+def manifests_among(objects: DataFrame, settings: Settings) -> DataFrame:
+    """The objects or listed files whose ``uri`` is that of a checksum manifest in the mirror."""
+    in_mirror = objects.where(s3_bucket("uri") == settings.mirror_bucket)
+    return in_mirror.where(s3_key("uri").contains(MANIFEST_MARK))
+
+
 def manifest_lines(objects: DataFrame, settings: Settings) -> DataFrame:
-    """Every non-empty line of the mirror's readable manifests, with its tab-separated fields."""
+    """The ``lines_in`` the readable manifests among stored objects. Many tasks share a long one."""
+    cut = F.lit(rf"(?!\z)(?:[^\n]*+\n?+){{1,{LINES_PER_PIECE}}}+")
+    texts = F.posexplode_outer(F.regexp_extract_all(utf8_text("content"), cut, 0))
+    pieces = manifests_among(objects, settings).select("uri", texts.alias("index", "text"))
+    before = F.col("index").cast("bigint") * LINES_PER_PIECE
+    return lines_in(spread(pieces.select("uri", before.alias("records_before"), "text")))
+
+
+def lines_in(pieces: DataFrame) -> DataFrame:
+    """Every non-empty line in pieces of manifests, with its number and its tab-separated fields."""
     return (
-        objects.where(s3_bucket("uri") == settings.mirror_bucket)
-        .where(s3_key("uri").contains(MANIFEST_MARK))
-        .select(
-            *exprs("uri AS manifest_uri", r"regexp_extract(uri, r'(?s)\A.*/', 0) AS folder"),
-            utf8_text("content").alias("text"),
-        )
-        .selectExpr("manifest_uri", "folder", r"posexplode(split(text, '\r?\n')) AS (index, line)")
+        pieces.selectExpr("*", r"regexp_extract(uri, r'(?s)\A.*/', 0) AS folder")
+        .selectExpr("*", r"posexplode(split(text, '\r?\n')) AS (index, line)")
         .where("line != ''")
-        .selectExpr("*", "bigint(index) + 1 AS line_no", r"split(line, '\t') AS fields")
+        .selectExpr(
+            "uri AS manifest_uri",
+            "folder",
+            "records_before + index + 1 AS line_no",
+            "line",
+            r"split(line, '\t') AS fields",
+        )
     )
 
 

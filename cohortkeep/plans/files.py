@@ -9,7 +9,7 @@ from cohortkeep.operators import checksums, naming, submissions
 from cohortkeep.operators.manifest import attach_tissue_values
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
-from cohortkeep.sources.files import read_objects
+from cohortkeep.sources.pieces import list_files, plan_pieces, read_pieces
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.sinks import as_table
 from cohortkeep.sources.tables import read_table
@@ -85,15 +85,15 @@ def scan_checksum_manifests(
     Writes the lines that do not have three fields as ``rejected_lines``.
 
     Args:
-        folder: Read this folder tree as the mirror bucket, instead of the stored objects.
+        folder: Read this folder tree as the mirror bucket, instead of the stored objects. Its
+            manifests may be hidden files, and of any size: tasks read them by byte ranges.
     """
     if folder:
-        objects = read_objects(
-            spark, folder, f"s3://{settings.mirror_bucket}", containing=checksums.MANIFEST_MARK
-        )
+        mirrored = list_files(spark, folder, f"s3://{settings.mirror_bucket}")
+        pieces = plan_pieces(checksums.manifests_among(mirrored, settings), quoted=False)
+        lines = checksums.lines_in(read_pieces(pieces))
     else:
-        objects = read_table(spark, data_dir, "stored_objects")
-    lines = checksums.manifest_lines(objects, settings)
+        lines = checksums.manifest_lines(read_table(spark, data_dir, "stored_objects"), settings)
     publish(spark, output_dir, rejected_lines=as_table(checksums.rejected_lines(lines)))
     return checksums.checksum_entries(lines)
 
