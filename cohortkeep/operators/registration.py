@@ -7,6 +7,8 @@ name, ``match_entities`` finds or numbers their entities and handles, and ``enti
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,59 +32,71 @@ OPTIONAL_COLUMNS = {
     "file_name": "string",
     "expected_handle_id": "bigint",
 }
+STEERING_COLUMNS = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
 NEW_HANDLE_COLUMNS = ("object_key", "content_size", "content_type", "storage_location_id")
-PLAN_COLUMNS = ("name", "action", "reason", "handle_id", *NEW_HANDLE_COLUMNS)
 
 
-def with_steering_names(manifest: DataFrame) -> DataFrame:
-    """Find the columns that steer a registration, in any case and with or without underscores.
+def with_annotations(manifest: DataFrame, steering: Sequence[str]) -> DataFrame:
+    """Keep the columns that steer a registration, and gather all others in ``annotations``.
 
-    So the catalog's own ``fileName`` names a file. All other columns keep their spelling.
+    Steering columns are found in any case and with or without underscores, so the catalog's own
+    ``fileName`` names a file. The others keep their spelling as fields of a struct, where they
+    cannot clash with any column that planning adds, and no shuffle carries their names.
     """
 
     def plain(name: str) -> str:
         return name.lower().replace("_", "")
 
-    lacking = {*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS}.difference(manifest.columns)
-    wanted = {plain(name): name for name in lacking}
-    return manifest.toDF(*(wanted.pop(plain(name), name) for name in manifest.columns))
+    lacking = {plain(name): name for name in steering if name not in manifest.columns}
+    named = manifest.toDF(*(lacking.pop(plain(name), name) for name in manifest.columns))
+    describing = (sql_name(name) for name in named.columns if name not in steering)
+    kept = (name for name in named.columns if name in steering)
+    return require_columns(named, *REQUIRED_COLUMNS).select(
+        *kept, F.struct(*describing).alias("annotations")
+    )
 
 
-def conform_lines(manifest: DataFrame, parent_id: int | None = None) -> DataFrame:
-    """Check a manifest and give it the optional columns. ``parent_id`` overrides its folders."""
-    manifest = require_columns(with_steering_names(manifest), *REQUIRED_COLUMNS)
-    typed = {
-        name: (F.col(name) if name in manifest.columns else F.lit(None)).cast(data_type)
-        for name, data_type in (OPTIONAL_COLUMNS | {"size": "string"}).items()
-    }
-    if parent_id is not None:
-        typed["parent_id"] = F.lit(parent_id).cast("bigint")
-    return manifest.withColumns(typed)
+def without_annotations(plan: DataFrame) -> DataFrame:
+    """Planned lines with their annotations as columns again, for a report.
 
+    The manifest's columns keep their names. One of the plan's own that has such a name, as
+    ``reason`` may, gets ``plan_`` in front.
+    """
+    own, described = plan.drop("annotations").columns, annotation_columns(plan)
+    taken = {name.lower() for name in described}
 
-def annotation_columns(lines: DataFrame) -> list[str]:
-    """The columns of a manifest that describe its files instead of steering their registration."""
-    steering = {*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS, *PLAN_COLUMNS}
-    return [name for name in lines.columns if name not in steering]
+    def free(name: str) -> str:
+        return free(f"plan_{name}") if name in taken else name
 
+    return plan.select(*own, "annotations.*").toDF(*map(free, own), *described)
 
-def with_annotations(lines: DataFrame) -> DataFrame:
-    """Gather each line's describing columns in the struct ``annotations``.
 
-    They become named entries only when they are stored, so no shuffle carries their names.
-    """
-    return lines.withColumn("annotations", F.struct(*map(sql_name, annotation_columns(lines))))
+def conform_lines(manifest: DataFrame, parent_id: int | None = None) -> DataFrame:
+    """A manifest as steering columns and ``annotations``. ``parent_id`` overrides its folders."""
+    lines = _with_optional_columns(with_annotations(manifest, STEERING_COLUMNS))
+    return lines if parent_id is None else into_folder(lines, parent_id)
 
 
-def known_content(entities: DataFrame, handles: DataFrame) -> DataFrame:
-    """Each checksum that the catalog holds, with the handle of the first version that has it."""
-    return (
-        catalog.stored_versions(entities, handles)
-        .groupBy("md5")
-        .agg(F.expr("min_by(handle_id, struct(entity_id, version_number)) AS known_handle_id"))
+def _with_optional_columns(lines: DataFrame) -> DataFrame:
+    return lines.withColumns(
+        {
+            name: (F.col(name) if name in lines.columns else F.lit(None)).cast(data_type)
+            for name, data_type in (OPTIONAL_COLUMNS | {"size": "string"}).items()
+        }
     )
 
 
+def annotation_columns(lines: DataFrame) -> list[str]:
+    """The manifest's columns that some lines hold in their ``annotations``."""
+    return lines.schema["annotations"].dataType.names
+
+
+def first_handles(holders: DataFrame) -> DataFrame:
+    """Each checksum of some stored versions, with the handle of the first version that has it."""
+    first = F.expr("min_by(handle_id, struct(entity_id, version_number)) AS known_handle_id")
+    return holders.groupBy("md5").agg(first)
+
+
 def rejection_reason(settings: Settings) -> Column:
     """Why a line cannot be registered whatever the catalog holds, or null."""
     return (
@@ -152,17 +166,15 @@ def rejected_lines(plan: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def last_used_ids(entities: DataFrame, handles: DataFrame, lines: DataFrame) -> tuple[int, int]:
-    """The greatest entity ID and handle ID that anything has or refers to.
+def used_ids(entities: DataFrame, handles: DataFrame) -> DataFrame:
+    """Rows of an ``entity_id`` and a ``handle_id`` that something has or refers to."""
+    own = entities.selectExpr("greatest(entity_id, parent_id) AS entity_id", "handle_id")
+    return own.union(handles.selectExpr("NULL", "handle_id"))
 
-    IDs above these never revive a lost handle or a deleted folder.
-    """
-    used = (
-        entities.selectExpr("greatest(entity_id, parent_id) AS entity_id", "handle_id")
-        .union(handles.selectExpr("NULL", "handle_id"))
-        .union(lines.selectExpr("parent_id", "NULL"))
-    )
-    return tuple(used.selectExpr("nvl(max(entity_id), 0)", "nvl(max(handle_id), 0)").first())
+
+def greatest_ids(used: DataFrame) -> DataFrame:
+    """One row with the greatest of some ``used_ids``, or with zeros."""
+    return used.selectExpr(*(f"nvl(max({name}), 0) AS {name}" for name in used.columns))
 
 
 def match_entities(
@@ -208,8 +220,11 @@ def match_entities(
 
 def entity_changes(matched: DataFrame) -> DataFrame:
     """The entity versions to store. Annotations that the lines do not mention are kept."""
-    given, columns = F.col("annotations"), matched.schema["annotations"].dataType.names
-    updates = {catalog.annotation_name(column): given[column] for column in columns}
+    columns, updates = annotation_columns(matched), {}
+    for column in columns:
+        # A manifest with both spellings of an annotation loses neither.
+        name = catalog.annotation_name(column)
+        updates[column if name in columns else name] = F.col("annotations")[column]
     return (
         matched.where("outcome != 'rejected'")
         .withColumn("annotations", merge_entries("old.annotations", updates))
@@ -244,8 +259,7 @@ def new_handles(matched: DataFrame, settings: Settings) -> DataFrame:
 def find_folder(entities: DataFrame, name: str) -> int | None:
     """The lowest ID of an entity whose latest version is a folder of that name."""
     is_folder = (F.col("entity_type") == "folder") & (F.col("name") == name)
-    candidates = entities.join(entities.where(is_folder), "entity_id", "left_semi")
-    return catalog.latest_versions(candidates).where(is_folder).agg(F.min("entity_id")).first()[0]
+    return catalog.latest_versions(entities).where(is_folder).agg(F.min("entity_id")).first()[0]
 
 
 def into_folder(rows: DataFrame, folder_id: int | None) -> DataFrame:
@@ -259,11 +273,12 @@ def lines_for_paths(manifest: DataFrame, settings: Settings) -> DataFrame:
     A path whose rows disagree on the checksum gets none. Its annotations are those of the row with
     the highest record IDs, which is the most recent submission.
     """
-    location = mirror_location("data_file", "collection_id", "submission_id", settings)
+    given = F.col("annotations")
+    location = mirror_location("data_file", given.collection_id, given.submission_id, settings)
     record_ids = ("genomics_sample03_id", "nichd_btb02_id", "genomics_subject02_id")
-    recency = F.struct(*map(as_integer, record_ids), "annotations")
+    recency = F.struct(*(as_integer(given[name]) for name in record_ids), "annotations")
     paths = (
-        with_annotations(with_steering_names(manifest))
+        with_annotations(manifest, (*REQUIRED_COLUMNS, "parent_id", "file_name"))
         .withColumns({"_location": location, "_recency": recency})
         .groupBy(F.col("data_file").alias("source_file"), "parent_id", "file_name")
         .agg(
@@ -275,4 +290,4 @@ def lines_for_paths(manifest: DataFrame, settings: Settings) -> DataFrame:
             )
         )
     )
-    return conform_lines(paths)
+    return _with_optional_columns(paths)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import evaluated_once, exprs
 from cohortkeep.functions.formats import parse_json_list, parse_whole_json
 from cohortkeep.functions.text import as_integer
+from cohortkeep.operators.membership import pick_once
 from cohortkeep.operators.relational import first_per_key, keep_keys, lookup
 from cohortkeep.sources import schemas
 from cohortkeep.terms import RECORD_TYPES
@@ -57,10 +58,24 @@ SUBMISSION_FEED = Feed(
 EXPERIMENT_FEED = Feed(("experiment_id",), schemas.EXPERIMENT_DOCUMENT)
 
 
-def current_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Each request's newest successful response, whatever its body holds."""
+def current_responses(
+    responses: DataFrame, feed: Feed, applied: DataFrame | None = None, *, in_place: bool = False
+) -> DataFrame:
+    """Each request's newest successful response, whatever its body holds.
+
+    Args:
+        applied: Leave out the responses that are no newer than these ones of their requests.
+        in_place: Choose on the other columns first, here and now, and leave the bodies in the tasks
+            that read them. This pays for a large Parquet table, which can skip its bodies.
+    """
+    successful = responses.where(SUCCESSFUL)
     newest_first = [F.desc("fetched_at"), F.desc("response_id")]
-    return first_per_key(responses.where(SUCCESSFUL), feed.request, newest_first)
+    current = first_per_key(successful, feed.request, newest_first)
+    if applied is not None:
+        marks = applied.selectExpr(*feed.request, "struct(fetched_at, response_id) AS _applied")
+        current = lookup(current, marks, feed.request)
+        current = current.where("_applied IS NULL OR struct(fetched_at, response_id) > _applied")
+    return pick_once(successful, "response_id", current) if in_place else current.drop("_applied")
 
 
 def parse_bodies(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -76,9 +91,9 @@ def parse_bodies(responses: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def current_documents(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The current responses, parsed. No other body is read."""
-    return parse_bodies(current_responses(responses, feed), feed)
+def current_documents(responses: DataFrame, feed: Feed, *, in_place: bool = False) -> DataFrame:
+    """The ``current_responses``, parsed. No other body is."""
+    return parse_bodies(current_responses(responses, feed, in_place=in_place), feed)
 
 
 def rejected_responses(
@@ -93,16 +108,6 @@ def rejected_responses(
     return failed.union(keep_keys(parsed, "defect", defects).select(*columns, "defect")).distinct()
 
 
-def newer_responses(responses: DataFrame, applied: DataFrame, feed: Feed) -> DataFrame:
-    """The responses that are newer than the one already ``applied`` for their request."""
-    marks = applied.selectExpr(*feed.request, "struct(fetched_at, response_id) AS _applied")
-    return (
-        lookup(responses, marks, feed.request)
-        .where("_applied IS NULL OR struct(fetched_at, response_id) > _applied")
-        .drop("_applied")
-    )
-
-
 def validate_responses(responses: DataFrame) -> DataFrame:
     """Each distinct GUID response with how often it landed and its ``verdict``."""
     distinct = responses.groupBy(*responses.columns).agg(F.count("*").alias("n_landed"))
@@ -116,17 +121,15 @@ def with_is_current(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses.join(current, "response_id", "left").fillna({"is_current": False})
 
 
-def open_requests(guids: DataFrame, responses: DataFrame) -> DataFrame:
-    """The requests for these distinct GUIDs that have no current, well-formed answer yet.
+def open_requests(guids: DataFrame, responses: DataFrame, documents: DataFrame) -> DataFrame:
+    """The requests for these distinct GUIDs that have no well-formed one of the current documents.
 
     A record type that was never requested for a GUID is open at page 1.
     """
     attempts = responses.groupBy(*GUID_FEED.request).agg(
         *exprs("count(DISTINCT response_id) AS n_attempts", "max(fetched_at) AS last_attempt_at")
     )
-    answers = current_documents(responses, GUID_OUTLINES).selectExpr(
-        *GUID_FEED.request, "document IS NOT NULL AS well_formed"
-    )
+    answers = documents.selectExpr(*GUID_FEED.request, "document IS NOT NULL AS well_formed")
     needed = guids.withColumn("short_name", F.explode(F.lit(list(RECORD_TYPES))))
     requests = attempts.join(answers, list(GUID_FEED.request), "left")
     return (

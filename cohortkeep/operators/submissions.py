@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions.paths import mirror_location
 from cohortkeep.functions.text import as_instant, as_integer, term_for
+from cohortkeep.operators.membership import may_be_among
 from cohortkeep.operators.relational import keep_keys, lookup
 from cohortkeep.settings import Settings
 from cohortkeep.terms import FILE_COMPLETE, FILE_ROLES, SUBMISSION_COMPLETED
@@ -116,9 +117,15 @@ def with_role(files: DataFrame) -> DataFrame:
     return known.withColumn("role", term_for("file_type", FILE_ROLES))
 
 
+def likely_objects(files: DataFrame, objects: DataFrame) -> DataFrame:
+    """The objects that some files name and hardly any others, chosen where they are read."""
+    return objects.where(may_be_among(files.selectExpr("file_remote_path AS uri")))
+
+
 def with_content(files: DataFrame, objects: DataFrame) -> DataFrame:
     """Add the downloaded ``content`` of the files whose role needs it, and a ``content_state``."""
     wanted = files.withColumn("_wanted", ~F.col("role").isin(*_ROLES_WITHOUT_CONTENT))
+    objects = likely_objects(wanted.where("_wanted"), objects)
     contents = objects.selectExpr("uri AS file_remote_path", "true AS _wanted", "content")
     state = """CASE
         WHEN NOT _wanted THEN 'skipped'

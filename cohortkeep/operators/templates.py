@@ -71,22 +71,40 @@ def parse_templates(files: DataFrame, objects: DataFrame, how: str = "inner") ->
     A piece has its file's columns, template name and version and ``header``, and the number of
     ``rows_before`` it. A file without rows has one piece.
     """
-    starts = f"sequence(0, greatest(array_size(records) - 3, 0), {ROWS_PER_PIECE})"
-    return spread(
-        lookup(files, _texts(objects), ["file_remote_path"], how)
-        .withColumn("records", csv_records("text"))
-        .withColumns(
-            {"title": csv_cells(F.get("records", 0)), "header": csv_cells(F.get("records", 1))}
-        )
-        .selectExpr("*", f"explode({starts}) AS rows_before")
+    texts = lookup(files, _texts(objects), ["file_remote_path"], how)
+    whole = texts.selectExpr("*", "0L AS records_before", "cast(NULL AS array<string>) AS head")
+    return spread(parse_parts(whole, *files.columns))
+
+
+def template_heads(parts: DataFrame) -> DataFrame:
+    """Each file's ``head``, its first two records, from the parts of its text that hold them."""
+    first = F.posexplode(F.slice(csv_records("text"), 1, 2))
+    records = parts.select("file_remote_path", "records_before", first)
+    head = (F.expr(f"max(col) FILTER (WHERE records_before + pos = {n})") for n in range(2))
+    return records.groupBy("file_remote_path").agg(F.array(*head).alias("head"))
+
+
+def parse_parts(parts: DataFrame, *kept: str) -> DataFrame:
+    """As ``parse_templates``, for parts of files that each have a ``text`` of whole records.
+
+    A part also has the number of ``records_before`` it and, unless it is all of its file, the
+    file's ``head``.
+    """
+    starts = f"sequence(0, greatest(array_size(records) - in_head - 1, 0), {ROWS_PER_PIECE})"
+    head = F.coalesce("head", "records")
+    return (
+        parts.withColumn("records", csv_records("text"))
+        .withColumns({"title": csv_cells(F.get(head, 0)), "header": csv_cells(F.get(head, 1))})
+        .withColumn("in_head", F.expr("int(greatest(2 - records_before, 0))"))
+        .selectExpr("*", f"explode({starts}) AS skipped")
         .selectExpr(
-            *files.columns,
+            *kept,
             "is_utf8",
             "nullif(get(title, 0), '') AS template_name",
             "nullif(get(title, 1), '') AS template_version",
             "coalesce(header, array()) AS header",
-            "rows_before",
-            f"slice(records, rows_before + 3, {ROWS_PER_PIECE}) AS data_rows",
+            "records_before + in_head - 2 + skipped AS rows_before",
+            f"slice(records, in_head + skipped + 1, {ROWS_PER_PIECE}) AS data_rows",
         )
     )
 
@@ -166,13 +184,12 @@ def named_guids(pieces: DataFrame, *kept: str) -> DataFrame:
     return pieces.selectExpr(*kept, "explode_outer(guids) AS guid").where("guid IS NOT NULL")
 
 
-def validate_templates(files: DataFrame, objects: DataFrame) -> DataFrame:
-    """A verdict for every data file, with its counts of rows and of ragged rows."""
+def validate_templates(pieces: DataFrame) -> DataFrame:
+    """A verdict for every parsed data file, with its counts of rows and of ragged rows."""
     required = F.split(term_for("template_name", REQUIRED_HEADERS), ",")
     ragged = F.filter("data_rows", lambda row: F.size(csv_cells(row)) != F.size("header"))
     return (
-        parse_templates(files, objects, "left")
-        .withColumns({"absent": F.array_except(required, "header"), "ragged": ragged})
+        pieces.withColumns({"absent": F.array_except(required, "header"), "ragged": ragged})
         .groupBy("file_id", "submission_id", "template_name", "is_utf8", "absent")
         .agg(*exprs("sum(array_size(data_rows)) AS n_rows", "sum(array_size(ragged)) AS n_ragged"))
         .selectExpr(

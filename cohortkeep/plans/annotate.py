@@ -9,7 +9,8 @@ from cohortkeep.functions.entries import last_values
 from cohortkeep.operators import annotate
 from cohortkeep.operators.catalog import ENTITY_KEY, file_view
 from cohortkeep.operators.wide import widen
-from cohortkeep.plans.inputs import Archive, Catalog
+from cohortkeep.plans.catalog_tables import Catalog
+from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.sinks import as_csv

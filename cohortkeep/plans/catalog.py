@@ -16,8 +16,9 @@ from cohortkeep.operators import catalog, naming
 from cohortkeep.operators.catalog import ENTITY_KEY
 from cohortkeep.operators.history import withdrawn_content
 from cohortkeep.operators.relational import Keys, keep_keys, keys_as_table, lookup
+from cohortkeep.plans.catalog_tables import Catalog
 from cohortkeep.plans.files import stable_file_ids
-from cohortkeep.plans.inputs import Archive, Catalog
+from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.tables import read_table
 from cohortkeep.terms import ASSOCIATED_FILE, SAMPLE

@@ -17,6 +17,14 @@ from cohortkeep.sources.versions import publish, refuse_rejects
 from cohortkeep.terms import SAMPLE, SUBJECT, SUMMARY
 
 
+def scan_guid_data(
+    spark: SparkSession, data_dir: str, *, guids: Keys = None, record_types: Sequence[str] = ()
+) -> DataFrame:
+    """Give each request for a donor's records its current response, with the body as received."""
+    landed = Archive(spark, data_dir).guid_responses(*record_types, guids=guids)
+    return responses.current_responses(landed, GUID_FEED, in_place=True)
+
+
 def filter_usable_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -51,8 +59,9 @@ def export_guid_documents(
     A line of ``documents`` holds the request and, under ``document``, the body as it was received.
     The result is read back from those files.
     """
-    landed = Archive(spark, data_dir).guid_responses(*record_types, guids=guids)
-    current = materialize(responses.current_documents(landed, GUID_OUTLINES).drop("document"))
+    archive = Archive(spark, data_dir)
+    landed = archive.guid_responses(*record_types, guids=guids)
+    current = materialize(archive.documents(landed, GUID_OUTLINES).drop("document"))
     version = publish(
         spark,
         output_dir,
@@ -65,8 +74,9 @@ def export_guid_documents(
 
 def scan_guid_summary(spark: SparkSession, data_dir: str, *, guids: Keys = None) -> DataFrame:
     """Report the data structures that the archive says it has for each GUID."""
-    landed = keep_keys(Archive(spark, data_dir).table("guid_responses"), "short_name", SUMMARY)
-    documents = responses.current_documents(keep_keys(landed, "guid", guids), SUMMARY_FEED)
+    archive = Archive(spark, data_dir)
+    landed = keep_keys(archive.table("guid_responses"), "short_name", SUMMARY)
+    documents = archive.documents(keep_keys(landed, "guid", guids), SUMMARY_FEED)
     return responses.summary_entries(documents)
 
 
@@ -95,6 +105,7 @@ def refetch_queue(
     """List the requests that the next harvest must still make, and write them as ``queue``."""
     archive = Archive(spark, data_dir)
     guids = archive.collection_guids(collection_ids).select("guid").distinct()
-    queue = materialize(responses.open_requests(guids, archive.guid_responses()))
+    queue = responses.open_requests(guids, archive.guid_responses(), archive.outlines())
+    queue = materialize(queue)
     publish(spark, output_dir, queue=as_table(queue))
     return queue

@@ -1,4 +1,4 @@
-"""The views of the archive and of the catalog from which the jobs start."""
+"""The views of the archive from which the jobs start."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkeep.operators import harmonize, submissions, templates
-from cohortkeep.operators.catalog import ENTITY_KEY
 from cohortkeep.operators.experiments import harmonize_experiments
+from cohortkeep.operators.membership import may_be_among
 from cohortkeep.operators.records import explode_documents, list_records, with_lineage
 from cohortkeep.operators.relational import Keys, keep_keys
 from cohortkeep.operators.responses import (
@@ -21,7 +22,6 @@ from cohortkeep.operators.responses import (
     current_documents,
     current_responses,
     guid_feed,
-    newer_responses,
     parse_bodies,
     rejected_responses,
 )
@@ -29,7 +29,7 @@ from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.scratch import materialize, materialize_as_table
 from cohortkeep.sources.sinks import Writer, as_table
 from cohortkeep.sources.store import TableStore, Upsert
-from cohortkeep.sources.tables import read_table
+from cohortkeep.sources.tables import is_small, read_table
 from cohortkeep.terms import DATA_FILE, RECORD_TYPES, SAMPLE, SUBJECT, TISSUE
 
 # The stored tables of parsed records, and of the response that each request's records come from.
@@ -70,16 +70,16 @@ class Harvest:
         settings: Settings,
         applied: DataFrame | None = None,
         by_type: bool = False,
+        in_place: bool = False,
     ) -> None:
         """Parse the current responses, except those no newer than the ones already ``applied``.
 
         Args:
             by_type: Keep them as a table split by record type, for a job that reads the types
                 apart. Otherwise they are checkpointed, which is quicker to write.
+            in_place: As for ``current_responses``.
         """
-        current = current_responses(landed, GUID_FEED)
-        if applied is not None:
-            current = newer_responses(current, applied, GUID_FEED)
+        current = current_responses(landed, GUID_FEED, applied, in_place=in_place)
         rows = explode_documents(parse_bodies(current, GUID_FEED), outer=True)
         rows = with_lineage(rows, settings).drop("links")
         self._landed = landed
@@ -90,9 +90,11 @@ class Harvest:
         return self._rows.where("row_pos IS NOT NULL")
 
     def responses(self) -> DataFrame:
-        """The responses that were parsed, with or without records."""
-        first_rows = self._rows.where("coalesce(age_pos, 0) = 0 AND coalesce(row_pos, 0) = 0")
-        return first_rows.select(*GUID_FEED.request, "fetched_at", "response_id")
+        """The responses that were parsed, each with the ``subjectkeys`` of its records, if any."""
+        # A set leaves out nulls, but not a struct that holds one.
+        donor = "if(row_pos IS NULL, NULL, struct(elements['subjectkey'] AS subjectkey))"
+        responses = self._rows.groupBy(*GUID_FEED.request, "fetched_at", "response_id")
+        return responses.agg(F.expr(f"collect_set({donor}).subjectkey AS subjectkeys"))
 
     def rejected(self, defects: Sequence[str] = ("malformed",)) -> DataFrame:
         """The failed responses and the parsed ones with these defects."""
@@ -101,7 +103,10 @@ class Harvest:
 
 @dataclass(frozen=True)
 class Archive:
-    """What has landed from the archive. All views but ``harvest`` are lazy.
+    """What has landed from the archive.
+
+    All views but ``harvest`` are lazy, except that of a large table of responses the current ones
+    are chosen at once, by their keys, so that their bodies need not be shuffled.
 
     Attributes:
         records_dir: The output folder of ``stream_current_records``. Records are then read from
@@ -121,15 +126,23 @@ class Archive:
         typed = keep_keys(self.table("guid_responses"), "short_name", _known_types(record_types))
         return keep_keys(typed, "guid", guids)
 
+    def is_large(self, table: str = "guid_responses") -> bool:
+        """Whether it pays to choose among a table's responses ``in_place``."""
+        return not is_small(self.spark, self.data_dir, table)
+
+    def documents(self, landed: DataFrame, feed: Feed) -> DataFrame:
+        """The current documents among some of this archive's GUID responses."""
+        return current_documents(landed, feed, in_place=self.is_large())
+
     def outlines(self) -> DataFrame:
         """The current documents without the text of their records."""
-        return current_documents(self.guid_responses(), GUID_OUTLINES)
+        return self.documents(self.guid_responses(), GUID_OUTLINES)
 
     def records(self, *record_types: str) -> DataFrame:
         """The current records without their links."""
         if self.records_dir:
             return self._kept_records(record_types)
-        documents = current_documents(self.guid_responses(*record_types), guid_feed(links=False))
+        documents = self.documents(self.guid_responses(*record_types), guid_feed(links=False))
         return explode_documents(documents).drop("links")
 
     def traced_records(self, *record_types: str) -> DataFrame:
@@ -137,7 +150,7 @@ class Archive:
         if self.records_dir:
             require_same_lineage(TableStore(self.spark, self.records_dir), self.settings)
             return self._kept_records(record_types)
-        documents = current_documents(self.guid_responses(*record_types), GUID_FEED)
+        documents = self.documents(self.guid_responses(*record_types), GUID_FEED)
         return with_lineage(explode_documents(documents), self.settings).drop("links")
 
     def _kept_records(self, record_types: Sequence[str]) -> DataFrame:
@@ -145,20 +158,21 @@ class Archive:
         store = TableStore(self.spark, self.records_dir)
         kept = keep_keys(store.read(RECORDS), "short_name", _known_types(record_types))
         landed = self.guid_responses(*record_types)
-        current = current_responses(landed.drop("body"), GUID_FEED)
-        newer = materialize_as_table(newer_responses(current, store.read(REQUESTS), GUID_FEED))
+        newer = current_responses(landed.drop("body"), GUID_FEED, store.read(REQUESTS))
+        newer = materialize_as_table(newer)
+        landed = landed.where(may_be_among(newer.select("response_id")))
         parsed = Harvest(keep_keys(landed, "response_id", newer), self.settings).records()
         return Upsert(parsed, GUID_FEED.request, newer).applied_to(kept.select(parsed.columns))
 
     def lineage(self, *record_types: str) -> DataFrame:
         """As ``traced_records``, but with their links instead of their elements."""
-        documents = current_documents(self.guid_responses(*record_types), guid_feed(elements=False))
+        documents = self.documents(self.guid_responses(*record_types), guid_feed(elements=False))
         return with_lineage(list_records(documents), self.settings)
 
     def harvest(self, *record_types: str, guids: Keys = None, by_type: bool = False) -> Harvest:
         """Parse the current responses now."""
         landed = self.guid_responses(*record_types, guids=guids)
-        return Harvest(landed, self.settings, by_type=by_type)
+        return Harvest(landed, self.settings, by_type=by_type, in_place=self.is_large())
 
     def sample_files(self) -> DataFrame:
         """The harmonized files of all sample records, without their lineage."""
@@ -179,7 +193,8 @@ class Archive:
 
     def completed_submissions(self, collection_ids: Keys = None) -> DataFrame:
         """The submissions that collections list as completed, retrieved or not."""
-        documents = current_documents(self.table("submission_responses"), SUBMISSION_FEED)
+        landed, is_large = self.table("submission_responses"), self.is_large("submission_responses")
+        documents = current_documents(landed, SUBMISSION_FEED, in_place=is_large)
         completed = submissions.completed_submissions(submissions.submission_objects(documents))
         return keep_keys(completed, "collection_id", collection_ids)
 
@@ -187,9 +202,10 @@ class Archive:
         """The completed submissions that were also retrieved."""
         return submissions.loaded_submissions(self.completed_submissions(collection_ids))
 
-    def listed_files(self, file_type: str | None = None) -> DataFrame:
+    def listed_files(self, file_type: str | None = None, submission_ids: Keys = None) -> DataFrame:
         """Each completely uploaded file once."""
-        return submissions.listed_files(self.table("submission_files"), file_type)
+        rows = keep_keys(self.table("submission_files"), "submission_id", submission_ids)
+        return submissions.listed_files(rows, file_type)
 
     def uploaded_files(self, file_type: str | None = None) -> DataFrame:
         """The completely uploaded files, as often as their rows landed."""
@@ -214,55 +230,3 @@ class Archive:
 def guids_by_collection(manifests: DataFrame) -> DataFrame:
     """The distinct GUIDs that each collection's manifests name."""
     return templates.named_guids(templates.with_guids(manifests), "collection_id").distinct()
-
-
-@dataclass(frozen=True)
-class Catalog:
-    """The catalog's tables: those in a store or, until it holds them, those in the data folder."""
-
-    spark: SparkSession
-    data_dir: str
-    store: TableStore | None = None
-
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, catalog_dir: str | None) -> Catalog:
-        """The catalog as jobs have written it to ``catalog_dir``, or else as it was given."""
-        if catalog_dir is None:
-            return cls(spark, data_dir)
-        store = TableStore(spark, catalog_dir)
-        if store.version is None:
-            raise FileNotFoundError(f"No catalog has been written to {catalog_dir}.")
-        return cls(spark, data_dir, store)
-
-    @property
-    def entities(self) -> DataFrame:
-        return self._table("catalog_entities")
-
-    @property
-    def handles(self) -> DataFrame:
-        return self._table("catalog_handles")
-
-    def upserts(
-        self,
-        entities: DataFrame,
-        handles: DataFrame | None = None,
-        undone_versions: DataFrame | None = None,
-    ) -> dict[str, Upsert]:
-        """What to commit for these changed rows. A table's first commit carries all of it."""
-        changes = {"catalog_entities": Upsert(entities, ENTITY_KEY, undone_versions)}
-        if handles is not None:
-            changes["catalog_handles"] = Upsert(handles, ["handle_id"])
-        return {
-            name: change
-            if self._is_stored(name)
-            else Upsert(change.applied_to(self._table(name)), change.keys)
-            for name, change in changes.items()
-        }
-
-    def _is_stored(self, name: str) -> bool:
-        return self.store is not None and name in self.store
-
-    def _table(self, name: str) -> DataFrame:
-        if self._is_stored(name):
-            return self.store.read(name)
-        return read_table(self.spark, self.data_dir, name)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkeep.operators import checksums, repair
 from cohortkeep.operators.catalog import ENTITY_KEY, versions_with_bad_handles, with_lower_md5
-from cohortkeep.operators.registration import last_used_ids
-from cohortkeep.plans.inputs import Catalog
+from cohortkeep.plans.catalog_tables import Catalog
 from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.scratch import materialize_as_table
 from cohortkeep.sources.sinks import as_csv, as_table
@@ -36,7 +35,7 @@ def catalog_handle_repair(
     entities, handles = catalog.entities, catalog.handles
     broken = materialize_as_table(versions_with_bad_handles(entities, handles))
     lines = checksums.manifest_lines(read_table(spark, data_dir, "stored_objects"), settings)
-    _, last_handle_id = last_used_ids(entities, handles, broken)
+    _, last_handle_id = catalog.last_used_ids(broken)
     repairs = materialize_as_table(
         repair.plan_repairs(broken, handles, checksums.checksum_entries(lines), last_handle_id)
     )

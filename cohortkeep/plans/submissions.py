@@ -13,7 +13,7 @@ from cohortkeep.operators.relational import Keys, keep_keys, keys_as_table
 from cohortkeep.operators.responses import SUBMISSION_FEED
 from cohortkeep.operators.submissions import LISTING_COLUMNS
 from cohortkeep.plans.inputs import Archive, screen
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.scratch import materialize, materialize_as_table
 from cohortkeep.sources.sinks import as_lines, as_quoted_csv, as_table
 from cohortkeep.sources.tables import read_table
 from cohortkeep.sources.versions import publish
@@ -127,15 +127,24 @@ def collection_files(
 
 
 def scan_file_contents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    submission_ids: Keys = None,
 ) -> DataFrame:
     """Sort listed files into their roles, and attach content to the metadata files among them.
 
-    Writes ``files`` with their content, split by role.
+    Writes ``files`` with their content, split by role. Content that none of them needs is dropped
+    where it is read.
+
+    Args:
+        submission_ids: Take only the files of these submissions.
     """
     archive = Archive(spark, data_dir)
+    listed = archive.listed_files(submission_ids=submission_ids)
     files = submissions.with_content(
-        submissions.with_role(archive.listed_files()), archive.table("stored_objects")
+        materialize_as_table(submissions.with_role(listed)), archive.table("stored_objects")
     ).selectExpr("*", "bigint(octet_length(content)) content_bytes", "md5(content) content_md5")
     version = publish(spark, output_dir, files=as_table(files, "role"))
     written = spark.read.schema(files.schema).parquet(version.path("files"))

@@ -5,30 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkeep.operators import templates
+from cohortkeep.operators import mentions, templates
+from cohortkeep.operators.relational import Keys, lookup
+from cohortkeep.operators.submissions import likely_objects
 from cohortkeep.operators.wide import widen
 from cohortkeep.plans.inputs import Archive
-from cohortkeep.sources.files import read_objects
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.pieces import list_files, plan_pieces, read_pieces
+from cohortkeep.sources.scratch import materialize, materialize_as_table
 from cohortkeep.sources.sinks import as_table
 from cohortkeep.sources.versions import publish
-from cohortkeep.terms import DATA_FILE
+from cohortkeep.terms import ASSOCIATED_FILE, DATA_FILE, SAMPLE_TEMPLATE
 
+_FILE_COLUMNS = ("file_id", "submission_id", "file_remote_path")
 
-def _files_and_objects(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+
+def _files_and_objects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    archive = Archive(spark, data_dir)
+    return archive.listed_files(DATA_FILE), archive.table("stored_objects")
+
+
+def _stored_templates(archive: Archive, submission_ids: Keys = None) -> tuple[DataFrame, DataFrame]:
+    """Some submissions' data files, and their objects with hardly any others."""
+    files = archive.listed_files(DATA_FILE, submission_ids).select(*_FILE_COLUMNS)
+    files = materialize_as_table(files)
+    return files, likely_objects(files, archive.table("stored_objects"))
+
+
+def _parsed_and_unreadable(
+    spark: SparkSession, data_dir: str, folder: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The data files and their contents. Loose files take their IDs from their paths."""
+    """The pieces of all data files, stored or loose, and the files that cannot be read.
+
+    Loose files take their IDs from their paths. They are read by byte ranges, each of which is
+    handed its file's first two records, so a file may be larger than a task's memory.
+    """
     if folder is None:
-        archive = Archive(spark, data_dir)
-        return archive.listed_files(DATA_FILE), archive.table("stored_objects")
-    objects = materialize(read_objects(spark, folder))
-    files = objects.selectExpr(
+        files, objects = _stored_templates(Archive(spark, data_dir))
+        unreadable = templates.unreadable_files(files, templates.summarize(objects))
+        return templates.parse_templates(files, objects, "left"), unreadable
+    files = list_files(spark, folder).selectExpr(
+        "* EXCEPT (uri)",
         "xxhash64(uri) AS file_id",
         "nullif(regexp_extract(uri, '/submission_([0-9]+)/'), '') AS submission_id",
         "uri AS file_remote_path",
     )
-    return files, objects
+    planned = plan_pieces(files, quoted=True)
+    first_parts = read_pieces(planned.where("records_before < 2 AND end - start < size"))
+    heads = materialize_as_table(templates.template_heads(first_parts))
+    parts = read_pieces(lookup(planned, heads, ["file_remote_path"]))
+    checked = read_pieces(planned.where("start = 0")).select("file_remote_path", "is_utf8")
+    return templates.parse_parts(parts, *_FILE_COLUMNS), templates.unreadable_files(files, checked)
 
 
 def read_template_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -49,11 +75,10 @@ def scan_template_csv(
     Args:
         folder: Read the files under this folder instead of the stored objects.
     """
-    files, objects = _files_and_objects(spark, data_dir, folder)
-    unreadable = templates.unreadable_files(files, templates.summarize(objects))
+    parsed, unreadable = _parsed_and_unreadable(spark, data_dir, folder)
     publish(spark, output_dir, rejected_files=as_table(unreadable))
     origin = ("submission_id", "template_name", "template_version")
-    rows = templates.template_rows(templates.parse_templates(files, objects), "file_id", *origin)
+    rows = templates.template_rows(parsed, "file_id", *origin)
     return (
         rows.selectExpr("*", "explode_outer(cells) AS (column_name, cell)")
         .where("cell IS NOT NULL")
@@ -88,6 +113,32 @@ def submission_guids(
     return guids.select("submission_id", "guid", "manifest_type").distinct()
 
 
+def submitted_file_mapping(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    submission_ids: Keys = None,
+) -> DataFrame:
+    """Map each submission's research files to the submitted sample rows that name them.
+
+    A row names a file by its path on the lab's own disk, which must be all of the uploaded path or
+    its end after a slash. Each pair is ``matched``, or ``ambiguous`` if the mention fits several
+    files. A mention without a file is ``not_uploaded``, and a file without one ``not_described``.
+    Writes the data files that cannot be read as ``rejected_files``.
+
+    Args:
+        submission_ids: Map only these submissions.
+    """
+    archive = Archive(spark, data_dir)
+    sheets, objects = _stored_templates(archive, submission_ids)
+    unreadable = templates.unreadable_files(sheets, templates.summarize(objects))
+    publish(spark, output_dir, rejected_files=as_table(unreadable))
+    parsed = templates.parse_templates(sheets, templates.mentioning(objects, [SAMPLE_TEMPLATE]))
+    uploads = archive.listed_files(ASSOCIATED_FILE, submission_ids)
+    return mentions.match_mentions(mentions.file_mentions(parsed), uploads)
+
+
 def template_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
@@ -96,7 +147,7 @@ def template_validation(
     Args:
         folder: Check the files under this folder instead of the stored objects.
     """
-    files, objects = _files_and_objects(spark, data_dir, folder)
-    verdicts = materialize(templates.validate_templates(files, objects))
+    parsed, _ = _parsed_and_unreadable(spark, data_dir, folder)
+    verdicts = materialize(templates.validate_templates(parsed))
     publish(spark, output_dir, quarantine=as_table(verdicts.where("verdict != 'ok'")))
     return verdicts

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkeep.operators import registration
-from cohortkeep.operators.catalog import ENTITY_KEY, file_view, with_lower_md5
+from cohortkeep.operators.catalog import ENTITY_KEY, file_view
 from cohortkeep.operators.registration import NAME_KEY
 from cohortkeep.operators.relational import keep_keys, lookup
 from cohortkeep.plans import upkeep
-from cohortkeep.plans.inputs import Archive, Catalog, lineage_properties
+from cohortkeep.plans.catalog_tables import Catalog
+from cohortkeep.plans.inputs import Archive, lineage_properties
 from cohortkeep.plans.registration import Registration, prepare_registration
 from cohortkeep.plans.sync import stamped_with_last_fetch
 from cohortkeep.settings import DEFAULTS, Settings
@@ -26,9 +27,8 @@ from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import stream_table
 from cohortkeep.streaming.runner import FILES_PER_BATCH, run_stream
 
-# The stored tables that say what became of each path, and which IDs were last given out.
+# The stored table that says what became of each path.
 SYNCED = "synced_files"
-ID_MARKS = "id_marks"
 _NOTES = ("own_entity_id", "borrowed", "written_version")
 _SHOWN_ANNOTATIONS = ("datasetid", "subjectkey", "sample_id_original", "file_format", "assay")
 
@@ -58,64 +58,43 @@ def stream_catalog_sync(
     Returns:
         Each path of the manifest, either rejected with a reason or with its entity as stored.
     """
-    archive = Archive(spark, data_dir, settings)
+    archive, begun = Archive(spark, data_dir, settings), TableStore(spark, output_dir)
+    # No job changes a folder, so the catalog is searched for it only once.
+    folders = begun.properties.get("folders", {})
+    if settings.sync_folder not in folders:
+        found = Catalog(spark, data_dir, begun).find_folder(settings.sync_folder)
+        folders = {settings.sync_folder: found}
 
     def step(store: TableStore, landed: DataFrame) -> dict[str, Upsert]:
         catalog = Catalog(spark, data_dir, store)
-        upserts, _ = upkeep.refresh_manifest(store, landed, archive.experiments(), settings)
-        changed = upserts[upkeep.MANIFEST]
-        folder, last_ids = _folder_and_last_ids(catalog, settings)
-        rows = registration.into_folder(changed.rows, folder)
+        upserts, changes = upkeep.refresh_manifest(store, landed, archive.experiments(), settings)
+        rows = upserts[upkeep.MANIFEST].rows
+        rows = registration.into_folder(rows, folders[settings.sync_folder])
         lines = stamped_with_last_fetch(registration.lines_for_paths(rows, settings), landed)
-        if SYNCED in store:
-            prepared, more = _register_changes(
-                catalog, lines, changed.cleared, keep_withdrawn, last_ids, settings
-            )
-        else:
-            prepared, more = _register_all(catalog, lines, last_ids, settings)
-        marks = prepared.matched.select(
-            F.lit(ID_MARKS).alias("key"),
-            F.lit(store.version.number + 1 if store.version else 1).alias("version"),
-            F.lit(settings.sync_folder).alias("folder"),
-            F.lit(folder).cast("bigint").alias("folder_id"),
-            F.greatest(F.max("entity_id"), F.lit(last_ids[0])).alias("entity_id"),
-            F.greatest(F.max("handle_id"), F.lit(last_ids[1])).alias("handle_id"),
-        )
-        return upserts | more | {ID_MARKS: Upsert(marks, ["key"])}
+        if SYNCED not in store:
+            return upserts | _register_all(catalog, lines, settings)
+        withdrawn = changes.where("change_type = 'removed'")
+        return upserts | _register_changes(catalog, lines, withdrawn, keep_withdrawn, settings)
 
     responses = stream_table(spark, data_dir, "guid_responses", files_per_batch)
-    store = run_stream(responses, step, output_dir, interval, **lineage_properties(settings))
+    noted = {"folders": folders, **lineage_properties(settings)}
+    store = run_stream(responses, step, begun.folder, interval, **noted)
     stored = file_view(Catalog(spark, data_dir, store).entities, *_SHOWN_ANNOTATIONS)
     stored = stored.select(*ENTITY_KEY, "handle_id", *_SHOWN_ANNOTATIONS)
     paths = store.read(SYNCED).where("status != 'withdrawn'").drop(*_NOTES)
     return lookup(paths, stored, ["entity_id"])
 
 
-def _folder_and_last_ids(
-    catalog: Catalog, settings: Settings
-) -> tuple[int | None, tuple[int, int]]:
-    """The target folder and the last used IDs. Only after another job's commit is a scan needed."""
-    store, entities = catalog.store, catalog.entities
-    marks = store.read(ID_MARKS).first() if ID_MARKS in store else None
-    if marks and (marks.version, marks.folder) == (store.version.number, settings.sync_folder):
-        return marks.folder_id, (marks.entity_id, marks.handle_id)
-    entity_id, handle_id = registration.last_used_ids(entities, catalog.handles, entities.limit(0))
-    folder = registration.find_folder(entities, settings.sync_folder)
-    return folder, (max(entity_id, marks.entity_id if marks else 0), handle_id)
-
-
-def _register_all(
-    catalog: Catalog, lines: DataFrame, last_ids: tuple[int, int], settings: Settings
-) -> tuple[Registration, dict[str, Upsert]]:
+def _register_all(catalog: Catalog, lines: DataFrame, settings: Settings) -> dict[str, Upsert]:
     """The first batch, which has nothing to revise."""
-    prepared = prepare_registration(lines, catalog, settings, keep_handles=True, last_ids=last_ids)
+    prepared = prepare_registration(lines, catalog, settings, keep_handles=True)
     no_notes = lines.limit(0).select(
         "source_file",
         F.lit(None).cast("bigint").alias("own_entity_id"),
         F.lit(None).cast(f"struct<{TABLES['catalog_entities']}>").alias("borrowed"),
     )
-    synced = Upsert(_synced_files(prepared, no_notes, catalog.entities), ["data_file"])
-    return prepared, catalog.upserts(prepared.entities, prepared.handles) | {SYNCED: synced}
+    synced = _synced_files(prepared, no_notes, catalog.versions_of(prepared.matched))
+    return catalog.upserts(prepared.entities, prepared.handles) | _noted(synced)
 
 
 def _register_changes(
@@ -123,24 +102,15 @@ def _register_changes(
     lines: DataFrame,
     withdrawn: DataFrame,
     keep_withdrawn: bool,
-    last_ids: tuple[int, int],
     settings: Settings,
-) -> tuple[Registration, dict[str, Upsert]]:
+) -> dict[str, Upsert]:
     """Give back borrowed entities, rename own ones, and then register the changed paths."""
     lines = materialize_as_table(lines)
-    notes = _earlier_notes(catalog.store.read(SYNCED), lines, withdrawn, settings)
-    concerned = _entities_concerned(lines, notes, catalog.entities)
+    notes = _earlier_notes(catalog.store, lines, withdrawn, settings)
+    concerned = _entities_concerned(catalog, lines, notes)
     restored = materialize_as_table(_given_back(notes, concerned).applied_to(concerned))
     revised = materialize_as_table(_renamed(notes, restored).applied_to(restored))
-    prepared = prepare_registration(
-        lines,
-        catalog,
-        settings,
-        keep_handles=True,
-        holders=concerned,
-        namesakes=revised,
-        last_ids=last_ids,
-    )
+    prepared = prepare_registration(lines, catalog, settings, keep_handles=True, namesakes=revised)
     standing = notes.select(
         "source_file",
         F.when(F.col("accepted") | keep_withdrawn, F.col("own_entity_id")).alias("own_entity_id"),
@@ -159,18 +129,22 @@ def _register_changes(
     registered = Upsert(prepared.entities, ENTITY_KEY).applied_to(revised)
     after = materialize_as_table(lookup(registered, spare, ["entity_id"], "left_anti"))
     undone = lookup(concerned, after, ENTITY_KEY, "left_anti")
-    upserts = catalog.upserts(after.subtract(concerned), prepared.handles, undone)
-    return prepared, upserts | {SYNCED: Upsert(synced, ["data_file"])}
+    return catalog.upserts(after.subtract(concerned), prepared.handles, undone) | _noted(synced)
+
+
+def _noted(synced: DataFrame) -> dict[str, Upsert]:
+    return {SYNCED: Upsert(synced, ["data_file"], split_by=["data_file"])}
 
 
 def _earlier_notes(
-    synced: DataFrame, lines: DataFrame, withdrawn: DataFrame, settings: Settings
+    store: TableStore, lines: DataFrame, withdrawn: DataFrame, settings: Settings
 ) -> DataFrame:
     """What the job did for the changed paths, beside the folder and ``file_name`` they now want."""
     accepted = F.isnull(registration.rejection_reason(settings)).alias("accepted")
     wishes = lines.select("source_file", "parent_id", "file_name", accepted).unionByName(
         withdrawn.selectExpr("data_file AS source_file"), allowMissingColumns=True
     )
+    synced = store.read_matching(SYNCED, wishes.selectExpr("source_file AS data_file"))
     return materialize_as_table(
         synced.selectExpr("data_file AS source_file", "name", *_NOTES)
         .join(wishes, "source_file")
@@ -178,16 +152,11 @@ def _earlier_notes(
     )
 
 
-def _entities_concerned(lines: DataFrame, notes: DataFrame, entities: DataFrame) -> DataFrame:
-    """All versions of the entities that some paths have, or share a checksum or a name with.
-
-    A batch is small beside the catalog, so this spares every later step the whole of it.
-    """
-    same_content = keep_keys(with_lower_md5(entities), "md5", lines)
-    same_name = keep_keys(entities, "name", lines.selectExpr("file_name AS name"))
+def _entities_concerned(catalog: Catalog, lines: DataFrame, notes: DataFrame) -> DataFrame:
+    """All versions of the entities that some paths have, or share a folder and a name with."""
+    namesakes = catalog.ids_named(lines.selectExpr("parent_id", "file_name AS name"))
     held = notes.selectExpr("coalesce(own_entity_id, borrowed.entity_id)")
-    ids = same_content.union(same_name).select("entity_id").union(held)
-    return materialize_as_table(keep_keys(entities, "entity_id", materialize_as_table(ids)))
+    return materialize_as_table(catalog.versions_of(namesakes.union(held)))
 
 
 def _given_back(notes: DataFrame, entities: DataFrame) -> Upsert:

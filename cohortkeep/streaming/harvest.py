@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions.formats import is_valid_json
 from cohortkeep.operators import history
-from cohortkeep.operators.relational import keep_keys
 from cohortkeep.operators.responses import FAILED, GUID_FEED
 from cohortkeep.operators.wide import value_columns
 from cohortkeep.plans import upkeep
@@ -100,9 +99,9 @@ def stream_submission_status(
 
     def step(store: TableStore, landed: DataFrame) -> dict[str, Upsert]:
         seen = materialize_as_table(history.submission_sightings(landed))
-        sightings = Upsert(seen, ["submission_id", "response_id"])
+        sightings = Upsert(seen, ["submission_id", "response_id"], split_by=["submission_id"])
         if "sightings" in store:
-            seen = sightings.applied_to(keep_keys(store.read("sightings"), "submission_id", seen))
+            seen = sightings.applied_to(store.read_matching("sightings", seen))
         status = Upsert(history.status_histories(seen), ["submission_id"])
         return {"sightings": sightings, "status": status}
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs
-from cohortkeep.operators.relational import lookup
 from cohortkeep.sources.scratch import materialize_as_table, scratch_scope
 from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.store import TableStore, Upsert
@@ -112,6 +111,6 @@ def accumulate(
     merged = rows.groupBy(*keys).agg(*exprs(*merges))
     if name in store:
         merged = materialize_as_table(merged)
-        earlier = lookup(store.read(name), merged, keys, "left_semi")
+        earlier = store.read_matching(name, merged)
         merged = merged.unionByName(earlier).groupBy(*keys).agg(*exprs(*merges))
-    return Upsert(merged, keys)
+    return Upsert(merged, keys, split_by=keys)

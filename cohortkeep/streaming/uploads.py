@@ -10,7 +10,8 @@ from cohortkeep.functions.paths import basename
 from cohortkeep.functions.text import as_instant, utc_day
 from cohortkeep.operators import registration, submissions
 from cohortkeep.operators.registration import NAME_KEY
-from cohortkeep.plans.inputs import Archive, Catalog
+from cohortkeep.plans.catalog_tables import Catalog
+from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.scratch import materialize
 from cohortkeep.sources.store import TableStore, Upsert
@@ -40,12 +41,11 @@ def stream_registration_queue(
     A rejected line goes to ``rejected_lines`` and displaces no other.
     """
     catalog = Catalog.open(spark, data_dir, catalog_dir)
-    known = materialize(registration.known_content(catalog.entities, catalog.handles))
     planned = ("line_id", "queued_at", "md5", "action", "handle_id")
     newest = [f"max_by({name}, struct(queued_at, line_id)) AS {name}" for name in planned]
 
     def step(store: TableStore, lines: DataFrame) -> dict[str, Upsert]:
-        plan = materialize(registration.plan_lines(lines, known, settings))
+        plan = materialize(registration.plan_lines(lines, catalog.known_content(lines), settings))
         valid = plan.where("action != 'reject'").selectExpr(*NAME_KEY, *planned, "1L AS n_lines")
         return {
             "queue": accumulate(store, "queue", valid, NAME_KEY, *newest, "sum(n_lines) n_lines"),
@@ -73,7 +73,7 @@ def stream_name_collisions(
         )
         names = materialize(accumulate(store, "basenames", counts, ["basename"], *merges).rows)
         return {
-            "basenames": Upsert(names, ["basename"]),
+            "basenames": Upsert(names, ["basename"], split_by=["basename"]),
             "collisions": Upsert(names.where("n_paths > 1"), ["basename"]),
         }
 

@@ -11,8 +11,8 @@ import pytest
 from cohortkeep import Settings
 from cohortkeep.operators.catalog import file_view
 from cohortkeep.plans.catalog import catalog_integrity_audit, scan_catalog_table
+from cohortkeep.plans.catalog_tables import Catalog
 from cohortkeep.plans.drift import manifest_diff
-from cohortkeep.plans.inputs import Catalog
 from cohortkeep.plans.records import dedup_ignoring_ids, explode_records
 from cohortkeep.sources.schemas import TABLES
 from cohortkeep.sources.scratch import shared_folder
@@ -22,6 +22,7 @@ from cohortkeep.streaming import harvest, uploads
 from cohortkeep.streaming.catalog_sync import stream_catalog_sync
 from tests import builders as b
 from tests.builders import POOL
+from tests.indexes import assert_indexes_agree
 from tests.results import bag, by_sql
 from tests.stops import stopped_before_publishing
 
@@ -118,7 +119,9 @@ def test_scratch_does_not_grow_with_the_batches(spark, land, out):
 
 
 def whole_file_view(spark, data_dir: str, catalog_dir: str) -> list[tuple]:
-    files = file_view(Catalog.open(spark, data_dir, catalog_dir).entities).collect()
+    catalog = Catalog.open(spark, data_dir, catalog_dir)
+    assert_indexes_agree(catalog)
+    files = file_view(catalog.entities).collect()
     return sorted((f.name, f.version_number, f.md5, sorted(f.annotations or ())) for f in files)
 
 
