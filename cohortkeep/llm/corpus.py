@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkeep.functions.columns import ColumnLike
+from cohortkeep.operators.membership import pick_once
 from cohortkeep.sources.scratch import materialize_as_table, scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Up to this many rows are sorted by one task.
 _MAX_CONTENDERS = 2_000_000
 
 
@@ -24,6 +27,26 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each non-null ``text`` with a ``row`` that tells it from others, by ID and a hash of it.
+
+    Rows sort by ``row.doc_id``, with nulls last.
+    """
+    return docs.select(_row_key().alias("row"), whole_text().alias("text"))
+
+
+def keep_rows(docs: DataFrame, chosen: DataFrame, listed: DataFrame) -> DataFrame:
+    """One document for each ``chosen`` row, of all that are ``listed``. Few texts are shuffled."""
+    packed = docs.select(_row_key().alias("row"), F.struct("*").alias("doc"))
+    return pick_once(packed, "row", chosen, listed).select("doc.*")
+
+
+def _row_key() -> Column:
+    doc_id = F.col("doc_id").cast("bigint")
+    text = F.xxhash64(whole_text())
+    return F.struct(doc_id.isNull().alias("last"), doc_id.alias("doc_id"), text.alias("text"))
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves that remainder. A null ID is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -46,18 +69,42 @@ def with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
-    """Up to ``limit`` rows of a stored table with the greatest ``n``, in order.
+    """The ``limit`` rows of a stored table with the greatest ``n``, ties by key, in order.
 
     A plain top-k sends each task's best rows to one task, which grows with the number of tasks. So
-    a histogram first finds a count that a bounded number of rows reach.
+    a histogram first finds a count that enough rows reach. Should those be very many, as when most
+    counts are 1, they are ``numbered`` by all tasks.
     """
     bins = counts.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
-    least, n_rows = None, 0
+    least, n_rows, order = None, 0, [F.desc("n"), key]
     for _, lowest, size in sorted(bins, reverse=True):
-        if n_rows >= limit or (n_rows := n_rows + size) > max(limit, _MAX_CONTENDERS):
-            break
-        least = lowest
-    return counts.where(F.col("n") >= F.lit(least)).orderBy(F.desc("n"), key).limit(limit)
+        if n_rows < limit:
+            least, n_rows = lowest, n_rows + size
+    contenders = counts.where(F.col("n") >= F.lit(least))
+    if n_rows > max(limit, _MAX_CONTENDERS):
+        contenders = numbered(contenders, order).where(F.col("position") < limit)
+    return contenders.select(counts.columns).orderBy(*order).limit(limit)
+
+
+def numbered(rows: DataFrame, order: Sequence[ColumnLike], within: Sequence[str] = ()) -> DataFrame:
+    """Give each row of a stored table its ``position``, from 0, and the ``total`` of its group.
+
+    A window would sort a whole group in one task. Here rows are sorted in ranges, which may cut
+    through a group or a tie, and only one count for each range and group is summed up.
+    """
+    serial, keys = F.monotonically_increasing_id(), [*within, *order, "_serial"]
+    ordered = rows.withColumn("_serial", serial).repartitionByRange(*keys)
+    ordered = ordered.sortWithinPartitions(*keys)
+    group = F.struct(F.lit(0), *within).alias("_group")
+    placed = ordered.drop("_serial").select("*", group, F.spark_partition_id().alias("_range"))
+    placed = stage(placed.withColumn("_serial", serial))
+    whole, size = Window.partitionBy("_group"), F.count("*")
+    before = F.sum(size).over(whole.orderBy("_range")) - size
+    shifts = placed.groupBy("_group", "_range").agg(
+        (before - F.min("_serial")).alias("_shift"), F.sum(size).over(whole).alias("total")
+    )
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return placed.join(stage(shifts), ["_group", "_range"]).select(*rows.columns, position, "total")
 
 
 def stage(rows: DataFrame) -> DataFrame:

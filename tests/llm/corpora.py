@@ -17,7 +17,10 @@ from tokenizers import Tokenizer
 Rows = list[tuple[int | None, str | None]]
 
 # Names that operators use for working columns and results, and one that needs quoting.
-CLASHING = ("Row", "hits", "new_hits", "spans", "blob_id", "_right_blob_id_", "size", "a.b")
+CLASHING = (
+    *("Row", "hits", "new_hits", "spans", "blob_id", "_right_blob_id_", "size", "a.b"),
+    *("doc", "_rank", "rank", "weight", "position", "tree", "digest", "registers"),
+)
 
 # What tokenizers are most likely to get wrong at a cut.
 _TRICKY = [
@@ -71,7 +74,7 @@ def with_clashing(rows: Rows) -> list[tuple]:
 def write_corpus(folder: Path, documents: Rows, benchmark: Rows = (), labels: list = ()) -> str:
     """A data folder. ``labels`` are pairs of an ID and whether it is toxic."""
     docs = _table(documents)
-    for name in CLASHING:
+    for name in ("source", "lang", "n_chars", *CLASHING):
         docs = docs.append_column(name, pa.repeat(name, len(docs)))
     tables = {
         "documents": docs,

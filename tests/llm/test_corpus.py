@@ -3,17 +3,35 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from cohortkeep.llm import corpus
 from cohortkeep.sources.scratch import shared_folder
+from tests.costs import largest_share
 from tests.results import bag
 
 
-def test_the_most_frequent_rows_are_found_among_a_bounded_number(spark, monkeypatch):
+@pytest.mark.parametrize("bound", [500, 1000])
+def test_the_most_frequent_rows_are_the_same_on_both_sides_of_the_bound(spark, monkeypatch, bound):
+    monkeypatch.setattr(corpus, "_MAX_CONTENDERS", bound)
     counts = spark.range(1000).selectExpr("id", "greatest(100 - id div 2, 1) AS n")
-    assert [row.id for row in corpus.most_frequent(counts, "id", 7).collect()] == list(range(7))
-    assert corpus.most_frequent(counts, "id", 300).count() == 300
-    monkeypatch.setattr(corpus, "_MAX_CONTENDERS", 500)
-    assert corpus.most_frequent(counts, "id", 300).count() == 198
+    for limit in (0, 7, 300, 2000):
+        top = corpus.most_frequent(counts, "id", limit).collect()
+        assert [row.id for row in top] == list(range(min(limit, 1000)))
+
+
+def test_a_hot_group_is_numbered_by_many_tasks_even_if_all_its_rows_tie(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(9000).selectExpr("nullif(id % 3 * (id % 50), 0) key", "id % 3 * id AS n")
+    ordered = corpus.numbered(rows, ["n"], within=["key"])
+    by_window = rows.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY key ORDER BY n) - 1",
+        "count(*) OVER (PARTITION BY key)",
+    )
+    assert bag(ordered) == bag(by_window)
+    assert largest_share(ordered) < 0.3
 
 
 def test_a_staged_result_outlives_the_tables_that_it_was_made_from(spark):
