@@ -18,7 +18,7 @@ from cohortkeep.functions.columns import exprs
 from cohortkeep.llm.corpus import stage
 from cohortkeep.llm.ragged import Ragged, run_starts
 from cohortkeep.operators.graph import connected_components
-from cohortkeep.operators.hot_keys import spread
+from cohortkeep.operators.hot_keys import join_in_blocks, spread
 from cohortkeep.operators.relational import lookup
 
 # A block holds about this many tokens. A set counts as at least 1/1024 of a block.
@@ -79,10 +79,10 @@ def _routes(postings: DataFrame, blocks: DataFrame) -> DataFrame:
         )
     )
     others = lists.selectExpr("signature", "side AS other_side", "block AS other")
+    # A signature in many blocks makes their square in rows, which must not fall to one task.
+    facing = join_in_blocks(lists, others.drop("other").distinct(), ["signature"])
     across = (
-        lists.join(others.drop("other").distinct(), "signature")
-        .where("side != other_side")
-        .join(others, ["signature", "other_side"])
+        join_in_blocks(facing.where("side != other_side"), others, ["signature", "other_side"])
         .groupBy("block", "other")
         .agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
         .select(F.explode("nodes").alias("node"), "block", "other")
