@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from cohortkeep.llm import chunked_bpe, spans
 from cohortkeep.llm.corpus import in_fold
 from cohortkeep.llm.decontamination import find_leaks
+from cohortkeep.llm.importance import importance_scores
 from cohortkeep.llm.jaccard_join import similarity_classes
 from cohortkeep.llm.language_model import score_documents
+from cohortkeep.llm.merkle import Manifest
+from cohortkeep.llm.minhash_dedup import near_duplicate_classes
 from cohortkeep.llm.personal_data import BASE_KINDS, find_personal_data, train_span_classifier
 from cohortkeep.llm.quality_rules import apply_quality_rules
 from cohortkeep.llm.secret_ledger import BASE_RULES, SecretLedger
@@ -128,6 +131,48 @@ def secret_scan(spark: SparkSession, data_dir: str, *, ledger_dir: str | None =
     return _span_report(found, [rule.kind for rule in BASE_RULES])
 
 
+def minhash_dedup(spark: SparkSession, data_dir: str, *, min_percent: int = 85) -> DataFrame:
+    """Find each document's class of near duplicates by sketches, and mark the one to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, min_percent=min_percent)
+
+
+def merkle_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    copy_dir: str | None = None,
+) -> DataFrame:
+    """Write the documents' Merkle manifest, and prove each document against its root.
+
+    Args:
+        copy_dir: Check the documents of this data folder instead, which should be a copy.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    copy = read_table(spark, copy_dir or data_dir, "documents")
+    return check_against_manifest(docs, copy, output_dir)
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by its likeness to the table ``benchmark``, and draw a twentieth."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_scores(docs, benchmark)
+
+
+def check_against_manifest(
+    docs: DataFrame, copy: DataFrame, folder: str | None = None
+) -> DataFrame:
+    """Verify a copy by a new manifest of the documents, with a digest of each proof's siblings."""
+    manifest = Manifest.write(docs, folder or scratch_folder(docs.sparkSession))
+    siblings = "flatten(transform(proof, step -> concat(step.before, step.after)))"
+    return manifest.verify(copy).selectExpr(
+        *("doc_id", "leaf", "subroot", "root"),
+        f"sha2(array_join({siblings}, ''), 256) AS proof_sha256",
+        *("folded_root", "verified"),
+    )
+
+
 def lexicon_from_training_fold(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """The lexicon of the two thirds of the documents that the toxicity report learns from."""
     training = ~_held_out_of_lexicon()
