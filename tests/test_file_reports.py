@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from cohortkeep.plans import catalog, drift, files, inventory, specimens, templates
+from cohortkeep.plans import annotate, catalog, drift, files, inventory, specimens, templates
 from cohortkeep.terms import ASSOCIATED_FILE, DATA_FILE, SAMPLE
 from tests import builders as b
 from tests.builders import MIRROR, POOL
@@ -294,3 +294,53 @@ def test_catalog_folder_rollup(spark, land):
         (3, "p/a/b", 2, 2, 2, 5),
         (4, "orphan", 0, 0, 0, 0),
     )
+
+
+def test_each_listed_path_gets_the_uuid_that_the_standard_library_gives(spark, land):
+    paths = [f"{POOL}/é x.bam", "plain", "plain", None]
+    listed = [*map(b.listing, range(4), paths), b.listing(9, "queued", status="Queued")]
+    assert bag(files.stable_file_ids(spark, land(submission_files=listed))) == rows_of(
+        *((path, str(uuid.uuid3(uuid.NAMESPACE_URL, path)), slug(path)) for path in paths[:2])
+    )
+
+
+def test_a_file_gets_each_subject_of_its_tissue_or_stays_without(spark, land):
+    lone = b.sample("2", f"{POOL}/b", sample_id_biorepository="T9")
+    landed = [
+        b.samples(1, *[b.sample("1", f"{POOL}/a")] * 2, lone),
+        b.tissues(2, b.tissue("t")),
+        b.subjects(3, b.subject("s1"), b.subject("s2", phenotype="case"), b.subject("s3", sex="M")),
+    ]
+    joined = specimens.join_samples_tissues(spark, land(guid_responses=landed))
+    assert bag(joined, "data_file", "nichd_btb02_id", "sex", "phenotype") == rows_of(
+        (f"{POOL}/a", "t", "female", "control"),
+        (f"{POOL}/a", "t", "female", "case"),
+        (f"{POOL}/b", None, None, None),
+    )
+
+
+def test_an_annotation_is_stale_only_if_the_records_agree_on_another_value(spark, land):
+    records = [b.sample(n, f"{POOL}/a", site="new", sample_id_original=n) for n in "12"]
+    notes = [("datasetid", "100"), ("site", "old"), ("subjectkey", "G1")]
+    entities = [b.entity(10, "a", "AA", notes=notes), b.entity(11, "b", "aa", notes=notes[1:])]
+    data = land(guid_responses=[b.samples(1, *records)], catalog_entities=entities)
+    assert bag(annotate.annotation_drift(spark, data)) == rows_of(
+        (10, "site", "old", "new"), (10, "experiment_id", None, "600")
+    )
+
+
+def test_the_integrity_audit_names_each_kind_of_damage(spark, land):
+    entities = [
+        b.folder(2, "data"),
+        b.entity(10, "sound", "AA", 1),
+        b.entity(11, "lost", "aa", 9),
+        b.entity(12, "wrong", "bb", 1),
+        b.entity(13, "orphan", "aa", 1, parent_id=7),
+    ]
+    data = land(catalog_entities=entities, catalog_handles=[b.handle(1, "aa"), b.handle(2, "cc")])
+    assert bag(catalog.catalog_integrity_audit(spark, data)) == rows_of(
+        ("no_handle", 11, 1, 9),
+        ("md5_differs", 12, 1, 1),
+        ("no_parent", 13, 1, 1),
+        ("unused_handle", None, None, 2),
+    )
