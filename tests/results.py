@@ -34,13 +34,17 @@ def plan_text(rows: DataFrame) -> str:
 
 def by_sql(data_dir: str, relation: str, **conditions: str) -> pa.Table:
     """A relation of the equivalent SQL, over tables that may be narrowed by conditions."""
+    return by_statement(data_dir, equivalent_sql.statement(relation), **conditions)
+
+
+def by_statement(data_dir: str, statement: str, **conditions: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as database:
         for name in TABLES:
             place = Path(data_dir) / f"{name}.parquet"
             files = place / "*.parquet" if place.is_dir() else place
             condition = conditions.get(name, "true")
             database.sql(f"CREATE VIEW {name} AS FROM '{files}' WHERE {condition}")
-        return database.sql(equivalent_sql.statement(relation)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _parts(output_dir: str, name: str) -> list[Path]:
