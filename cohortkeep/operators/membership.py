@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import exprs, sql_name
-from cohortkeep.operators.relational import first_per_key
+from cohortkeep.operators.relational import first_per_key, lookup
 from cohortkeep.sources.scratch import materialize, materialize_as_table
 from cohortkeep.tuning import FILTER_BITS
 
@@ -52,6 +52,13 @@ def may_be_among(keys: DataFrame) -> Column:
     return F.get(materialize(words).scalar(), word).bitwiseAND(bits) == bits
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` in a stored table that few rows match. The others are not shuffled."""
+    likely = may_be_among(table.select(key))
+    matched = lookup(rows.where(likely), table, [key])
+    return matched.unionByName(rows.where(~likely), allowMissingColumns=True)
+
+
 def pick_once(
     rows: DataFrame, key: str, chosen: DataFrame, listed: DataFrame | None = None
 ) -> DataFrame:
