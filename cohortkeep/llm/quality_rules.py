@@ -71,7 +71,8 @@ def apply_quality_rules(
 
     Words are parted by ASCII white space, and only lines with a word count. A null or empty text
     has 0 of everything; its ratios are undefined and break no rule, but its ``n_words`` does. Every
-    row is judged on its own, whatever its ``doc_id`` and length.
+    row is judged on its own, whatever its ``doc_id`` and length. Further columns are ignored,
+    whatever their names, and no rows give no rows.
 
     Returns:
         ``doc_id``, the ``COUNTS``, the metrics that ``failed`` and whether the text is ``kept``.

@@ -28,6 +28,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of some numbers from 0 to 2^31, in order."""
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    return np.divmod(pairs[run_starts(pairs)], 1 << 32)
+
+
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unite the ranges that overlap, and put all in order. Those that only touch stay apart."""
     order = np.argsort(starts, kind="stable")

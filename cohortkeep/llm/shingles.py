@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from cohortkeep.llm.ragged import Ragged, offsets_of, ranges, run_starts
-from cohortkeep.llm.tasks import Batches, map_batches, sliced
+from cohortkeep.llm.tasks import Batches, map_batches, runs_by, sliced
 from cohortkeep.llm.words import split_words, text_hashes, window_hashes
 
 _SHINGLES_PER_BUCKET = 1_500_000
@@ -106,7 +105,7 @@ def _repack(batches: Batches, n_buckets: int) -> Batches:
 
 
 def _count_private(batches: Batches, n_buckets: int) -> Batches:
-    for bucket in _by_bucket(batches):
+    for bucket in runs_by(batches, "bucket"):
         _, owners = _reduce_packed(bucket, _sole_owners)
         yield _pack(*np.unique(owners[owners != _SEVERAL], return_counts=True), n_buckets)
 
@@ -116,7 +115,7 @@ def _add_counts(batches: Batches) -> Batches:
         distinct, places = np.unique(digests, return_inverse=True)
         return distinct, np.bincount(places, counts).astype(np.int64)
 
-    for bucket in _by_bucket(batches):
+    for bucket in runs_by(batches, "bucket"):
         yield pa.record_batch(list(_reduce_packed(bucket, added)), names=["digest", "n_private"])
 
 
@@ -138,17 +137,6 @@ def _unpack(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack(packed).view(np.int64)
 
 
-def _by_bucket(batches: Batches) -> Iterator[Batches]:
-    """Packed rows that come in order of their buckets, as a run of batches for each bucket."""
-
-    def pieces(batch: pa.RecordBatch) -> Batches:
-        starts = np.flatnonzero(run_starts(batch["bucket"].to_numpy())).tolist()
-        return (batch[first:stop] for first, stop in pairwise([*starts, len(batch)]))
-
-    runs = groupby(chain.from_iterable(map(pieces, batches)), lambda piece: piece["bucket"][0])
-    return (run for _, run in runs)
-
-
 def _reduce_packed(batches: Batches, merge: Callable[[np.ndarray, np.ndarray], _Pairs]) -> _Pairs:
     """One pair for each key of a bucket. It is merged as it arrives, so hot keys take no room."""
     parts, n_waiting = [np.zeros((2, 0), np.int64)], 0

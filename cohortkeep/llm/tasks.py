@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkeep.llm.corpus import whole_text
-from cohortkeep.llm.ragged import offsets_of
+from cohortkeep.llm.ragged import offsets_of, run_starts
 from cohortkeep.sources.scratch import shared_folder
 from cohortkeep.sources.storage import StoragePath
 
@@ -53,13 +54,29 @@ def _ship_package(context: SparkContext) -> None:
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs of at most ``limit`` bytes. A longer text is a run of its own."""
-    ends, first = offsets_of(pc.binary_length(texts).to_numpy()), 0
-    while first < len(texts):
-        stop = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
+    return runs_within(offsets_of(pc.binary_length(texts).to_numpy()), limit)
+
+
+def runs_within(offsets: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows with these offsets into runs of at most that size, or else of a single row."""
+    first = 0
+    while first < len(offsets) - 1:
+        stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield slice(first, stop)
         first = stop
 
 
+def runs_by(batches: Batches, column: str) -> Iterator[Batches]:
+    """Rows that come in order of a column of integers, as a run of batches for each value."""
+
+    def pieces(batch: pa.RecordBatch) -> Batches:
+        starts = np.flatnonzero(run_starts(batch[column].to_numpy())).tolist()
+        return (batch[first:stop] for first, stop in pairwise([*starts, len(batch)]))
+
+    runs = groupby(chain.from_iterable(map(pieces, batches)), lambda piece: piece[column][0])
+    return (run for _, run in runs)
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The same rows in batches with a bounded number of bytes in that column."""
     for batch in batches:

@@ -37,7 +37,8 @@ def count_tokens(
 
     A null or empty text has none. A text that fits into one chunk needs no splice. A single
     pre-token that is longer than a chunk widens the overlap until it is encoded whole. Every row
-    is counted, whatever its ``doc_id``.
+    is counted, whatever its ``doc_id``. Further columns are ignored, whatever their names, and no
+    rows give no rows.
 
     Returns:
         ``doc_id``, ``n_bytes`` in UTF-8, ``n_tokens``, the ``n_splices`` between its chunks and the

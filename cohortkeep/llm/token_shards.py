@@ -47,7 +47,8 @@ def write_token_shards(
 
     A null or empty text is just the end ID. Null IDs come first, rows with one ID are ordered by a
     hash of their text, and a repeated row is written again. An empty table gives no shards. There
-    is a shard for each shuffle partition, and a task holds only a few batches of it at a time.
+    is a shard for each shuffle partition, and a task holds only a few batches of it at a time. A
+    text of any length is written whole. Further columns are ignored, whatever their names.
     """
     if sequence_length < 1 or end_id < 0:
         raise ValueError("The sequence length must be positive, and the end ID at least 0.")
