@@ -3,15 +3,16 @@
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. An
 item's windows are its runs of ``window`` words, and a shorter item is one window. Their hashes are
 broadcast. Tasks hash every window of every text, and compare the words behind each hit, so a hash
-collision cannot mark a text. No text is shuffled.
+collision cannot mark a text.
 
 A benchmark too large for one broadcast is dealt into parts, and the corpus is scanned for each.
+Only the hits are stored, and only the texts that have some are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -21,15 +22,31 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkeep.functions.columns import evaluated_once
 from cohortkeep.llm import spans
 from cohortkeep.llm.corpus import ids_and_texts, stage, unused_name, whole_text, with_text
-from cohortkeep.llm.ragged import Ragged, merge_ranges, ranges, run_starts
-from cohortkeep.llm.tasks import from_text, struct_of
+from cohortkeep.llm.ragged import (
+    Ragged,
+    distinct_pairs,
+    merge_ranges,
+    offsets_of,
+    ranges,
+    run_starts,
+)
+from cohortkeep.llm.tasks import Batches, from_text, map_batches, runs_within, sliced, struct_of
 from cohortkeep.llm.words import ALPHANUMERIC, split_words, window_hashes
+from cohortkeep.operators.membership import lookup_few
+from cohortkeep.operators.relational import lookup
 
 WINDOW = 10
 # The index of a part takes about five times the bytes of its text.
 PART_BYTES = 16 << 20
+# Texts that share an instruction with thousands of items list them all, about so many at a time.
+_ITEMS_PER_PIECE = 1 << 19
+
+_RANGES = "array<struct<start: int, end: int>>"
+_HITS = f"struct<n_words: bigint, words: {_RANGES}, spans: {_RANGES}, item_ids: array<string>>"
+_LISTS = ("words", "spans", "item_ids")
 
 
 def find_leaks(
@@ -39,6 +56,8 @@ def find_leaks(
 
     Null and empty texts have no words, and such items no windows. An item with a null ID marks
     words but is not listed. Items with one ID are listed once. An empty benchmark marks nothing.
+    Every row is searched whole, however long or often repeated. Further columns are ignored,
+    whatever their names, and no rows give no rows.
 
     Args:
         part_bytes: The most benchmark text in one broadcast, beyond its single longest item.
@@ -47,11 +66,19 @@ def find_leaks(
         ``doc_id``, ``n_words``, the ``n_hit`` words inside any window, the ``item_ids`` of those
         windows as sorted strings, and the ``spans`` of text that they cover.
     """
-    return _with_hits(ids_and_texts(docs), "hits", benchmark, window, part_bytes).select(
+    texts = ids_and_texts(docs)
+    index, earlier = _last_index_and_earlier_hits(texts, benchmark, window, part_bytes, True)
+    if earlier is None:
+        found = _scanned(texts, index, with_items=True)
+    else:
+        found = _scanned(texts.withColumn("key", _text_key()), index, with_items=True)
+        united = _united(F.col("hits"), F.col("earlier"))
+        found = lookup(found, earlier, ["key"]).withColumn("hits", united)
+    return found.select(
         "doc_id",
         "hits.n_words",
         spans.covered(F.col("hits.words")).alias("n_hit"),
-        F.sort_array(F.array_distinct("hits.item_ids")).alias("item_ids"),
+        "hits.item_ids",
         F.sort_array("hits.spans").alias("spans"),
     )
 
@@ -59,7 +86,7 @@ def find_leaks(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, null and empty texts among them."""
+    """The rows in which ``find_leaks`` finds nothing, null texts too, with all their columns."""
     name = unused_name(docs, "hits")
     marked = _with_hits(docs, name, benchmark, window, part_bytes)
     return marked.where(F.size(F.col(name).spans) == 0).drop(name)
@@ -77,7 +104,10 @@ def remove_leaked_spans(
 
 
 class _WindowSet:
-    """The distinct windows of one width: a hash set, and for each member its words and items."""
+    """The distinct windows of one width: a hash set, and for each member its words and items.
+
+    Members with the very same items share one of the ``item_sets``. A negative item is not listed.
+    """
 
     def __init__(
         self, codes: np.ndarray, starts: np.ndarray, items: np.ndarray, width: int
@@ -91,7 +121,13 @@ class _WindowSet:
             self._hashes, self._starts = hashes[order][is_new], starts[order][is_new]
             if self._holds(codes, starts[order], is_new.cumsum() - 1).all():
                 break
-        self.items = Ragged(items[order], np.append(np.flatnonzero(is_new), len(order)))
+        listed = items[order] >= 0
+        members, items = distinct_pairs(is_new.cumsum()[listed] - 1, items[order][listed])
+        offsets = members.searchsorted(np.arange(len(self._hashes) + 1))
+        sets = Ragged(items.view(np.uint8), 8 * offsets).as_binary().dictionary_encode()
+        distinct = Ragged.of_bytes(sets.dictionary)
+        self.item_sets = Ragged(distinct.values.view(np.int64), distinct.offsets // 8)
+        self.item_set_of = sets.indices.to_numpy()
         # Most windows are turned away by one look into this sparse table of leading bits.
         bits = max(len(self._hashes).bit_length() + 3, 16)
         self._shift, self._occupied = np.uint64(64 - bits), np.zeros(1 << bits, bool)
@@ -120,31 +156,39 @@ class BenchmarkIndex:
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, window: int) -> None:
         words = split_words(texts, ALPHANUMERIC)
-        self._item_ids, self._vocabulary, self._sets = item_ids, words.vocabulary, []
+        self._vocabulary, self._sets = words.vocabulary, []
+        self._item_ids = item_ids.drop_null().unique().sort()
+        self._item_sets = Ragged(np.zeros(0, np.int64), np.zeros(1, np.int64))
+        ranks = pc.index_in(item_ids, self._item_ids).fill_null(-1).to_numpy()
         codes, lengths = words.codes.values.astype(np.uint32) + 1, words.codes.lengths
         widths = np.minimum(lengths, window)
         for width in np.unique(widths[widths > 0]).tolist():
             items = np.flatnonzero(widths == width).astype(np.int32)
             n_windows = lengths[items] - width + 1
             starts = ranges(words.codes.offsets[items], n_windows)
-            self._sets.append(_WindowSet(codes, starts, np.repeat(items, n_windows), width))
+            windows = _WindowSet(codes, starts, np.repeat(ranks[items], n_windows), width)
+            self._sets.append((windows, len(self._item_sets.lengths)))
+            self._item_sets = self._item_sets.followed_by(windows.item_sets)
 
-    def scan(self, texts: pa.Array) -> pa.StructArray:
+    def scan(self, texts: pa.Array, with_items: bool = True) -> pa.StructArray:
         """Each text's ``n_words``, its hits in ``words`` and as ``spans``, and their items."""
+        return pa.concat_arrays([hits for _, hits in self.scan_in_pieces(texts, with_items)])
+
+    def scan_in_pieces(
+        self, texts: pa.Array, with_items: bool
+    ) -> Iterator[tuple[slice, pa.StructArray]]:
+        """As ``scan``, for one run of the texts after another, each with few enough items."""
         split = split_words(texts, ALPHANUMERIC)
         known = pc.index_in(split.vocabulary, self._vocabulary).fill_null(-1).to_numpy() + 1
         words = Ragged(known.astype(np.uint64)[split.codes.values], split.codes.offsets)
-        n_items, nothing = max(len(self._item_ids), 1), np.zeros(0, np.int64)
-        starts, ends, pairs = [nothing], [nothing], [nothing]
-        for windows in self._sets:
+        found = [np.zeros((3, 0), np.int64)]
+        for windows, n_sets_before in self._sets:
             at, members = windows.find(words)
-            starts.append(at)
-            ends.append(at + windows.width)
-            rows, members = np.divmod(np.unique(words.row_of(at) << 32 | members), 1 << 32)
-            items = windows.items.take(members)
-            pairs.append(np.repeat(rows, items.lengths) * n_items + items.values)
-        first, stop = merge_ranges(np.concatenate(starts), np.concatenate(ends))
-        rows, items = np.divmod(np.unique(np.concatenate(pairs)), n_items)
+            found.append([at, at + windows.width, n_sets_before + windows.item_set_of[members]])
+        starts, ends, sets = np.hstack(found)
+        first, stop = merge_ranges(starts, ends)
+        listed = slice(None if with_items else 0)
+        rows, sets = distinct_pairs(words.row_of(starts[listed]), sets[listed])
         by_text = pa.array(first.searchsorted(words.offsets), pa.int32())
 
         def span_lists(start: np.ndarray, end: np.ndarray) -> pa.ListArray:
@@ -156,42 +200,82 @@ class BenchmarkIndex:
         places = np.stack([text_starts, split.starts[first], split.ends[stop - 1]])
         # A code point is a byte that does not continue another.
         base, start, end = places - np.flatnonzero(data.values & 0xC0 == 0x80).searchsorted(places)
-        items_by_text = pa.array(rows.searchsorted(np.arange(len(texts) + 1)), pa.int32())
-        return struct_of(
-            n_words=words.lengths,
-            words=span_lists(first, stop),
-            spans=span_lists(start - base, end - base),
-            item_ids=pa.ListArray.from_arrays(items_by_text, self._item_ids.take(items)),
-        )
+        words_before = words.offsets[words.row_of(first)]
+        hits = {
+            "words": span_lists(first - words_before, stop - words_before),
+            "spans": span_lists(start - base, end - base),
+        }
+        bounds = rows.searchsorted(np.arange(len(texts) + 1))
+        for run in runs_within(offsets_of(self._item_sets.lengths[sets])[bounds], _ITEMS_PER_PIECE):
+            own = slice(bounds[run.start], bounds[run.stop])
+            items = self._item_sets.take(sets[own])
+            holders, items = distinct_pairs(np.repeat(rows[own], items.lengths), items.values)
+            offsets = holders.searchsorted(np.arange(run.start, run.stop + 1))
+            item_ids = Ragged(self._item_ids.take(items), offsets).as_lists()
+            places = {name: lists[run] for name, lists in hits.items()}
+            yield run, struct_of(n_words=words.lengths[run], **places, item_ids=item_ids)
 
 
 def _with_hits(
     docs: DataFrame, name: str, benchmark: DataFrame, window: int, part_bytes: int
 ) -> DataFrame:
+    """Add each row's hits, without their items, as a column of that name."""
+    index, earlier = _last_index_and_earlier_hits(docs, benchmark, window, part_bytes, False)
+    hits = from_text(docs.sparkSession, partial(_scan_for_spans, index), _HITS)
+    if earlier is None:
+        return docs.withColumn(name, hits)
+    keyed = docs.select(F.struct("*").alias("doc"), evaluated_once(_text_key()).alias("key"))
+    more = unused_name(docs, "earlier")
+    docs = lookup_few(keyed, earlier, "key").select("doc.*", F.col("earlier").alias(more))
+    docs = docs.withColumn(name, hits)
+    return docs.withColumn(name, _united(F.col(name), F.col(more))).drop(more)
+
+
+def _last_index_and_earlier_hits(
+    docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, with_items: bool
+) -> tuple[Broadcast[BenchmarkIndex], DataFrame | None]:
+    """Scan for all parts but the last, if there are several: the ``earlier`` hits of each text."""
     if window < 1 or part_bytes < 1:
         raise ValueError("A window needs at least one word, and a part at least one byte.")
-    spark, ranges_type = docs.sparkSession, "array<struct<start: int, end: int>>"
-    kind = f"n_words bigint, words {ranges_type}, spans {ranges_type}, item_ids array<string>"
-    new = unused_name(docs, "new_hits")
-    for number, part in enumerate(_parts(benchmark, part_bytes)):
-        index = BenchmarkIndex(*(column.combine_chunks() for column in part.columns), window)
-        hits = from_text(spark, partial(_scan, spark.sparkContext.broadcast(index)), kind)
-        if number == 0:
-            docs = docs.withColumn(name, hits)
-        else:
-            docs = stage(docs).withColumn(new, hits)
-            docs = docs.withColumn(name, _united(F.col(name), F.col(new))).drop(new)
-    listed = F.filter(F.col(name).item_ids, lambda item: item.isNotNull())
-    return docs.withColumn(name, F.col(name).withField("item_ids", listed))
-
-
-def _scan(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> pa.Array:
-    return index.value.scan(texts)
-
-
-def _united(hits: Column, more: Column) -> Column:
-    lists = [F.concat(hits[key], more[key]).alias(key) for key in ("words", "spans", "item_ids")]
-    return F.struct(hits.n_words.alias("n_words"), *lists)
+    texts = docs.select(_text_key().alias("key"), whole_text().alias("text"))
+    index, found = None, []
+    for part in _parts(benchmark, part_bytes):
+        if index is not None:
+            found.append(stage(_scanned(texts, index, with_items).where("size(hits.words) > 0")))
+            index.destroy()
+        columns = (column.combine_chunks() for column in part.columns)
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(*columns, window))
+    if not found:
+        return index, None
+    lists = (F.flatten(F.collect_set(f"hits.{name}")).alias(name) for name in _LISTS)
+    by_text = reduce(DataFrame.union, found).groupBy("key")
+    return index, stage(by_text.agg(F.struct(*lists).alias("earlier")))
+
+
+def _scanned(texts: DataFrame, index: Broadcast[BenchmarkIndex], with_items: bool) -> DataFrame:
+    """The same rows with their ``hits`` in place of their ``text``."""
+
+    def scan(batches: Batches) -> Batches:
+        for batch in sliced(batches):
+            for run, hits in index.value.scan_in_pieces(batch["text"], with_items):
+                yield batch[run].drop_columns("text").append_column("hits", hits)
+
+    return map_batches(texts, scan, f"{texts.drop('text').schema.toDDL()}, hits {_HITS}")
+
+
+def _scan_for_spans(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> pa.Array:
+    return index.value.scan(texts, with_items=False)
+
+
+def _text_key() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _united(hits: Column, earlier: Column) -> Column:
+    *places, item_ids = (F.concat(hits[name], earlier[name]).alias(name) for name in _LISTS)
+    item_ids = F.sort_array(F.array_distinct(item_ids)).alias("item_ids")
+    united = F.struct(hits.n_words.alias("n_words"), *places, item_ids)
+    return F.when(earlier.isNull(), hits).otherwise(united)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
