@@ -6,13 +6,16 @@ probability is shared among them by their add-one counts, with one share for any
 score is the probability of the exact words, and compares directly with the unigram baseline.
 
 Spark counts every training token and keeps the counts as a table. Only its head is broadcast, and
-the other words are looked up by a join. Training passes once over every training text, in phases:
-each task trains a copy on its share of the phase, and the copies are averaged for the next.
+the other words are looked up by a join. Training passes once over every training text, in phases.
+A phase's texts are dealt into shards and ordered by their hashes, a copy is trained on each shard,
+and the copies are averaged for the next. So the model does not depend on files, tasks or cores.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,17 +30,19 @@ from pyspark.sql import functions as F
 from cohortkeep.llm.corpus import most_frequent, stage, whole_text
 from cohortkeep.llm.gru import END, Gru, Trainer
 from cohortkeep.llm.ragged import Ragged, offsets_of
-from cohortkeep.llm.tasks import Batches, map_batches, sliced
+from cohortkeep.llm.tasks import Batches, map_batches, runs_by, sliced
 from cohortkeep.llm.words import split_words
 from cohortkeep.operators.relational import lookup
 
 _RARE, _FIRST_WORD = END + 1, END + 2
-_MAX_HEAD_WORD_BYTES = 64
+# A longer word is known by its digest, which bounds the bytes of the broadcast head.
+_MAX_WORD_BYTES = 64
+_TOKENS_PER_LESSON = 1 << 21
 _PARAMETERS_PER_ROW = 1 << 13
 _PARTIAL_MEANS = 509
 _COUNTS_IN_MEMORY = 1_000_000
 
-_PIECES = "first bigint, n_tokens bigint, values array<float>"
+_PIECES = "first bigint, n_tokens bigint, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -48,8 +53,9 @@ class ModelSettings:
         network_words: The words that the network tells apart, at most 65,534.
         broadcast_words: The words whose counts every task holds. It has no bearing on the scores.
         window: The steps that backpropagation goes back. The state is carried further.
-        phases: How often the tasks' copies are averaged. Each phase has twice the texts of the one
-            before, and half its learning rate.
+        phases: How often the copies are averaged. Each phase has twice the texts of the one before,
+            and half its learning rate.
+        shard_tokens: About how many tokens one copy learns from in a phase.
     """
 
     network_words: int = 4094
@@ -59,6 +65,7 @@ class ModelSettings:
     window: int = 16
     phases: int = 3
     learning_rate: float = 0.02
+    shard_tokens: int = 1 << 20
 
 
 class _Head(NamedTuple):
@@ -75,8 +82,9 @@ def score_documents(
     """Train on the rows that are not ``held_out``, and score all rows.
 
     A null or empty text is just the end token. A repeated row is counted and scored again, and a
-    null in ``held_out`` is false. Without training rows nothing is known and all scores are 0. The
-    averaging makes ``score`` depend a little on how the input is partitioned.
+    null in ``held_out`` is false. Without training rows nothing is known and all scores are 0. A
+    text of any length is scored whole. Further columns are ignored, whatever their names, and no
+    rows give no rows.
 
     Returns:
         ``doc_id``, ``held_out``, ``n_tokens``, the ``n_known`` of them that were seen in training,
@@ -102,7 +110,7 @@ def score_documents(
     masses = np.concatenate([[n_ends + 1, 0], head.counts[: head.n_in_network] + 1])
     masses[_RARE] = max(mass - masses.sum(), 1)
     model = Gru.from_unigrams(masses / masses.sum(), settings.state_size, settings.n_classes)
-    model = _train(encoded.where("NOT held_out"), model, settings)
+    model = _train(encoded.where("NOT held_out"), n_all, model, settings)
 
     run = partial(_run_network, model=context.broadcast(model))
     network = map_batches(encoded.select("row", "tokens"), run, "row bigint, network double")
@@ -147,7 +155,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
         waiting = []
         for batch in sliced(batches):
             words = split_words(batch["text"])
-            tokens = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([""])])
+            tokens = pa.concat_arrays([_word_keys(words.vocabulary), pa.array([""])])
             counts = np.append(np.bincount(words.codes.values), len(batch))
             waiting.append(pa.table({"word": tokens, "n": counts}))
             if sum(map(len, waiting)) > _COUNTS_IN_MEMORY:
@@ -160,10 +168,18 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return stage(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _word_keys(words: pa.Array) -> pa.Array:
+    """The words themselves, or for a long one a space, which no word has, and its digest."""
+    words = words.cast(pa.string())
+    is_long = pc.greater(pc.binary_length(words), _MAX_WORD_BYTES)
+    long_words = words.filter(is_long).cast(pa.binary()).to_pylist()
+    digests = [f" {hashlib.sha256(word).hexdigest()}" for word in long_words]
+    return pc.replace_with_mask(words, is_long, pa.array(digests)) if digests else words
+
+
 def _head_of(counts: DataFrame, settings: ModelSettings) -> _Head:
-    short = counts.where(F.octet_length("word").between(1, _MAX_HEAD_WORD_BYTES))
     limit = max(settings.broadcast_words, settings.network_words)
-    head = most_frequent(short, "word", limit).toArrow()
+    head = most_frequent(counts.where("word != ''"), "word", limit).toArrow()
     return _Head(head["word"].combine_chunks(), head["n"].to_numpy(), settings.network_words)
 
 
@@ -179,7 +195,7 @@ def _encode(texts: DataFrame, shared: Broadcast[_Head]) -> DataFrame:
         logs = np.append(np.log10(head.counts + 1), 0)
         for batch in sliced(batches):
             words = split_words(batch["text"])
-            codes, vocabulary = words.codes, words.vocabulary.cast(pa.string())
+            codes, vocabulary = words.codes, _word_keys(words.vocabulary)
             ranks = pc.index_in(vocabulary, head.words).fill_null(-1).to_numpy()[codes.values]
             rare, in_tail = (ranks < 0) | (ranks >= head.n_in_network), np.flatnonzero(ranks < 0)
             tokens = np.where(rare, _RARE, ranks + _FIRST_WORD).astype("<u2")
@@ -218,16 +234,25 @@ def _look_up_tails(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def _train(encoded: DataFrame, model: Gru, settings: ModelSettings) -> Gru:
-    lot = F.pmod(F.xxhash64("doc_id", "n_tokens", "n_rare"), F.lit(2**settings.phases - 1)) + 1
+def _train(encoded: DataFrame, n_tokens: int, model: Gru, settings: ModelSettings) -> Gru:
+    spark, n_lots = encoded.sparkSession, 2**settings.phases - 1
+    lot = F.pmod(F.xxhash64("doc_id", "n_tokens", "n_rare"), F.lit(n_lots)) + 1
     for phase in range(settings.phases):
-        share = encoded.where(lot.between(2**phase, 2 ** (phase + 1) - 1)).select("tokens")
-        shared = encoded.sparkSession.sparkContext.broadcast(model)
-        rate = settings.learning_rate / 2**phase
-        train = partial(_train_copy, model=shared, window=settings.window, rate=rate)
-        averaged = average_copies(map_batches(share, train, _PIECES)).toArrow().sort_by("first")
+        n_shards = n_tokens * 2**phase // (n_lots * settings.shard_tokens) + 1
+        n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        shards = (
+            encoded.where(lot.between(2**phase, 2 ** (phase + 1) - 1))
+            .select("tokens", F.xxhash64("doc_id", "tokens").alias("place"))
+            .withColumn("shard", F.pmod("place", F.lit(n_shards)).cast("int"))
+            .repartitionById(n_tasks, "shard")
+            .sortWithinPartitions("shard", "place")
+        )
+        shared, rate = spark.sparkContext.broadcast(model), settings.learning_rate / 2**phase
+        train = partial(_train_shards, model=shared, window=settings.window, rate=rate)
+        averaged = average_copies(map_batches(shards, train, _PIECES)).toArrow().sort_by("first")
         if len(averaged):
-            model = model.with_parameters(averaged["values"].combine_chunks().flatten().to_numpy())
+            parameters = averaged["values"].combine_chunks().flatten().to_numpy()
+            model = model.with_parameters(parameters.astype(np.float32))
     return model
 
 
@@ -236,18 +261,32 @@ def _tokens(batch: pa.RecordBatch) -> Ragged:
     return Ragged(packed.values.view("<u2"), packed.offsets // 2)
 
 
-def _train_copy(batches: Batches, model: Broadcast[Gru], window: int, rate: float) -> Batches:
-    """A task's trained parameters, in pieces that different tasks average."""
-    trainer, n_tokens = Trainer(model.value, window, rate), 0
-    for batch in sliced(batches, "tokens"):
-        trainer.learn(tokens := _tokens(batch).values)
-        n_tokens += len(tokens)
-    if n_tokens:
+def _train_shards(batches: Batches, model: Broadcast[Gru], window: int, rate: float) -> Batches:
+    """The mean of the copies that a task's shards train, in pieces that different tasks average."""
+
+    def trained(shard: Batches) -> pa.RecordBatch:
+        trainer, n_tokens = Trainer(model.value, window, rate), 0
+        for tokens in _lessons(shard):
+            trainer.learn(tokens)
+            n_tokens += len(tokens)
         values = trainer.model.parameters
         firsts = np.arange(0, len(values), _PARAMETERS_PER_ROW)
         pieces = Ragged(values, np.append(firsts, len(values))).as_lists()
         weights = np.full_like(firsts, n_tokens)
-        yield pa.record_batch({"first": firsts, "n_tokens": weights, "values": pieces})
+        return pa.record_batch({"first": firsts, "n_tokens": weights, "values": pieces})
+
+    return _average(map(trained, runs_by(batches, "shard")))
+
+
+def _lessons(batches: Batches) -> Iterator[np.ndarray]:
+    """A shard's tokens in runs of a fixed length, wherever the batches that bring them end."""
+    waiting = np.zeros(0, "<u2")
+    for batch in batches:
+        waiting = np.concatenate([waiting, _tokens(batch).values])
+        while len(waiting) > _TOKENS_PER_LESSON:
+            lesson, waiting = np.split(waiting, [_TOKENS_PER_LESSON])
+            yield lesson
+    yield waiting
 
 
 def _average(batches: Batches) -> Batches:
@@ -260,7 +299,7 @@ def _average(batches: Batches) -> Batches:
             sums[first] = sums.get(first, 0) + weight * piece.astype(np.float64)
             weights[first] = weights.get(first, 0) + weight
     for first, weight in weights.items():
-        mean = pa.array([(sums[first] / weight).astype(np.float32)])
+        mean = pa.array([sums[first] / weight])
         yield pa.record_batch({"first": [first], "n_tokens": [weight], "values": mean})
 
 

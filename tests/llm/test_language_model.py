@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkeep.llm import gru, reports
+from cohortkeep.llm import gru, language_model, reports
 from cohortkeep.llm.corpus import in_fold
 from cohortkeep.llm.gru import END, Gru, Trainer
 from cohortkeep.llm.language_model import ModelSettings, average_copies, score_documents
@@ -91,6 +91,49 @@ def test_counts_and_baseline_are_exact_and_an_untrained_network_equals_them(spar
         assert row[6] == pytest.approx(own[6], rel=1e-5)
 
 
+def plain_forward_pass(model: Gru, tokens: list[int]) -> float:
+    """The log10 probability of some tokens, worked out one at a time."""
+    state, total, starts = np.zeros(model.size), 0.0, model.class_starts
+    for previous, token in zip([END, *tokens], tokens):
+        driven = np.split(model.from_input @ model.embeddings[previous] + model.gate_bias[:, 0], 3)
+        recalled = np.split(model.from_state @ state, 3)
+        reset, update = (1 / (1 + np.exp(-driven[n] - recalled[n])) for n in (0, 1))
+        state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+        group = starts.searchsorted(token, "right") - 1
+        classes = np.exp(model.class_weights @ state + model.class_bias[:, 0])
+        units = np.exp(model.token_weights @ state + model.token_bias[:, 0])
+        within = units[token] / units[starts[group] : starts[group + 1]].sum()
+        total += math.log10(classes[group] / classes.sum() * within)
+    return total
+
+
+def test_scores_are_those_of_a_plain_forward_pass_however_rows_are_partitioned(spark, monkeypatch):
+    models, train = [], language_model._train
+    monkeypatch.setattr(language_model, "_train", lambda *a: models.append(train(*a)) or models[-1])
+    rows = [(n, f"{prose(n % 60, n, vocabulary=30)} {'z' * 65} {'z' * 65}") for n in range(400)]
+    settings, scores = ModelSettings(network_words=20, phases=2, shard_tokens=3000), []
+    for n_partitions in (1, 32):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000 // n_partitions)
+        docs = frame(session, rows).repartition(n_partitions)
+        scored = score_documents(docs, F.lit(False), settings)
+        scores.append(dict(scored.select("doc_id", "score").collect()))
+    assert (models[0].parameters == models[1].parameters).all()
+
+    counts = Counter(word for _, text in rows for word in text.split())
+    known = sorted(counts, key=lambda word: (-counts[word], word))[:20]
+    rare_mass = sum(counts[word] + 1 for word in counts if word not in known) + 1
+    assert "z" * 65 in known
+
+    def expected(words: list[str]) -> float:
+        tokens = [known.index(word) + 2 if word in known else 1 for word in words]
+        shares = [(counts[word] + 1) / rare_mass for word in words if word not in known]
+        return plain_forward_pass(models[0], [*tokens, END]) + sum(map(math.log10, shares))
+
+    assert scores == [pytest.approx({n: expected(text.split()) for n, text in rows}, rel=1e-5)] * 2
+
+
 def test_without_training_rows_nothing_is_known(spark):
     scored = score_documents(frame(spark, [(1, "a b"), (2, None)]), held_out=F.lit(True))
     assert set(bag(scored)) == {(1, True, 3, 0, 0, 0.0, 0.0), (2, True, 1, 0, 0, 0.0, 0.0)}
