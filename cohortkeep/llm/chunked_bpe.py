@@ -1,8 +1,9 @@
 """BPE encoding that reuses the passages which documents share, and decoding.
 
 A rolling hash cuts texts into chunks. Its cuts depend on a few bytes only, so a passage is cut
-alike wherever it stands. Spark counts the chunks of the whole corpus and encodes the most shared
-ones once, for all tasks. Any other chunk is encoded once in each batch that holds it.
+alike wherever it stands. Spark counts the chunks of the whole corpus by their digests, and encodes
+every shared one once, into a table. The most shared are broadcast from there, and the others are
+joined to the texts that hold them. All remaining texts are encoded where they are read.
 
 A cut may fall inside a word, so the chunks' tokens are a draft. The words around each join are
 encoded again, with a guard word on either side. If the guards come out exactly as drafted, the new
@@ -11,6 +12,7 @@ tokens replace the old ones. Otherwise the stretch is doubled, at worst up to th
 
 from __future__ import annotations
 
+import hashlib
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -21,29 +23,39 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkeep.llm.corpus import ids_and_texts, most_frequent, stage
+from cohortkeep.llm.corpus import keyed_texts, most_frequent, stage
 from cohortkeep.llm.ragged import Ragged, merge_ranges, offsets_of, ranges
 from cohortkeep.llm.tasks import Batches, map_batches, sliced
 from cohortkeep.llm.tokenizer import Encoder, load_encoder, share_tokenizer
-from cohortkeep.llm.words import text_hashes
+from cohortkeep.operators.membership import lookup_few, may_be_among
+from cohortkeep.operators.relational import lookup
 
 # Chunks have 2^9 bytes on average. A cut at the limit moves on to the next whole character.
 _CUT_BITS = 9
 MAX_CHUNK_BYTES = 2048
 _HASH_WINDOW = 16
 _HASH_BASE = 0x9E3779B1
+_KEY_BYTES = 16
 
-_DRAFT_SCHEMA = "chunk string, ids array<int>, word_bytes array<int>, word_tokens array<int>"
+_DRAFT_SCHEMA = "key binary, ids array<int>, word_bytes array<int>, word_tokens array<int>"
 
 
 class Drafts(NamedTuple):
-    """For each chunk its IDs, and how many bytes and tokens each of its words has."""
+    """For each chunk's key its IDs, and how many bytes and tokens each of its words has."""
 
-    chunk: pa.Array
+    key: pa.Array
     ids: Ragged
     word_bytes: Ragged
     word_tokens: Ragged
 
+    @classmethod
+    def of_columns(cls, key: pa.Array, *lists: pa.Array) -> Drafts:
+        return cls(key.cast(pa.binary()), *map(Ragged.of_lists, lists))
+
+    def followed_by(self, other: Drafts) -> Drafts:
+        parts = (own.followed_by(more) for own, more in zip(self[1:], other[1:], strict=True))
+        return Drafts(pa.concat_arrays([self.key, other.key]), *parts)
+
 
 def encode(
     docs: DataFrame, tokenizer_path: str, shared_chunks: int = 4096, with_decoded: bool = False
@@ -51,29 +63,32 @@ def encode(
     """Encode each text as the ``tokenizers`` library would, without special tokens.
 
     A null or empty text has no IDs and decodes to ``''``. Every row is encoded, whatever its
-    ``doc_id`` and length.
+    ``doc_id`` and length. Further columns are ignored, whatever their names, and no rows give none.
 
     Args:
-        shared_chunks: How many chunks are encoded for all tasks. Each is at most
-            ``MAX_CHUNK_BYTES`` long, which bounds the broadcast. It has no bearing on the result.
+        shared_chunks: How many of the shared chunks are broadcast instead of joined. Each is at
+            most ``MAX_CHUNK_BYTES`` long. It has no bearing on the result.
         with_decoded: Also return what ``decode`` would, without a second trip through Python.
 
     Returns:
         ``doc_id``, ``ids`` and, if wanted, ``decoded``.
     """
-    spark, texts = docs.sparkSession, ids_and_texts(docs)
+    spark, texts = docs.sparkSession, keyed_texts(docs)
     definition = share_tokenizer(spark, tokenizer_path)
-    shared = spark.sparkContext.broadcast(_most_shared(texts, definition, shared_chunks))
+    most_shared, others = _shared_drafts(texts, definition, shared_chunks)
+    shared = spark.sparkContext.broadcast(most_shared)
 
     def encode_batches(batches: Batches) -> Batches:
         encoder = load_encoder(definition.value)
         for batch in sliced(batches):
-            ids = encode_in_chunks(encoder, batch["text"], shared.value).as_lists()
+            own = Drafts.of_columns(*batch["drafts"].flatten().flatten())
+            ids = encode_in_chunks(encoder, batch["text"], shared.value.followed_by(own)).as_lists()
             decoded = {"decoded": _decode(encoder, ids)} if with_decoded else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | decoded)
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
-    return map_batches(texts, encode_batches, schema)
+    supplied = lookup_few(texts, others, "row").select("row.doc_id", "text", "drafts")
+    return map_batches(supplied, encode_batches, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -102,7 +117,10 @@ def cut_chunks(texts: Ragged, cut_bits: int = _CUT_BITS) -> Ragged:
     while width < _HASH_WINDOW:
         hashes[width:] += hashes[:-width] * np.uint32(pow(_HASH_BASE, width, 1 << 32))
         width *= 2
-    cuts = np.union1d(np.flatnonzero(hashes < 1 << (32 - cut_bits)), texts.offsets)
+    cuts = np.flatnonzero(hashes < 1 << (32 - cut_bits))
+    # A window that reaches into the text before would make the cuts depend on a text's neighbour.
+    cuts = cuts[cuts - texts.offsets[texts.row_of(cuts)] >= _HASH_WINDOW - 1]
+    cuts = np.union1d(cuts, texts.offsets)
     extra = (np.diff(cuts) - 1) // MAX_CHUNK_BYTES
     forced = np.repeat(cuts[:-1], extra) + ranges(np.ones_like(extra), extra) * MAX_CHUNK_BYTES
     cuts = np.concatenate([cuts[:-1], forced])
@@ -117,7 +135,7 @@ def draft_chunks(encoder: Encoder, chunks: pa.Array) -> Drafts:
     words = encoder.encode_words(chunks)
     by_chunk = words.sizes.offsets
     return Drafts(
-        chunks.cast(pa.large_string()),
+        _keys(chunks),
         words.by_text(),
         Ragged(words.sizes.values.astype(np.int32), by_chunk),
         Ragged(words.ids.lengths.astype(np.int32), by_chunk),
@@ -136,14 +154,12 @@ def encode_in_chunks(
     data = Ragged.of_bytes(texts)
     chunks = cut_chunks(data, cut_bits)
     distinct = chunks.as_texts().dictionary_encode()
-    rows = pc.index_in(distinct.dictionary, shared.chunk).fill_null(-1).to_numpy().copy()
+    rows = pc.index_in(_keys(distinct.dictionary), shared.key).fill_null(-1).to_numpy().copy()
     new = np.flatnonzero(rows < 0)
-    rows[new] = len(shared.chunk) + np.arange(len(new))
+    rows[new] = len(shared.key) + np.arange(len(new))
     rows = rows[distinct.indices.to_numpy()]
-    fresh = draft_chunks(encoder, distinct.dictionary.take(new))
-    ids, word_bytes, word_tokens = (
-        known.followed_by(added).take(rows).values for known, added in zip(shared[1:], fresh[1:])
-    )
+    drafts = shared.followed_by(draft_chunks(encoder, distinct.dictionary.take(new)))
+    ids, word_bytes, word_tokens = (part.take(rows).values for part in drafts[1:])
     words = Ragged(data.values, offsets_of(word_bytes))
     text_starts = words.offsets.searchsorted(data.offsets)
     joins = words.offsets.searchsorted(np.setdiff1d(chunks.offsets, data.offsets))
@@ -190,39 +206,53 @@ def _has_edge(rows: Ragged, edges: Ragged, at_end: bool) -> np.ndarray:
     return agrees
 
 
-def _most_shared(texts: DataFrame, definition: Broadcast[str], limit: int) -> Drafts:
-    """Draft the most frequent chunks. Only fingerprints are shuffled to find them."""
-    texts = texts.select("text")
+def _keys(chunks: pa.Array) -> pa.Array:
+    contents = chunks.cast(pa.large_binary()).to_pylist()
+    return pa.array([hashlib.sha256(one).digest()[:_KEY_BYTES] for one in contents], pa.binary())
+
 
-    def fingerprinted(batches: Batches) -> Batches:
+def _chunks_of(texts: DataFrame, with_text: bool) -> DataFrame:
+    """Each ``row`` with the ``key`` of each of its chunks and, if wanted, that ``chunk``."""
+
+    def cut(batches: Batches) -> Batches:
         for batch in sliced(batches):
-            chunks = cut_chunks(Ragged.of_bytes(batch["text"])).as_texts().cast(pa.string())
-            yield pa.record_batch({"key": text_hashes(chunks).view(np.int64), "chunk": chunks})
+            chunks = cut_chunks(data := Ragged.of_bytes(batch["text"]))
+            rows = batch["row"].take(data.row_of(chunks.offsets[:-1]))
+            content = {"chunk": chunks.as_texts().cast(pa.string())} if with_text else {}
+            yield pa.record_batch({"row": rows, "key": _keys(chunks.as_texts())} | content)
+
+    schema = f"row {texts.schema['row'].dataType.simpleString()}, key binary"
+    return map_batches(texts, cut, schema + (", chunk string" if with_text else ""))
 
-    def fingerprints(batches: Batches) -> Batches:
-        return (batch.select(["key"]) for batch in fingerprinted(batches))
 
-    counts = map_batches(texts, fingerprints, "key bigint").groupBy("key").agg(F.expr("count(*) n"))
-    top = most_frequent(stage(counts.where("n > 1")), "key", limit)
-    wanted = np.array([row.key for row in top.collect()], np.int64)
+def _shared_drafts(
+    texts: DataFrame, definition: Broadcast[str], limit: int
+) -> tuple[Drafts, DataFrame]:
+    """The drafts of the most shared chunks, and each ``row`` with the ``drafts`` of its others.
 
-    def wanted_chunks(batches: Batches) -> Batches:
-        missing = wanted
-        for batch in fingerprinted(batches):
-            found, rows, _ = np.intersect1d(batch["key"], missing, return_indices=True)
-            missing = np.setdiff1d(missing, found)
-            yield batch.select(["chunk"]).take(rows)
+    Only digests are shuffled to find the shared chunks, and a single text supplies each.
+    """
 
     def drafted(batches: Batches) -> Batches:
-        for batch in batches:
-            _, *parts = draft_chunks(load_encoder(definition.value), batch["chunk"])
-            columns = [batch["chunk"], *(part.as_lists() for part in parts)]
-            yield pa.record_batch(columns, names=Drafts._fields)
-
-    chunks = map_batches(texts, wanted_chunks, "chunk string").distinct()
-    table = map_batches(chunks, drafted, _DRAFT_SCHEMA).toArrow()
-    chunk, *parts = (column.combine_chunks() for column in table.columns)
-    return Drafts(chunk.cast(pa.large_string()), *map(Ragged.of_lists, parts))
+        for batch in sliced(batches, "chunk"):
+            key, *parts = draft_chunks(load_encoder(definition.value), batch["chunk"])
+            yield pa.record_batch([key, *(part.as_lists() for part in parts)], Drafts._fields)
+
+    held = stage(_chunks_of(texts, with_text=False))
+    counts = held.groupBy("key").agg(F.count("*").alias("n"), F.min("row.text").alias("source"))
+    shared = stage(counts.where("n > 1"))
+    sources = texts.withColumn("source", F.col("row.text"))
+    sources = sources.where(may_be_among(shared.select("source"))).drop("source")
+    chunks = _chunks_of(sources, with_text=True).where(may_be_among(shared.select("key")))
+    chunks = chunks.select("key", "chunk").distinct().join(shared, "key", "left_semi")
+    drafts = stage(map_batches(chunks, drafted, _DRAFT_SCHEMA))
+
+    top = stage(most_frequent(shared, "key", limit))
+    columns = drafts.join(top, "key", "left_semi").toArrow().columns
+    wanted = lookup(held, shared.join(top, "key", "left_anti"), ["key"], "left_semi").distinct()
+    others = lookup(wanted, drafts, ["key"], "inner").groupBy("row")
+    others = stage(others.agg(F.collect_list(F.struct(*Drafts._fields)).alias("drafts")))
+    return Drafts.of_columns(*(column.combine_chunks() for column in columns)), others
 
 
 def _decode(encoder: Encoder, ids: pa.ListArray) -> pa.Array:

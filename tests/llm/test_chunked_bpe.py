@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import copy
 import json
 from pathlib import Path
 
@@ -55,6 +56,25 @@ def test_shared_chunks_are_not_encoded_again(word_tokenizer, monkeypatch):
     assert len(drafted) == 1
 
 
+def test_each_of_far_more_shared_chunks_than_are_broadcast_is_encoded_once(
+    spark, word_tokenizer, monkeypatch
+):
+    passages = [prose(400, seed) for seed in range(40)]
+    rows = [(n, f"{passages[n % 40]} {n} {passages[n * 7 % 40]}") for n in range(120)]
+    drafted, load = spark.sparkContext.accumulator(0), chunked_bpe.load_encoder
+
+    def counting(definition: str) -> Encoder:
+        encoder = copy.copy(plain := load(definition))
+        encoder.encode_words = lambda chunks: drafted.add(len(chunks)) or plain.encode_words(chunks)
+        encoder.encode_afresh = plain.encode_afresh
+        return encoder
+
+    monkeypatch.setattr(chunked_bpe, "load_encoder", counting)
+    encoded = chunked_bpe.encode(corpora.frame(spark, rows), word_tokenizer, shared_chunks=10)
+    assert dict(encoded.collect()) == {n: library_ids(word_tokenizer, text) for n, text in rows}
+    assert drafted.value == len(chunks_of([text for _, text in rows]).unique()) > 200
+
+
 def test_digests_are_those_of_the_library(spark, word_tokenizer, tmp_path):
     rows = [*ODD_ROWS, *((n, text + prose(600, 4)) for n, text in enumerate(tricky_texts(20)))]
 
