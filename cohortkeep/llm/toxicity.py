@@ -10,25 +10,25 @@ A lexicon can be given, or learned from labelled texts in any language.
 from __future__ import annotations
 
 import math
-import re
-import unicodedata
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark import Broadcast, StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkeep.llm.corpus import ids_and_texts, stage
-from cohortkeep.llm.ragged import Ragged, run_starts
+from cohortkeep.llm.folding import Matcher
+from cohortkeep.llm.lexicon_fit import fit_weights
+from cohortkeep.llm.ragged import distinct_pairs
 from cohortkeep.llm.tasks import Batches, from_text, map_batches, sliced, struct_of
 from cohortkeep.llm.words import split_words
+from cohortkeep.operators.membership import may_be_among
+from cohortkeep.operators.relational import lookup
 
 THRESHOLD = 0.7
 
@@ -47,31 +47,13 @@ DEFAULT_EXCEPTIONS = (
     "trash can",
 )
 
-# Cyrillic and Greek letters with the Latin ones that they resemble, and digits used as letters.
-_HOMOGLYPHS = str.maketrans(
-    "АВЕКМНОРСТХІЈЅаеорсухіјѕԁ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαικνορτυ",
-    "ABEKMHOPCTXIJSaeopcyxijsd" "ABEZHIKMNOPTYXaikvoptu",
-)
-_DIGITS = bytes.maketrans(b"0134578", b"oieastb")
-
-_ASCII_FOLDS = bytes(b if b > 0x7F or bytes([b]).isalnum() else 0x20 for b in _DIGITS)
-_BEYOND_LATIN_LETTERS = re.compile("[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
-_INVISIBLE, _NO_LETTERS = regex.compile(r"\p{Cf}+"), regex.compile(r"[^\w$@]+")
-_DOLLARS_AS_S, _AT_AS_A = re.compile(r"\$(?=\$?[^\W\d])"), re.compile(r"@(?<=\w@)(?=\w)")
-
 # A weight is the rate of one mention in a text of the usual length.
 # A very short text counts as one of the least length.
 _USUAL_WORDS, _LEAST_WORDS = 200, 50
-# What a weight costs in the fit, by its size and by half its square.
-_LASSO, _RIDGE = 0.03, 0.03
-_FIT_STEPS = 300
-# About so many pairs of a toxic text and a term are worked on in one piece.
-_TASK_MENTIONS = 1_000_000
-_SHARES_PER_SUM = 16
 # Up to this many labels, about 64 MB, go to the texts. Beyond that the texts are shuffled to them.
 _BROADCAST_LABELS = 1_000_000
-# Likewise for the candidates and the words of the toxic texts.
-_BROADCAST_TERMS = 500_000
+# The most text in a lexicon, about a million terms. Its automaton takes some fifty times as much.
+MAX_LEXICON_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -86,29 +68,18 @@ class Lexicon:
     exceptions: tuple[str, ...] = DEFAULT_EXCEPTIONS
 
 
-def fold(text: str) -> str:
-    """The text's words, parted by single spaces, without case, homoglyphs and digit spellings.
-
-    Accents stay, since they tell words apart in the languages that use them.
-    """
-    if _BEYOND_LATIN_LETTERS.search(text):
-        text = unicodedata.normalize("NFKC", _INVISIBLE.sub("", text)).translate(_HOMOGLYPHS)
-        text = _NO_LETTERS.sub(" ", text.casefold().translate(_HOMOGLYPHS))
-    text = _AT_AS_A.sub("a", _DOLLARS_AS_S.sub("s", text.casefold()))
-    return b" ".join(text.encode().translate(_ASCII_FOLDS).split()).decode()
-
-
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1 and the folded ``terms`` behind that.
 
-    Only the text is scored, all of it. A null or empty one scores 0.
+    Only the text is scored, all of it. A null or empty one scores 0, and a repeated row is scored
+    again. Further columns are ignored, whatever their names, and no rows give no rows.
     """
     verdict = _verdict(docs.sparkSession, lexicon).alias("verdict")
     return ids_and_texts(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, null and empty texts among them."""
+    """The rows that score below the threshold, null texts too, with all their columns."""
     return docs.where(_verdict(docs.sparkSession, lexicon).score < threshold)
 
 
@@ -130,10 +101,13 @@ def learn_lexicon(
     candidate is fitted, and all that get a weight are in the lexicon.
 
     Args:
-        max_examples: About how many toxic texts are worked on in one piece. More are spread over
-            tasks, which gives the same weights.
+        max_examples: How many toxic texts are worked on in one piece. More are fitted by joins,
+            which gives the same weights.
+
+    Raises:
+        ValueError: The terms that get a weight exceed ``MAX_LEXICON_BYTES``.
     """
-    spark, exceptions = docs.sparkSession, tuple(exceptions)
+    exceptions = tuple(exceptions)
     toxic = (F.max(F.col("toxic").cast("int")) > 0).alias("toxic")
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     known = stage(labels.where("toxic IS NOT NULL").groupBy(doc_id).agg(toxic))
@@ -142,109 +116,66 @@ def learn_lexicon(
     copies = ids_and_texts(docs).join(known, "doc_id").groupBy("text", "toxic")
     texts = copies.agg(F.count("*").alias("n_rows"))
     labelled = stage(texts.withColumn("text_id", F.monotonically_increasing_id()))
-    matcher = _Matcher((), exceptions)
+    matcher = Matcher((), exceptions)
     candidates = stage(_candidates(labelled, matcher))
-    costs = candidates.select("term_id", "clean_dose").toArrow().sort_by("term_id")
-    if not len(costs):
-        return Lexicon({}, exceptions)
-    term_ids, clean_doses = (column.to_numpy() for column in costs.columns)
-    terms = candidates.select("term", "term_id")
-    lookup = F.broadcast(terms) if len(term_ids) <= _BROADCAST_TERMS else terms
-    examples = stage(_examples(labelled, lookup, matcher))
-    weights = _fit_weights(examples, term_ids, clean_doses, max_examples).round(3)
-    fitted = pa.table({"term_id": term_ids, "weight": weights}).filter(weights > 0)
-    weighted = terms.join(spark.createDataFrame(fitted), "term_id").select("term", "weight")
+    fitted = fit_weights(stage(_mentions(labelled, candidates, matcher)), candidates, max_examples)
+    rounded = candidates.join(fitted, "term_id").selectExpr("term", "round(weight, 3) AS weight")
+    weighted = stage(rounded.where("weight > 0"))
+    _require_bounded(weighted.agg(F.sum(F.octet_length("term"))).first()[0] or 0)
     return Lexicon(dict(sorted(weighted.collect())), exceptions)
 
 
-class _Matcher:
-    """One automaton for terms and exceptions. Spaces around each make it match whole words."""
-
-    def __init__(self, terms: Iterable[str], exceptions: Iterable[str]) -> None:
-        self.terms = [fold(term) + ("*" if term.endswith("*") else "") for term in terms]
-        self._automaton = ahocorasick.Automaton()
-        for number, phrase in [*enumerate(self.terms), *((None, fold(e)) for e in exceptions)]:
-            key = f" {phrase} ".removesuffix("* ")
-            if not key.isspace():
-                self._automaton.add_word(key, (number, len(key)))
-        self._automaton.make_automaton()
-
-    def doses(self, text: str) -> dict[int, float]:
-        """For the number of each term in a text, its mentions scaled by the text's length."""
-        padded, mentions, excused_until = f" {fold(text)} ", [], -1
-        for _, last, number in self._hits(padded):
-            if number is None:
-                excused_until = max(excused_until, last)
-            elif last > excused_until:
-                mentions.append(number)
-        scale = float(_length_scale(padded.count(" ") - 1)) if mentions else 0.0
-        return {number: count * scale for number, count in Counter(mentions).items()}
-
-    def unexcused(self, text: str) -> str:
-        """The folded words of a text that stand in no exception phrase."""
-        padded, pieces, excused_until = f" {fold(text)} ", [], 0
-        for first, last, number in self._hits(padded):
-            if number is None:
-                pieces.append(padded[excused_until:first])
-                excused_until = max(excused_until, last)
-        return "".join(pieces) + padded[excused_until:]
-
-    def _hits(self, padded: str) -> list[tuple[int, int, int | None]]:
-        """The first and last position of each match, and its term. An exception has none."""
-        found = self._automaton.iter(padded) if len(self._automaton) else ()
-        hits = [(last - size + 1, last, number) for last, (number, size) in found]
-        # By start, and longer phrases first, an exception comes before all that it covers.
-        return sorted(hits, key=lambda hit: (hit[0], -hit[1]))
+def _require_bounded(n_bytes: int) -> None:
+    if n_bytes > MAX_LEXICON_BYTES:
+        raise ValueError(f"A lexicon of {n_bytes:,} bytes is too large for every task to hold.")
 
 
 def _length_scale(n_words: np.ndarray | int) -> np.ndarray:
     return np.sqrt(_USUAL_WORDS / np.maximum(n_words, _LEAST_WORDS))
 
 
+def _doses(n_words: int, mentions: list) -> list[tuple]:
+    """Each distinct term of a text, with its mentions scaled by the text's length."""
+    scale = float(_length_scale(n_words)) if mentions else 0.0
+    return [(term, count * scale) for term, count in Counter(mentions).items()]
+
+
 def _verdict(spark: SparkSession, lexicon: Lexicon) -> Column:
     if any(weight < 0 for weight in lexicon.weights.values()):
         raise ValueError("Weights must not be negative. Excuse a term with an exception phrase.")
-    matcher = _Matcher(lexicon.weights, lexicon.exceptions)
+    _require_bounded(sum(len(text.encode()) for text in (*lexicon.weights, *lexicon.exceptions)))
+    matcher = Matcher(lexicon.weights, lexicon.exceptions)
     shared = spark.sparkContext.broadcast((matcher, list(lexicon.weights.values())))
     return from_text(spark, partial(_score, shared), "score double, terms array<string>")
 
 
-def _score(shared: Broadcast[tuple[_Matcher, list[float]]], texts: pa.Array) -> pa.Array:
+def _score(shared: Broadcast[tuple[Matcher, list[float]]], texts: pa.Array) -> pa.Array:
     matcher, weights = shared.value
-    found = [matcher.doses(text) for text in texts.to_pylist()]
-    rates = [sum(weights[term] * dose for term, dose in doses.items()) for doses in found]
-    terms = [[matcher.terms[term] for term in doses] for doses in found]
+    found = [_doses(*matcher.mentions(text)) for text in texts.to_pylist()]
+    rates = [sum(weights[term] * dose for term, dose in doses) for doses in found]
+    terms = [[matcher.terms[term] for term, _ in doses] for doses in found]
     return struct_of(
         score=pa.array([1 - math.exp(-rate) for rate in rates], pa.float64()),
         terms=pa.array(terms, pa.list_(pa.string())),
     )
 
 
-def _mentions(matcher: _Matcher, texts: pa.Array) -> pa.Array:
-    found = []
-    for text in texts.to_pylist():
-        scale = float(_length_scale(fold(text).count(" ") + 1))
-        counts = Counter(matcher.unexcused(text).split())
-        found.append([(word, count * scale) for word, count in counts.items()])
-    return pa.array(found, pa.list_(pa.struct({"term": pa.string(), "dose": pa.float64()})))
+def _mentions(labelled: DataFrame, candidates: DataFrame, matcher: Matcher) -> DataFrame:
+    """The ``dose`` of each candidate's ``term_id`` in each toxic ``text_id`` that has it."""
 
+    def doses(texts: pa.Array) -> pa.Array:
+        possible = map(matcher.possible_terms, texts.to_pylist())
+        found = [_doses(n_words, terms.encode().split()) for n_words, terms in possible]
+        return pa.array(found, pa.list_(pa.struct({"term": pa.string(), "dose": pa.float64()})))
 
-def _examples(labelled: DataFrame, terms: DataFrame, matcher: _Matcher) -> DataFrame:
-    """For each toxic text with some of the terms, their IDs and doses."""
-    kind = "array<struct<term: string, dose: double>>"
-    mentions = from_text(labelled.sparkSession, partial(_mentions, matcher), kind)
-    return (
-        labelled.where("toxic")
-        .select("text_id", mentions.alias("found"))
-        .select("text_id", F.inline("found"))
-        .join(terms, "term")
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term_id", "dose"))).alias("found"))
-        .selectExpr("found.term_id AS terms", "found.dose AS doses")
-    )
+    found = from_text(labelled.sparkSession, doses, "array<struct<term: string, dose: double>>")
+    terms = labelled.where("toxic").select("text_id", found.alias("found"))
+    likely = may_be_among(candidates.select("term"))
+    terms = terms.select("text_id", F.inline("found")).where(likely)
+    return lookup(terms, candidates, ["term"], "inner").select("text_id", "term_id", "dose")
 
 
-def _candidates(labelled: DataFrame, matcher: _Matcher) -> DataFrame:
+def _candidates(labelled: DataFrame, matcher: Matcher) -> DataFrame:
     """The words with two or more toxic labels, and in no more clean texts than toxic ones."""
     schema = "term string, n_labels bigint, n_toxic bigint, n_clean bigint, clean_dose double"
     sums = [F.sum(name).alias(name) for name in ("n_labels", "n_toxic", "n_clean", "clean_dose")]
@@ -252,22 +183,21 @@ def _candidates(labelled: DataFrame, matcher: _Matcher) -> DataFrame:
         map_batches(labelled, partial(_count_terms, matcher=matcher), schema)
         .groupBy("term")
         .agg(*sums)
-        .where("n_labels >= 2 AND n_toxic >= n_clean AND length(term) <= 64")
+        .where("n_labels >= 2 AND n_toxic >= n_clean")
         .select("term", F.monotonically_increasing_id().alias("term_id"), "clean_dose")
     )
 
 
-def _count_terms(batches: Batches, matcher: _Matcher) -> Batches:
+def _count_terms(batches: Batches, matcher: Matcher) -> Batches:
     for batch in sliced(batches):
-        texts = map(matcher.unexcused, batch["text"].to_pylist())
+        n_words, texts = zip(*map(matcher.possible_terms, batch["text"].to_pylist()), strict=True)
         words = split_words(pa.array(texts, pa.string()))
         codes, size = words.codes, len(words.vocabulary)
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         toxic_labels = toxic * batch["n_rows"].to_numpy()
         rows = np.repeat(np.arange(len(batch)), codes.lengths)
-        pairs = np.sort(rows << 32 | codes.values)
-        holders, terms = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-        clean_doses = np.where(toxic, 0.0, _length_scale(codes.lengths))[rows]
+        holders, terms = distinct_pairs(rows, codes.values)
+        clean_doses = np.where(toxic, 0.0, _length_scale(np.array(n_words)))[rows]
         yield pa.record_batch(
             {
                 "term": words.vocabulary.cast(pa.string()),
@@ -277,65 +207,3 @@ def _count_terms(batches: Batches, matcher: _Matcher) -> Batches:
                 "clean_dose": np.bincount(codes.values, clean_doses, size).astype(float),
             }
         )
-
-
-class _Examples:
-    """Some toxic texts, as the doses of their terms and those terms' places among sorted IDs."""
-
-    def __init__(self, term_ids: np.ndarray, terms: pa.Array, doses: pa.Array) -> None:
-        found = Ragged.of_lists(terms)
-        self._rows = np.repeat(np.arange(len(terms)), found.lengths)
-        self._terms = np.searchsorted(term_ids, found.values)
-        self._doses = Ragged.of_lists(doses).values
-
-    @classmethod
-    def of_rows(cls, term_ids: Broadcast[np.ndarray], rows: list[Row]) -> _Examples:
-        terms = pa.array([row.terms for row in rows], pa.list_(pa.int64()))
-        doses = pa.array([row.doses for row in rows], pa.list_(pa.float64()))
-        return cls(term_ids.value, terms, doses)
-
-    def gains(self, weights: np.ndarray) -> np.ndarray:
-        """How fast the log-likelihood of these texts rises with each weight."""
-        rates = np.bincount(self._rows, self._doses * weights[self._terms])
-        unexplained = 1 / np.expm1(np.clip(rates, 1e-9, 50))
-        return np.bincount(self._terms, self._doses * unexplained[self._rows], len(weights))
-
-
-def _fit_weights(
-    examples: DataFrame, term_ids: np.ndarray, clean_doses: np.ndarray, max_examples: int
-) -> np.ndarray:
-    """Fit to all examples. Gains are sums over texts, so tasks can each compute a share."""
-    n_texts, n_mentions = examples.agg(F.count("*"), F.sum(F.size("terms"))).first()
-    n_tasks = math.ceil(max(n_texts / max_examples, n_mentions / _TASK_MENTIONS))
-    if n_tasks == 1:
-        columns = (column.combine_chunks() for column in examples.toArrow().columns)
-        return _maximize(_Examples(term_ids, *columns).gains, clean_doses)
-    shared_ids = examples.sparkSession.sparkContext.broadcast(term_ids)
-    pieces = examples.repartition(n_tasks).rdd.glom().map(partial(_Examples.of_rows, shared_ids))
-    pieces.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def gains(weights: np.ndarray) -> np.ndarray:
-        shared = pieces.context.broadcast(weights)
-        try:
-            shares = pieces.map(lambda piece: piece.gains(shared.value))
-            return shares.treeReduce(np.add, depth=math.ceil(math.log(n_tasks, _SHARES_PER_SUM)))
-        finally:
-            shared.destroy()
-
-    try:
-        return _maximize(gains, clean_doses)
-    finally:
-        pieces.unpersist()
-
-
-def _maximize(gains_at: Callable[[np.ndarray], np.ndarray], clean_doses: np.ndarray) -> np.ndarray:
-    """Maximize the penalized likelihood that toxic texts score 1 and clean ones 0.
-
-    A weight gains from the toxic texts that nothing else explains, and costs in the clean ones.
-    Each step moves it by a root of the ratio of the two, which keeps it from turning negative.
-    """
-    weights = np.full(len(clean_doses), 0.1)
-    for _ in range(_FIT_STEPS):
-        gains = gains_at(weights)
-        weights *= np.clip(gains / (clean_doses + _LASSO + _RIDGE * weights), 0.01, 100) ** 0.15
-    return weights

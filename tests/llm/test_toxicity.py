@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 
 import pytest
 
 from cohortkeep.llm import reports
-from cohortkeep.llm.toxicity import Lexicon, drop_toxic, fold, learn_lexicon, score_toxicity
+from cohortkeep.llm.folding import fold
+from cohortkeep.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from cohortkeep.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, frame, prose, with_clashing, write_corpus
 from tests.results import bag, rows_of
@@ -36,6 +38,8 @@ def texts_with(word: str, seeds: range) -> list[str]:
         ("іdіοt—ТRΑSH", "idiot trash"),
         ("ｉｄ\u200bｉ\u00adｏｔ", "idiot"),
         ("tr@$h$$$ @you", "trash you"),
+        ("a$$, sh!t! See page 455 or $5", "ass shit see page 455 or 5"),
+        ("你是笨蛋。ok", "你 是 笨 蛋 ok"),
         ("Réêou\nSTRASSE Straße", "réêou strasse strasse"),
     ],
 )
@@ -74,6 +78,56 @@ def test_a_stem_matches_any_ending_and_adds_to_the_whole_word(spark):
     ]
 
 
+def test_numbers_are_no_insults_and_doubtful_signs_are_read_both_ways(spark):
+    lexicon = Lexicon(dict.fromkeys(["ass", "shit", "loser", "kill", "fail", "笨蛋"], 1.0))
+    expected = {
+        "see page 455": [],
+        "a$$ and a55": ["ass"],
+        "sh!t": ["shit"],
+        "loser!go": ["loser"],
+        "1oser, k111": ["loser", "kill"],
+        "fall, ioser": [],
+        "你是笨蛋吗": ["笨 蛋"],
+    }
+    scored = score_toxicity(frame(spark, [*enumerate(expected)]), lexicon).sort("doc_id").collect()
+    assert [row.terms for row in scored] == list(expected.values())
+
+
+def test_scores_equal_those_of_a_naive_search_among_overlapping_phrases(spark):
+    chance, words = random.Random(8), ["al", "ai", "ail", "all", "b", "ba"]
+    weights = {"al": 0.1, "ai b": 0.2, "b": 0.03, "b b": 0.07, "ai*": 0.05, "b al ba": 0.4}
+    exceptions = ("al b", "b ail b", "b b b")
+    texts = [" ".join(chance.choices([*words, "a1", "a11"], k=n % 90)) for n in range(300)]
+
+    def places(phrase: str, own: list[str]) -> list[range]:
+        wanted = re.sub("[il]", r"[\g<0>1]", phrase).replace("*", ".*").split()
+        runs = (range(at, at + len(wanted)) for at in range(len(own) - len(wanted) + 1))
+        return [run for run in runs if all(map(re.fullmatch, wanted, own[run.start :]))]
+
+    def naive(own: list[str]) -> float:
+        excused = [set(run) for phrase in exceptions for run in places(phrase, own)]
+        found = [(term, set(run)) for term in weights for run in places(term, own)]
+        total = sum(weights[term] for term, run in found if not any(map(run.issubset, excused)))
+        return 1 - math.exp(-total * math.sqrt(200 / max(len(own), 50)))
+
+    scored = score_toxicity(frame(spark, [*enumerate(texts)]), Lexicon(weights, exceptions))
+    scores = [row.score for row in scored.sort("doc_id").collect()]
+    assert scores == pytest.approx([naive(text.split()) for text in texts])
+
+
+def test_long_words_and_those_of_unspaced_scripts_are_learned(spark):
+    chance, long = random.Random(9), "z" * 5000
+
+    def sentence() -> str:
+        return "".join(chance.choices(["笨重", "鸡蛋", *"我你他是在有好天人大小"], k=30))
+
+    toxic = [sentence() + insult + sentence() for insult in ["笨蛋", long] * 25]
+    lexicon = learned(spark, toxic, [sentence() + sentence() for _ in range(300)])
+    unseen = [sentence() + insult + sentence() for insult in ["", "笨蛋", long] * 20]
+    kept = drop_toxic(frame(spark, [*enumerate(unseen)]), lexicon)
+    assert bag(kept, "doc_id") == rows_of(*((n,) for n in range(0, 60, 3)))
+
+
 def test_only_toxic_rows_are_dropped(spark):
     docs = frame(spark, [*ODD_ROWS, (1, "idiot")])
     assert bag(drop_toxic(docs, LEXICON)) == rows_of(*with_clashing(ODD_ROWS))
