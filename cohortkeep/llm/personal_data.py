@@ -2,13 +2,17 @@
 
 Detectors propose spans. E-mail and IP addresses, card and phone numbers that pass their check are
 sure. On all candidates, regex, gazetteer and context labelers vote. Spark counts the patterns of
-votes in the whole corpus, expectation-maximisation finds how reliable each labeler is, and the
-resulting soft labels train a logistic classifier, which also sees a span's shape. Its weights
-become a literal in the expression that decides on the unsure spans.
+votes in the whole corpus, and expectation-maximisation finds how reliable each labeler is.
+
+The weighed votes are soft labels for a logistic classifier that does not see them. It has two views
+of a span, each trained on its own: hashed features of its spelling, and of the words before it. So
+a name that no gazetteer has is found where known names tend to stand. Votes and weights become
+literals in the expression that decides on the unsure spans.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,66 +22,72 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import evaluated_once, let
 from cohortkeep.llm import spans
-from cohortkeep.llm.corpus import ids_and_texts, unused_name, whole_text, with_text
-from cohortkeep.llm.personal_labelers import BASE_DETECTORS, DETECTORS, LABELERS, Detector, Labeler
-from cohortkeep.llm.weak_labels import fit_label_model, fit_logistic
+from cohortkeep.llm.corpus import ids_and_texts, stage, unused_name, whole_text, with_text
+from cohortkeep.llm.personal_labelers import (
+    BASE_DETECTORS,
+    DETECTORS,
+    LABELERS,
+    Detector,
+    Labeler,
+    words_in,
+)
+from cohortkeep.llm.weak_labels import fit_label_model, fit_logistic, sigmoid
 
 BASE_KINDS = tuple(detector.kind for detector in BASE_DETECTORS)
 KINDS = tuple(detector.kind for detector in DETECTORS)
 
+# The log-odds of a candidate about which nothing is known: one in ten is personal.
+_PRIOR = math.log(1 / 9)
+# Labelers miss much, so a candidate without votes counts as only this much of a negative example.
+_SILENCE = 0.15
+_BUCKETS_PER_VIEW = 1 << 13
+
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers, the reliability that was estimated for each, and the weight of each feature."""
+    """The labelers, the reliability that was estimated for each, and the weight of each bucket."""
 
     labelers: Sequence[Labeler]
     reliabilities: Mapping[str, float]
-    weights: Mapping[str, float]
+    weights: Sequence[float]
 
     def accepts(self, span: Column) -> Column:
-        """Whether a candidate is likelier personal than not. Unseen features weigh nothing."""
-        table = F.map_from_arrays(
-            F.lit(list(self.weights)).cast("array<string>"),
-            F.lit(list(self.weights.values())).cast("array<double>"),
-        )
-        logit = F.aggregate(
-            _features(span, self.labelers),
-            F.lit(0.0),
-            lambda total, feature: total + F.coalesce(F.try_element_at(table, feature), F.lit(0.0)),
-        )
-        return logit > 0
+        """Whether a candidate is likelier personal than not.
+
+        Features that training did not see weigh nothing, which leaves the decision to the votes.
+        """
+        evidence = _evidence(self.labelers, self.reliabilities)
+        votes = (_votes(one, span).cast("int") * evidence[one.name] for one in self.labelers)
+        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<double>")
+        buckets = F.flatten(_views(span))
+        learned = F.aggregate(buckets, F.lit(_PRIOR), lambda total, at: total + F.get(weights, at))
+        return sum(votes, learned) > 0
 
 
 def train_span_classifier(
-    docs: DataFrame, labelers: Sequence[Labeler] = LABELERS
+    docs: DataFrame, labelers: Sequence[Labeler] = LABELERS, max_examples: int = 100_000
 ) -> SpanClassifier:
-    """Learn from the candidates in all texts. Without any, the classifier accepts nothing.
+    """Learn from the candidates in all texts. Without any, the labelers are trusted as they are.
 
-    Only one row for each distinct set of features is collected, however large the corpus is.
+    Args:
+        max_examples: The most distinct, weakly labelled candidates that the features are fitted to.
+            They are chosen by hash. Reliabilities always come from all candidates.
     """
-    patterns = (
+    span = F.col("span")
+    votes = F.array_compact(F.array(*(F.when(_votes(one, span), one.name) for one in labelers)))
+    is_example = ~span.kind.isin(*BASE_KINDS)
+    candidates = stage(
         docs.select(F.explode(_candidates(whole_text())).alias("span"))
-        .groupBy(_features(F.col("span"), labelers).alias("features"))
+        .groupBy("span.kind", votes.alias("votes"), F.when(is_example, _views(span)).alias("views"))
         .count()
-        .collect()
     )
-    patterns = sorted((row["features"], row["count"]) for row in patterns)
-    counts = np.array([count for _, count in patterns], float)
-    votes = [
-        [labeler.name in features if kind in labeler.kinds else np.nan for labeler in labelers]
-        for (kind, *features), _ in patterns
-    ]
-    model = fit_label_model(
-        np.array(votes, float).reshape(len(patterns), len(labelers)),
-        np.array([labeler.personal for labeler in labelers]),
-        np.array([KINDS.index(features[0]) for features, _ in patterns], int),
-        counts,
-    )
-    names = sorted({name for features, _ in patterns for name in features})
-    present = np.array([[name in features for name in names] for features, _ in patterns], float)
-    weights = fit_logistic(present.reshape(len(patterns), len(names)), model.positive, counts)
-    reliabilities = zip((labeler.name for labeler in labelers), model.reliabilities.tolist())
-    return SpanClassifier(labelers, dict(reliabilities), dict(zip(names, weights.tolist())))
+    reliabilities = _reliabilities(candidates, labelers)
+    examples = candidates.where("views IS NOT NULL").drop("count")
+    lot = F.xxhash64(*examples.columns)
+    thinned = examples.where(lot % (examples.count() // (2 * max_examples) + 1) == 0)
+    sample = thinned.orderBy(lot).limit(max_examples).collect()
+    weights = _fit_views(sample, _evidence(labelers, reliabilities))
+    return SpanClassifier(labelers, reliabilities, weights.round(3).tolist())
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
@@ -85,6 +95,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
     Sure spans of different kinds may overlap, and no other span overlaps them. A null or empty
     text has no spans. Every row is searched on its own, whatever its ``doc_id`` and length.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     return ids_and_texts(docs).select("doc_id", _spans(classifier).alias("spans"))
 
@@ -103,7 +114,15 @@ def _spans(classifier: SpanClassifier) -> Column:
     def is_personal(span: Column) -> Column:
         return F.when(span.kind.isin(*BASE_KINDS), span.sure).otherwise(classifier.accepts(span))
 
-    found = F.filter(_candidates(whole_text()), is_personal)
+    def without_names_of_streets(found: Column) -> Column:
+        def of_kinds(kinds: Sequence[str]) -> Column:
+            return F.filter(found, lambda span: span.kind.isin(*kinds))
+
+        at = KINDS.index("name")
+        names = spans.apart_from(of_kinds(["name"]), of_kinds(["address"]))
+        return F.concat(of_kinds(KINDS[:at]), names, of_kinds(KINDS[at + 1 :]))
+
+    found = let(F.filter(_candidates(whole_text()), is_personal), without_names_of_streets)
     return evaluated_once(F.transform(found, lambda s: s.dropFields("value", "before", "sure")))
 
 
@@ -132,19 +151,57 @@ def _candidates(text: Column) -> Column:
     return let(found, without_overlaps)
 
 
-def _features(span: Column, labelers: Sequence[Labeler]) -> Column:
-    """A candidate's kind, the names of the labelers that vote on it, and its shape."""
+def _votes(labeler: Labeler, span: Column) -> Column:
+    return (span.kind.isin(*labeler.kinds) & labeler.test(span)).eqNullSafe(True)
+
+
+def _views(span: Column) -> Column:
+    """The buckets of a candidate's spelling, and those of its context."""
 
-    def graded(name: str, pattern: str, step: int) -> Column:
-        grade = F.least(F.ceil(F.regexp_count(span.value, F.lit(pattern)) / step), F.lit(4))
-        return F.concat_ws(":", span.kind, F.lit(name), grade)
+    def hashed(view: int, features: Column) -> Column:
+        buckets = F.transform(features, lambda f: F.pmod(F.hash(span.kind, f), _BUCKETS_PER_VIEW))
+        return F.transform(buckets, lambda bucket: bucket + view * _BUCKETS_PER_VIEW)
 
-    features = F.array(
-        span.kind,
-        *(F.when(span.kind.isin(*one.kinds) & one.test(span), one.name) for one in labelers),
-        graded("digits", "[0-9]", 4),
-        graded("separators", r"[^\p{L}0-9]+", 1),
-        F.when(span.before.rlike(r":\s*\z"), "after_colon"),
-        F.when(span.before.rlike(r"(?:\A|[.!?\n])\s*\z"), "opens_sentence"),
+    def last_words(count: int) -> Column:
+        plain = F.regexp_replace(F.lower(span.before), r"[\s0-9]+", " ")
+        return F.concat(F.lit(f"{count}:"), F.substring_index(F.rtrim(plain), " ", -count))
+
+    words = words_in(span.value)
+    endings = F.transform(words, lambda word: F.concat(F.lit("-"), F.right(word, F.lit(4))))
+    digits = F.when(span.value.rlike(r"\A\P{L}*\z"), F.regexp_replace(span.value, "[0-9]", "0"))
+    spelling = F.concat(words, endings, F.array_compact(F.array(digits)))
+    return F.array(hashed(0, spelling), hashed(1, F.array(*map(last_words, (1, 2, 3)))))
+
+
+def _reliabilities(candidates: DataFrame, labelers: Sequence[Labeler]) -> dict[str, float]:
+    """Fit the label model. Only one row for each pattern of votes is collected."""
+    patterns = sorted(candidates.groupBy("kind", "votes").sum("count").collect())
+    votes = [
+        [labeler.name in names if kind in labeler.kinds else np.nan for labeler in labelers]
+        for kind, names, _ in patterns
+    ]
+    model = fit_label_model(
+        np.array(votes, float).reshape(len(patterns), len(labelers)),
+        np.array([labeler.personal for labeler in labelers]),
+        np.array([KINDS.index(kind) for kind, _, _ in patterns], int),
+        np.array([count for _, _, count in patterns], float),
     )
-    return F.filter(features, lambda feature: feature.isNotNull())
+    return dict(zip((labeler.name for labeler in labelers), model.reliabilities.tolist()))
+
+
+def _evidence(labelers: Sequence[Labeler], reliabilities: Mapping[str, float]) -> dict[str, float]:
+    """What each labeler's vote adds to the log-odds that a candidate is personal."""
+    odds = {name: right / (1 - right) for name, right in reliabilities.items()}
+    return {one.name: math.log(odds[one.name]) * (1 if one.personal else -1) for one in labelers}
+
+
+def _fit_views(sample: list, evidence: Mapping[str, float]) -> np.ndarray:
+    """Fit each view to the labels that the votes give."""
+    has_votes = np.array([bool(row.votes) for row in sample], bool)
+    targets = has_votes * sigmoid(np.array([sum(map(evidence.get, row.votes)) for row in sample]))
+    counts, weights = np.where(has_votes, 1, _SILENCE), np.zeros(2 * _BUCKETS_PER_VIEW)
+    for view in range(2):
+        pairs = [(number, at) for number, row in enumerate(sample) for at in row.views[view]]
+        pairs = np.array(pairs, int).reshape(-1, 2)
+        weights += fit_logistic(pairs, targets, counts, len(weights), _PRIOR)
+    return weights

@@ -6,10 +6,10 @@ search linear, and off the stack, on very long runs of letters or digits.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.columns import let
@@ -26,7 +26,22 @@ SURNAMES = """
     johnson jones lefebvre lópez martin martínez meyer miller moreau müller pérez rodríguez sánchez
     schmidt schneider smith taylor wagner weber williams wilson
 """.split()
-STREET_WORDS = "avenida avenue boulevard calle drive lane platz road rue straße street weg".split()
+# Kinds of street that stand before a street's own name, after it, or are joined to its end.
+STREETS_BEFORE = "allée avenida avenue boulevard calle chemin impasse paseo plaza quai rue".split()
+STREETS_AFTER = "avenue boulevard drive lane road street".split()
+STREET_ENDINGS = "allee damm gasse platz strasse straße weg".split()
+STREET_WORDS = [*STREETS_BEFORE, *STREETS_AFTER, *STREET_ENDINGS]
+ARTICLES = "a an das der die el la le les los the".split()
+PLACE_CUES = "across en in into nach near".split()
+# Words that are capitalised only because they open a sentence.
+OPENERS = """
+    after also and as ask at before but by call for from hello hi however if in last later meet now
+    on only so thanks the then to today tomorrow when while with yesterday
+""".split()
+CALENDAR_WORDS = """
+    monday tuesday wednesday thursday friday saturday sunday january february march april may june
+    july august september october november december
+""".split()
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud outlook proton yahoo".split()
 PUBLIC_WORDS = """
     agency bank city college company corporation county department foundation gmbh inc institute
@@ -45,6 +60,8 @@ IMPERSONAL_CUES = """
     table total version
 """.split()
 
+MAX_GAZETTEER_WORDS = 100_000
+
 
 class Detector(NamedTuple):
     """Proposes the matches of a ``pattern``. Those that pass ``check``, if it has one, are sure.
@@ -102,15 +119,27 @@ BASE_DETECTORS = (
     Detector("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", _is_card),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", _is_phone),
 )
+_NAME_WORD = r"\p{Lu}(?:'\p{Lu})?+\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
+# A lone capitalised word is proposed only within a sentence or after a title.
+_MID_SENTENCE = r"(?<=[\p{Ll},:] |(?:Dr|Mr|Mrs|Ms|Prof|Sr|Sra)\. )"
+_NO_OPENER = rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{'|'.join(PERSON_CUES + OPENERS)})(?!\p{{L}}))"
+_NAMED_STREET = (
+    rf"(?iu:{'|'.join(STREETS_BEFORE)})(?: (?:de|del|des|du|la|las|le|los)){{0,2}}"
+    rf"(?: (?:[dl]')?{_NAME_WORD}){{1,3}}"
+)
+_ADDRESS = (
+    rf"(?=[0-9])(?<![\w.])[0-9]{{1,5}}(?:,? {_NAMED_STREET}|(?: {_NAME_WORD}){{2,3}})"
+    rf"|{_NO_OPENER}(?:{_NAMED_STREET},?|(?:{_NAME_WORD}(?<=er) )?{_NAME_WORD})"
+    r" [0-9]{1,3}[a-z]?(?![\w-]|[.,][0-9])"
+)
 DETECTORS = (
     *BASE_DETECTORS,
     Detector(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{'|'.join(PERSON_CUES)}) )"
-        r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}",
-        r" (?<=\p{Ll} )\p{Lu}",
+        rf"{_NO_OPENER}(?:{_NAME_WORD}(?: {_NAME_WORD}){{1,2}}|{_MID_SENTENCE}{_NAME_WORD})",
+        rf" (?=\p{{Lu}}){_MID_SENTENCE}",
     ),
-    Detector("address", r"(?<![\w.])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,3}", "[0-9]"),
+    Detector("address", _ADDRESS, "[0-9]"),
     Detector("number", r"(?<![\w(])\(?[0-9][0-9 ()./-]{5,24}[0-9](?![0-9])", "[0-9]"),
     Detector("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", "[0-9]"),
     Detector(
@@ -126,19 +155,29 @@ def by_regex(pattern: str) -> Callable[[Column], Column]:
     return lambda span: span.value.rlike(rf"\A(?:{pattern})\z")
 
 
-def by_gazetteer(words: list[str]) -> Callable[[Column], Column]:
-    """A test of whether a candidate holds one of some lower-case words."""
-    return lambda span: F.exists(_words(span.value), lambda word: word.isin(words))
+def by_gazetteer(words: Sequence[str] | DataFrame) -> Callable[[Column], Column]:
+    """A test of whether a candidate holds one of some lower-case words, or a table's ``word``.
+
+    Raises:
+        ValueError: The table has over ``MAX_GAZETTEER_WORDS``, too many to send with every task.
+    """
+    if isinstance(words, DataFrame):
+        distinct = words.select(F.explode(words_in(F.col("word")))).distinct()
+        words = [row[0] for row in distinct.limit(MAX_GAZETTEER_WORDS + 1).collect()]
+        if len(words) > MAX_GAZETTEER_WORDS:
+            raise ValueError(f"A gazetteer may have at most {MAX_GAZETTEER_WORDS:,} words.")
+    return lambda span: F.exists(words_in(span.value), lambda word: word.isin(list(words)))
 
 
 def by_context(words: list[str], reach: int) -> Callable[[Column], Column]:
     """A test of whether one of some lower-case words is among the last few before a candidate."""
     return lambda span: F.exists(
-        F.slice(F.reverse(_words(span.before)), 1, reach), lambda word: word.isin(words)
+        F.slice(F.reverse(words_in(span.before)), 1, reach), lambda word: word.isin(words)
     )
 
 
-def _words(text: Column) -> Column:
+def words_in(text: Column) -> Column:
+    """The runs of letters in a text, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
@@ -147,6 +186,7 @@ _DETAILS = (*_BASE, "address", "number", "iban", "masked_email")
 _SOCIAL_SECURITY = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 _NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4}"
 _YEARS_OR_AMOUNT = r"(?:19|20)\d\d ?[-/] ?(?:19|20)\d\d|\d+\.\d+|\d{1,3}(?:[ .]000)+"
+_JOINED_STREET = rf".*\p{{L}}(?:{'|'.join(STREET_ENDINGS)}) \w+"
 
 LABELERS = (
     Labeler("passes_check", True, _BASE, lambda span: span.sure),
@@ -158,9 +198,14 @@ LABELERS = (
     Labeler("given_name", True, ("name",), by_gazetteer(GIVEN_NAMES)),
     Labeler("surname", True, ("name",), by_gazetteer(SURNAMES)),
     Labeler("street", True, ("address",), by_gazetteer(STREET_WORDS)),
+    Labeler("street_ending", True, ("address",), by_regex(_JOINED_STREET)),
+    Labeler("numbered_thing", False, ("address",), by_gazetteer(IMPERSONAL_CUES + PUBLIC_WORDS)),
+    Labeler("calendar", False, ("address", "name"), by_gazetteer(CALENDAR_WORDS)),
     Labeler("mail_provider", True, ("email", "masked_email"), by_gazetteer(MAIL_PROVIDERS)),
     Labeler("public_name", False, ("name",), by_gazetteer(PUBLIC_WORDS + STREET_WORDS)),
     Labeler("person_cue", True, ("name",), by_context(PERSON_CUES, 2)),
+    Labeler("article", False, ("name",), by_context(ARTICLES, 1)),
+    Labeler("place_cue", False, ("name",), by_context(PLACE_CUES, 1)),
     Labeler("detail_cue", True, _DETAILS, by_context(DETAIL_CUES, 3)),
     Labeler("impersonal_cue", False, (*_DETAILS, "name"), by_context(IMPERSONAL_CUES, 2)),
 )

@@ -1,7 +1,7 @@
 """Learning from labelers that are often silent and sometimes wrong, without any true label.
 
-Both fits work on a table of the distinct patterns among the examples, with their counts. Spark
-builds that table from the whole corpus. Its size depends only on the labelers and features.
+The label model works on the distinct patterns of votes, with their counts. Spark builds that table
+from the whole corpus, and its size depends only on the labelers.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ import numpy as np
 # What is believed before any data, and how many examples that belief is worth.
 _VOTES_WHEN_RIGHT, _VOTES_WHEN_WRONG, _POSITIVE_SHARE = 0.4, 0.02, 0.25
 _PRIOR_EXAMPLES = 20
-_EM_STEPS, _NEWTON_STEPS = 200, 50
-_RIDGE = 0.01
+_EM_STEPS, _DESCENT_STEPS = 200, 200
+_RIDGE, _MOMENTUM = 1.0, 0.9
 
 
 class LabelModel(NamedTuple):
@@ -56,7 +56,7 @@ def fit_label_model(
         signs = np.where(says_positive, 1, -1)
         evidence = voted @ (signs * np.log(when_right / when_wrong))
         evidence += silent @ (signs * np.log((1 - when_right) / (1 - when_wrong)))
-        positive = _sigmoid(np.log(shares / (1 - shares))[groups] + evidence)
+        positive = sigmoid(np.log(shares / (1 - shares))[groups] + evidence)
 
         right = np.where(says_positive, positive[:, None], 1 - positive[:, None])
         when_right = voting_rate(counts[:, None] * right, _VOTES_WHEN_RIGHT)
@@ -68,17 +68,28 @@ def fit_label_model(
     return LabelModel(when_right, when_wrong, positive)
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The weights of a logistic regression on soft targets, by Newton steps of bounded size."""
-    weights, ridge = np.zeros(features.shape[1]), _RIDGE * np.eye(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        predicted = _sigmoid(features @ weights)
-        slope = features.T @ (counts * (predicted - targets)) + ridge @ weights
-        curvature = (features.T * counts * predicted * (1 - predicted)) @ features + ridge
-        step = np.linalg.solve(curvature, slope)
-        weights -= step / np.abs(step).max(initial=1)
+def fit_logistic(
+    pairs: np.ndarray, targets: np.ndarray, counts: np.ndarray, size: int, prior: float = 0.0
+) -> np.ndarray:
+    """The ``size`` weights of a logistic regression on soft targets. An unseen feature gets 0.
+
+    Args:
+        pairs: Rows of an example's number and that of a feature which it has.
+        counts: How much each example counts.
+        prior: The log-odds before any feature is known.
+    """
+    examples, features = pairs.T
+    # No step can overshoot that takes the curvature to be this large.
+    loads = counts * np.bincount(examples, minlength=len(targets))
+    curvature = np.bincount(features, loads[examples] / 4, size) + _RIDGE
+    weights, step = np.zeros((2, size))
+    for _ in range(_DESCENT_STEPS):
+        errors = sigmoid(prior + np.bincount(examples, weights[features], len(targets))) - targets
+        slope = np.bincount(features, (counts * errors)[examples], size) + _RIDGE * weights
+        step = _MOMENTUM * step - slope / curvature
+        weights = weights + step
     return weights
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
+def sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2

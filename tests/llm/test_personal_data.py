@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from cohortkeep.llm import personal_data, reports
+from cohortkeep.llm.personal_labelers import GIVEN_NAMES, LABELERS, SURNAMES, Labeler, by_gazetteer
 from cohortkeep.llm.weak_labels import fit_label_model, fit_logistic
-from tests.llm.corpora import ODD_ROWS, frame, sha256, with_clashing, write_corpus
+from tests.llm.corpora import ODD_ROWS, frame, prose, sha256, with_clashing, write_corpus
 from tests.results import bag, plan_text, rows_of
 
 
@@ -68,6 +69,66 @@ def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark):
     assert bag(redacted) == rows_of(*with_clashing(expected))
 
 
+def test_without_examples_the_labelers_decide_and_a_table_can_be_a_gazetteer(spark):
+    redactions = {
+        "SSN: 123-45-6789": "SSN: <NUMBER>",
+        "IBAN DE00 1234 5678 9012 3456 78.": "IBAN <IBAN>.",
+        "Dear Maria Garcia, Mr Smith, Dr. McDonald": "Dear <NAME>, Mr <NAME>, Dr. <NAME>",
+        "Yesterday John Smith met Priya Raman.": "Yesterday <NAME> met <NAME>.",
+        "Hauptstraße 5; 12 rue de la Paix; Calle Mayor 5": "<ADDRESS>; <ADDRESS>; <ADDRESS>",
+        "see Chapter 5 on Quiet Mornings": "see Chapter 5 on Quiet Mornings",
+    }
+    staff = Labeler("staff", True, ("name",), by_gazetteer(spark.sql("SELECT 'Raman' AS word")))
+    classifier = personal_data.train_span_classifier(frame(spark, []), [*LABELERS, staff])
+    docs = frame(spark, [*enumerate(redactions)])
+    redacted = personal_data.redact_personal_data(docs, classifier)
+    assert bag(redacted, "text") == rows_of(*((text,) for text in redactions.values()))
+
+
+def planted_texts(count: int, seed: int, known_share: float) -> tuple[list, set]:
+    """Texts with a name, an address or a lookalike each, and the true spans of the first two.
+
+    No cue word leads up to any of them, and only a share have a word that some gazetteer knows.
+    """
+    chance = random.Random(seed)
+
+    def word(known: list[str] = ()) -> str:
+        invented = "".join(chance.choice("bfgkmptvz") + chance.choice("aeiou") for _ in "abc")
+        is_known = known and chance.random() < known_share
+        return (chance.choice(known) if is_known else invented).title()
+
+    def address() -> str:
+        number = chance.randrange(1, 200)
+        joined = f"{word()}{word(['straße', 'weg']).lower()} {number}"
+        return chance.choice([joined, f"{number} {word()} {word(['street', 'road'])}"])
+
+    makers = [
+        ("name", "we spoke with|was married to|a letter by", lambda: word(GIVEN_NAMES)),
+        ("name", "we spoke with|my old friend", lambda: f"{word(GIVEN_NAMES)} {word(SURNAMES)}"),
+        ("address", "her flat at|please deliver to|er wohnt jetzt", address),
+        (None, "shares of|we all toured", lambda: f"{word()} {word(['bank', 'museum'])}"),
+        (None, "as shown under|it runs on", lambda: f"{word(['figure', 'version'])} 12"),
+    ]
+    rows, truth = [], set()
+    for number in range(count):
+        kind, leads, make = chance.choice(makers)
+        before, value = f"{prose(6, number)} {chance.choice(leads.split('|'))} ", make()
+        rows.append((number, f"{before}{value} {prose(4, -number)}"))
+        truth |= {(number, kind, len(before), len(before + value))} if kind else set()
+    return rows, truth
+
+
+def test_held_out_names_and_addresses_that_no_gazetteer_has_are_found(spark):
+    training, _ = planted_texts(2000, seed=1, known_share=0.4)
+    classifier = personal_data.train_span_classifier(frame(spark, training))
+    held_out, truth = planted_texts(500, seed=2, known_share=0)
+    result = personal_data.find_personal_data(frame(spark, held_out), classifier).collect()
+    for kind in ("name", "address"):
+        found = {(row.doc_id, *span) for row in result for span in row.spans if span.kind == kind}
+        true = {span for span in truth if span[1] == kind}
+        assert len(found & true) >= 0.9 * max(len(found), len(true)), kind
+
+
 def test_reliabilities_and_labels_are_recovered_from_agreement_alone():
     chance, says_positive = np.random.default_rng(6), np.array([True, True, True, False, False])
     when_right, when_wrong = np.array([[0.8, 0.6, 0.3, 0.7, 0.5], [0.02, 0.1, 0.28, 0.05, 0.1]])
@@ -77,6 +138,6 @@ def test_reliabilities_and_labels_are_recovered_from_agreement_alone():
     patterns, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     model = fit_label_model(patterns, says_positive, np.zeros(len(patterns), int), counts)
     assert model.reliabilities == pytest.approx(when_right / (when_right + when_wrong), abs=0.02)
-    features = np.column_stack([patterns, np.ones(len(patterns))])
-    accepted = features @ fit_logistic(features, model.positive, counts) > 0
-    assert (accepted[which] == truth).mean() > 0.93
+    features = np.column_stack([votes, np.ones(len(votes))])
+    weights = fit_logistic(np.argwhere(features), model.positive[which], np.ones(len(votes)), 6)
+    assert ((features @ weights > 0) == truth).mean() > 0.93
