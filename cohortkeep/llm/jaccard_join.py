@@ -17,38 +17,34 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkeep.llm.corpus import ids_and_texts, stage, unused_name, whole_text
+from cohortkeep.llm import set_classes
+from cohortkeep.llm.corpus import keyed_texts, stage
 from cohortkeep.llm.prefix_signatures import signatures
 from cohortkeep.llm.ragged import Ragged
-from cohortkeep.llm.shingles import count_private_shingles, set_digests, shingle_sets
-from cohortkeep.llm.tasks import Batches, from_text, map_batches, sliced, struct_of
+from cohortkeep.llm.set_classes import MIN_PERCENT, SET, SET_COLUMNS, SHINGLE_WORDS, Classes
+from cohortkeep.llm.shingles import count_private_shingles, shingle_sets
+from cohortkeep.llm.tasks import Batches, from_text, map_batches, struct_of
 from cohortkeep.llm.tiles import BLOCK_TOKENS, verify_candidates
-from cohortkeep.operators.graph import connected_components
-from cohortkeep.operators.relational import lookup
 
-SHINGLE_WORDS = 5
-MIN_PERCENT = 80
-
-_SET = ["digest", "digest_rest", "size"]
 _SETS_PER_BATCH = 256
-_MAX_BITMAP_BITS = 1 << 27
 
 
 def similarity_classes(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
-    count_links: bool = True,
+    count_links: bool = False,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """Link the texts whose shingles are at least ``min_percent`` alike, and class them by that.
 
     A text with too few words is one shingle. Null, empty and blank texts have none and link with
     nothing. A pair exactly at the threshold links. Every row is a document, so a repeated row links
-    with itself. A null ``doc_id`` links like any other but names no class.
+    with itself. A null ``doc_id`` links like any other but names no class. A text of any length is
+    read whole. Further columns are ignored, whatever their names, and no rows give no rows.
 
     Args:
         count_links: Counting takes time quadratic in the size of a group of near copies, although
@@ -59,14 +55,8 @@ def similarity_classes(
         ``doc_id``, ``n_shingles``, the least ``doc_id`` that links lead to as ``component_id``
         and, if wanted, the number of other rows that it links with as ``n_links``.
     """
-    members, classes = _classify(docs, shingle_words, min_percent, count_links, block_tokens)
-    n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
-    return lookup(members, classes, _SET).select(
-        "row.doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("first", "row").doc_id.alias("component_id"),
-        *n_links,
-    )
+    classes = _classify(docs, shingle_words, min_percent, count_links, block_tokens).by_document()
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -75,112 +65,37 @@ def drop_near_duplicates(
     """Keep the row with the least ``doc_id`` of each of the ``similarity_classes``.
 
     Null IDs come last, and a tie is settled by a hash of the text. Texts without words all stay,
-    except that rows equal in ID and text are always kept once.
+    except that rows equal in ID and text are always kept once. All columns are handed on.
     """
-    members, classes = _classify(docs, shingle_words, min_percent, False, BLOCK_TOKENS)
-    name = unused_name(docs, "row")
-    kept = members.where("size = 0").select("row").union(classes.select("first")).distinct()
-    rows = docs.withColumn(name, _row()).dropDuplicates([name])
-    return rows.join(kept.toDF(name), name).drop(name)
-
-
-def _row() -> Column:
-    """What tells a row from others, in a form whose minimum is the row to keep."""
-    doc_id = F.col("doc_id").cast("bigint")
-    text = F.xxhash64(whole_text())
-    return F.struct(doc_id.isNull().alias("last"), doc_id.alias("doc_id"), text.alias("text"))
+    return _classify(docs, shingle_words, min_percent, False, BLOCK_TOKENS).first_rows(docs)
 
 
 def _classify(
     docs: DataFrame, width: int, percent: int, all_links: bool, block_tokens: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each ``row`` with its set, and each non-empty set with its class's ``first`` row."""
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("A shingle needs a word, and the percentage must be from 1 to 100.")
-    spark, texts = docs.sparkSession, ids_and_texts(docs).select(_row().alias("row"), "text")
-    kind = "digest bigint, digest_rest bigint, size bigint"
-    summary = from_text(spark, partial(_summarize, width), kind).alias("set")
+) -> Classes:
+    set_classes.require_sound(width, percent)
+    texts = keyed_texts(docs)
+    summary = from_text(docs.sparkSession, partial(_summarize, width), SET_COLUMNS).alias("set")
     members = stage(texts.select("row", summary).select("row", "set.*"))
-    distinct = (
-        members.where("size > 0")
-        .groupBy(*_SET)
-        .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
-    )
+    distinct = set_classes.distinct_sets(members)
     private = count_private_shingles(texts, width, members.agg(F.sum("size")).first()[0] or 0)
+    # Those counts go by half of a digest. Where two sets have the same half, they prove nothing.
+    is_sure = F.count("*").over(Window.partitionBy("digest")) == 1
     nodes = stage(
         distinct.join(private, "digest", "left")
+        .withColumn("n_private", F.when(is_sure, F.col("n_private")))
         .where(f"100 * (size - coalesce(n_private, 0)) >= {percent} * size")
-        .select(*_SET, "row", "copies", F.monotonically_increasing_id().alias("node"))
+        .select(*SET, "row", "copies", F.monotonically_increasing_id().alias("node"))
     )
-    sets = _shared_tokens(texts, nodes, width, percent)
+    sets = set_classes.shared_tokens(texts, nodes, width, percent)
     sign = partial(_sign, percent=percent)
     postings = stage(map_batches(sets, sign, "node bigint, signature bigint"))
     links = verify_candidates(sets.drop("frequencies"), postings, percent, all_links, block_tokens)
-    classes = distinct.join(_classes(nodes, links), _SET, "left").selectExpr(
-        *_SET, "coalesce(first, row) AS first", "copies - 1 + coalesce(n_links, 0) AS n_links"
-    )
-    return members, classes
-
-
-def _tokens_of_nodes(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Each ``node`` with its ``tokens``, without shuffling the texts that are no node.
-
-    A bitmap of bounded size lets the nodes' rows through, and a few others that the join drops.
-    """
-    n_bits = min(32 * nodes.count() + 1, _MAX_BITMAP_BITS)
-    slot = F.pmod(F.xxhash64("row"), F.lit(n_bits)).alias("slot")
-    filled = (
-        nodes.select(slot)
-        .groupBy(F.expr("slot div 64 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
-        .toArrow()
-    )
-    words = np.zeros(n_bits // 64 + 1, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    bitmap = texts.sparkSession.sparkContext.broadcast(words)
-
-    def shingle_likely_nodes(batches: Batches) -> Batches:
-        for batch in sliced(batches):
-            word, bit = np.divmod(batch["slot"].to_numpy(), 64)
-            likely = batch.filter(bitmap.value[word] >> bit & 1 == 1)
-            tokens = shingle_sets(likely["text"], width).as_lists()
-            yield pa.record_batch({"row": likely["row"], "tokens": tokens})
-
-    schema = f"row {texts.schema['row'].dataType.simpleString()}, tokens array<bigint>"
-    likely = map_batches(texts.select("*", slot), shingle_likely_nodes, schema)
-    return stage(likely.dropDuplicates(["row"]).join(nodes, "row").select("node", "tokens"))
-
-
-def _shared_tokens(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each node with enough ``tokens`` that others have too, and their ``frequencies``."""
-    tokens = _tokens_of_nodes(texts, nodes, width).selectExpr("node", "explode(tokens) AS token")
-    frequencies = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    return stage(
-        lookup(tokens, frequencies, ["token"], "inner")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("token", "n")).alias("shared"))
-        .join(nodes, "node")
-        .where(f"100 * size(shared) >= {percent} * size")
-        .selectExpr("node", "size", "copies", "shared.token AS tokens", "shared.n AS frequencies")
-    )
-
-
-def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each linked set with its ``n_links`` and the ``first`` row of its component."""
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
-    linked = stage(
-        nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    firsts = linked.groupBy("component").agg(F.min("row").alias("first"))
-    return lookup(linked, firsts, ["component"]).select(*_SET, "first", "n_links")
+    return Classes.from_links(members, distinct, nodes, links)
 
 
 def _summarize(width: int, texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts, width)
-    digest, digest_rest = set_digests(sets)
-    return struct_of(digest=digest, digest_rest=digest_rest, size=sets.lengths)
+    return struct_of(**set_classes.described(shingle_sets(texts, width)))
 
 
 def _sign(batches: Batches, percent: int) -> Batches:

@@ -68,9 +68,9 @@ def token_counts(
     )
 
 
-def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its class of near duplicates and its number of links."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+def jaccard_join(spark: SparkSession, data_dir: str, *, count_links: bool = False) -> DataFrame:
+    """Give each document its class of near duplicates and, on request, its number of links."""
+    return similarity_classes(read_table(spark, data_dir, "documents"), count_links=count_links)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

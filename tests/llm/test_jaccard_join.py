@@ -1,56 +1,20 @@
 from __future__ import annotations
 
-import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
 
+from cohortkeep.llm import tiles
 from cohortkeep.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from cohortkeep.llm.prefix_signatures import signatures
 from cohortkeep.llm.shingles import count_private_shingles
-from tests.llm.corpora import ODD_ROWS, Rows, frame, prose, with_clashing, words_of
+from tests.costs import largest_share
+from tests.llm.corpora import ODD_ROWS, frame, prose, with_clashing
+from tests.llm.near_copies import brute_force, near_copies, shingles_of
 from tests.results import bag, rows_of
 
 
-def shingles_of(text: str | None) -> frozenset[tuple]:
-    words = words_of(text)
-    return frozenset(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
-
-
-def brute_force(rows: Rows, percent: int = 80) -> list[tuple]:
-    sets = [shingles_of(text) for _, text in rows]
-    groups, n_links = [{place} for place in range(len(rows))], Counter()
-    for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-            n_links.update((a, b))
-            if groups[a] is not groups[b]:
-                for member in (united := groups[a] | groups[b]):
-                    groups[member] = united
-    least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
-    return [(row[0], len(sets[n]), least[n], n_links[n]) for n, row in enumerate(rows)]
-
-
-def near_copies() -> Rows:
-    """A large loose group, small groups of many lengths, a chain, and a much shared passage."""
-    chance = random.Random(1)
-
-    def edited(text: str, n_edits: int) -> str:
-        words = text.split()
-        for _ in range(n_edits):
-            words[chance.randrange(len(words))] = chance.choice(["", "x", "y z", "é"])
-        return " ".join(words)
-
-    texts = [edited(prose(100, seed=0), chance.randrange(4)) for _ in range(450)]
-    texts += [edited(prose(n, n), chance.randrange(3)) for n in range(1, 140, 3) for _ in "abc"]
-    texts += [" ".join(prose(400, seed=-1).split()[n : n + 100]) for n in range(0, 300, 8)]
-    texts += [f"{prose(80, seed=-2)} {prose(chance.randrange(4, 30), n)}" for n in range(500, 560)]
-    chance.shuffle(texts)
-    return list(enumerate(texts))
-
-
 @pytest.mark.parametrize("percent", [30, 80, 100])
 def test_similar_sets_always_share_a_signature(percent):
     chance, n_similar = np.random.default_rng(percent), 0
@@ -81,16 +45,30 @@ def test_classes_and_links_equal_those_of_all_pairs(spark):
     at_threshold.append((None, "a b c d e f g h"))
     short = [(2002, "a b"), (2003, "A\tB"), (2004, "É b"), (2005, "é b"), (2006, "a a a a a a a")]
     rows = [*near_copies(), *ODD_ROWS, *at_threshold, *short, (2007, ODD_ROWS[-2][1] + " end")]
-    classes = similarity_classes(frame(spark, rows), block_tokens=4000)
+    classes = similarity_classes(frame(spark, rows), count_links=True, block_tokens=4000)
     assert bag(classes) == Counter(brute_force(rows))
 
 
 def test_classes_stay_whole_when_connected_groups_are_not_compared_again(spark):
     rows = near_copies()
-    classes = similarity_classes(frame(spark, rows), count_links=False, block_tokens=2000)
+    classes = similarity_classes(frame(spark, rows), block_tokens=2000)
     assert bag(classes) == Counter(row[:3] for row in brute_force(rows))
 
 
+def test_a_signature_in_a_thousand_blocks_is_routed_by_many_tasks(spark, monkeypatch):
+    joined, join = [], tiles.join_in_blocks
+
+    def noting(*sides):
+        joined.append(join(*sides))
+        return joined[-1]
+
+    monkeypatch.setattr(tiles, "join_in_blocks", noting)
+    nodes = spark.range(1000).selectExpr("id AS node", "7L AS signature", "false AS connected")
+    blocks = nodes.selectExpr("*", "struct(0L AS group, connected, node AS part) AS block")
+    assert tiles._routes(nodes.select("node", "signature"), blocks).count() == 1000 * 1000
+    assert largest_share(joined[0].select()) < 0.35
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(200, seed=7)
     copies = [(None, text), (8, text), (7, f"{text} more"), (9, f"More {text}")]
