@@ -16,8 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkeep.functions.columns import evaluated_once
 from cohortkeep.llm import spans
 from cohortkeep.llm.corpus import stage, unused_name, whole_text, with_text
+from cohortkeep.operators.membership import lookup_few, may_be_among
 from cohortkeep.operators.relational import lookup
 from cohortkeep.sources.scratch import scratch_folder
 from cohortkeep.sources.versions import latest_version, next_version, write_version
@@ -92,7 +94,8 @@ class SecretLedger:
         """Scan what the ledger lacks, and return the number of blobs that had to be scanned.
 
         The work is settled on digests alone. Of a blob's paths one is picked to supply the text,
-        so a blob with a great many copies loads no task more than any other does.
+        and hardly any other text gets past the scan. So a blob with a great many copies loads no
+        task more than any other does, and a rerun moves only what is new.
         """
         blobs = versions.select(
             _blob_id(), F.xxhash64(*keys).alias("source"), whole_text().alias("text")
@@ -110,6 +113,7 @@ class SecretLedger:
         if not (n_blobs := todo.count()):
             return 0
         findings = F.concat(*map(_findings_if_missing, self._rules)).alias("findings")
+        blobs = blobs.where(may_be_among(todo.select("source")))
         scans = blobs.join(todo, ["blob_id", "source"]).select("blob_id", "rules", findings)
         version = next_version(self._folder, latest_version(self._spark, self._folder))
         segments = [*version.properties.get("segments", []), version.folder]
@@ -121,35 +125,39 @@ class SecretLedger:
         """Each row's ``keys``, such as path and commit, with the ``spans`` of its secrets.
 
         Spans have ``kind``, ``start`` and ``end``, and come by start and then in the order of the
-        rules. Null and repeated keys get their rows like any other.
+        rules. Null and repeated keys get their rows like any other, and a text of any length is
+        scanned whole. Further columns are ignored, whatever their names, and no rows give no rows.
         """
         self.record(versions, keys)
-        name = unused_name(versions, "spans")
-        rows = self._with_spans(versions.select(*keys, "text"), name)
-        return rows.select(*keys, F.col(name).alias("spans"))
+        rows = versions.select(F.struct(*keys).alias("keys"), _blob_id())
+        found = lookup(rows, self._spans_by_blob(), ["blob_id"])
+        return found.select("keys.*", F.coalesce("spans", F.array()).alias("spans"))
 
     def redact(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """The same rows with each secret replaced by ``<SECRET>``. Null texts stay null."""
+        """The same rows with each secret replaced by ``<SECRET>``.
+
+        Null texts stay null and all columns are handed on. Only texts with secrets are shuffled.
+        """
         self.record(docs, keys)
         name = unused_name(docs, "spans")
         redacted = spans.replace(F.col("text"), F.col(name), lambda _: F.lit("<SECRET>"))
-        return with_text(self._with_spans(docs, name), redacted, F.size(name) > 0).drop(name)
+        rows = docs.select(F.struct("*").alias("doc"), evaluated_once(_blob_id()).alias("blob_id"))
+        found = lookup_few(rows, stage(self._spans_by_blob()), "blob_id")
+        marked = found.select("doc.*", F.coalesce("spans", F.array()).alias(name))
+        return with_text(marked, redacted, F.size(name) > 0).drop(name)
 
-    def _with_spans(self, rows: DataFrame, name: str) -> DataFrame:
+    def _spans_by_blob(self) -> DataFrame:
         def spans_of(rule: SecretRule) -> Column:
             return spans.of_kind(F.filter("found", lambda f: f.rule == rule.version), rule.kind)
 
-        blob = unused_name(rows, "blob_id")
         current = spans.in_text_order(F.concat(*map(spans_of, self._rules)))
-        found = (
+        return (
             self.entries()
             .where(F.size("findings") > 0)
-            .groupBy(F.col("blob_id").alias(blob))
+            .groupBy("blob_id")
             .agg(F.flatten(F.collect_list("findings")).alias("found"))
-            .select(blob, current.alias(name))
+            .select("blob_id", current.alias("spans"))
         )
-        joined = lookup(rows.withColumn(blob, _blob_id()), found, [blob])
-        return joined.withColumn(name, F.coalesce(name, F.array())).drop(blob)
 
 
 def _blob_id() -> Column:

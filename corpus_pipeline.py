@@ -2,8 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, in
 which it finds ``labels`` or ``benchmark``. All but the last return the columns that they were
-given. Null and empty texts pass every stage and end with no tokens, rows equal in ID and text are
-kept once, and an empty table stays empty.
+given, whatever those are called. Null and empty texts pass every stage and end with no tokens, a
+text of any length is read whole, rows equal in ID and text are kept once, and an empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkeep.llm.corpus import stage_result
+from cohortkeep.llm.corpus import stage, stage_result
 from cohortkeep.llm.decontamination import drop_contaminated
 from cohortkeep.llm.jaccard_join import drop_near_duplicates
 from cohortkeep.llm.reports import encode_with_digests, lexicon_from_training_fold
 from cohortkeep.llm.secret_ledger import SecretLedger
 from cohortkeep.llm.toxicity import drop_toxic
-from cohortkeep.sources.tables import read_table
+from cohortkeep.operators.hot_keys import spread
+from cohortkeep.sources.tables import is_small, read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +38,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def with_secrets_redacted(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Replace every secret by a placeholder, and keep the document."""
-    return SecretLedger(spark).redact(docs)
+    return SecretLedger(spark, ledger_dir).redact(docs)
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +59,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Args:
+        ledger_dir: Keep the secret scans in this folder, so that a later run scans only new texts.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    if is_small(spark, sf_dir, "documents"):
+        # No stage shuffles all texts, so a corpus in a single row group would stay in one task.
+        docs = stage(spread(docs))
     for _, function in STAGES:
-        docs = stage_result(spark, partial(function, spark, docs, sf_dir))
+        options = {"ledger_dir": ledger_dir} if function is with_secrets_redacted else {}
+        docs = stage_result(spark, partial(function, spark, docs, sf_dir, **options))
     return docs
