@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkeep.operators import registration
-from cohortkeep.operators.catalog import ENTITY_KEY, stored_versions, with_lower_md5
+from cohortkeep.operators.catalog import ENTITY_KEY, containers, stored_versions, with_lower_md5
 from cohortkeep.operators.registration import NAME_KEY
 from cohortkeep.operators.relational import lookup
 from cohortkeep.sources.scratch import materialize_as_table, side_by_side
@@ -88,6 +88,11 @@ class Catalog:
         namesakes = self.entities.where(F.col("name") == name)
         return registration.find_folder(self.versions_of(namesakes), name)
 
+    def has_container(self, entity_id: int) -> bool:
+        """Whether the latest version of that entity is a folder or a project."""
+        versions = self.versions_of(self.spark.range(1).select(F.lit(entity_id).alias("entity_id")))
+        return not containers(versions.where(F.col("entity_id") == entity_id)).isEmpty()
+
     def last_used_ids(self, lines: DataFrame) -> tuple[int, int]:
         """The greatest entity ID and handle ID that the catalog or some lines' folders refer to.
 
