@@ -95,8 +95,7 @@ class Manifest:
         """
         spark = docs.sparkSession
         version = next_version(folder, latest_version(spark, folder))
-        group = F.col(sql_name(shape.group_by)).cast("string").alias("tree")
-        leaves = stage(docs.select(group, _doc_id(), shape.leaf().alias("digest")))
+        leaves = stage(_leaves(docs, shape))
         heights, tops = {}, numbered(leaves, ["doc_id", "digest"], within=["tree"])
         heights[_GROUPS], tops = _store_levels(tops, version, _GROUPS, shape)
         subroots = tops.selectExpr("string(NULL) AS tree", "tree AS group", "digest")
@@ -140,6 +139,44 @@ class Manifest:
         )
         return checked.withColumn("verified", F.expr("(folded_root = root) IS true"))
 
+    def reconcile(self, docs: DataFrame) -> DataFrame:
+        """How a copy that should be whole differs. No proof can show a withheld or repeated row.
+
+        Rows are compared as a bag, and null is an ID like any other. A true copy gives no rows.
+
+        Returns:
+            Each ``doc_id`` that differs, its rows ``n_added`` and ``n_removed``, and the ``change``
+            that this makes: added, removed or altered.
+        """
+        return _changes(self._level(_GROUPS, 0), _leaves(docs, self.shape))
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """As ``reconcile``, from an earlier manifest to this one, and without either dataset.
+
+        Stored levels are compared from the top down, and only below the nodes that differ. So an
+        altered row brings in the leaves of its own subtree. An added or removed one shifts those
+        behind it, and brings in the rest of its group.
+
+        Raises:
+            ValueError: The two manifests differ in their ``Shape``.
+        """
+        if self.shape != earlier.shape:
+            raise ValueError(f"A manifest of {self.shape} cannot be compared with {earlier.shape}.")
+        both, unlike = (earlier, self), None
+        height = min(manifest._version.properties["heights"][_GROUPS] for manifest in both)
+        for level in reversed(range(height)):
+            old, new = (manifest._nodes_below(unlike, level) for manifest in both)
+            if level:
+                places = _surplus(old, new, "tree", "position", "digest")
+                unlike = stage(places.selectExpr("tree", "position AS _subtree").distinct())
+        return _changes(old, new)
+
+    def _nodes_below(self, subtrees: DataFrame | None, level: int) -> DataFrame:
+        nodes = _in_subtrees(self._level(_GROUPS, level), self.shape)
+        if subtrees is None:
+            return nodes
+        return join_nulls_equal(nodes, subtrees, subtrees.columns, "left_semi")
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         """Add ``subroot`` and ``proof`` to a stored table of leaves' ``tree`` and ``position``."""
         groups = leaves.selectExpr("tree AS group").distinct()
@@ -173,6 +210,24 @@ def _doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
+def _leaves(docs: DataFrame, shape: Shape) -> DataFrame:
+    group = F.col(sql_name(shape.group_by)).cast("string").alias("tree")
+    return docs.select(group, _doc_id(), shape.leaf().alias("digest"))
+
+
+def _surplus(old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
+    """The keys that two tables have unequally often, and how many ``more`` the new one has."""
+    both = old.selectExpr(*keys, "-1 AS more").union(new.selectExpr(*keys, "1"))
+    return both.groupBy(*keys).agg(F.sum("more").alias("more")).where("more != 0")
+
+
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    ids = _surplus(old, new, "doc_id", "tree", "digest").groupBy("doc_id")
+    counts = ("sum(greatest(more, 0)) AS n_added", "sum(greatest(-more, 0)) AS n_removed")
+    change = "if(n_removed = 0, 'added', if(n_added = 0, 'removed', 'altered')) AS change"
+    return ids.agg(*map(F.expr, counts)).selectExpr("*", change)
+
+
 def _digest(nodes: Column) -> Column:
     return F.sha2(F.array_join(nodes, ""), 256)
 

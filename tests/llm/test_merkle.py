@@ -85,3 +85,31 @@ def test_a_lone_leaf_is_the_root_and_a_stopped_run_leaves_it(spark, out):
     manifest = Manifest(spark, out)
     assert manifest.root == leaf_of(row)
     assert as_tuples(manifest.proofs()) == [(0, manifest.root, manifest.root, [])]
+
+
+def test_withheld_repeated_and_altered_rows_show_against_a_copy_and_between_manifests(
+    spark, tmp_path
+):
+    def written(name: str, rows: list[tuple], stride: int = 2) -> Manifest:
+        shape = Shape(fan_out=4, stride=stride)
+        return Manifest.write(documents(spark, rows), str(tmp_path / name), shape)
+
+    twice, nameless = (-1, "web", "gone", 0, ""), (None, None, None, None, None)
+    rows = [*groups_of(1, 20, 700), twice, twice, nameless]
+    altered, added = (*rows[400][:4], "other"), (-2, "web", "new", 0, None)
+    copy = [*rows[:5], *rows[6:400], altered, *rows[401:-2], nameless, nameless, added]
+    expected = {
+        (rows[5][0], 0, 1, "removed"): 1,
+        (altered[0], 1, 1, "altered"): 1,
+        (-1, 0, 1, "removed"): 1,
+        (None, 1, 0, "added"): 1,
+        (-2, 1, 0, "added"): 1,
+    }
+    old, new, empty = written("old", rows), written("new", copy), written("empty", [])
+    assert bag(old.reconcile(documents(spark, copy))) == expected
+    assert old.reconcile(documents(spark, rows)).isEmpty() and old.changes_since(old).isEmpty()
+    changes = new.changes_since(old)
+    assert rows_shuffled(changes, "digest") < 100 and bag(changes) == expected
+    assert empty.changes_since(old).agg(F.sum("n_removed")).first()[0] == len(rows)
+    with pytest.raises(ValueError, match="cannot be compared"):
+        written("other", [], stride=1).changes_since(old)
