@@ -9,6 +9,9 @@ Texts stay UTF-8. One table of 256 bytes lower-cases them and blanks what parts
 yields the words, and the CRC-32 of an n-gram seeds that of the next longer one, so no n-gram is
 ever built. Each task reduces its features in one counter. The corpus is read twice and never
 shuffled, and only one gain for each bucket is collected.
+
+Counts add up. So a corpus that comes in parts needs ``bucket_counts`` only of each new part, and
+``importance_weights`` then weighs any table or stream against any target in one pass.
 """
 
 from __future__ import annotations
@@ -82,6 +85,18 @@ def resample(docs: DataFrame, target: DataFrame, draw: Draw = Draw()) -> DataFra
     return keep_rows(docs, ranked.where("rank IS NOT NULL"), ranked)
 
 
+def importance_weights(
+    docs: DataFrame, corpus: Counter[int], target: Counter[int], draw: Draw = Draw()
+) -> DataFrame:
+    """The ``importance_scores`` without ``rank``, by ``bucket_counts`` that were taken before.
+
+    Each row is weighed on its own, so the documents may be a stream. They need not be among those
+    that were counted, but the counts must come from the same ``draw``.
+    """
+    scored = _scored(docs, _gains(corpus, target, draw), draw)
+    return scored.select("row.doc_id", "n_features", "weight", "score", "n_words")
+
+
 def feature_hashes(text: bytes, max_ngram: int) -> Iterator[tuple[int, list[int]]]:
     """A length and the CRC-32 of runs of so many words, until all runs of the text are given."""
     # For each length, the run that ended the pieces so far, which a longer one continues.
@@ -113,9 +128,10 @@ def bucket_counts(texts: DataFrame, draw: Draw) -> Counter[int]:
     return Counter(dict(shares.groupBy("bucket").sum("n").collect()))
 
 
-def _gains(docs: DataFrame, target: DataFrame, draw: Draw) -> list[int]:
+def _gains(given: Counter[int], wanted: Counter[int], draw: Draw) -> list[int]:
     """What a feature in each bucket adds to a weight, from counts that are smoothed by one."""
-    given, wanted = bucket_counts(docs, draw), bucket_counts(target, draw)
+    if max([0, *given, *wanted]) >= draw.n_buckets:
+        raise ValueError(f"These counts were taken in more than {draw.n_buckets} buckets.")
     n_given, n_wanted = (float(counts.total() + draw.n_buckets) for counts in (given, wanted))
     ratios = (
         (wanted[bucket] + 1) * n_given / ((given[bucket] + 1) * n_wanted)
@@ -125,21 +141,22 @@ def _gains(docs: DataFrame, target: DataFrame, draw: Draw) -> list[int]:
 
 
 def _ranked(docs: DataFrame, target: DataFrame, draw: Draw) -> DataFrame:
-    gains = docs.sparkSession.sparkContext.broadcast(_gains(docs, target, draw))
-    texts, weigh = keyed_texts(docs), partial(_weigh, shared=gains, max_ngram=draw.max_ngram)
-    row = texts.schema["row"].dataType.simpleString()
-    weighed = map_batches(texts, weigh, f"row {row}, n_words long, n_features long, weight long")
-    scored = weighed.withColumns(
-        {
-            "score": F.col("weight") + _noise(F.col("row.doc_id"), draw.seed),
-            "is_eligible": F.col("n_words") >= draw.min_words,
-        }
-    )
+    gains = _gains(bucket_counts(docs, draw), bucket_counts(target, draw), draw)
+    scored = _scored(docs, gains, draw)
+    scored = scored.withColumn("is_eligible", F.col("n_words") >= draw.min_words)
     is_drawn = F.expr(f"is_eligible AND position < total * {draw.percent} div 100")
     ordered = numbered(stage(scored), [F.desc("score"), "row"], within=["is_eligible"])
     return ordered.withColumn("rank", F.when(is_drawn, F.col("position") + 1))
 
 
+def _scored(docs: DataFrame, gains: list[int], draw: Draw) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(gains)
+    texts, weigh = keyed_texts(docs), partial(_weigh, shared=shared, max_ngram=draw.max_ngram)
+    row = texts.schema["row"].dataType.simpleString()
+    weighed = map_batches(texts, weigh, f"row {row}, n_words long, n_features long, weight long")
+    return weighed.withColumn("score", F.col("weight") + _noise(F.col("row.doc_id"), draw.seed))
+
+
 def _weigh(batches: Batches, shared: Broadcast[list[int]], max_ngram: int) -> Batches:
     gains = shared.value
     n_buckets = len(gains)

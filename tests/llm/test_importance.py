@@ -76,3 +76,20 @@ def test_the_sample_is_drawn_from_what_resembles_the_target(spark):
     target = frame(spark, [(1, prose(20_000, seed=-1, vocabulary=30))])
     drawn = resample(frame(spark, [*on_topic, *others, *ODD_ROWS]), target)
     assert bag(drawn) == rows_of(*corpora.with_clashing(on_topic))
+
+
+def test_counts_of_parts_add_up_and_weigh_a_stream_as_the_whole_is_weighed(spark, tmp_path):
+    rows, target = [*ODD_ROWS, *enumerate(tricky_texts(40))], [(1, prose(500, 1, 60))]
+    *parts, wanted = (
+        importance.bucket_counts(frame(spark, part), Draw())
+        for part in (rows[:20], [], rows[20:], target)
+    )
+    (docs := frame(spark, rows)).write.parquet(f"{tmp_path}/docs")
+    stream = spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/docs")
+    weighed = importance.importance_weights(stream, sum(parts, Counter()), wanted)
+    writer = weighed.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    expected = Counter((*row[:4], row[5]) for row in brute_force(rows, target).elements())
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == expected
+    with pytest.raises(ValueError, match="more than 16 buckets"):
+        importance.importance_weights(docs, wanted, wanted, Draw(n_buckets=16))
