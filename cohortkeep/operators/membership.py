@@ -23,6 +23,11 @@ _KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 32
 
 
+def outgrows_filter(keys: DataFrame) -> bool:
+    """Whether rows are too many for the largest filter to keep strangers out. They are counted."""
+    return keys.count() > FILTER_BITS.of(keys.sparkSession) // 64 * _KEYS_PER_WORD
+
+
 def may_be_among(keys: DataFrame) -> Column:
     """Whether a row's values in the columns of ``keys`` may be one of its rows, null matching null.
 

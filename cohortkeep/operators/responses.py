@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from cohortkeep.functions.columns import evaluated_once, exprs
 from cohortkeep.functions.formats import parse_json_list, parse_whole_json
 from cohortkeep.functions.text import as_integer
-from cohortkeep.operators.membership import pick_once
+from cohortkeep.operators.membership import outgrows_filter, pick_once
 from cohortkeep.operators.relational import first_per_key, keep_keys, lookup
 from cohortkeep.sources import schemas
+from cohortkeep.sources.positions import can_fetch, fetch, with_positions
 from cohortkeep.terms import RECORD_TYPES
 
 SUCCESSFUL = "http_status < 400"
@@ -66,9 +67,13 @@ def current_responses(
     Args:
         applied: Leave out the responses that are no newer than these ones of their requests.
         in_place: Choose on the other columns first, here and now, and leave the bodies in the tasks
-            that read them. This pays for a large Parquet table, which can skip its bodies.
+            that read them. This pays for a large Parquet table, which can skip its bodies. They
+            are then filtered at the scan or, if too many for a filter, read by their positions.
     """
     successful = responses.where(SUCCESSFUL)
+    if in_place and outgrows_filter(successful) and can_fetch(successful):
+        located = current_responses(with_positions(successful).drop("body"), feed, applied)
+        return fetch(located, responses.schema["body"]).select(responses.columns)
     newest_first = [F.desc("fetched_at"), F.desc("response_id")]
     current = first_per_key(successful, feed.request, newest_first)
     if applied is not None:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortkeep.functions.paths import mirror_location
 from cohortkeep.functions.text import as_instant, as_integer, term_for
-from cohortkeep.operators.membership import may_be_among
+from cohortkeep.operators.membership import may_be_among, outgrows_filter
 from cohortkeep.operators.relational import keep_keys, lookup
 from cohortkeep.settings import Settings
+from cohortkeep.sources.positions import can_fetch, fetch, with_positions
 from cohortkeep.terms import FILE_COMPLETE, FILE_ROLES, SUBMISSION_COMPLETED
 
 LISTING_COLUMNS = (
@@ -123,17 +124,24 @@ def likely_objects(files: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def with_content(files: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add the downloaded ``content`` of the files whose role needs it, and a ``content_state``."""
+    """Add the downloaded ``content`` of the files whose role needs it, and a ``content_state``.
+
+    Objects that no such file names are dropped at the scan. If the files are too many for a filter,
+    they are joined to the objects' positions instead, and no content is shuffled at all.
+    """
     wanted = files.withColumn("_wanted", ~F.col("role").isin(*_ROLES_WITHOUT_CONTENT))
-    objects = likely_objects(wanted.where("_wanted"), objects)
-    contents = objects.selectExpr("uri AS file_remote_path", "true AS _wanted", "content")
+
+    def attached(found: DataFrame) -> DataFrame:
+        found = found.selectExpr("uri AS file_remote_path", "true AS _wanted", "* EXCEPT (uri)")
+        return lookup(wanted, found, ["file_remote_path", "_wanted"])
+
+    if outgrows_filter(wanted.where("_wanted")) and can_fetch(objects):
+        filled = fetch(attached(with_positions(objects.select("uri"))), objects.schema["content"])
+    else:
+        filled = attached(likely_objects(wanted.where("_wanted"), objects).select("uri", "content"))
     state = """CASE
         WHEN NOT _wanted THEN 'skipped'
         WHEN content IS NULL THEN 'absent'
         WHEN is_valid_utf8(string(content)) THEN 'text'
         ELSE 'binary' END"""
-    return (
-        lookup(wanted, contents, ["file_remote_path", "_wanted"])
-        .withColumn("content_state", F.expr(state))
-        .drop("_wanted")
-    )
+    return filled.withColumn("content_state", F.expr(state)).drop("_wanted")

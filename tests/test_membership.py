@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkeep.operators import submissions
+from cohortkeep.operators import responses, submissions
 from cohortkeep.operators.membership import may_be_among
 from cohortkeep.plans import documents, manifest, records
 from cohortkeep.plans.inputs import Archive
@@ -47,8 +47,15 @@ def test_without_repeats_no_body_is_shuffled_or_read_twice(spark, land):
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
+def test_responses_too_many_for_a_filter_have_no_body_shuffled_at_all(tuned, refetched):
+    current = documents.scan_guid_data(tuned({FILTER_BITS: 64}), refetched)
+    assert rows_shuffled(current, "body") == 0
+    assert bag(current) == bag(by_sql(refetched, "scan_guid_data"))
+
+
 @pytest.mark.parametrize("bits", [64, 4096])
-def test_full_filters_leave_the_choice_to_the_exact_join(tuned, refetched, bits):
+def test_full_filters_leave_the_choice_to_the_exact_join(tuned, refetched, bits, monkeypatch):
+    monkeypatch.setattr(responses, "can_fetch", lambda scan: False)
     current = documents.scan_guid_data(tuned({FILTER_BITS: bits}), refetched)
     assert bag(current) == bag(by_sql(refetched, "scan_guid_data"))
 
