@@ -9,6 +9,9 @@
 
 No link is ever false. Bands and likelihood each lose a link right at the threshold with a chance
 below ``MISS``, and a closer one far more rarely still. No bucket is capped or dropped.
+
+A sketch depends on nothing but its text. So sketches may be kept, and a later run on a corpus that
+has changed, or with another threshold, takes step 1 only for the texts that are new.
 """
 
 from __future__ import annotations
@@ -30,17 +33,37 @@ from cohortkeep.llm.tasks import Batches, from_text, map_batches, struct_of
 from cohortkeep.llm.tiles import BLOCK_TOKENS, verify_candidates
 from cohortkeep.operators.hot_keys import spread
 from cohortkeep.operators.membership import may_be_among
-from cohortkeep.operators.relational import lookup
+from cohortkeep.operators.relational import first_per_key, lookup
 
 MISS = 1e-8
 CROWDED_BUCKET = 256
 
 
+def sketch_texts(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, sketches: DataFrame | None = None
+) -> DataFrame:
+    """A table with the sketch of each row, to be kept and given to later runs as ``sketches``.
+
+    Args:
+        sketches: An earlier result, of any rows. Those with the same ID, text and length of shingle
+            are taken from it, and the others are ignored. It never changes a result.
+    """
+    texts = keyed_texts(docs)
+    if sketches is None:
+        return _sketched(texts, shingle_words).withColumn("shingle_words", F.lit(shingle_words))
+    rows, known = stage(texts.select("row")), sketches.where(f"shingle_words = {shingle_words}")
+    unknown = stage(lookup(rows, known.select("row").distinct(), ["row"], "left_anti"))
+    fresh = _sketched(texts.where(may_be_among(unknown)), shingle_words)
+    once = first_per_key(fresh.union(known.select(fresh.columns)), ["row"], ["size"])
+    return lookup(rows, once, ["row"], "inner").withColumn("shingle_words", F.lit(shingle_words))
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     crowded_bucket: int = CROWDED_BUCKET,
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """Class the texts by links between those whose shingles are at least ``min_percent`` alike.
 
@@ -52,24 +75,28 @@ def near_duplicate_classes(
 
     Args:
         crowded_bucket: The most sets that one task screens against each other by their sketches.
+        sketches: As for ``sketch_texts``.
 
     Returns:
         ``doc_id``, ``n_shingles``, the least ``doc_id`` that links lead to as ``component_id``, and
         whether the row is the one of its class to be ``kept``.
     """
-    classes = _classify(docs, shingle_words, min_percent, crowded_bucket).by_document()
+    classes = _classify(docs, shingle_words, min_percent, crowded_bucket, sketches).by_document()
     return classes.drop("n_links").withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def deduplicate(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the row with the least ``doc_id`` of each of the ``near_duplicate_classes``.
 
     Null IDs come last, and a tie is settled by a hash of the text. Texts without words all stay,
     except that rows equal in ID and text are always kept once. All columns are handed on.
     """
-    return _classify(docs, shingle_words, min_percent, CROWDED_BUCKET).first_rows(docs)
+    return _classify(docs, shingle_words, min_percent, CROWDED_BUCKET, sketches).first_rows(docs)
 
 
 def band_width(jaccard: float) -> int:
@@ -80,11 +107,12 @@ def band_width(jaccard: float) -> int:
     raise ValueError(f"Sketches cannot reliably find sets that are only {jaccard:.0%} alike.")
 
 
-def _classify(docs: DataFrame, width: int, percent: int, crowded_bucket: int) -> Classes:
+def _classify(
+    docs: DataFrame, width: int, percent: int, crowded_bucket: int, sketches: DataFrame | None
+) -> Classes:
     set_classes.require_sound(width, percent)
-    texts, kind = keyed_texts(docs), f"{SET_COLUMNS}, registers binary"
-    summary = from_text(docs.sparkSession, partial(_summarize, width), kind).alias("set")
-    members = stage(texts.select("row", summary).select("row", "set.*"))
+    texts = keyed_texts(docs)
+    members = stage(sketch_texts(docs, width, sketches).drop("shingle_words"))
     distinct = set_classes.distinct_sets(members, F.any_value("registers").alias("registers"))
     distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
@@ -100,6 +128,12 @@ def _classify(docs: DataFrame, width: int, percent: int, crowded_bucket: int) ->
     return Classes.from_links(members, distinct, nodes, links)
 
 
+def _sketched(texts: DataFrame, width: int) -> DataFrame:
+    kind = f"{SET_COLUMNS}, registers binary"
+    summary = from_text(texts.sparkSession, partial(_summarize, width), kind).alias("set")
+    return texts.select("row", summary).select("row", "set.*")
+
+
 def _summarize(width: int, texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts, width)
     registers = pa.array(map(np.ndarray.tobytes, sketch(sets)), pa.binary())

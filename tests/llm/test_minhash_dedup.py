@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 
 from cohortkeep.llm import minhash_dedup, set_classes, set_sketch
-from cohortkeep.llm.minhash_dedup import MISS, band_width, deduplicate, near_duplicate_classes
+from cohortkeep.llm.corpus import stage
+from cohortkeep.llm.minhash_dedup import (
+    MISS,
+    band_width,
+    deduplicate,
+    near_duplicate_classes,
+    sketch_texts,
+)
 from cohortkeep.llm.ragged import Ragged, offsets_of
 from cohortkeep.llm.set_sketch import REGISTERS, Comparison, merge
 from tests.llm.corpora import ODD_ROWS, frame, prose, with_clashing
@@ -85,3 +92,22 @@ def test_likelihood_spares_texts_that_only_share_a_passage_and_one_row_of_a_clas
     kept = deduplicate(frame(spark, [*ODD_ROWS, *copies, *alike]))
     assert bag(kept) == rows_of(*with_clashing([*set(ODD_ROWS), copies[2], *alike]))
     assert sorted(verified) == [7, 8, 9]
+
+
+def test_kept_sketches_spare_all_but_new_texts_and_change_no_class(spark, monkeypatch):
+    old = [*ODD_ROWS, *((n, prose(100, n)) for n in range(100))]
+    new = [(0, f"{old[-1][1]} edited"), (200, f"Also {old[-2][1]}"), (201, old[-3][1]), (202, None)]
+    of_other_width = sketch_texts(frame(spark, new), shingle_words=2)
+    kept = stage(sketch_texts(frame(spark, old)).union(of_other_width))
+    n_sketched, sketched = [], minhash_dedup._sketched
+
+    def counting(texts, width):
+        n_sketched.append(texts.count())
+        return sketched(texts, width)
+
+    monkeypatch.setattr(minhash_dedup, "_sketched", counting)
+    rows = [*(row for row in old if row[0] not in (0, 1)), *new, old[-4]]
+    classes = near_duplicate_classes(frame(spark, rows), 5, 85, sketches=kept)
+    assert bag(classes) == Counter((*row[:3], row[0] == row[2]) for row in brute_force(rows, 85))
+    assert len(new) <= sum(n_sketched) <= len(new) + 2
+    assert sketch_texts(frame(spark, []), sketches=kept).isEmpty()
