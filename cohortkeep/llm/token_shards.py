@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -113,6 +113,10 @@ class TokenShard:
         self.sequence_length = self._schema.field("input_ids").type.list_size
 
     def __len__(self) -> int:
+        return self._n_sequences
+
+    @cached_property
+    def _n_sequences(self) -> int:
         end_marker = 8
         last = (self._file.size() - end_marker - self._first_batch - 1) // self._batch_bytes
         return last * self._batch_rows + len(self._batch(last))
