@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from cohortkeep.llm import reports
-from cohortkeep.llm.quality_rules import Rule, apply_quality_rules
+from cohortkeep.llm.quality_rules import STOP_WORDS, Rule, apply_quality_rules
 from cohortkeep.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, frame, prose, write_corpus
 from tests.results import bag, plan_text, rows_of
@@ -72,3 +72,49 @@ def test_the_verdict_agrees_with_the_labels(spark, small_dir):
     judged = reports.quality_rules(spark, small_dir).where("NOT base_failed")
     pairs = bag(judged.join(read_table(spark, small_dir, "labels"), "doc_id"), "kept", "quality")
     assert pairs[True, 1] + pairs[False, 0] >= 0.98 * pairs.total()
+
+
+def plainly_failed(text: str) -> set[str]:
+    _, n_words, n_chars, n_symbols, n_dup_lines, n_repeated, _ = brute_force(0, text)
+    if not n_words:
+        return {"n_words"}
+    lines = [line for line in text.split("\n") if line.strip()]
+    n_stop_words = sum(word in STOP_WORDS for word in text.lower().split())
+
+    def share(holds) -> float:
+        return sum(map(holds, lines)) / len(lines)
+
+    broken = {
+        "n_words": n_words < 50,
+        "mean_word_length": not 3 <= n_chars / n_words <= 12,
+        "symbols_per_word": n_symbols / n_words > 0.1,
+        "stop_word_share": n_stop_words / n_words < 0.01,
+        "repeated_word_share": n_repeated / n_words > 0.5,
+        "duplicate_line_share": n_dup_lines / len(lines) > 0.5,
+        "bullet_line_share": share(lambda line: line.lstrip().startswith("- ")) > 0.9,
+        "ellipsis_line_share": share(lambda line: line.rstrip().endswith(("...", "…"))) > 0.3,
+        "shouted_line_share": share(str.isupper) > 0.5,
+    }
+    return {metric for metric, is_broken in broken.items() if is_broken}
+
+
+def test_verdicts_on_random_texts_equal_those_of_plain_python(spark):
+    chance = random.Random(4)
+
+    def text() -> str:
+        filler = chance.choice(["the", "the", "the", "x", "#", "long" * 20])
+        style = chance.choice([str, str, str.upper, " - {}".format, "{}... ".format, "{}…".format])
+        lines = [
+            (style if chance.random() < 0.8 else str)(
+                " ".join([prose(9, chance.random()), *[filler] * chance.choice([0, 1, 2, 12])])
+            )
+            for _ in range(chance.randrange(12))
+        ]
+        return "\n".join(lines * chance.choice([1, 1, 1, 2, 3]))
+
+    texts = [text() for _ in range(400)]
+    expected = {n: (failed := plainly_failed(text), not failed) for n, text in enumerate(texts)}
+    verdicts = apply_quality_rules(frame(spark, [*enumerate(texts)])).collect()
+    assert {row.doc_id: (set(row.failed), row.kept) for row in verdicts} == expected
+    assert len(set().union(*(row.failed for row in verdicts))) == 9
+    assert sum(row.kept for row in verdicts) > 10

@@ -81,3 +81,27 @@ def test_secrets_are_redacted_and_all_else_stays(spark):
     changed = [(*row, len(row[1])) for row in with_clashing(list(enumerate(redactions.values())))]
     untouched = [(*row, -1) for row in with_clashing(ODD_ROWS)]
     assert bag(SecretLedger(spark).redact(docs)) == rows_of(*changed, *untouched)
+
+
+def test_the_further_rules_find_what_plain_patterns_do(spark):
+    rules = PLAIN_RULES | {
+        "private_key": ("-----BEGIN PRIVATE KEY-----(-?[^-])*-----END PRIVATE KEY-----", 0, 1),
+        "vendor_token": (r"(ghp_|xoxb-)[\w-]{20,}", 0, 1),
+        "jwt": (r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", 0, 1),
+        "bearer": (r"Bearer ([\w.~+/=-]{20,})", 1, 1),
+        "url_password": (r"://[^\s:/@]+:([^\s/@]+)(?=@)", 1, 1),
+    }
+    pieces = ["-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----", "ghp_", "xoxb-"]
+    pieces += ["eyJMADEUP00.eyJMADEUP00.", "db://user:", "@", " ", "\n", "😀", "-", "token="]
+    chance, pieces = random.Random(8), [*pieces, "Bearer ", *["MADEUP0000"] * 6]
+    rows = [(n, "".join(chance.choices(pieces, k=chance.randrange(24)))) for n in range(500)]
+    expected = Counter(
+        (doc_id, kind, *match.span(group))
+        for doc_id, text in rows
+        for kind, (pattern, group, least) in rules.items()
+        for match in re.finditer(pattern, text, re.ASCII)
+        if len(match[group]) >= least
+    )
+    found = SecretLedger(spark).scan(frame(spark, rows)).select("doc_id", F.inline("spans"))
+    assert bag(found) == expected
+    assert {kind for _, kind, _, _ in expected} >= rules.keys() - PLAIN_RULES.keys()
