@@ -32,26 +32,35 @@ from pyspark.sql import functions as F
 
 from cohortkeep.llm.corpus import ids_and_texts, stage
 from cohortkeep.llm.ragged import Ragged, offsets_of
-from cohortkeep.llm.tasks import Batches, map_batches, sliced
+from cohortkeep.llm.tasks import Batches, map_batches, runs_by, sliced
 from cohortkeep.llm.tokenizer import load_encoder, share_tokenizer
 from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.versions import latest_version, next_version, write_version
 
 _IDS_PER_BATCH = 1 << 17
+_INDEX_SCHEMA = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
 
 
 def write_token_shards(
-    docs: DataFrame, output_dir: str, tokenizer_path: str, end_id: int, sequence_length: int = 2048
+    docs: DataFrame,
+    output_dir: str,
+    tokenizer_path: str,
+    end_id: int,
+    sequence_length: int = 2048,
+    shard_bytes: int = 256 << 20,
 ) -> None:
     """Encode all documents and publish them as the next version of ``output_dir``.
 
     A null or empty text is just the end ID. Null IDs come first, rows with one ID are ordered by a
-    hash of their text, and a repeated row is written again. An empty table gives no shards. There
-    is a shard for each shuffle partition, and a task holds only a few batches of it at a time. A
-    text of any length is written whole. Further columns are ignored, whatever their names.
+    hash of their text, and a repeated row is written again. An empty table gives no shards. A text
+    of any length is written whole. Further columns are ignored, whatever their names.
+
+    A task writes a range of documents, of which it holds only a few batches at a time. It starts a
+    new shard after every ``shard_bytes`` of IDs, so only a shard's last document can reach beyond
+    that size, however large the corpus is.
     """
-    if sequence_length < 1 or end_id < 0:
-        raise ValueError("The sequence length must be positive, and the end ID at least 0.")
+    if min(sequence_length, shard_bytes) < 1 or end_id < 0:
+        raise ValueError("Sequences and shards need a positive size, and an end ID of at least 0.")
     spark = docs.sparkSession
     version = next_version(output_dir, latest_version(spark, output_dir))
     order = ("doc_id", "tie")
@@ -62,16 +71,21 @@ def write_token_shards(
         .sortWithinPartitions(*order)
     )
     write = partial(
-        _write_shard,
+        _write_range,
         folder=StoragePath(spark, version.path("shards")).uri(),
         definition=share_tokenizer(spark, tokenizer_path),
         end_id=end_id,
         length=sequence_length,
+        shard_bytes=shard_bytes,
     )
-    schema = "shard int, name string, n_tokens bigint, n_sequences bigint"
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    schema = "task bigint, part bigint, name string, n_tokens bigint, n_sequences bigint"
+    in_order = Window.orderBy("task", "part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     manifest = stage(map_batches(ordered, write, schema)).select(
-        "*",
+        (F.row_number().over(in_order) - 1).alias("shard"),
+        "name",
+        "n_tokens",
+        "n_sequences",
         F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("first_token"),
         F.coalesce(F.sum("n_sequences").over(earlier), F.lit(0)).alias("first_sequence"),
     )
@@ -142,41 +156,64 @@ class TokenShard:
         return pa.ipc.read_record_batch(pa.ipc.read_message(self._file), self._schema)
 
 
-def _write_shard(
-    batches: Batches, folder: str, definition: Broadcast[str], end_id: int, length: int
+def _write_range(
+    batches: Batches,
+    folder: str,
+    definition: Broadcast[str],
+    end_id: int,
+    length: int,
+    shard_bytes: int,
 ) -> Batches:
-    if (first := next(batches, None)) is None:
-        return
-    encoder, shard = load_encoder(definition.value), TaskContext.get().partitionId()
+    task = TaskContext.get().partitionId()
+    encoded = _encoded(batches, definition.value, end_id, shard_bytes)
+    for part, documents in enumerate(runs_by(encoded, "shard")):
+        name = f"{task:06d}-{part:04d}-{uuid.uuid4().hex[:12]}"
+        n_tokens = _write_shard(documents, folder, name, length)
+        sizes = {"n_tokens": n_tokens, "n_sequences": -(-n_tokens // length)}
+        yield pa.RecordBatch.from_pylist([{"task": task, "part": part, "name": name, **sizes}])
+
+
+def _encoded(batches: Batches, definition: str, end_id: int, shard_bytes: int) -> Batches:
+    """Each document's closed ``ids``, and which ``shard`` of the task's range they start in."""
+    encoder, position = load_encoder(definition), 0
     id_type = np.uint16 if max(end_id, encoder.greatest_id) < 1 << 16 else np.uint32
-    name, n_tokens = f"{shard:06d}-{uuid.uuid4().hex[:12]}", 0
+    for batch in sliced(batches):
+        ids = encoder.encode(batch["text"])
+        closed = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
+        offsets = offsets_of(ids.lengths + 1)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": np.diff(offsets),
+                "ids": pa.LargeListArray.from_arrays(offsets, closed),
+                "shard": (position + offsets[:-1]) * closed.itemsize // shard_bytes,
+            }
+        )
+        position += len(closed)
+
+
+def _write_shard(documents: Batches, folder: str, name: str, length: int) -> int:
+    """Write the two streams of some encoded documents, and return the number of their IDs."""
+    first, n_tokens = next(documents), 0
+    schema = _sequences(first["ids"].flatten().to_numpy()[:0], length).schema
     storage, path = _locate(folder)
     storage.create_dir(path)
-    index_schema = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
     with (
         storage.open_output_stream(f"{path}/{name}.tokens.arrows") as token_file,
         storage.open_output_stream(f"{path}/{name}.documents.arrows") as index_file,
-        pa.ipc.new_stream(token_file, _sequences(np.zeros(0, id_type), length).schema) as tokens,
-        pa.ipc.new_stream(index_file, index_schema) as index,
+        pa.ipc.new_stream(token_file, schema) as tokens,
+        pa.ipc.new_stream(index_file, _INDEX_SCHEMA) as index,
     ):
 
-        def encode_and_index(batch: pa.RecordBatch) -> np.ndarray:
-            ids = encoder.encode(batch["text"])
-            index.write_batch(pa.record_batch([batch["doc_id"], ids.lengths + 1], index_schema))
-            return np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
+        def indexed(batch: pa.RecordBatch) -> np.ndarray:
+            index.write_batch(batch.select(_INDEX_SCHEMA.names))
+            return batch["ids"].flatten().to_numpy()
 
-        encoded = map(encode_and_index, sliced(chain([first], batches)))
-        for ids in _equal_runs(encoded, max(_IDS_PER_BATCH // length, 1) * length):
+        parts = map(indexed, chain([first], documents))
+        for ids in _equal_runs(parts, max(_IDS_PER_BATCH // length, 1) * length):
             tokens.write_batch(_sequences(ids, length))
             n_tokens += len(ids)
-    yield pa.record_batch(
-        {
-            "shard": pa.array([shard], pa.int32()),
-            "name": [name],
-            "n_tokens": [n_tokens],
-            "n_sequences": [-(-n_tokens // length)],
-        }
-    )
+    return n_tokens
 
 
 def _equal_runs(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:

@@ -18,8 +18,10 @@ from tests.stops import stopped_before_publishing
 ROWS = [*ODD_ROWS, *enumerate(tricky_texts(40)), (99, "! is also the end ID !")]
 
 
-def test_documents_come_back_in_order_and_sequences_at_random(spark, byte_tokenizer, out):
-    write_token_shards(frame(spark, ROWS), out, byte_tokenizer, end_id=0, sequence_length=100)
+@pytest.mark.parametrize("size", [{}, {"shard_bytes": 500}])
+def test_documents_come_back_in_order_and_sequences_at_random(spark, byte_tokenizer, out, size):
+    docs = frame(spark, ROWS)
+    write_token_shards(docs, out, byte_tokenizer, end_id=0, sequence_length=100, **size)
     read = sorted(read_token_shards(spark, out).collect(), key=lambda row: row.start)
     assert Counter((row.doc_id, *row.ids) for row in read) == Counter(
         (doc_id, *library_ids(byte_tokenizer, text), 0) for doc_id, text in ROWS
@@ -43,6 +45,20 @@ def test_documents_come_back_in_order_and_sequences_at_random(spark, byte_tokeni
     assert list(chain(*unpadded)) == list(chain(*(row.ids for row in read)))
 
 
+def test_only_a_shards_last_document_reaches_beyond_its_size(spark, byte_tokenizer, out):
+    rows = [(n, " the" * (5000 if n == 150 else 49)) for n in range(400)]
+    write_token_shards(frame(spark, rows), out, byte_tokenizer, end_id=0, shard_bytes=2000)
+    read = read_token_shards(spark, out, with_ids=False).collect()
+    ending_at = {row.start + row.n_tokens: row.n_tokens for row in read}
+    shards = written_table(out, "manifest").orderBy("first_token").collect()
+    assert [entry.shard for entry in shards] == list(range(len(shards)))
+    assert 20 <= len(shards) < 30
+    for entry in shards:
+        assert entry.n_tokens - ending_at[entry.first_token + entry.n_tokens] < 1000
+    with pytest.raises(ValueError, match="positive size"):
+        write_token_shards(frame(spark, rows), out, byte_tokenizer, end_id=0, shard_bytes=0)
+
+
 def test_a_stopped_write_leaves_the_earlier_dataset(spark, byte_tokenizer, tmp_path):
     out, data = f"{tmp_path}/with space", write_corpus(tmp_path, [(2, None), (1, "Hello world")])
     expected = rows_of(
