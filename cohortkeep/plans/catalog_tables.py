@@ -3,7 +3,8 @@
 A stored catalog has its entities and handles partitioned by their IDs. Three more tables are
 derived from those two, and change in the same commit as they do:
 
-* ``entities_by_name`` lists the versions under each folder and name, partitioned by both;
+* ``entities_by_name`` lists the versions under each folder and name, partitioned by both. A folder
+  is also listed under no parent, so that it can be found by its name alone;
 * ``entities_by_checksum`` lists the versions whose handle exists, partitioned by their checksum;
 * ``last_ids`` holds the greatest IDs ever used.
 
@@ -85,7 +86,11 @@ class Catalog:
 
     def find_folder(self, name: str) -> int | None:
         """The lowest ID of an entity whose latest version is a folder of that name."""
-        namesakes = self.entities.where(F.col("name") == name)
+        if self._is_indexed:
+            wanted = self.spark.range(1).select(F.lit(name).alias("name"))
+            namesakes = self.store.read_matching(BY_NAME, registration.into_folder(wanted, None))
+        else:
+            namesakes = self.entities.where(F.col("name") == name)
         return registration.find_folder(self.versions_of(namesakes), name)
 
     def has_container(self, entity_id: int) -> bool:
@@ -136,7 +141,7 @@ class Catalog:
         No handle is ever removed and no lost one's ID is used again, so a version's entries change
         only together with that version.
         """
-        used, outdated = registration.used_ids(entities, handles), None
+        used, outdated, outdated_names = registration.used_ids(entities, handles), None, None
         if self._is_indexed:
             used = used.union(self._used_ids())
             handles = handles.unionByName(self.handles_of(entities))
@@ -144,10 +149,11 @@ class Catalog:
             changed = changed if undone is None else changed.union(undone.select(*ENTITY_KEY))
             before = lookup(self.versions_of(changed), changed, ENTITY_KEY, "left_semi")
             outdated = materialize_as_table(with_lower_md5(before).drop("annotations"))
-        names = entities.select(*NAME_KEY, *ENTITY_KEY)
+            outdated_names = _name_entries(outdated)
+        names = _name_entries(entities)
         holders = stored_versions(entities, handles).select("md5", *ENTITY_KEY, "handle_id")
         return {
-            BY_NAME: Upsert(names, names.columns, outdated, split_by=NAME_KEY),
+            BY_NAME: Upsert(names, names.columns, outdated_names, split_by=NAME_KEY),
             BY_CHECKSUM: Upsert(holders, ["md5", *ENTITY_KEY], outdated, split_by=["md5"]),
             LAST_IDS: Upsert(registration.greatest_ids(used), keys=()),
         }
@@ -178,3 +184,9 @@ class Catalog:
         if self._is_stored(name):
             return self.store.read(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def _name_entries(versions: DataFrame) -> DataFrame:
+    folders = versions.where("entity_type = 'folder' AND parent_id IS NOT NULL")
+    listed = versions.unionByName(registration.into_folder(folders, None))
+    return listed.select(*NAME_KEY, *ENTITY_KEY)

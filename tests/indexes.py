@@ -12,7 +12,9 @@ def assert_indexes_agree(catalog: Catalog) -> None:
     versions = catalog.entities.collect()
     handles = {row.handle_id for row in catalog.handles.collect()}
     assert bag(catalog.store.read(BY_NAME)) == Counter(
-        (v.parent_id, v.name, v.entity_id, v.version_number) for v in versions
+        (parent_id, v.name, v.entity_id, v.version_number)
+        for v in versions
+        for parent_id in ({v.parent_id, None} if v.entity_type == "folder" else {v.parent_id})
     )
     assert bag(catalog.store.read(BY_CHECKSUM)) == Counter(
         (v.md5.lower(), v.entity_id, v.version_number, v.handle_id)
