@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkeep.functions.paths import mirror_location
@@ -118,30 +118,31 @@ def with_role(files: DataFrame) -> DataFrame:
     return known.withColumn("role", term_for("file_type", FILE_ROLES))
 
 
-def likely_objects(files: DataFrame, objects: DataFrame) -> DataFrame:
-    """The objects that some files name and hardly any others, chosen where they are read."""
-    return objects.where(may_be_among(files.selectExpr("file_remote_path AS uri")))
-
-
-def with_content(files: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add the downloaded ``content`` of the files whose role needs it, and a ``content_state``.
+def with_objects(files: DataFrame, objects: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """Give the ``wanted`` files of a stored table the ``content`` of their objects, if any.
 
     Objects that no such file names are dropped at the scan. If the files are too many for a filter,
     they are joined to the objects' positions instead, and no content is shuffled at all.
     """
-    wanted = files.withColumn("_wanted", ~F.col("role").isin(*_ROLES_WITHOUT_CONTENT))
+    files = files.withColumn("_wanted", F.lit(wanted))
+    uris = files.where("_wanted").selectExpr("file_remote_path AS uri")
 
     def attached(found: DataFrame) -> DataFrame:
         found = found.selectExpr("uri AS file_remote_path", "true AS _wanted", "* EXCEPT (uri)")
-        return lookup(wanted, found, ["file_remote_path", "_wanted"])
-
-    if outgrows_filter(wanted.where("_wanted")) and can_fetch(objects):
-        filled = fetch(attached(with_positions(objects.select("uri"))), objects.schema["content"])
-    else:
-        filled = attached(likely_objects(wanted.where("_wanted"), objects).select("uri", "content"))
-    state = """CASE
-        WHEN NOT _wanted THEN 'skipped'
-        WHEN content IS NULL THEN 'absent'
-        WHEN is_valid_utf8(string(content)) THEN 'text'
-        ELSE 'binary' END"""
-    return filled.withColumn("content_state", F.expr(state)).drop("_wanted")
+        return lookup(files, found, ["file_remote_path", "_wanted"]).drop("_wanted")
+
+    if outgrows_filter(uris) and can_fetch(objects):
+        return fetch(attached(with_positions(objects.select("uri"))), objects.schema["content"])
+    return attached(objects.where(may_be_among(uris)).select("uri", "content"))
+
+
+def with_content(files: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add the downloaded ``content`` of the files whose role needs it, and a ``content_state``."""
+    wanted, content = ~F.col("role").isin(*_ROLES_WITHOUT_CONTENT), F.col("content")
+    state = (
+        F.when(~wanted, "skipped")
+        .when(content.isNull(), "absent")
+        .when(F.is_valid_utf8(content.cast("string")), "text")
+        .otherwise("binary")
+    )
+    return with_objects(files, objects, wanted).withColumn("content_state", state)

@@ -32,10 +32,12 @@ _WHY_UNREADABLE = "CASE WHEN is_utf8 IS NULL THEN 'no_content' WHEN NOT is_utf8
 
 
 def _texts(objects: DataFrame) -> DataFrame:
-    return objects.select(
-        *exprs("uri AS file_remote_path", "is_valid_utf8(string(content)) AS is_utf8"),
-        utf8_text("content").alias("text"),
-    )
+    return _decoded(objects.selectExpr("uri AS file_remote_path", "content"))
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    is_utf8 = F.expr("is_valid_utf8(string(content))")
+    return files.withColumns({"is_utf8": is_utf8, "text": utf8_text("content")}).drop("content")
 
 
 def mentioning(objects: DataFrame, types: Sequence[str]) -> DataFrame:
@@ -71,9 +73,17 @@ def parse_templates(files: DataFrame, objects: DataFrame, how: str = "inner") ->
     A piece has its file's columns, template name and version and ``header``, and the number of
     ``rows_before`` it. A file without rows has one piece.
     """
-    texts = lookup(files, _texts(objects), ["file_remote_path"], how)
+    return _parse_whole(lookup(files, _texts(objects), ["file_remote_path"], how))
+
+
+def parse_contents(files: DataFrame) -> DataFrame:
+    """As ``parse_templates``, for files that have their ``content`` already."""
+    return _parse_whole(_decoded(files))
+
+
+def _parse_whole(texts: DataFrame) -> DataFrame:
     whole = texts.selectExpr("*", "0L AS records_before", "cast(NULL AS array<string>) AS head")
-    return spread(parse_parts(whole, *files.columns))
+    return spread(parse_parts(whole, *texts.drop("is_utf8", "text").columns))
 
 
 def template_heads(parts: DataFrame) -> DataFrame:

@@ -91,8 +91,7 @@ def _submitted_rows(
     archive: Archive, loaded: DataFrame, summaries: DataFrame, types: Sequence[str]
 ) -> DataFrame:
     chosen = templates.choose_manifests(archive.uploaded_files(DATA_FILE), summaries)
-    wanted = templates.mentioning(archive.table("stored_objects"), types)
-    manifests = templates.parse_templates(submissions.in_collections(chosen, loaded), wanted)
+    manifests = archive.template_pieces(submissions.in_collections(chosen, loaded), types)
     return materialize(
         templates.template_rows(manifests, "collection_id", "submission_id", "manifest_type")
     )

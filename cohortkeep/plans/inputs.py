@@ -106,7 +106,8 @@ class Archive:
     """What has landed from the archive.
 
     All views but ``harvest`` are lazy, except that of a large table of responses the current ones
-    are chosen at once, by their keys, so that their bodies need not be shuffled.
+    are chosen at once, by their keys, so that their bodies need not be shuffled. So are the wanted
+    ones of a large table of objects.
 
     Attributes:
         records_dir: The output folder of ``stream_current_records``. Records are then read from
@@ -127,7 +128,7 @@ class Archive:
         return keep_keys(typed, "guid", guids)
 
     def is_large(self, table: str = "guid_responses") -> bool:
-        """Whether it pays to choose among a table's responses ``in_place``."""
+        """Whether it pays to choose a table's rows by their keys, before any is shuffled."""
         return not is_small(self.spark, self.data_dir, table)
 
     def documents(self, landed: DataFrame, feed: Feed) -> DataFrame:
@@ -215,12 +216,24 @@ class Archive:
         """The listed files of the loaded submissions, with their collections."""
         return submissions.in_collections(self.listed_files(file_type), self.loaded_submissions())
 
+    def template_pieces(self, files: DataFrame, types: Sequence[str] = ()) -> DataFrame:
+        """Pieces of all of some data files, or only of those that mention one of the ``types``.
+
+        Of a large table of objects, those that the files do not name stay where they are read.
+        """
+        objects = self.table("stored_objects")
+        if not self.is_large("stored_objects"):
+            wanted = templates.mentioning(objects, types) if types else objects
+            return templates.parse_templates(files, wanted, "inner" if types else "left")
+        filled = submissions.with_objects(materialize_as_table(files), objects)
+        return templates.parse_contents(templates.mentioning(filled, types) if types else filled)
+
     def manifests(self, loaded: DataFrame) -> DataFrame:
         """Pieces of the manifests that name the GUIDs of some submissions."""
         objects = self.table("stored_objects")
         chosen = templates.choose_guid_manifests(self.uploaded_files(DATA_FILE), objects)
-        wanted = templates.mentioning(objects, templates.GUID_TEMPLATES)
-        return templates.parse_templates(submissions.in_collections(chosen, loaded), wanted)
+        chosen = submissions.in_collections(chosen, loaded)
+        return self.template_pieces(chosen, templates.GUID_TEMPLATES)
 
     def collection_guids(self, collection_ids: Keys = None) -> DataFrame:
         """The donors that the loaded submissions name, once per collection."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortkeep.operators import mentions, templates
 from cohortkeep.operators.relational import Keys, lookup
-from cohortkeep.operators.submissions import likely_objects
 from cohortkeep.operators.wide import widen
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.sources.pieces import list_files, plan_pieces, read_pieces
@@ -19,16 +18,16 @@ from cohortkeep.terms import ASSOCIATED_FILE, DATA_FILE, SAMPLE_TEMPLATE
 _FILE_COLUMNS = ("file_id", "submission_id", "file_remote_path")
 
 
-def _files_and_objects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    archive = Archive(spark, data_dir)
+def _files_and_objects(archive: Archive) -> tuple[DataFrame, DataFrame]:
     return archive.listed_files(DATA_FILE), archive.table("stored_objects")
 
 
 def _stored_templates(archive: Archive, submission_ids: Keys = None) -> tuple[DataFrame, DataFrame]:
-    """Some submissions' data files, and their objects with hardly any others."""
+    """Some submissions' data files, and those of them that cannot be read."""
     files = archive.listed_files(DATA_FILE, submission_ids).select(*_FILE_COLUMNS)
     files = materialize_as_table(files)
-    return files, likely_objects(files, archive.table("stored_objects"))
+    summaries = templates.summarize(archive.table("stored_objects"))
+    return files, templates.unreadable_files(files, summaries)
 
 
 def _parsed_and_unreadable(
@@ -40,9 +39,9 @@ def _parsed_and_unreadable(
     handed its file's first two records, so a file may be larger than a task's memory.
     """
     if folder is None:
-        files, objects = _stored_templates(Archive(spark, data_dir))
-        unreadable = templates.unreadable_files(files, templates.summarize(objects))
-        return templates.parse_templates(files, objects, "left"), unreadable
+        archive = Archive(spark, data_dir)
+        files, unreadable = _stored_templates(archive)
+        return archive.template_pieces(files), unreadable
     files = list_files(spark, folder).selectExpr(
         "* EXCEPT (uri)",
         "xxhash64(uri) AS file_id",
@@ -88,7 +87,7 @@ def scan_template_csv(
 
 def first_matching_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the data file that serves as each submission's sample, subject and tissue manifest."""
-    files, objects = _files_and_objects(spark, data_dir)
+    files, objects = _files_and_objects(Archive(spark, data_dir))
     return templates.choose_manifests(files, templates.summarize(objects))
 
 
@@ -99,9 +98,9 @@ def submission_guids(
 
     Writes the chosen manifests that have no such column as ``without_subjectkey``.
     """
-    files, objects = _files_and_objects(spark, data_dir)
-    wanted = templates.mentioning(objects, templates.GUID_TEMPLATES)
-    parsed = templates.parse_templates(templates.choose_guid_manifests(files, objects), wanted)
+    archive = Archive(spark, data_dir)
+    chosen = templates.choose_guid_manifests(*_files_and_objects(archive))
+    parsed = archive.template_pieces(chosen, templates.GUID_TEMPLATES)
     manifests = materialize(
         templates.with_guids(parsed).select(
             "submission_id", "manifest_type", "file_id", "file_remote_path", "guids"
@@ -131,10 +130,9 @@ def submitted_file_mapping(
         submission_ids: Map only these submissions.
     """
     archive = Archive(spark, data_dir)
-    sheets, objects = _stored_templates(archive, submission_ids)
-    unreadable = templates.unreadable_files(sheets, templates.summarize(objects))
+    sheets, unreadable = _stored_templates(archive, submission_ids)
     publish(spark, output_dir, rejected_files=as_table(unreadable))
-    parsed = templates.parse_templates(sheets, templates.mentioning(objects, [SAMPLE_TEMPLATE]))
+    parsed = archive.template_pieces(sheets, [SAMPLE_TEMPLATE])
     uploads = archive.listed_files(ASSOCIATED_FILE, submission_ids)
     return mentions.match_mentions(mentions.file_mentions(parsed), uploads)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from cohortkeep.operators import submissions
-from cohortkeep.plans import documents, manifest, records
+from cohortkeep.plans import collection_exports, documents, manifest, records, templates
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.plans.submissions import collection_files, scan_file_contents
 from cohortkeep.sources.positions import can_fetch, fetch, with_positions
@@ -83,6 +83,36 @@ def test_jobs_give_the_same_result_by_position(tuned, awkward_dir, job):
     assert bag(job(tuned(BY_POSITION), awkward_dir)) == bag(by_sql(awkward_dir, job.__name__))
 
 
+@pytest.mark.parametrize("sizes", [{SMALL_INPUT_BYTES: 0}, BY_POSITION], ids=["filter", "position"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        templates.scan_template_csv,
+        templates.template_validation,
+        templates.submission_guids,
+        templates.submitted_file_mapping,
+        collection_exports.collection_guids,
+        collection_exports.collection_original_manifests,
+    ],
+)
+def test_templates_of_a_large_table_give_the_same_result(tuned, awkward_dir, job, sizes):
+    assert bag(job(tuned(sizes), awkward_dir)) == bag(by_sql(awkward_dir, job.__name__))
+
+
+@pytest.mark.parametrize(("sizes", "most"), [({SMALL_INPUT_BYTES: 0}, 100), (BY_POSITION, 0)])
+def test_templates_that_are_not_asked_for_are_not_shuffled(tuned, land, sizes, most):
+    sheets = {f"s3://b/{n}": f"genomics_sample,03\nsubjectkey\nG{n}\n" for n in range(2000)}
+    data = land(
+        submission_files=[b.listing(n, uri, DATA_FILE) for n, uri in enumerate(sheets)],
+        stored_objects=[b.stored(uri, text) for uri, text in sheets.items()],
+    )
+    archive = Archive(tuned(sizes), data)
+    files = archive.listed_files().where("file_id < 40")
+    pieces = archive.template_pieces(files, ["genomics_sample"])
+    assert rows_shuffled(pieces, "content") + rows_shuffled(pieces, "text") <= most
+    assert bag(pieces.selectExpr("file_id", "data_rows[0]")) == {(n, f"G{n}"): 1 for n in range(40)}
+
+
 def test_donors_may_be_chosen_by_a_table(tuned, land):
     data = land(guid_responses=[b.samples(n, guid=f"G{n % 3}", at=n) for n in range(9)])
     spark = tuned(BY_POSITION)
