@@ -35,7 +35,8 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match nothing, as spans.
 
     Each also has its ``value`` and, as ``before``, the text that leads up to the match. A ``group``
-    narrows span and value to that group, which must close the match.
+    narrows span and value to that group, which must close the match. ``match_start`` is where the
+    whole match begins.
     """
 
     def located(found: Column, values: Column, gaps: Column) -> Column:
@@ -45,6 +46,7 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
             lambda end, at: F.struct(
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
+                (end - F.length(found[at])).alias("match_start"),
                 values[at].alias("value"),
                 F.substring(gaps[at], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
             ),

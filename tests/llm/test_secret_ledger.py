@@ -24,7 +24,7 @@ PLAIN_RULES = {
 
 def brute_force(doc_id: int | None, text: str | None) -> tuple:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if kind == "assign" else group))
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +44,19 @@ def test_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
     assert bag(result) == Counter(brute_force(*row) for row in rows)
 
 
+def test_an_assignment_is_reported_with_its_name_but_measured_by_its_value(spark, tmp_path):
+    expected = {
+        f"😀 Token = '{'ab12' * 6}'": "assign:2:35,hex:11:35",
+        "\ufeff\0e\u0301\r\nAPIKEY:made-up": "assign:6:20",
+        f"{'0' * 24}api_key=made-up": "hex:0:25,assign:24:39",
+        "password=short": "",
+    }
+    result = reports.secret_scan(spark, write_corpus(tmp_path, list(enumerate(expected))))
+    assert bag(result, "doc_id", "spans", "base_sha256") == Counter(
+        (doc_id, listed, sha256(listed)) for doc_id, listed in enumerate(expected.values())
+    )
+
+
 def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, out):
     def history(*rows: tuple):
         return spark.createDataFrame(list(rows), "path string, commit int, text string").coalesce(1)
@@ -96,7 +109,7 @@ def test_the_further_rules_find_what_plain_patterns_do(spark):
     chance, pieces = random.Random(8), [*pieces, "Bearer ", *["MADEUP0000"] * 6]
     rows = [(n, "".join(chance.choices(pieces, k=chance.randrange(24)))) for n in range(500)]
     expected = Counter(
-        (doc_id, kind, *match.span(group))
+        (doc_id, kind, *match.span(0 if kind == "assign" else group))
         for doc_id, text in rows
         for kind, (pattern, group, least) in rules.items()
         for match in re.finditer(pattern, text, re.ASCII)
