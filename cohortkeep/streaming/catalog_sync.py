@@ -180,17 +180,21 @@ def _renamed(notes: DataFrame, entities: DataFrame) -> Upsert:
 def _synced_files(prepared: Registration, notes: DataFrame, entities: DataFrame) -> DataFrame:
     """Each line's fate with its new notes. ``entities`` are as the lines found them."""
     found = entities.selectExpr(*ENTITY_KEY, "struct(*) AS found")
-    groups = prepared.matched.selectExpr(
-        *NAME_KEY,
-        "struct(reason, entity_id, version_number) AS stored",
-        "old.entity_id",
-        "old.version_number",
+    lines = prepared.plan.selectExpr(
+        "source_file",
+        "name",
+        "data_file",
+        "md5",
+        "fate.reason",
+        "struct(fate.entity_id AS entity_id, fate.version_number AS version_number) AS stored",
+        "fate.old.entity_id",
+        "fate.old.version_number",
     )
-    groups = lookup(groups, found, ENTITY_KEY).drop(*ENTITY_KEY)
     return (
-        lookup(prepared.plan, groups, NAME_KEY)
+        lookup(lines.where("entity_id IS NOT NULL"), found, ENTITY_KEY)
+        .unionByName(lines.where("entity_id IS NULL"), allowMissingColumns=True)
+        .drop(*ENTITY_KEY)
         .join(notes, "source_file", "left")
-        .withColumn("reason", F.coalesce("reason", "stored.reason"))
         .withColumn("owns", F.expr("found IS NULL OR found.entity_id <=> own_entity_id"))
         .selectExpr(
             "source_file AS data_file",

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.results import bag
@@ -52,6 +53,26 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job in a local session, and total the shuffle files that appear in the meantime."""
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    earlier, sizes, is_done = files(), {}, False
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while not is_done:
+            is_done = bool(wait([running], timeout=1).done)
+            for file in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+        running.result()
+    return sum(sizes.values())
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of a result's rows that its busiest task produces."""
     sizes = bag(rows.withColumn("task", F.spark_partition_id()), "task")
