@@ -38,3 +38,8 @@ def crossings(tuned, land):
 
 def test_requested_files_are_matched_without_their_annotations(crossings):
     assert crossings("sync_requested_files", dataset_ids="100", folder_id=2) < 4.5
+
+
+def test_stored_files_are_chosen_without_their_annotations(crossings, out):
+    crossings("incremental_manifest_refresh", out)
+    assert crossings("archive_catalog_sync", new_on=None, manifest_dir=out) < 3.5
