@@ -9,7 +9,7 @@ derived from those two, and change in the same commit as they do:
 * ``last_ids`` holds the greatest IDs ever used.
 
 A catalog that is only given, as two plain tables, has no indexes. It is scanned, and reduced to the
-wanted keys before anything else is done with it.
+wanted keys before anything else is done with it, unless those are so many that little would go.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from cohortkeep.operators import registration
 from cohortkeep.operators.catalog import ENTITY_KEY, containers, stored_versions, with_lower_md5
 from cohortkeep.operators.registration import NAME_KEY
 from cohortkeep.operators.relational import lookup
-from cohortkeep.sources.scratch import materialize_as_table, side_by_side
+from cohortkeep.sources.scratch import materialize_as_table, materialize_compactly, side_by_side
 from cohortkeep.sources.store import TableStore, Upsert
 from cohortkeep.sources.tables import is_small, read_table
 
@@ -39,8 +39,9 @@ LAST_IDS = "last_ids"
 class Catalog:
     """The catalog's tables: those in a store or, until it holds them, those in the data folder.
 
-    The searches return at least the rows that are asked for. Of a small given table they return
-    all, so a caller joins the result as it would join the table.
+    The searches return at least the rows that are asked for. Of a given table that is small, or
+    hardly larger than the search, they return all. So a caller joins the result as it would join
+    the table.
     """
 
     spark: SparkSession
@@ -121,8 +122,13 @@ class Catalog:
 
         def to_store(name: str) -> DataFrame:
             change = changes[name]
-            rows = change.rows if self._is_indexed else change.applied_to(self._table(name))
-            return materialize_as_table(rows)
+            rows = materialize_compactly(change.rows)
+            if self._is_indexed:
+                return rows
+            # Keys compress so well that Spark would take millions of them for few enough to
+            # broadcast. That also goes for the handles in the index of checksums.
+            spared = replace(change, rows=rows).spared_in(self._table(name).hint("merge"))
+            return materialize_compactly(spared).unionByName(rows)
 
         entities, handles = side_by_side(
             self.spark, lambda: to_store(ENTITIES), lambda: to_store(HANDLES)
@@ -151,7 +157,8 @@ class Catalog:
             outdated = materialize_as_table(with_lower_md5(before).drop("annotations"))
             outdated_names = _name_entries(outdated)
         names = _name_entries(entities)
-        holders = stored_versions(entities, handles).select("md5", *ENTITY_KEY, "handle_id")
+        holders = stored_versions(entities.hint("merge"), handles)
+        holders = holders.select("md5", *ENTITY_KEY, "handle_id")
         return {
             BY_NAME: Upsert(names, names.columns, outdated_names, split_by=NAME_KEY),
             BY_CHECKSUM: Upsert(holders, ["md5", *ENTITY_KEY], outdated, split_by=["md5"]),
@@ -166,6 +173,8 @@ class Catalog:
         rows = with_lower_md5(self._table(given)) if "md5" in keys else self._table(given)
         if not self._is_stored(given) and is_small(self.spark, self.data_dir, given):
             return rows
+        if 2 * wanted.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0] > rows.count():
+            return rows
         return lookup(rows, materialize_as_table(wanted.distinct()), keys, "left_semi")
 
     def _used_ids(self) -> DataFrame:

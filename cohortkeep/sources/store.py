@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortkeep.functions.columns import sql_name
+from cohortkeep.functions.entries import ENTRY_LIST
 from cohortkeep.operators.relational import join_nulls_equal
 from cohortkeep.sources.scratch import materialize_as_table, scratch_folder, side_by_side
-from cohortkeep.sources.sinks import Writer, as_table
+from cohortkeep.sources.sinks import Writer, as_compact_table
 from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.versions import latest_version, next_version, write_version
 from cohortkeep.tuning import PARTITION_ROWS
@@ -35,6 +37,8 @@ REWRITE_SHARE = 0.25
 # large layer lies within one partition of each smaller one.
 MAX_PARTITIONS = 4096
 
+_SHORT_ENTRY_LIST = "array<struct<n: string, v: string>>"
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -62,6 +66,10 @@ class Upsert:
         """A table as it is after this change."""
         return _overlay(table, self.as_layer(), self.keys)
 
+    def spared_in(self, table: DataFrame) -> DataFrame:
+        """The rows of a table that this change neither replaces nor clears."""
+        return _untouched(table, self.as_layer(), self.keys)
+
 
 class TableStore:
     """The tables under one folder, as of the latest commit. By default the folder is scratch."""
@@ -154,11 +162,10 @@ class TableStore:
         n_below, layer = self._next_layer(name, upsert)
         needed = math.ceil(layer.count() / PARTITION_ROWS.of(self.spark)) if upsert.split_by else 1
         if needed <= 1:
-            return n_below, 1, as_table(layer)
+            return n_below, 1, as_compact_table(layer)
         count = min(1 << (needed - 1).bit_length(), MAX_PARTITIONS)
         placed = layer.withColumn("_partition", _partition(upsert.split_by, count))
-        # Rebalancing gives a partition one file, unless a hot key fills it and tasks must share it.
-        return n_below, count, as_table(placed.hint("rebalance", "_partition"), "_partition")
+        return n_below, count, as_compact_table(_gathered(placed), "_partition")
 
     def _next_layer(self, name: str, upsert: Upsert) -> tuple[int, DataFrame]:
         if name not in self or not upsert.keys:
@@ -175,14 +182,34 @@ def _partition(columns: Sequence[str], count: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
 
 
+def _gathered(placed: DataFrame) -> DataFrame:
+    """Give each partition one task, unless a hot key fills it and tasks must share it.
+
+    Lists of entries travel as JSON. In Spark's own form every entry has offsets and padding, which
+    hardly compress and outweigh its text.
+    """
+    lists = [name for name, kind in placed.dtypes if kind == ENTRY_LIST.replace(" ", "")]
+    packed, unpacked = {}, {}
+    for name in lists:
+        column = F.col(sql_name(name))
+        packed[name] = F.to_json(column.cast(_SHORT_ENTRY_LIST))
+        entries = F.from_json(column, _SHORT_ENTRY_LIST, {"mode": "FAILFAST"})
+        unpacked[name] = entries.cast(ENTRY_LIST)
+    moved = placed.withColumns(packed).hint("rebalance", "_partition")
+    return moved.sortWithinPartitions("_partition").withColumns(unpacked)
+
+
 def _current(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     base, changes = layers[0].drop("_cleared", "_partition"), layers[1:]
     return _overlay(base, _topmost(changes, keys), keys) if changes else base
 
 
 def _overlay(table: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    untouched = join_nulls_equal(table, layer.select(*keys).distinct(), keys, "left_anti")
-    return untouched.unionByName(layer.where("NOT _cleared").drop("_cleared"))
+    return _untouched(table, layer, keys).unionByName(layer.where("NOT _cleared").drop("_cleared"))
+
+
+def _untouched(table: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return join_nulls_equal(table, layer.select(*keys).distinct(), keys, "left_anti")
 
 
 def _topmost(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

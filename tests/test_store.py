@@ -61,6 +61,15 @@ def test_each_layer_gets_the_partitions_that_its_own_rows_need(tuned, out):
         tables.read_matching("whole", spark.range(1))
 
 
+def test_lists_of_entries_reach_their_partitions_unchanged(tuned, out):
+    spark = tuned({PARTITION_ROWS: 2})
+    lists = [None, [], [None], [(None, None), ("", "")], [("a", '\ufeff"\\\0\n😀'), ("a", "null")]]
+    schema = "id int, entries array<struct<name: string, value: string>>"
+    rows, tables = spark.createDataFrame(list(enumerate(lists)), schema), TableStore(spark, out)
+    tables.commit({"table": Upsert(rows.coalesce(1), ["id"], split_by=["id"])})
+    assert sorted(tables.read("table").collect()) == rows.collect()
+
+
 def test_the_second_of_two_writers_fails_instead_of_hiding_the_first(spark, out):
     first, second = TableStore(spark, out), TableStore(spark, out)
     first.commit({"table": Upsert(spark.range(1), ["id"])})

@@ -43,3 +43,7 @@ def test_requested_files_are_matched_without_their_annotations(crossings):
 def test_stored_files_are_chosen_without_their_annotations(crossings, out):
     crossings("incremental_manifest_refresh", out)
     assert crossings("archive_catalog_sync", new_on=None, manifest_dir=out) < 3.5
+
+
+def test_a_whole_sync_shuffles_annotations_only_to_link_and_to_settle_them(crossings):
+    assert crossings("archive_catalog_sync") < 2.5
