@@ -64,10 +64,12 @@ def stream_catalog_sync(
     if settings.sync_folder not in folders:
         found = Catalog(spark, data_dir, begun).find_folder(settings.sync_folder)
         folders = {settings.sync_folder: found}
+    in_place = archive.is_large()
 
     def step(store: TableStore, landed: DataFrame) -> dict[str, Upsert]:
         catalog = Catalog(spark, data_dir, store)
-        upserts, changes = upkeep.refresh_manifest(store, landed, archive.experiments(), settings)
+        experiments = archive.experiments()
+        upserts, changes = upkeep.refresh_manifest(store, landed, experiments, settings, in_place)
         rows = upserts[upkeep.MANIFEST].rows
         rows = registration.into_folder(rows, folders[settings.sync_folder])
         lines = stamped_with_last_fetch(registration.lines_for_paths(rows, settings), landed)

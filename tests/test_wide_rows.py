@@ -47,3 +47,7 @@ def test_stored_files_are_chosen_without_their_annotations(crossings, out):
 
 def test_a_whole_sync_shuffles_annotations_only_to_link_and_to_settle_them(crossings):
     assert crossings("archive_catalog_sync") < 2.5
+
+
+def test_a_stream_shuffles_neither_bodies_nor_annotations_to_decide(crossings):
+    assert crossings("stream_catalog_sync") < 2.5
