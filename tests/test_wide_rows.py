@@ -51,3 +51,8 @@ def test_a_whole_sync_shuffles_annotations_only_to_link_and_to_settle_them(cross
 
 def test_a_stream_shuffles_neither_bodies_nor_annotations_to_decide(crossings):
     assert crossings("stream_catalog_sync") < 2.5
+
+
+def test_a_refresh_finds_changed_rows_without_shuffling_them(crossings, out):
+    crossings("incremental_manifest_refresh", out)
+    assert crossings("incremental_manifest_refresh", out, new_on=2) < 1.5
