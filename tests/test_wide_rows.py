@@ -56,3 +56,7 @@ def test_a_stream_shuffles_neither_bodies_nor_annotations_to_decide(crossings):
 def test_a_refresh_finds_changed_rows_without_shuffling_them(crossings, out):
     crossings("incremental_manifest_refresh", out)
     assert crossings("incremental_manifest_refresh", out, new_on=2) < 1.5
+
+
+def test_files_that_are_not_repeated_are_not_shuffled_to_be_merged(crossings):
+    assert crossings("file_manifest") < 1.5
