@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -73,6 +74,28 @@ def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(sizes.values())
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object], log_dir: Path) -> int:
+    """Run a job with an event log in an empty folder, and total the rows that its scans read."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf = conf.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (log_dir / "events").open(encoding="utf-8") as lines:
+        tasks = filter(None, (json.loads(line).get("Task Metrics") for line in lines))
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of a result's rows that its busiest task produces."""
     sizes = bag(rows.withColumn("task", F.spark_partition_id()), "task")
