@@ -6,14 +6,16 @@ from collections import Counter
 
 import pytest
 
+from cohortkeep.operators.manifest import MANIFEST_COLUMNS
 from cohortkeep.plans.catalog_tables import BY_CHECKSUM, BY_NAME, LAST_IDS, Catalog
+from cohortkeep.plans.manifest import incremental_manifest_refresh
 from cohortkeep.plans.sync import archive_catalog_sync
 from cohortkeep.sources.store import TableStore
 from cohortkeep.tuning import PARTITION_ROWS, SMALL_INPUT_BYTES
 from tests import builders as b
 from tests.builders import POOL
 from tests.costs import rows_read
-from tests.results import bag
+from tests.results import bag, by_sql
 
 # All donors, paths and checksums here are made up for the tests.
 N = 200
@@ -72,3 +74,22 @@ def test_empty_and_odd_catalogs_are_indexed(
     assert bag(store.read(BY_NAME), "parent_id", "name") == Counter(names)
     assert bag(store.read(BY_CHECKSUM), "md5", "entity_id") == Counter(holders)
     assert bag(store.read(LAST_IDS), "entity_id", "handle_id") == {last_ids: 1}
+
+
+def test_a_refresh_computes_its_steps_once_also_for_odd_rows(spark, land, out, passes):
+    def response(response_id: int, guid: str, *paths: str, **values) -> dict:
+        records = (b.sample(None, path, guid=guid, **values) for path in paths)
+        return b.samples(response_id, *records, guid=guid, at=response_id)
+
+    own = [f"{POOL}/a/{n}.bam" for n in range(N)]
+    namesake, withdrawn = f"{POOL}/b/7.bam", f"{POOL}/a/old.bam"
+    earlier = [response(1, "G1", withdrawn), response(2, "G2", namesake, subjectkey=None)]
+    incremental_manifest_refresh(spark, land(guid_responses=earlier), out)
+
+    data = land(guid_responses=[response(3, "G1", *own)] * 2 + [response(4, "G3")])
+    changes = []
+    assert passes(lambda: changes.append(incremental_manifest_refresh(spark, data, out))) < 24
+    expected = dict.fromkeys(own, "added") | {namesake: "renamed", withdrawn: "removed"}
+    assert bag(changes[0], "data_file", "change_type") == Counter(expected.items())
+    stored = TableStore(spark, out).read("manifest")
+    assert bag(stored, *MANIFEST_COLUMNS) == bag(by_sql(data, "file_manifest"))
