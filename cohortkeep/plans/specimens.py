join_samples_tissues: parse subjects and tissues once

Symptom: The job went over the response bodies six times, parsing subjects three times and tissues twice.
Evidence: Both joins count their keys before they run, on records that were still lazy. At ten times sf0.1 those two counts alone read 0.52M rows and took 26 of the job's 132 JVM CPU seconds.
Fix: Subject and tissue records are parsed in one pass, and only their type and elements are stored for the counts and joins to read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 991 -> 785 s, shuffle 0.65 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.09 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 3601 -> 2985 s, shuffle 3.88 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 12.45 GB, longest task 56 -> 55 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 869 -> 731 s, shuffle 0.59 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.03 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 144 -> 144 MB.

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortkeep.operators import harmonize, manifest
 from cohortkeep.operators.aliases import alias_spec_from_lines, apply_aliases, parse_alias_spec
-from cohortkeep.operators.relational import Keys
+from cohortkeep.operators.relational import Keys, keep_keys
 from cohortkeep.operators.wide import widen
 from cohortkeep.plans.inputs import Archive
 from cohortkeep.settings import DEFAULTS, Settings
 from cohortkeep.sources.files import read_json_objects, read_sheet
-from cohortkeep.sources.scratch import materialize
+from cohortkeep.sources.scratch import materialize, materialize_as_table
 from cohortkeep.sources.sinks import as_quoted_csv, as_table
 from cohortkeep.sources.storage import StoragePath
 from cohortkeep.sources.versions import publish
@@ -123,7 +123,10 @@ def join_samples_tissues(
 ) -> DataFrame:
     """Annotate every sample file with its tissue and subject."""
     records = Archive(spark, data_dir, settings).traced_records()
-    return manifest.link_files(harmonize.sample_files(records, settings), records, settings)
+    # Each join counts its keys before it runs, which would parse these records again every time.
+    donors = keep_keys(records, "short_name", (SUBJECT, TISSUE)).select("short_name", "elements")
+    donors = materialize_as_table(donors)
+    return manifest.link_files(harmonize.sample_files(records, settings), donors, settings)
 
 
 def apply_alias_spec(

@@ -9,6 +9,7 @@ import pytest
 from cohortkeep.operators.manifest import MANIFEST_COLUMNS
 from cohortkeep.plans.catalog_tables import BY_CHECKSUM, BY_NAME, LAST_IDS, Catalog
 from cohortkeep.plans.manifest import incremental_manifest_refresh
+from cohortkeep.plans.specimens import join_samples_tissues
 from cohortkeep.plans.sync import archive_catalog_sync
 from cohortkeep.sources.store import TableStore
 from cohortkeep.tuning import PARTITION_ROWS, SMALL_INPUT_BYTES
@@ -93,3 +94,24 @@ def test_a_refresh_computes_its_steps_once_also_for_odd_rows(spark, land, out, p
     assert bag(changes[0], "data_file", "change_type") == Counter(expected.items())
     stored = TableStore(spark, out).read("manifest")
     assert bag(stored, *MANIFEST_COLUMNS) == bag(by_sql(data, "file_manifest"))
+
+
+def test_odd_samples_are_linked_in_two_passes_over_the_responses(spark, land, passes):
+    linked, keyless, alone = (f"{POOL}/{name}.bam" for name in ("linked", "keyless", "alone"))
+    responses = [
+        b.samples(1, b.sample("1", linked), b.sample(None, keyless, guid=None)),
+        b.tissues(2, b.tissue("5"), b.tissue("5"), b.tissue("6", None), {"dataElement": None}),
+        b.subjects(3, b.subject("7"), b.subject("8"), b.subject(None, None), b.record()),
+        b.samples(4, b.sample("2", alone, guid="G2"), guid="G2"),
+        b.tissues(5, guid="G2") | {"body": None},
+    ]
+    failed = [b.subjects(n, status=500) for n in range(2 * len(responses), N)]
+    data, rows = land(guid_responses=2 * responses + failed), Counter()
+    shown = ("data_file", "nichd_btb02_id", "genomics_subject02_id", "phenotype")
+    assert passes(lambda: rows.update(bag(join_samples_tissues(spark, data), *shown))) < 2.5
+    assert rows == {
+        (linked, "5", "7", "control"): 1,
+        (linked, "5", "8", "control"): 1,
+        (keyless, "6", None, "control"): 1,
+        (alone, None, None, None): 1,
+    }
